@@ -1,34 +1,57 @@
-"""Type-checked access to JSON values held as variants."""
+"""Type-checked access to JSON, held as text or as variants.
+
+Reading text against a schema is several times faster than going through a variant, but only a
+variant knows the type of every value. So text is read first, and a variant settles the odd cases.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
+# Any JSON object can be read as this type, and nothing else can. Reading it copies no members.
+ANY_OBJECT = "struct<_: string>"
+
+
+def read_at(text: Column | str, keys: Sequence[str], sql_type: str) -> Column:
+    """The value under nested ``keys`` of a JSON text; null unless it fits the type. ``string`` fits all."""
+    schema = reduce(lambda inner, key: f"struct<{key}: {inner}>", reversed(keys), sql_type)
+    return reduce(lambda outer, key: outer[key], keys, F.from_json(text, schema))
 
-def json_entries(value: Column | str, path: str = "$") -> Column:
-    """The entries of the array at ``path``; null for anything but an array."""
-    return F.try_variant_get(value, path, "array<variant>")
 
+def entry_texts(text: Column | str, keys: Sequence[str] = ()) -> Column:
+    """Each entry of the array under ``keys`` of a valid JSON text, as JSON on one line; null for a non-array."""
+    objects = F.transform(read_at(text, keys, "array<string>"), lambda entry: F.coalesce(entry, F.lit("null")))
+    anything = F.transform(json_entries(F.try_parse_json(text), ".".join(["$", *keys])), lambda entry: F.to_json(entry))
+    return F.when(read_at(text, keys, f"array<{ANY_OBJECT}>").isNotNull(), objects).otherwise(anything)
 
-def json_members(value: Column | str, path: str = "$") -> Column:
-    """The members of the object at ``path``; null for anything but an object."""
-    return F.try_variant_get(value, path, "map<string,variant>")
+
+def record_line(record: Column | str, *columns: str) -> Column:
+    """One line of JSON with the given non-null columns, and under ``record`` a JSON text as it is."""
+    return F.concat(F.rtrim(F.to_json(F.struct(*columns)), F.lit("}")), F.lit(',"record":'), record, F.lit("}"))
+
+
+def json_entries(value: Column | str, path: str = "$") -> Column:
+    """The entries of the array at ``path`` of a variant; null for anything but an array."""
+    return F.try_variant_get(value, path, "array<variant>")
 
 
-def is_json_object(value: Column | str, path: str = "$") -> Column:
-    """Whether there is an object at ``path``, found without copying its members."""
-    return F.try_variant_get(value, path, "struct<_:boolean>").isNotNull()
+def json_members(value: Column | str) -> Column:
+    """The members of a variant; null for anything but an object."""
+    return F.try_variant_get(value, "$", "map<string, variant>")
 
 
-def json_text(value: Column | str, path: str) -> Column:
-    """The value at ``path`` as decoded text; a number reads as its digits."""
-    return F.try_variant_get(value, path, "string")
+def is_json_object(value: Column | str) -> Column:
+    """Whether a variant is an object."""
+    return F.try_variant_get(value, "$", ANY_OBJECT).isNotNull()
 
 
 def json_scalar(value: Column, sql_type: str) -> Column:
-    """The value if it already has the given type, else null: neither ``"7"`` nor ``7.5`` is a bigint."""
+    """A variant's value if it already has the given type, else null: neither ``"7"`` nor ``7.5`` is a bigint."""
     return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
 
 

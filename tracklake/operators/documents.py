@@ -28,12 +28,15 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
 
 
 def expand_record(rows: DataFrame, record_type: str) -> DataFrame:
-    """Replace the variant column ``record`` by the fields of a declared struct type.
+    """Replace the JSON text ``line`` by the fields of its member ``record``, read as a declared struct type.
 
-    Unknown fields are ignored. A value that does not fit its field is null and spoils no other
-    value, not even its neighbours in a list, which Spark's JSON reader would drop along with it.
+    Unknown fields are ignored. A value that does not fit its field is null and spoils no other.
+    Spark's reader would drop a whole list for one such entry, so the lines in which it meets a
+    misfit, and only these, are read again value by value.
     """
     declared = StructType.fromDDL(record_type)
-    shaped = computed_once(rows, "_shaped", F.col("record").try_cast(json_shape(declared)))
-    fields = [checked(F.col(f"_shaped.`{field.name}`"), field.dataType).alias(field.name) for field in declared]
-    return shaped.select(*[name for name in rows.columns if name != "record"], *fields)
+    direct = F.from_json("line", f"record {record_type}, misfit string", {"columnNameOfCorruptRecord": "misfit"})
+    shaped = F.try_variant_get(F.try_parse_json("_direct.misfit"), "$.record", "variant").try_cast(json_shape(declared))
+    record = F.coalesce(checked(F.col("_shaped"), declared), "_direct.record")
+    expanded = rows.withColumn("_direct", direct).withColumn("_shaped", shaped).withColumn("_record", record)
+    return expanded.select(*rows.drop("line").columns, "_record.*")

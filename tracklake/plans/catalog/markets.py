@@ -17,19 +17,20 @@ MARKET_CHART_LENGTH = 50
 
 def offer_per_market(catalog: DataFrame) -> DataFrame:
     """Per day and market: its tracks, their first artists, its exclusive tracks and its share of the catalog."""
-    tracks = daily_tracks(catalog, "artist_id", "available_markets").withColumn(
-        "markets", distinct_entries("available_markets")
+    alike = (
+        daily_tracks(catalog, "artist_id", "available_markets")
+        .groupBy("run_date", "artist_id", "available_markets")
+        .agg(F.count("*").alias("tracks"))
+        .withColumn("markets", distinct_entries("available_markets"))
     )
     # Every track is also counted under a null market, which gives the day's total in the same pass.
     offers = materialize(
-        tracks.selectExpr(
-            "run_date", "artist_id", "size(markets) = 1 AS exclusive", "explode(array(NULL) || nvl(markets, array()))"
-        )
-        .groupBy("run_date", F.col("col").alias("market"))
+        alike.withColumn("market", F.expr("explode(array(NULL) || nvl(markets, array()))"))
+        .groupBy("run_date", "market")
         .agg(
-            F.count("*").alias("track_count"),
+            F.sum("tracks").alias("track_count"),
             F.count_distinct("artist_id").alias("artist_count"),
-            F.count_if("exclusive").alias("exclusive_tracks"),
+            F.expr("sum(if(size(markets) = 1, tracks, 0))").alias("exclusive_tracks"),
         )
     )
     day_totals = offers.where("market IS NULL").selectExpr("run_date", "track_count AS day_total")

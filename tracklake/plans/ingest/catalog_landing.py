@@ -12,12 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.json_values import json_entries, json_scalar, json_text
+from tracklake.functions.json_values import entry_texts, json_scalar, record_line
 from tracklake.operators.days import on_days, run_dates
 from tracklake.operators.joins import lookup
 from tracklake.operators.latest import latest_per_key
 from tracklake.operators.lineage import materialize
-from tracklake.plans.ingest.responses import chosen_documents, judge
+from tracklake.plans.ingest.responses import judge, with_bodies
 from tracklake.plans.tables import RAW
 from tracklake.sources.feeds import CATALOG
 from tracklake.sources.inputs import read_responses
@@ -26,6 +26,7 @@ from tracklake.sources.lake import Lake
 SEARCH = ("run_date", "search_term")
 FETCH = (*SEARCH, "attempt")
 REQUEST = (*FETCH, "page_offset", "page_limit")
+ITEMS = ("tracks", "items")
 
 # The fetcher's paging rule: items in a probe, items in a page, and the part of the total that it covers.
 PROBE_LIMIT = 1
@@ -78,10 +79,13 @@ def deciding_fetches(progress: DataFrame) -> DataFrame:
 
 
 def catalog_items(responses: DataFrame, replies: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Every item on the wanted pages of those ``fetches`` that are complete, with the columns of its fetch."""
-    pages = chosen_documents(responses.where(_IS_PAGE), wanted_pages(replies, fetches.where("is_complete")))
-    items = F.posexplode(json_entries("document", "$.tracks.items")).alias("pos", "record")
-    return pages.select(*fetches.columns, "page_offset", items).selectExpr("* EXCEPT (pos)", "pos + 1 AS item_no")
+    """Every item on the wanted pages of the complete ``fetches``, as JSON ``record`` and as raw ``line``."""
+    pages = with_bodies(wanted_pages(replies, fetches.where("is_complete")), responses.where(_IS_PAGE))
+    return (
+        pages.select(*fetches.columns, "page_offset", F.posexplode(entry_texts("body", ITEMS)).alias("pos", "record"))
+        .withColumn("item_no", F.col("pos") + 1)
+        .withColumn("line", record_line("record", "search_term", "attempt", "page_offset", "item_no"))
+    )
 
 
 def assess_searches(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -105,12 +109,6 @@ def land_catalog(
     lake, responses = Lake.at(spark, lake_root), read_responses(spark, source, CATALOG)
     days = days or run_dates(responses)
     land_catalog_days(lake, responses, days)
-    landed = lake.table(RAW[CATALOG]).read(days)
-    return landed.select(
-        *SEARCH,
-        "page_offset",
-        "item_no",
-        "attempt",
-        json_text("record", "$.id").alias("track_id"),
-        json_text("record", "$.name").alias("track_name"),
-    )
+    members = "search_term string, page_offset int, item_no int, attempt int, record struct<id string, name string>"
+    landed = lake.table(RAW[CATALOG].parsed(members)).read(days)
+    return landed.selectExpr("* EXCEPT (record)", "record.id AS track_id", "record.name AS track_name")

@@ -8,17 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.json_values import is_json_object, json_entries, json_text
+from tracklake.functions.json_values import ANY_OBJECT, entry_texts, read_at, record_line
 from tracklake.operators.days import on_days, run_dates
 from tracklake.operators.lineage import materialize
-from tracklake.plans.ingest.responses import chosen_documents, judge
+from tracklake.plans.ingest.responses import judge, with_bodies
 from tracklake.plans.tables import RAW
 from tracklake.sources.feeds import CHART
 from tracklake.sources.inputs import read_responses
 from tracklake.sources.lake import Lake
 
 REQUEST = ("run_date", "chart_name")
-ENTRIES = "$.tracks.track"
+ENTRIES = ("tracks", "track")
 
 
 def answered_requests(responses: DataFrame) -> DataFrame:
@@ -35,13 +35,14 @@ def answered_requests(responses: DataFrame) -> DataFrame:
 
 
 def chart_entries(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Every entry of the chosen replies. The feed sends a chart of one entry as a lone object."""
-    lone = F.when(is_json_object("document", ENTRIES), F.array(F.try_variant_get("document", ENTRIES, "variant")))
-    entries = F.coalesce(json_entries("document", ENTRIES), lone)
+    """A raw ``line`` for every entry of the chosen replies. The feed sends a chart of one entry as a lone object."""
+    lone = F.when(read_at("body", ENTRIES, ANY_OBJECT).isNotNull(), F.array(read_at("body", ENTRIES, "string")))
+    entries = F.coalesce(entry_texts("body", ENTRIES), lone)
     return (
-        chosen_documents(responses, chosen)
+        with_bodies(chosen, responses)
         .select(*REQUEST, "attempt", F.posexplode(entries).alias("pos", "record"))
-        .selectExpr("* EXCEPT (pos)", "pos + 1 AS item_no")
+        .withColumn("item_no", F.col("pos") + 1)
+        .select("run_date", record_line("record", "chart_name", "attempt", "item_no").alias("line"))
     )
 
 
@@ -60,11 +61,8 @@ def land_chart(
     lake, responses = Lake.at(spark, lake_root), read_responses(spark, source, CHART)
     days = days or run_dates(responses)
     land_chart_days(lake, responses, days)
-    landed = lake.table(RAW[CHART]).read(days)
-    return landed.select(
-        *REQUEST,
-        "item_no",
-        json_text("record", "$.name").alias("track_name"),
-        json_text("record", "$.artist.name").alias("artist_name"),
-        json_text("record", "$.playcount").alias("playcount"),
+    members = "chart_name string, item_no int, record struct<name string, artist struct<name string>, playcount string>"
+    landed = lake.table(RAW[CHART].parsed(members)).read(days)
+    return landed.selectExpr(
+        *REQUEST, "item_no", "record.name AS track_name", "record.artist.name AS artist_name", "record.playcount"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.dates import partial_date, utc_date
-from tracklake.functions.json_values import json_entries
+from tracklake.functions.json_values import entry_texts, record_line
 from tracklake.operators.concurrent import side_by_side
 from tracklake.operators.days import on_days, small_table
 from tracklake.operators.documents import expand_record, with_document
@@ -61,11 +61,13 @@ def current_files(uploads: DataFrame) -> DataFrame:
     return latest_per_key(uploads, ["file_path"], UPLOAD_ORDER)
 
 
-def file_records(files: DataFrame, *columns: str) -> DataFrame:
-    """The given columns, ``item_no`` and ``record`` for each entry of each file that is a JSON array."""
-    entries = F.posexplode(json_entries("document")).alias("pos", "record")
-    parsed = with_document(files, "file_text")
-    return parsed.select(*columns, entries).selectExpr("* EXCEPT (pos)", "pos + 1 AS item_no")
+def file_records(files: DataFrame, feed: Feed) -> DataFrame:
+    """Each entry of a feed's usable files, as JSON ``record`` with its day, ``file_path`` and ``item_no``."""
+    return (
+        files.where(f"feed = '{feed.name}' AND {USABLE}")
+        .select("run_date", "file_path", F.posexplode(entry_texts("file_text")).alias("pos", "record"))
+        .selectExpr("* EXCEPT (pos)", "pos + 1 AS item_no")
+    )
 
 
 def audit_files(uploads: DataFrame) -> DataFrame:
@@ -93,8 +95,8 @@ def replay_files(lake: Lake, uploads: DataFrame, days: Sequence[date] | None = N
     replaced = {feed: [day for name, day in folders if name == feed.name] for feed in FEEDS}
 
     def replay(feed: Feed) -> None:
-        entries = file_records(files.where(f"feed = '{feed.name}' AND {USABLE}"), "run_date", "file_path")
-        rows = formatted_rows(expand_record(entries, feed.record_type), feed)
+        lines = file_records(files, feed).withColumn("line", record_line("record", "item_no"))
+        rows = formatted_rows(expand_record(lines, feed.record_type), feed)
         lake.table(REPLAYED[feed]).replace_days(rows, replaced[feed])
 
     def quarantine() -> None:
@@ -119,8 +121,7 @@ def compact_files(lake: Lake, uploads: DataFrame, days: Sequence[date] | None =
 
     def compact(feed: Feed) -> None:
         records = {day: count for name, day, _, _, count in expected if name == feed.name}
-        entries = file_records(files.where(f"feed = '{feed.name}' AND {USABLE}"), "run_date")
-        lines = entries.select("run_date", F.to_json("record").alias("line")).hint("rebalance", "run_date")
+        lines = file_records(files, feed).selectExpr("run_date", "record AS line").hint("rebalance", "run_date")
         table = lake.table(COMPACTED[feed])
         table.replace_days(lines, records)
         stored = dict.fromkeys(records, 0) | dict(table.read(records).groupBy("run_date").count().collect())

@@ -19,7 +19,7 @@ def judge(responses: DataFrame) -> DataFrame:
     return with_document(responses, "body").withColumn("is_good", good)
 
 
-def chosen_documents(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Add to each ``chosen`` row the parsed ``document`` of its ``response_id``, however often that was logged."""
+def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add to each ``chosen`` row the ``body`` of its ``response_id``, once however often that was logged."""
     bodies = responses.where("http_status < 400").select("response_id", "body").dropDuplicates(["response_id"])
-    return with_document(bodies.join(chosen, "response_id"), "body").drop("body")
+    return bodies.join(chosen, "response_id")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.json_values import is_json_object, json_entries, json_members
+from tracklake.operators.documents import with_document
 from tracklake.operators.lineage import materialize_measured
-from tracklake.plans.ingest.raw_files import current_files, file_records, with_location
+from tracklake.plans.ingest.raw_files import current_files, with_location
 from tracklake.sources.inputs import read_uploads
 
 # A record and five levels below it, as deep as the feeds are declared. Deeper values take further passes.
@@ -18,7 +19,7 @@ LEVELS_PER_PASS = 6
 _FIELD = ("feed", "run_date", "field_path", "json_type")
 _TYPE = """CASE WHEN value IS NULL THEN json_type WHEN members IS NOT NULL THEN 'object'
     WHEN entries IS NOT NULL THEN 'array'
-    ELSE decode(left(to_json(value), 1), '"', 'string', 'n', 'null', 't', 'boolean', 'f', 'boolean', 'number') END"""
+    ELSE decode(schema_of_variant(value), 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number') END"""
 
 
 def count_fields(records: DataFrame) -> DataFrame:
@@ -59,8 +60,9 @@ def _open_level(values: DataFrame) -> DataFrame:
 def field_history(uploads: DataFrame) -> DataFrame:
     """The field counts of the current raw files, with the first and last day of each field and type."""
     files = current_files(with_location(uploads).where("run_date IS NOT NULL"))
+    records = with_document(files, "file_text").withColumn("record", F.explode(json_entries("document")))
     all_days = Window.partitionBy("feed", "field_path", "json_type")
-    return count_fields(file_records(files, "feed", "run_date")).withColumns(
+    return count_fields(records).withColumns(
         {"first_seen": F.min("run_date").over(all_days), "last_seen": F.max("run_date").over(all_days)}
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.json_values import json_text
+from tracklake.functions.json_values import read_at
 from tracklake.operators.joins import with_group_stats
 from tracklake.operators.lineage import materialize
 from tracklake.plans.ingest.catalog_landing import (
@@ -63,7 +63,7 @@ def _needed_requests(fetches: DataFrame) -> DataFrame:
 def search_yields(responses: DataFrame) -> DataFrame:
     """Per landed search: its items, their distinct tracks, and the tracks that no other search found that day."""
     replies, fetches = assess_searches(responses)
-    items = catalog_items(responses, replies, fetches).select(*SEARCH, json_text("record", "$.id").alias("track_id"))
+    items = catalog_items(responses, replies, fetches).withColumn("track_id", read_at("record", ["id"], "string"))
     finds = materialize(items.groupBy(*SEARCH, "track_id").agg(F.count("*").alias("items")))
     sole_finds = (
         finds.where("track_id IS NOT NULL")

@@ -36,7 +36,8 @@ def score_percentiles(chart: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         with_standing(scores, "run_date", "score", weight="pairs")
         .withColumn("pct", F.explode(F.lit(list(PERCENTILES))))
-        .where("(CAST(total AS decimal(20,0)) * pct + 99) DIV 100 BETWEEN total - above - pairs + 1 AND total - above")
+        .withColumn("place", F.expr("total DIV 100 * pct + (total % 100 * pct + 99) DIV 100"))
+        .where("place > total - above - pairs AND place <= total - above")
         .selectExpr("run_date", "pct", "total AS score_count", "score")
     )
 

@@ -42,15 +42,18 @@ def estimate_artist_tracks(sketches: DataFrame) -> DataFrame:
 def estimate_market_overlap(catalog: DataFrame) -> DataFrame:
     """The Jaccard index of the tracks of every two markets, from one theta sketch per market.
 
-    Only sketches are paired, never tracks. The result has a row for every two markets, and its
-    columns are dealt out in blocks so that several tasks share them.
+    Tracks are sketched per market list, of which there are few, and a market's sketch is the union
+    of those of its lists. Only sketches are paired, never tracks: the result has a row for every
+    two markets, and its columns are dealt out in blocks so that several tasks share them.
     """
-    sketches = (
+    sketches = materialize(
         catalog.where("track_id IS NOT NULL")
-        .select(F.xxhash64("track_id").alias("track"), F.explode("available_markets").alias("market"))
+        .groupBy("available_markets")
+        .agg(F.theta_sketch_agg(F.xxhash64("track_id"), MARKET_SKETCH_BITS).alias("sketch"))
+        .select(F.explode("available_markets").alias("market"), "sketch")
         .where("market IS NOT NULL")
         .groupBy("market")
-        .agg(F.theta_sketch_agg("track", MARKET_SKETCH_BITS).alias("sketch"))
+        .agg(F.theta_union_agg("sketch", MARKET_SKETCH_BITS).alias("sketch"))
     )
     lines = sketches.selectExpr("market AS market_a", "sketch AS a", f"explode(sequence(1, {MARKET_BLOCKS})) AS block")
     columns = sketches.selectExpr("market AS market_b", "sketch AS b", f"pmod(hash(market), {MARKET_BLOCKS}) + 1 AS block")

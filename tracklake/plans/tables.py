@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from tracklake.sources.feeds import CATALOG, CHART
+from tracklake.sources.feeds import CATALOG, CHART, FEEDS
 from tracklake.sources.lake import TableSpec
 
-# One JSON line per entry of a reply: the request it came from, and under "record" the whole entry.
-RAW = {
-    CHART: TableSpec(f"raw/{CHART.folder}", "chart_name string, attempt int, item_no int, record variant", "json"),
-    CATALOG: TableSpec(
-        f"raw/{CATALOG.folder}", "search_term string, attempt int, page_offset int, item_no int, record variant", "json"
-    ),
-}
+# One line of JSON per entry of a reply: the request it came from, and under "record" the whole entry.
+RAW = {feed: TableSpec(f"raw/{feed.folder}", "line string", "text") for feed in FEEDS}
 
 # The song keys are stored, so that later matches neither recompute them nor read rows without one.
 FORMATTED = {

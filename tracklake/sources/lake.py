@@ -42,6 +42,10 @@ class TableSpec:
         """The same table with further columns, which readers of the plain table do not see."""
         return replace(self, columns=f"{columns}, {self.columns}")
 
+    def parsed(self, columns: str) -> TableSpec:
+        """A text table whose lines are JSON, read as the given members."""
+        return replace(self, columns=columns, file_format="json")
+
 
 @dataclass(frozen=True)
 class Lake:

@@ -8,6 +8,7 @@ that earlier batch is written again without it; all other folders are left alone
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from tracklake.sources.feeds import CATALOG
 from tracklake.sources.lake import Lake, TableSpec
 from tracklake.streaming.runtime import BATCH, response_stream, start_batches
 
-LIVE_RAW = TableSpec(f"raw/live/{CATALOG.folder}", RAW[CATALOG].columns, "json", split_by=BATCH)
+LIVE_RAW = replace(RAW[CATALOG], folder=f"raw/live/{CATALOG.folder}", split_by=BATCH)
 _REPLIES = TableSpec(
     "streams/land_catalog/replies",
     """search_term string, attempt int, page_offset int, page_limit int, response_id bigint,
@@ -86,7 +87,7 @@ def _release(lake: Lake, days: Sequence[date], batch: int) -> None:
 def landed_searches(lake: Lake) -> DataFrame:
     """Each landed search with its attempt, total and pages, and the number of records stored for it."""
     fetches = latest_per_key(lake.table(_DECISIONS).read(), SEARCH, ["batch"]).where("is_complete")
-    stored = lake.table(LIVE_RAW).read().groupBy(*SEARCH).count()
+    stored = lake.table(LIVE_RAW.parsed("search_term string")).read().groupBy(*SEARCH).count()
     return fetches.join(stored, list(SEARCH), "left").select(
         *SEARCH, "attempt", "reported_total", "page_count", F.zeroifnull("count").alias("item_count")
     )

@@ -46,5 +46,5 @@ def start_song_state(lake: Lake, records: DataFrame, every: str | None = None) -
 def stream_song_state(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
     """Take in the chart records that have landed since the last call, and list the live record of every song."""
     lake = Lake.at(spark, lake_root)
-    start_song_state(lake, record_stream(lake, source, CHART)).awaitTermination()
+    start_song_state(lake, record_stream(lake, source, CHART, "name", "artist", "playcount")).awaitTermination()
     return live_songs(lake).read()
