@@ -34,7 +34,7 @@ def format_records(lake: Lake, feed: Feed, records: DataFrame, days: Sequence[da
 
 def format_landed(lake: Lake, feed: Feed, days: Sequence[date]) -> dict[date, int]:
     """Format the days' JSON files in the lake's raw layer. A day on which nothing landed comes out empty."""
-    landed = lake.table(RAW[feed]).read_written(days).select("run_date", "record")
+    landed = lake.table(RAW[feed]).read_written(days)
     return format_records(lake, feed, expand_record(landed, feed.record_type), days)
 
 
