@@ -14,7 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 # Any JSON object can be read as this type, and nothing else can. Reading it copies no members.
-ANY_OBJECT = "struct<_: string>"
+_ANY_OBJECT = "struct<_: string>"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_WHITE_SPACE = " \t\r\n"
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True if all of a text is one valid JSON object; false or null otherwise.
+
+    Spark stops reading after the first value and would accept trailing rubbish. So the text is
+    read as ``[<text>,{"seal":<hash of the text>}]``, and counts only if the seal comes out second.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    second = F.get(F.from_json(sealed, "array<struct<seal: bigint>>", _STANDARD_JSON), 1)
+    return F.ltrim(text, F.lit(_JSON_WHITE_SPACE)).startswith("{") & (second["seal"] == seal)
 
 
 def read_at(text: Column | str, keys: Sequence[str], sql_type: str) -> Column:
@@ -26,8 +40,14 @@ def read_at(text: Column | str, keys: Sequence[str], sql_type: str) -> Column:
 def entry_texts(text: Column | str, keys: Sequence[str] = ()) -> Column:
     """Each entry of the array under ``keys`` of a valid JSON text, as JSON on one line; null for a non-array."""
     objects = F.transform(read_at(text, keys, "array<string>"), lambda entry: F.coalesce(entry, F.lit("null")))
-    anything = F.transform(json_entries(F.try_parse_json(text), ".".join(["$", *keys])), lambda entry: F.to_json(entry))
-    return F.when(read_at(text, keys, f"array<{ANY_OBJECT}>").isNotNull(), objects).otherwise(anything)
+    variants = F.try_variant_get(F.try_parse_json(text), ".".join(["$", *keys]), "array<variant>")
+    only_objects = read_at(text, keys, f"array<{_ANY_OBJECT}>").isNotNull()
+    return F.when(only_objects, objects).otherwise(F.transform(variants, lambda entry: F.to_json(entry)))
+
+
+def lone_entry_text(text: Column | str, keys: Sequence[str]) -> Column:
+    """A list of just the object under ``keys`` of a valid JSON text; null for a non-object."""
+    return F.when(read_at(text, keys, _ANY_OBJECT).isNotNull(), F.array(read_at(text, keys, "string")))
 
 
 def record_line(record: Column | str, *columns: str) -> Column:
@@ -35,26 +55,6 @@ def record_line(record: Column | str, *columns: str) -> Column:
     return F.concat(F.rtrim(F.to_json(F.struct(*columns)), F.lit("}")), F.lit(',"record":'), record, F.lit("}"))
 
 
-def json_entries(value: Column | str, path: str = "$") -> Column:
-    """The entries of the array at ``path`` of a variant; null for anything but an array."""
-    return F.try_variant_get(value, path, "array<variant>")
-
-
-def json_members(value: Column | str) -> Column:
-    """The members of a variant; null for anything but an object."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
-
-
-def is_json_object(value: Column | str) -> Column:
-    """Whether a variant is an object."""
-    return F.try_variant_get(value, "$", ANY_OBJECT).isNotNull()
-
-
-def json_scalar(value: Column, sql_type: str) -> Column:
-    """A variant's value if it already has the given type, else null: neither ``"7"`` nor ``7.5`` is a bigint."""
-    return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
-
-
 def json_shape(declared: DataType) -> DataType:
     """A declared type whose numbers and flags are left as variants, for :func:`checked` to test."""
     if isinstance(declared, StructType):
@@ -65,7 +65,7 @@ def json_shape(declared: DataType) -> DataType:
 
 
 def checked(shaped: Column, declared: DataType) -> Column:
-    """Bring a value of ``json_shape(declared)`` to the declared type, with null for each misfit."""
+    """Bring a value of ``json_shape(declared)`` to the declared type. Neither ``"7"`` nor ``7.5`` fits a bigint."""
     if json_shape(declared) == declared:
         return shaped
     if isinstance(declared, StructType):
@@ -73,4 +73,4 @@ def checked(shaped: Column, declared: DataType) -> Column:
         return F.when(shaped.isNotNull(), F.struct(*fields))
     if isinstance(declared, ArrayType):
         return F.transform(shaped, lambda entry: checked(entry, declared.elementType))
-    return json_scalar(shaped, declared.simpleString())
+    return F.when(F.schema_of_variant(shaped) == declared.simpleString().upper(), shaped.try_cast(declared))

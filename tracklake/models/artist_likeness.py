@@ -12,11 +12,13 @@ from tracklake.functions.names import name_key
 from tracklake.operators.concurrent import side_by_side
 from tracklake.operators.joins import lookup, with_group_stats
 from tracklake.operators.lineage import materialize
-from tracklake.operators.vectors import embed, nearest_neighbours, unit
+from tracklake.operators.neighbours import nearest_neighbours
+from tracklake.operators.vectors import embed, unit
 from tracklake.plans.artists.network import collaboration_arcs
 from tracklake.plans.views import current_tracks, load_catalog, load_chart, with_each_credit
 from tracklake.sources.lake import Lake
 
+VECTORS = "models/artist_vectors"
 NEIGHBOURS = 10
 # The parts of an artist's vector: how many dimensions each has, and its share in a similarity.
 PARTS = {"company": (64, 0.7), "markets": (16, 0.15), "chart": (16, 0.15)}
@@ -51,7 +53,7 @@ def _joined_up(artists: DataFrame, parts: dict[str, DataFrame]) -> DataFrame:
         dimensions, share = PARTS[name]
         filled = unit(f"nvl(vector, array_repeat(1D, {dimensions}))", math.sqrt(share))
         artists = artists.join(vectors, "node", "left").withColumn(name, filled).drop("vector")
-    return artists.select("node", F.concat(*parts).alias("vector"))
+    return artists.select("node", F.concat(*parts).cast("array<float>").alias("vector"))
 
 
 def find_similar_artists(lake: Lake, chart: DataFrame, catalog: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -66,7 +68,7 @@ def find_similar_artists(lake: Lake, chart: DataFrame, catalog: DataFrame, k: in
     )
     links = {"company": company, "markets": market_links(credits), "chart": chart_links(chart, credits)}
     parts = {name: embed(rows, PARTS[name][0], smooth=rows is company) for name, rows in links.items()}
-    stored = lake.publish("models/artist_vectors", _joined_up(artists, parts).toDF("artist_id", "vector"))
+    stored = lake.publish(VECTORS, _joined_up(artists, parts).toDF("artist_id", "vector"))
 
     # Artists in the same company are compared first. The block of all artists reaches those who have none.
     blocks = company.selectExpr("node", "context AS block").union(artists.selectExpr("node", "'all'"))

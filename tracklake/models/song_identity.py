@@ -20,7 +20,7 @@ from tracklake.functions.names import clean_isrc, loose_name, loose_title, non_e
 from tracklake.models.linear import LinearModel
 from tracklake.models.same_song import CATALOG_SIDE, CHART_SIDE, MODEL, score_pairs, train_same_song
 from tracklake.operators.components import connected_components
-from tracklake.operators.days import on_days, run_dates
+from tracklake.operators.days import on_days
 from tracklake.operators.edit_distance import close_texts
 from tracklake.operators.joins import lookup
 from tracklake.operators.latest import latest_per_key
@@ -67,7 +67,7 @@ class SongMaster:
         """Take in records of any days. Taking them in again changes nothing."""
         described = ("anchor", "listed", "track", "isrc", "track_name", "artist_name", "credit_names", "duration_ms")
         arrived = materialize(_with_loose_forms(records.where("anchor IS NOT NULL").select(*described).distinct()))
-        self._spellings.merge(len(self._spellings.merged_batches()), arrived.drop("track", "isrc"))
+        self._spellings.append(arrived.drop("track", "isrc"))
         aliases = materialize(self._aliases.read())
         given = arrived.selectExpr(
             "explode(array_compact(array(anchor, loose, track, isrc))) AS alias",
@@ -162,13 +162,10 @@ def song_master(
 ) -> DataFrame:
     """Give every chart and catalog record the lasting id of its song, and say how it was matched.
 
-    The given days are added to the master in ``lake_root``. Without them, the backlog is taken in
-    first and the newest day after it, as it would be on any later day.
+    The given days, or all, are added to the master in ``lake_root``. Ids that it has issued before stay valid.
     """
     lake, chart, catalog = Lake.at(spark, lake_root), load_chart(spark, source), load_catalog(spark, source)
     train_same_song(lake, read_labels(spark, source), chart, catalog)
     master, records = SongMaster(lake, LinearModel.load(lake, MODEL)), on_days(both_feeds(chart, catalog), days)
-    known = days or run_dates(records)
-    for batch in filter(None, [days] if days else [known[:-1], known[-1:]]):
-        master.update(on_days(records, batch))
+    master.update(records)
     return master.resolve(records)

@@ -7,11 +7,13 @@ length, and the number of edges never grows.
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.joins import with_group_stats
-from tracklake.operators.lineage import materialize, materialize_measured
+from tracklake.operators.lineage import materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,14 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots and nodes without an edge get no row.
     """
-    links = materialize(
-        edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS root").distinct()
-    )
-    while True:
-        links, moved_down = _settle(_link_greater_neighbours_to_least(links))
-        links, moved_across = _settle(_link_lesser_neighbours_to_least(links))
-        if not moved_down and not moved_across:
-            return links
+    descending = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
+    links, link_count = _settle(descending.withColumn("moved", F.lit(True)))
+    steps = cycle([_link_greater_neighbours_to_least, _link_lesser_neighbours_to_least])
+    idle_steps = 0
+    while link_count and idle_steps < 2:
+        links, moved = _settle(next(steps)(links))
+        idle_steps = 0 if moved else idle_steps + 1
+    return links
 
 
 def _link_greater_neighbours_to_least(links: DataFrame) -> DataFrame:

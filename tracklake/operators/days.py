@@ -8,19 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from tracklake.sources.small_tables import small_table
 
 
 def run_dates(*tables: DataFrame) -> list[date]:
     """The sorted run dates that occur in any of the tables."""
-    days = tables[0].select("run_date")
-    for table in tables[1:]:
-        days = days.union(table.select("run_date"))
+    days = reduce(DataFrame.union, [table.select("run_date") for table in tables])
     return sorted(day for (day,) in days.distinct().collect() if day)
 
 
@@ -29,13 +27,6 @@ def on_days(rows: DataFrame, days: Iterable[date] | None) -> DataFrame:
     return rows if days is None else rows.where(F.col("run_date").isin(list(days)))
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A few rows, such as one per day, as a local relation that starts no Python workers."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def with_calendar(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     """Add each row's place in the sorted ``days``: ``day_no``, ``day_before`` and ``day_after``."""
     places = zip(days, range(len(days)), [None, *days], [*days[1:], None])
@@ -63,8 +54,18 @@ def day_over_day(snapshots: DataFrame, keys: Sequence[str], days: Sequence[date]
             }
         )
     )
-    present = "run_date, day_before, if(last_seen = day_before, last_state, NULL), state, last_seen IS NOT NULL"
-    gone = "nullif(day_after, next_seen), run_date, state, NULL, true"
-    return neighboured.selectExpr(
-        *keys, f"stack(2, {present}, {gone}) AS (run_date, previous_date, old, new, seen_before)"
-    ).where("run_date IS NOT NULL")
+    present = F.struct(
+        "run_date",
+        F.col("day_before").alias("previous_date"),
+        F.when(F.col("last_seen") == F.col("day_before"), F.col("last_state")).alias("old"),
+        F.col("state").alias("new"),
+        F.isnotnull("last_seen").alias("seen_before"),
+    )
+    gone_next_day = F.struct(
+        F.nullif("day_after", "next_seen").alias("run_date"),
+        F.col("run_date").alias("previous_date"),
+        F.col("state").alias("old"),
+        F.lit(None).alias("new"),
+        F.lit(True).alias("seen_before"),
+    )
+    return neighboured.select(*keys, F.inline(F.array(present, gone_next_day))).where("run_date IS NOT NULL")

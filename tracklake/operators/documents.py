@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklake.functions.json_values import checked, json_shape
-
-
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column as a generator's output, so that later filters do not evaluate it again."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+from tracklake.session import accept_repeated_json_keys
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
@@ -19,12 +15,22 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
 
     Spark stops reading after the first value and would accept trailing rubbish. So the text is
     parsed as ``[<text>,<hash of the text>]`` and counts only if the second entry is that hash.
-    Repeated keys are valid JSON, so the session is told to accept them; the last one wins.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    fenced = computed_once(rows, "_fenced", F.expr(f"try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']')"))
-    whole = f"try_variant_get(_fenced, '$[1]', 'bigint') = xxhash64({text})"
-    return fenced.selectExpr("* EXCEPT (_fenced)", f"if({whole}, try_variant_get(_fenced, '$[0]'), NULL) AS document")
+    accept_repeated_json_keys(rows.sparkSession)
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    # As a generator's output, the text is parsed once however many later expressions and filters use it.
+    parsed = rows.withColumn("_sealed", F.explode(F.array(sealed)))
+    document = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant"))
+    return parsed.withColumn("document", document).drop("_sealed")
+
+
+def with_each_entry(rows: DataFrame, entries: Column, *columns: str) -> DataFrame:
+    """The given columns once per entry of a list, with the entry as ``record`` and its ``item_no`` from 1."""
+    accept_repeated_json_keys(rows.sparkSession)
+    listed = rows.select(*columns, F.posexplode(entries).alias("pos", "record"))
+    return listed.selectExpr(*columns, "pos + 1 AS item_no", "record")
 
 
 def expand_record(rows: DataFrame, record_type: str) -> DataFrame:
@@ -34,6 +40,7 @@ def expand_record(rows: DataFrame, record_type: str) -> DataFrame:
     Spark's reader would drop a whole list for one such entry, so the lines in which it meets a
     misfit, and only these, are read again value by value.
     """
+    accept_repeated_json_keys(rows.sparkSession)
     declared = StructType.fromDDL(record_type)
     direct = F.from_json("line", f"record {record_type}, misfit string", {"columnNameOfCorruptRecord": "misfit"})
     shaped = F.try_variant_get(F.try_parse_json("_direct.misfit"), "$.record", "variant").try_cast(json_shape(declared))

@@ -12,10 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A group's salts are recorded as the bits of one long.
-GROUP_SALTS = 64
-PAIRS_PER_TASK = 200_000
-# Bounds the broadcast of hot keys, at 16 bytes each. Any further keys are joined whole, unsalted.
+from tracklake.functions.bits import BITS, bit_set, set_bits
+from tracklake.sources.small_tables import small_table
+
+PAIRS_PER_CELL = 200_000
+CELLS_PER_TASK = 50
+MAX_JOIN_TASKS = 100_000
+# Bounds the broadcast of hot keys, at 16 bytes each. Further keys are joined whole and unsalted:
+# none of them can have more than one in so many of all pairs.
 MAX_HOT_KEYS = 100_000
 
 
@@ -24,7 +28,7 @@ def row_spread(rows: DataFrame) -> Column:
 
     Unlike a random salt, it comes out the same when a lost task is run again.
     """
-    return F.expr(f"xxhash64(spark_partition_id(), {', '.join(f'`{name}`' for name in rows.columns)})")
+    return F.xxhash64(F.spark_partition_id(), *rows.columns)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,58 +46,59 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def with_group_stats(rows: DataFrame, keys: Sequence[str], **stats: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, without gathering any group in one task.
 
-    Rows are salted, and a group's aggregates are copied to just the salts that occur in it.
+    Rows get one of 64 salts, and a group's aggregates are copied to just the salts that occur in it.
     Keys must not be null. ``rows`` is read twice, so it should be stored rather than computed.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(GROUP_SALTS)))
-    summary = salted.groupBy(*keys).agg(
-        F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"), *[stat.alias(name) for name, stat in stats.items()]
-    )
-    occurring = (
-        "if(bit_count(_salts) = 1 AND _salts > 0, array(bit_count(_salts - 1)), "
-        f"filter(sequence(0, {GROUP_SALTS - 1}), salt -> getbit(_salts, salt) = 1))"
-    )
-    copies = summary.selectExpr("* EXCEPT (_salts)", f"explode({occurring}) AS _salt")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(BITS)))
+    named_stats = [stat.alias(name) for name, stat in stats.items()]
+    summary = salted.groupBy(*keys).agg(bit_set("_salt").alias("_salts"), *named_stats)
+    copies = summary.withColumn("_salt", F.explode(set_bits(F.col("_salts")))).drop("_salts")
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_task: int = PAIRS_PER_TASK
+    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_cell: int = PAIRS_PER_CELL
 ) -> DataFrame:
-    """Inner join in which no task gets much more than ``pairs_per_task`` pairs of any one key.
+    """Inner join that deals the pairs of each hot key out over many tasks.
 
     Adaptive execution sees only the bytes that enter a join, so it misses a key whose modest
-    inputs multiply. Here the keys are counted first, and each hot key's pairs are cut into a grid:
-    a left row joins one line of the grid and a right row one column, so each pair meets once.
-    Only the key columns are read twice.
+    inputs multiply. Here the keys are counted first, which reads only their columns. Each hot
+    key's pairs are then cut into a grid of cells: a left row joins one line of the grid and a
+    right row one column, so each pair meets exactly once. Without hot keys this is a plain join.
     """
-    grids = F.broadcast(_hot_key_grids(left, right, keys, pairs_per_task))
-
-    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
-        sized = rows.withColumns({"_hash": F.xxhash64(*keys), "_spread": row_spread(rows)}).join(grids, "_hash", "left")
-        return sized.selectExpr(
-            "* EXCEPT (_hash, _spread, _lines, _columns)",
-            f"int(pmod(_spread, coalesce({own}s, 1))) AS {own}",
-            f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
-        )
-
-    cell = ["_line", "_column"]
-    return placed(left, "_line", "_column").join(placed(right, "_column", "_line"), [*keys, *cell]).drop(*cell)
-
-
-def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_task: int) -> DataFrame:
-    """For each key with too many pairs for one task, the grid that needs the fewest copies of its rows."""
-    hashed = f"xxhash64({', '.join(keys)}) AS _hash"
-    sides = left.selectExpr(hashed, "true AS is_left").unionByName(right.selectExpr(hashed, "false AS is_left"))
-    sizes = sides.groupBy("_hash").agg(
+    hot_keys = _hot_key_grids(left, right, keys, pairs_per_cell).collect()
+    if not hot_keys:
+        return left.join(right, list(keys))
+
+    spark = left.sparkSession
+    grids = F.broadcast(small_table(spark, hot_keys, "_hash bigint, _lines int, _columns int"))
+    cells = sum(lines * columns for _, lines, columns in hot_keys)
+    # The number of tasks is stated, or Spark would merge them for their small input.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(cells // CELLS_PER_TASK, MAX_JOIN_TASKS))
+    cell = [*keys, "_line", "_column"]
+
+    def placed(rows: DataFrame, chosen: str, copied: str) -> DataFrame:
+        one = F.coalesce(F.pmod(row_spread(rows), f"{chosen}s").cast("int"), F.lit(0))
+        every = F.sequence(F.lit(0), F.coalesce(F.col(f"{copied}s") - 1, F.lit(0)))
+        sized = rows.withColumn("_hash", F.xxhash64(*keys)).join(grids, "_hash", "left")
+        return sized.select(*rows.columns, one.alias(chosen), F.explode(every).alias(copied)).repartition(tasks, *cell)
+
+    return placed(left, "_line", "_column").join(placed(right, "_column", "_line"), cell).drop("_line", "_column")
+
+
+def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_cell: int) -> DataFrame:
+    """The hash of each key with too many pairs for one cell, and the grid that needs the fewest copies of its rows."""
+    hashed = F.xxhash64(*keys).alias("hash")
+    sides = left.select(hashed, F.lit(True).alias("is_left")).union(right.select(hashed, F.lit(False)))
+    sizes = sides.groupBy("hash").agg(
         F.expr("double(greatest(count_if(is_left), 1))").alias("left_rows"),
         F.expr("double(greatest(count_if(NOT is_left), 1))").alias("right_rows"),
     )
     return (
-        sizes.withColumn("cells", F.expr(f"ceil(left_rows * right_rows / {pairs_per_task})"))
+        sizes.withColumn("cells", F.expr(f"ceil(left_rows * right_rows / {pairs_per_cell})"))
         .where("cells > 1")
-        .orderBy(F.desc("cells"), "_hash")
+        .withColumn("lines", F.expr("int(least(cells, ceil(sqrt(cells * left_rows / right_rows))))"))
+        .orderBy(F.desc("cells"), "hash")
+        .selectExpr("hash", "lines", "int(ceil(cells / lines)) AS columns")
         .limit(MAX_HOT_KEYS)
-        .withColumn("_lines", F.expr("int(least(cells, ceil(sqrt(cells * left_rows / right_rows))))"))
-        .selectExpr("_hash", "_lines", "int(ceil(cells / _lines)) AS _columns")
     )

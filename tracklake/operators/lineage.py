@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from tracklake.sources.storage import scratch_folder
+from tracklake.sources.scratch import temporary_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike an RDD checkpoint, a written table is pruned by column and has a true size, so later
     joins are planned on facts, and size estimates do not compound from one iteration to the next.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
+    folder = temporary_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

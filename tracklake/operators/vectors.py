@@ -1,18 +1,12 @@
-"""Dense vectors learnt from sparse links, and the nearest neighbours among them."""
+"""Dense vectors learnt from sparse links."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import lookup, with_group_stats
+from tracklake.operators.joins import lookup
 from tracklake.operators.lineage import materialize
-from tracklake.operators.ranking import top_k
-
-CELL_SIZE = 256
-# How many of those who follow it in a cell each node is first compared with.
-WINDOW = 4
-REFINEMENTS = 2
 
 
 def unit(vector: str, length: float = 1.0) -> Column:
@@ -44,40 +38,3 @@ def embed(links: DataFrame, dimensions: int, smooth: bool = False) -> DataFrame:
     contexts = summed(lookup(links, direct, ["node"]), "context", "vector[{}]")
     indirect = summed(lookup(links, contexts, ["context"]), "node", "vector[{}]")
     return summed(direct.union(indirect).withColumn("weight", F.lit(1.0)), "node", "vector[{}]")
-
-
-def nearest_neighbours(vectors: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
-    """For unit vectors, about the ``k`` nearest of each node, as ``(node, other, similarity, rank)``.
-
-    ``blocks`` lists rows ``(node, block)`` of nodes that are worth comparing. Each block is lined
-    up by the signs of its vectors, a locality-sensitive order, and a node meets the next few in
-    line. Then each node repeatedly meets its neighbours' neighbours (Dong, Charikar and Li,
-    "Efficient K-Nearest Neighbor Graph Construction", 2011). The work is linear in the nodes.
-    """
-
-    def best(pairs: DataFrame) -> DataFrame:
-        once = pairs.where("node != other").selectExpr("least(node, other) AS a", "greatest(node, other) AS b")
-        both = lookup(lookup(once.distinct(), vectors.toDF("a", "u"), ["a"]), vectors.toDF("b", "v"), ["b"])
-        cosine = "aggregate(zip_with(u, v, (x, y) -> x * y), 0D, (total, term) -> total + term)"
-        scored = both.selectExpr("a", "b", f"double(CAST({cosine} AS decimal(7,6))) AS similarity")
-        either_way = scored.selectExpr("stack(2, a, b, b, a) AS (node, other)", "similarity")
-        return materialize(top_k(either_way, ["node"], [F.desc("similarity"), "other"], k, "rank"))
-
-    nearest = best(_next_in_line(vectors, blocks))
-    for _ in range(REFINEMENTS):
-        known = nearest.select("node", "other")
-        onward = lookup(known.toDF("node", "via"), known.toDF("via", "other"), ["via"])
-        nearest = best(known.union(onward.select("node", "other")))
-    return nearest
-
-
-def _next_in_line(vectors: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Pair each node with its followers in each block. A large block is cut into cells by its leading signs."""
-    signs = vectors.selectExpr("node", "array_join(transform(vector, x -> if(x > 0, '1', '0')), '') AS signs")
-    cell = f"block, left(signs, int(greatest(ceil(log2(size / {CELL_SIZE})), 0)))"
-    followers = f"PARTITION BY {cell} ORDER BY signs, node ROWS BETWEEN 1 FOLLOWING AND {WINDOW} FOLLOWING"
-    return (
-        lookup(with_group_stats(blocks, ["block"], size=F.count("*")), signs, ["node"])
-        .selectExpr("node", f"collect_list(node) OVER ({followers}) AS followers")
-        .selectExpr("node", "explode(followers) AS other")
-    )

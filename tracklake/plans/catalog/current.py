@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from tracklake.operators.days import on_days
 from tracklake.plans.views import load_catalog
 from tracklake.sources.lake import Lake, TableSpec
 from tracklake.sources.merged import MergedTable
+from tracklake.sources.scratch import short_lived_folders, temporary_folder
 
 _VALUES = ("record_id", "track_name", "artist_id", "artist_name", "album_id", "popularity")
 _COLUMNS = """track_id string, record_id bigint, track_name string, artist_id string, artist_name string,
@@ -41,22 +41,25 @@ def track_table(lake: Lake) -> MergedTable:
     return MergedTable(lake, "usage/catalog/current_tracks", _COLUMNS, combine_sightings)
 
 
-def merge_arrivals(lake: Lake, catalog: DataFrame, arrival_days: Iterable[date] | None = None) -> list[date]:
+def merge_arrivals(lake: Lake, catalog: DataFrame) -> list[date]:
     """Merge each UTC day of arrivals that has not been merged yet, oldest first; return these days.
 
-    The records are sorted into their days in one pass, so that each merge reads only its own.
-    A day is merged once, so name in ``arrival_days`` only days that are over.
+    A batch is known by its day and its number of records, so a day that has grown since is merged
+    again. The records are sorted into their days in one pass, so that each merge reads only its own.
     """
     table = track_table(lake)
     sightings = catalog.selectExpr("track_id", *_VALUES, "landed_at", "run_date AS first_seen", "run_date AS last_seen")
-    pending = sightings.withColumn("run_date", utc_date("landed_at")).where(
-        ~F.col("run_date").isin([date.fromisoformat(day) for day in table.merged_batches()])
-    )
-    arrivals = Lake.at(lake.spark, None).table(_ARRIVALS)
-    days = list(arrivals.replace_days(on_days(pending, arrival_days)))
-    lake.table(WITHOUT_ID).replace_days(arrivals.read(days).where("track_id IS NULL"), days)
-    for day in days:
-        table.merge(day, arrivals.read([day]).where("track_id IS NOT NULL").drop("run_date"))
+    sightings = sightings.withColumn("run_date", utc_date("landed_at"))
+    labels = {day: f"{day}_{records}" for day, records in sightings.groupBy("run_date").count().collect()}
+    merged = set(table.merged_batches())
+    days = sorted(day for day, label in labels.items() if label not in merged)
+
+    with short_lived_folders(lake.spark):
+        arrivals = Lake(lake.spark, temporary_folder(lake.spark)).table(_ARRIVALS)
+        arrivals.replace_days(on_days(sightings, days))
+        lake.table(WITHOUT_ID).replace_days(arrivals.read(days).where("track_id IS NULL"), days)
+        for day in days:
+            table.merge(labels[day], arrivals.read([day]).where("track_id IS NOT NULL").drop("run_date"))
     return days
 
 

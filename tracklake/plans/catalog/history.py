@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.dates import days_late
-from tracklake.operators.concurrent import side_by_side
 from tracklake.operators.days import day_over_day, run_dates
 from tracklake.operators.latest import latest_per_key
-from tracklake.operators.lineage import materialize
 from tracklake.plans.views import RECENCY, daily_tracks, load_catalog
 from tracklake.sources.lake import Lake
 from tracklake.sources.merged import MergedTable
@@ -61,15 +57,10 @@ class TrackHistory:
     def merge(self, catalog: DataFrame) -> None:
         """Take in catalog records. Merging them again, for instance after a stop, changes nothing."""
         arrived = catalog.where("track_id IS NOT NULL").select("track_id", *RECENCY, *TRACKED)
-        arrived = materialize(_latest_of_each_day(arrived))
-        known = self._sightings.read().join(arrived, "track_id", "left_semi")
+        self._sightings.append(arrived)
+        touched = self._sightings.read_keys(arrived.select("track_id").distinct())
         revision = len(self._versions.merged_batches())
-        rebuilt = versions(_latest_of_each_day(known.unionByName(arrived))).withColumn("revision", F.lit(revision))
-        side_by_side(
-            catalog.sparkSession,
-            partial(self._sightings.merge, len(self._sightings.merged_batches()), arrived),
-            partial(self._versions.merge, revision, rebuilt),
-        )
+        self._versions.merge(revision, versions(touched).withColumn("revision", F.lit(revision)))
 
     def read(self) -> DataFrame:
         """All versions. ``valid_to`` is exclusive, and null for a track's current version."""

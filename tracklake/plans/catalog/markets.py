@@ -1,10 +1,15 @@
-"""What can be played in which country."""
+"""What can be played in which country.
+
+A track is on offer in dozens of markets, and a great many tracks have the same list of them.
+So the jobs work on whole lists for as long as they can, and unfold only what is left.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tracklake.functions.bits import BITS, bit_set, set_bits
 from tracklake.functions.lists import distinct_entries
 from tracklake.functions.measures import dual_score
 from tracklake.operators.joins import lookup
@@ -16,68 +21,98 @@ MARKET_CHART_LENGTH = 50
 
 
 def offer_per_market(catalog: DataFrame) -> DataFrame:
-    """Per day and market: its tracks, their first artists, its exclusive tracks and its share of the catalog."""
-    alike = (
-        daily_tracks(catalog, "artist_id", "available_markets")
-        .groupBy("run_date", "artist_id", "available_markets")
-        .agg(F.count("*").alias("tracks"))
-        .withColumn("markets", distinct_entries("available_markets"))
+    """Per day and market: its tracks, their first artists, its exclusive tracks and its share of the catalog.
+
+    Lists travel as a hash, and are then replaced by bit masks. The markets of an artist are the
+    bitwise OR of those of their tracks, so artists are counted without a row per artist and market.
+    """
+    listed = catalog.withColumn("list_id", F.xxhash64("available_markets"))
+    places, masks = _market_masks(listed)
+    tracks = materialize(daily_tracks(listed, "artist_id", "list_id").drop("track_id"))
+    offers = (
+        lookup(tracks, masks, ["list_id"])
+        .groupBy("run_date", "artist_id", "word", "mask")
+        .agg(F.count("*").alias("track_count"), F.count_if("is_exclusive").alias("exclusive_tracks"))
     )
-    # Every track is also counted under a null market, which gives the day's total in the same pass.
-    offers = materialize(
-        alike.withColumn("market", F.expr("explode(array(NULL) || nvl(markets, array()))"))
-        .groupBy("run_date", "market")
-        .agg(
-            F.sum("tracks").alias("track_count"),
-            F.count_distinct("artist_id").alias("artist_count"),
-            F.expr("sum(if(size(markets) = 1, tracks, 0))").alias("exclusive_tracks"),
-        )
+    artists = (
+        offers.groupBy("run_date", "artist_id", "word")
+        .agg(F.bit_or("mask").alias("mask"))
+        .withColumn("artist_count", F.isnotnull("artist_id").cast("bigint"))
     )
-    day_totals = offers.where("market IS NULL").selectExpr("run_date", "track_count AS day_total")
-    return (
-        offers.where("market IS NOT NULL")
-        .join(F.broadcast(day_totals), "run_date")
-        .selectExpr("* EXCEPT (day_total)", "track_count / day_total AS catalog_share")
+    counts = ("track_count", "artist_count", "exclusive_tracks")
+    sums = [F.zeroifnull(F.sum(count)).alias(count) for count in counts]
+    per_market = (
+        offers.unionByName(artists, allowMissingColumns=True)
+        .groupBy("run_date", "word", "mask")
+        .agg(*sums)
+        .withColumn("bit", F.explode(set_bits(F.col("mask"))))
+        .groupBy("run_date", "word", "bit")
+        .agg(*sums)
+        .join(places, ["word", "bit"])
+    )
+    day_totals = tracks.groupBy("run_date").agg(F.count("*").alias("day_total"))
+    return per_market.join(F.broadcast(day_totals), "run_date").selectExpr(
+        "run_date", "market", *counts, "track_count / day_total AS catalog_share"
     )
 
 
+def _market_masks(listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``word`` and ``bit`` given to each market, and each list's ``mask`` in every word that it reaches."""
+    members = materialize(
+        listed.select("list_id", "available_markets")
+        .distinct()
+        .select("list_id", distinct_entries("available_markets").alias("markets"))
+        .selectExpr("list_id", "size(markets) = 1 AS is_exclusive", "explode(markets) AS market")
+    )
+    numbered = members.select("market").distinct().withColumn("number", F.monotonically_increasing_id())
+    places = materialize(numbered.selectExpr("market", f"number DIV {BITS} AS word", f"int(number % {BITS}) AS bit"))
+    lists = lookup(members, places, ["market"]).groupBy("list_id", "is_exclusive", "word")
+    return places, lists.agg(bit_set("bit").alias("mask"))
+
+
 def best_songs_per_market(chart: DataFrame, catalog: DataFrame, places: int = MARKET_CHART_LENGTH) -> DataFrame:
     """Each market's best songs of each day, scored by the most popular release on offer there.
 
-    Releases with the same market list are merged, and songs off the chart dropped, before any list is unfolded.
+    A song that is not among the best with its market list cannot be so in any of those markets,
+    so only each list's best are unfolded. Songs whose score might overflow, and which would then
+    drop out of a market, skip that step and take nobody's place in it.
     """
-    offers = (
-        with_song(catalog)
-        .where("popularity IS NOT NULL")
-        .groupBy(*SONG_DAY, "available_markets")
-        .agg(F.max("popularity").alias("popularity"))
+    rated = with_song(catalog).where("popularity IS NOT NULL")
+    offers = rated.groupBy(*SONG_DAY, "available_markets").agg(F.max("popularity").alias("popularity"))
+    top_popularity = catalog.agg(F.greatest(F.max("popularity"), F.lit(0))).first()[0]
+    might_overflow = dual_score(popularity=F.lit(top_popularity)).isNull()
+    scored = lookup(offers, daily_plays(chart), SONG_DAY).withColumns(
+        {"dual_score": dual_score(), "rivals": F.xxhash64("available_markets", F.when(might_overflow, F.struct(*SONG)))}
     )
+    best_first = [F.desc("dual_score"), *SONG]
     scores = (
-        lookup(offers, daily_plays(chart), SONG_DAY)
+        top_k(scored, ["run_date", "rivals", "available_markets"], best_first, places, "list_rank")
         .select(*SONG_DAY, "playcount", "popularity", F.explode("available_markets").alias("market"))
         .groupBy(*SONG_DAY, "market", "playcount")
         .agg(F.max("popularity").alias("popularity"))
         .select(*SONG_DAY, "market", dual_score().alias("dual_score"))
         .where("market IS NOT NULL AND dual_score IS NOT NULL")
     )
-    ranked = top_k(scores, ["run_date", "market"], [F.desc("dual_score"), *SONG], places, "market_rank")
+    ranked = top_k(scores, ["run_date", "market"], best_first, places, "market_rank")
     return ranked.select("run_date", "market", "market_rank", *SONG, "dual_score")
 
 
 def availability_changes(catalog: DataFrame) -> DataFrame:
     """The markets that each track gained or lost since its last sighting with a market list."""
     timeline = Window.partitionBy("track_id").orderBy("run_date")
-    differences = (
-        "'added', array_except(available_markets, previous_markets), "
-        "'removed', array_except(previous_markets, available_markets)"
+    differences = F.create_map(
+        F.lit("added"),
+        F.array_except("available_markets", "previous_markets"),
+        F.lit("removed"),
+        F.array_except("previous_markets", "available_markets"),
     )
     return (
         daily_tracks(catalog.where("available_markets IS NOT NULL"), "available_markets")
         .withColumn("previous_date", F.lag("run_date").over(timeline))
         .withColumn("previous_markets", F.lag("available_markets").over(timeline))
         .where("available_markets != previous_markets")
-        .selectExpr("track_id", "run_date", "previous_date", f"stack(2, {differences}) AS (change_type, markets)")
-        .selectExpr("track_id", "run_date", "explode(markets) AS market", "previous_date", "change_type")
+        .select("track_id", "run_date", "previous_date", F.explode(differences).alias("change_type", "markets"))
+        .select("track_id", "run_date", F.explode("markets").alias("market"), "previous_date", "change_type")
         .where("market IS NOT NULL")
     )
 

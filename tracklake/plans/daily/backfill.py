@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.dates import days_late, utc_date
-from tracklake.operators.days import small_table
 from tracklake.plans.daily.formatting import format_both_feeds
 from tracklake.plans.daily.usage import UsageCounts, publish_usage_tables
 from tracklake.sources.feeds import Feed
 from tracklake.sources.inputs import read_both_feeds
 from tracklake.sources.lake import Lake
+from tracklake.sources.small_tables import small_table
 
 
 def late_rows_per_day(records: dict[Feed, DataFrame], landed_since: date = date.min) -> dict[date, int]:

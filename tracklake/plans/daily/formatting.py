@@ -1,6 +1,7 @@
 """The formatted layer: one flat, typed Parquet row per raw record.
 
-Formatting never shuffles. Each task flattens its own split of the input and writes it out.
+Each task flattens its own split of the input and writes it out, without a shuffle. Only an input
+so small that it is one split is dealt out by day, so that its days are written in parallel.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tracklake.operators.documents import expand_record
 from tracklake.plans.tables import FORMATTED, RAW
 from tracklake.plans.views import SONG, flatten
 from tracklake.sources.feeds import CATALOG, CHART, Feed
-from tracklake.sources.inputs import read_records
+from tracklake.sources.inputs import is_single_split, read_records
 from tracklake.sources.lake import Lake
 
 
@@ -29,7 +30,10 @@ def formatted_rows(records: DataFrame, feed: Feed) -> DataFrame:
 
 def format_records(lake: Lake, feed: Feed, records: DataFrame, days: Sequence[date] | None = None) -> dict[date, int]:
     """Replace the given days of a feed's formatted table, or all days of ``records``; return the rows per day."""
-    return lake.table(FORMATTED[feed]).replace_days(formatted_rows(on_days(records, days), feed), days or ())
+    rows = formatted_rows(on_days(records, days), feed)
+    if is_single_split(rows):
+        rows = rows.repartition(lake.spark.sparkContext.defaultParallelism, "run_date")
+    return lake.table(FORMATTED[feed]).replace_days(rows, days or ())
 
 
 def format_landed(lake: Lake, feed: Feed, days: Sequence[date]) -> dict[date, int]:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.operators.concurrent import side_by_side
-from tracklake.operators.days import run_dates, small_table
+from tracklake.operators.days import run_dates
 from tracklake.plans.daily.formatting import format_landed
 from tracklake.plans.daily.search_export import export_documents, read_documents
 from tracklake.plans.daily.usage import publish_artist_track_counts, publish_hot_tracks
@@ -24,6 +24,7 @@ from tracklake.plans.tables import ARTIST_TRACK_COUNTS, FORMATTED, HOT_TRACKS, R
 from tracklake.sources.feeds import CATALOG, CHART, FEEDS, Feed
 from tracklake.sources.inputs import read_responses
 from tracklake.sources.lake import Lake, TableSpec
+from tracklake.sources.small_tables import small_table
 
 log = logging.getLogger(__name__)
 

@@ -12,12 +12,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.json_values import entry_texts, json_scalar, record_line
+from tracklake.functions.json_values import entry_texts, read_at, record_line
+from tracklake.operators.concurrent import side_by_side
 from tracklake.operators.days import on_days, run_dates
-from tracklake.operators.joins import lookup
+from tracklake.operators.documents import with_each_entry
+from tracklake.operators.joins import lookup, with_group_stats
 from tracklake.operators.latest import latest_per_key
 from tracklake.operators.lineage import materialize
-from tracklake.plans.ingest.responses import judge, with_bodies
+from tracklake.plans.ingest.responses import is_good_reply, with_bodies
 from tracklake.plans.tables import RAW
 from tracklake.sources.feeds import CATALOG
 from tracklake.sources.inputs import read_responses
@@ -27,6 +29,7 @@ SEARCH = ("run_date", "search_term")
 FETCH = (*SEARCH, "attempt")
 REQUEST = (*FETCH, "page_offset", "page_limit")
 ITEMS = ("tracks", "items")
+TOTAL = ("tracks", "total")
 
 # The fetcher's paging rule: items in a probe, items in a page, and the part of the total that it covers.
 PROBE_LIMIT = 1
@@ -35,14 +38,13 @@ COVERAGE_DIVISOR = 2
 
 _IS_PROBE = f"page_offset = 0 AND page_limit = {PROBE_LIMIT}"
 _IS_PAGE = f"page_limit = {PAGE_LIMIT} AND page_offset >= 0 AND page_offset % {PAGE_LIMIT} = 0"
+_IS_WANTED = f"is_good AND {_IS_PAGE} AND page_offset DIV {PAGE_LIMIT} < page_count"
 
 
 def judge_pages(responses: DataFrame, *carried: str) -> DataFrame:
-    """Each reply's request, ``response_id``, ``is_good`` and ``total``, which is 0 unless it is an integer."""
-    total = json_scalar(F.try_variant_get("document", "$.tracks.total", "variant"), "bigint")
-    return judge(responses).select(
-        *REQUEST, "response_id", "is_good", F.coalesce(total, F.lit(0)).alias("total"), *carried
-    )
+    """Each reply's request, ``response_id`` and ``is_good``; for a probe also its ``total``, 0 unless an integer."""
+    total = F.when(F.expr(_IS_PROBE), F.zeroifnull(read_at("body", TOTAL, "bigint")))
+    return responses.select(*REQUEST, "response_id", is_good_reply().alias("is_good"), total.alias("total"), *carried)
 
 
 def counted_replies(verdicts: DataFrame) -> DataFrame:
@@ -50,26 +52,17 @@ def counted_replies(verdicts: DataFrame) -> DataFrame:
     return latest_per_key(verdicts, REQUEST, ("is_good", "response_id"))
 
 
-def wanted_pages(replies: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The good replies to the first ``page_count`` pages of the given fetches."""
-    pages = replies.where(f"is_good AND {_IS_PAGE}").select(*FETCH, "page_offset", "response_id")
-    return lookup(pages, fetches, FETCH).where(f"page_offset DIV {PAGE_LIMIT} < page_count")
-
-
 def fetch_progress(replies: DataFrame) -> DataFrame:
     """One row per fetch: its ``reported_total``, the ``page_count`` that this calls for, and ``is_complete``.
 
     The total is null, and no pages are called for, while the fetch has no good probe.
     """
     covered = f"greatest(reported_total DIV {COVERAGE_DIVISOR}, 0)"
-    probed = (
-        replies.groupBy(*FETCH)
-        .agg(F.expr(f"max(if(is_good AND {_IS_PROBE}, total, NULL))").alias("reported_total"))
-        .selectExpr("*", f"({covered} + {PAGE_LIMIT - 1}) DIV {PAGE_LIMIT} AS page_count")
-    )
-    received = wanted_pages(replies, probed).groupBy(*FETCH).agg(F.count("*").alias("received"))
-    return probed.join(received, list(FETCH), "left").selectExpr(
-        "* EXCEPT (received)", "reported_total IS NOT NULL AND coalesce(received, 0) = page_count AS is_complete"
+    return (
+        with_group_stats(replies, FETCH, reported_total=F.max(F.when(F.col("is_good"), F.col("total"))))
+        .withColumn("page_count", F.expr(f"({covered} + {PAGE_LIMIT - 1}) DIV {PAGE_LIMIT}"))
+        .groupBy(*FETCH, "reported_total", "page_count")
+        .agg(F.expr(f"reported_total IS NOT NULL AND count_if({_IS_WANTED}) = page_count").alias("is_complete"))
     )
 
 
@@ -78,14 +71,18 @@ def deciding_fetches(progress: DataFrame) -> DataFrame:
     return latest_per_key(progress, SEARCH, ("is_complete", "attempt"))
 
 
+def landing_pages(responses: DataFrame, replies: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The wanted pages of the complete ``fetches``, each with its ``body``."""
+    pages = replies.select(*REQUEST, "response_id", "is_good")
+    wanted = lookup(pages, fetches.where("is_complete"), FETCH).where(_IS_WANTED)
+    return with_bodies(wanted, responses.where(_IS_PAGE))
+
+
 def catalog_items(responses: DataFrame, replies: DataFrame, fetches: DataFrame) -> DataFrame:
     """Every item on the wanted pages of the complete ``fetches``, as JSON ``record`` and as raw ``line``."""
-    pages = with_bodies(wanted_pages(replies, fetches.where("is_complete")), responses.where(_IS_PAGE))
-    return (
-        pages.select(*fetches.columns, "page_offset", F.posexplode(entry_texts("body", ITEMS)).alias("pos", "record"))
-        .withColumn("item_no", F.col("pos") + 1)
-        .withColumn("line", record_line("record", "search_term", "attempt", "page_offset", "item_no"))
-    )
+    pages = landing_pages(responses, replies, fetches)
+    items = with_each_entry(pages, entry_texts("body", ITEMS), *fetches.columns, "page_offset")
+    return items.withColumn("line", record_line("record", "search_term", "attempt", "page_offset", "item_no"))
 
 
 def assess_searches(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,8 +95,13 @@ def land_catalog_days(lake: Lake, responses: DataFrame, days: Sequence[date]) ->
     """Land the days' complete searches, report the others, and return the records per day."""
     responses = on_days(responses, days)
     replies, fetches = assess_searches(responses)
-    lake.report("incomplete_catalog_searches", fetches.where("NOT is_complete").drop("is_complete"), days)
-    return lake.table(RAW[CATALOG]).replace_days(catalog_items(responses, replies, fetches), days)
+    incomplete = fetches.where("NOT is_complete").drop("is_complete")
+    landed, _ = side_by_side(
+        lake.spark,
+        lambda: lake.table(RAW[CATALOG]).replace_days(catalog_items(responses, replies, fetches), days),
+        lambda: lake.report("incomplete_catalog_searches", incomplete, days),
+    )
+    return landed
 
 
 def land_catalog(

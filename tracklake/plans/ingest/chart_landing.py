@@ -8,10 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.json_values import ANY_OBJECT, entry_texts, read_at, record_line
+from tracklake.functions.json_values import entry_texts, lone_entry_text, record_line
+from tracklake.operators.concurrent import side_by_side
 from tracklake.operators.days import on_days, run_dates
+from tracklake.operators.documents import with_each_entry
 from tracklake.operators.lineage import materialize
-from tracklake.plans.ingest.responses import judge, with_bodies
+from tracklake.plans.ingest.responses import is_good_reply, with_bodies
 from tracklake.plans.tables import RAW
 from tracklake.sources.feeds import CHART
 from tracklake.sources.inputs import read_responses
@@ -23,35 +25,29 @@ ENTRIES = ("tracks", "track")
 
 def answered_requests(responses: DataFrame) -> DataFrame:
     """One row per request, with the ``attempt`` and ``response_id`` of its last good reply; null without one."""
-    return (
-        judge(responses)
-        .groupBy(*REQUEST)
-        .agg(
-            F.expr("max(if(is_good, struct(attempt, response_id), NULL))").alias("answer"),
-            F.max("attempt").alias("attempts"),
-        )
-        .select(*REQUEST, "attempts", "answer.*")
-    )
+    answer = F.max(F.when(is_good_reply(), F.struct("attempt", "response_id")))
+    requests = responses.groupBy(*REQUEST).agg(answer.alias("answer"), F.max("attempt").alias("attempts"))
+    return requests.select(*REQUEST, "attempts", "answer.*")
 
 
 def chart_entries(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     """A raw ``line`` for every entry of the chosen replies. The feed sends a chart of one entry as a lone object."""
-    lone = F.when(read_at("body", ENTRIES, ANY_OBJECT).isNotNull(), F.array(read_at("body", ENTRIES, "string")))
-    entries = F.coalesce(entry_texts("body", ENTRIES), lone)
-    return (
-        with_bodies(chosen, responses)
-        .select(*REQUEST, "attempt", F.posexplode(entries).alias("pos", "record"))
-        .withColumn("item_no", F.col("pos") + 1)
-        .select("run_date", record_line("record", "chart_name", "attempt", "item_no").alias("line"))
-    )
+    listed = F.coalesce(entry_texts("body", ENTRIES), lone_entry_text("body", ENTRIES))
+    entries = with_each_entry(with_bodies(chosen, responses), listed, *REQUEST, "attempt")
+    return entries.withColumn("line", record_line("record", "chart_name", "attempt", "item_no"))
 
 
 def land_chart_days(lake: Lake, responses: DataFrame, days: Sequence[date]) -> dict[date, int]:
     """Land the days' chart entries, report the requests left unanswered, and return the records per day."""
     responses = on_days(responses, days)
     requests = materialize(answered_requests(responses))
-    lake.report("unanswered_chart_requests", requests.where("response_id IS NULL").select(*REQUEST, "attempts"), days)
-    return lake.table(RAW[CHART]).replace_days(chart_entries(responses, requests), days)
+    unanswered = requests.where("response_id IS NULL").select(*REQUEST, "attempts")
+    landed, _ = side_by_side(
+        lake.spark,
+        lambda: lake.table(RAW[CHART]).replace_days(chart_entries(responses, requests), days),
+        lambda: lake.report("unanswered_chart_requests", unanswered, days),
+    )
+    return landed
 
 
 def land_chart(

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tracklake.functions.dates import partial_date, utc_date
 from tracklake.functions.json_values import entry_texts, record_line
 from tracklake.operators.concurrent import side_by_side
-from tracklake.operators.days import on_days, small_table
-from tracklake.operators.documents import expand_record, with_document
+from tracklake.operators.days import on_days
+from tracklake.operators.documents import expand_record, with_document, with_each_entry
 from tracklake.operators.latest import latest_per_key
 from tracklake.operators.lineage import materialize
 from tracklake.plans.daily.formatting import formatted_rows
@@ -22,6 +22,7 @@ from tracklake.plans.tables import FORMATTED
 from tracklake.sources.feeds import FEEDS, Feed
 from tracklake.sources.inputs import UPLOAD_COLUMNS, read_uploads
 from tracklake.sources.lake import Lake, TableSpec
+from tracklake.sources.small_tables import small_table
 
 # <feed folder>/<yyyyMMdd>/<name>.json
 FILE_PATH = rf"\A(?:{'|'.join(re.escape(feed.folder) for feed in FEEDS)})/(\d{{4}})(\d\d)(\d\d)/[^/]+\.json\z"
@@ -63,11 +64,8 @@ def current_files(uploads: DataFrame) -> DataFrame:
 
 def file_records(files: DataFrame, feed: Feed) -> DataFrame:
     """Each entry of a feed's usable files, as JSON ``record`` with its day, ``file_path`` and ``item_no``."""
-    return (
-        files.where(f"feed = '{feed.name}' AND {USABLE}")
-        .select("run_date", "file_path", F.posexplode(entry_texts("file_text")).alias("pos", "record"))
-        .selectExpr("* EXCEPT (pos)", "pos + 1 AS item_no")
-    )
+    usable = files.where(USABLE).where(F.col("feed") == feed.name)
+    return with_each_entry(usable, entry_texts("file_text"), "run_date", "file_path")
 
 
 def audit_files(uploads: DataFrame) -> DataFrame:

@@ -6,20 +6,20 @@ choices are made. The second fetches the chosen bodies, which so cross the netwo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.json_values import is_json_object
-from tracklake.operators.documents import with_document
 
+FIRST_ERROR_STATUS = 400
 
-def judge(responses: DataFrame) -> DataFrame:
-    """Add each body's parsed ``document``, and ``is_good``: a JSON object with a status below 400."""
-    good = F.coalesce((F.col("http_status") < 400) & is_json_object("document"), F.lit(False))
-    return with_document(responses, "body").withColumn("is_good", good)
+
+def is_good_reply() -> Column:
+    """Whether a reply came without an error status and its whole body is a JSON object. Never null."""
+    return F.coalesce((F.col("http_status") < FIRST_ERROR_STATUS) & is_json_object("body"), F.lit(False))
 
 
 def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
     """Add to each ``chosen`` row the ``body`` of its ``response_id``, once however often that was logged."""
-    bodies = responses.where("http_status < 400").select("response_id", "body").dropDuplicates(["response_id"])
-    return bodies.join(chosen, "response_id")
+    answered = responses.where(F.col("http_status") < FIRST_ERROR_STATUS).select("response_id", "body")
+    return answered.dropDuplicates(["response_id"]).join(chosen, "response_id")

@@ -2,67 +2,69 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import json
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.functions.json_values import is_json_object, json_entries, json_members
-from tracklake.operators.documents import with_document
-from tracklake.operators.lineage import materialize_measured
-from tracklake.plans.ingest.raw_files import current_files, with_location
+from tracklake.plans.ingest.raw_files import USABLE, current_files, with_location, with_status
 from tracklake.sources.inputs import read_uploads
 
-# A record and five levels below it, as deep as the feeds are declared. Deeper values take further passes.
-LEVELS_PER_PASS = 6
-
+# The JSON type behind each type that Python's reader produces.
+JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
 _FIELD = ("feed", "run_date", "field_path", "json_type")
-_TYPE = """CASE WHEN value IS NULL THEN json_type WHEN members IS NOT NULL THEN 'object'
-    WHEN entries IS NOT NULL THEN 'array'
-    ELSE decode(schema_of_variant(value), 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number') END"""
 
 
-def count_fields(records: DataFrame) -> DataFrame:
-    """Count the values at any depth of the variant ``record`` by feed, day, path and JSON type.
+def count_fields(files: DataFrame) -> DataFrame:
+    """Count the values at any depth of the usable files' records by feed, day, path and JSON type.
 
-    Each pass opens several levels within its tasks and shuffles only their counts.
+    Spark's expressions cannot recurse, so each task walks its own files in Python. Only counts leave it.
     """
-    unopened = records.where(is_json_object("record")).selectExpr(
-        "feed", "run_date", "string(NULL) AS field_path", "string(NULL) AS json_type", "record AS value", "1L AS count"
-    )
-    passes = []
-    while True:
-        for _ in range(LEVELS_PER_PASS):
-            unopened = _open_level(unopened)
-        counts = unopened.groupBy(*_FIELD, F.to_json("value").alias("rest")).agg(F.sum("count").alias("count"))
-        counts, left = materialize_measured(counts, values=F.count("rest"))
-        passes.append(counts.where("rest IS NULL AND field_path IS NOT NULL"))
-        if not left["values"]:
-            return reduce(DataFrame.union, passes).groupBy(*_FIELD).agg(F.sum("count").alias("value_count"))
-        unopened = counts.where("rest IS NOT NULL").withColumn("value", F.parse_json("rest"))
-
 
-def _open_level(values: DataFrame) -> DataFrame:
-    """Replace each ``value`` by a row that names its type, and a row for each value directly within it."""
-
-    def row(path: str, json_type: str, value: str) -> str:
-        return f"named_struct('field_path', {path}, 'json_type', {json_type}, 'value', {value})"
-
-    itself = row("field_path", _TYPE, "CAST(NULL AS variant)")
-    member = row("concat_ws('.', field_path, member.key)", "string(NULL)", "member.value")
-    entry = row("field_path || '[]'", "string(NULL)", "entry")
-    within = f"transform(map_entries(members), member -> {member}), transform(entries, entry -> {entry})"
-    return values.withColumns({"members": json_members("value"), "entries": json_entries("value")}).selectExpr(
-        "feed", "run_date", f"inline(array_append(coalesce({within}, array()), {itself}))", "count"
-    )
+    def count_values(file_text: str, counts: Counter) -> None:
+        pending = [member for record in json.loads(file_text) if type(record) is dict for member in record.items()]
+        while pending:
+            path, value = pending.pop()
+            counts[path, type(value)] += 1
+            if type(value) is dict:
+                pending += [(f"{path}.{key}", member) for key, member in value.items()]
+            elif type(value) is list:
+                pending += [(f"{path}[]", entry) for entry in value]
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folders = defaultdict(Counter)
+        for batch in batches:
+            for file in batch.to_pylist():
+                count_values(file["file_text"], folders[file["feed"], file["run_date"]])
+        rows = [
+            dict(zip(_FIELD, (*folder, path, JSON_TYPES[kind])), value_count=count)
+            for folder, counts in folders.items()
+            for (path, kind), count in counts.items()
+        ]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    columns = "feed string, run_date date, field_path string, json_type string, value_count bigint"
+    partial_counts = files.where(USABLE).select("feed", "run_date", "file_text").mapInArrow(count_partition, columns)
+    return partial_counts.groupBy(*_FIELD).agg(F.sum("value_count").alias("value_count"))
 
 
 def field_history(uploads: DataFrame) -> DataFrame:
     """The field counts of the current raw files, with the first and last day of each field and type."""
-    files = current_files(with_location(uploads).where("run_date IS NOT NULL"))
-    records = with_document(files, "file_text").withColumn("record", F.explode(json_entries("document")))
+    files = with_status(current_files(with_location(uploads).where("run_date IS NOT NULL")))
     all_days = Window.partitionBy("feed", "field_path", "json_type")
-    return count_fields(records).withColumns(
+    return count_fields(files).withColumns(
         {"first_seen": F.min("run_date").over(all_days), "last_seen": F.max("run_date").over(all_days)}
     )
 

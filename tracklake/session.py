@@ -6,11 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -26,6 +30,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Let variants hold objects that repeat a key, as valid JSON may; the last one wins.
+
+    Results depend on this, so it is the one setting that jobs make on a session that they are given.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def object_store_settings(endpoint: str) -> dict[str, str]:
     """Settings that point ``s3a://`` paths at a self-hosted, S3-compatible store.
 

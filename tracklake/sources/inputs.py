@@ -31,6 +31,11 @@ def read_records(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     return reader.parquet(f"{table}.parquet")
 
 
+def is_single_split(rows: DataFrame) -> bool:
+    """Whether the rows come from one file that is too small for Spark to divide among tasks."""
+    return len(rows.inputFiles()) == 1 and rows.select().rdd.getNumPartitions() == 1
+
+
 def read_both_feeds(spark: SparkSession, source: str) -> dict[Feed, DataFrame]:
     """The delivered records of each feed."""
     return {feed: read_records(spark, source, feed) for feed in FEEDS}

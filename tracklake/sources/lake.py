@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklake.sources import storage
+from tracklake.sources.scratch import scratch_folder
+from tracklake.sources.small_tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +59,7 @@ class Lake:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Lake:
         """The lake at ``root``, or without one a new, empty lake in the shared checkpoint folder."""
-        return cls(spark, root.rstrip("/") if root else storage.scratch_folder(spark, "lake"))
+        return cls(spark, root.rstrip("/") if root else scratch_folder(spark, "lake"))
 
     def mirror(self, root: str | None) -> Lake:
         """A second location for the usage tables: ``root``, or else a folder beside them in this lake."""
@@ -141,7 +143,7 @@ class DatedTable:
         (
             rows.observe(tally, counts.alias("counts"))
             .sortWithinPartitions(*self._levels, *order)
-            .selectExpr(*self._no_rows().columns)
+            .selectExpr(*StructType.fromDDL(self._schema).names)
             .write.partitionBy(*self._levels)
             .option("partitionOverwriteMode", "dynamic")
             .save(self.path, format=self._format, mode="overwrite")
@@ -161,7 +163,7 @@ class DatedTable:
             storage.make_folder(self.spark, folder)
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet()
+        return empty_table(self.spark, self._schema)
 
 
 def _day_of(folder: str) -> date:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tracklake.sources import storage
 from tracklake.sources.lake import Lake
+from tracklake.sources.small_tables import empty_table
 
 FOLD = 4
 
@@ -40,6 +41,14 @@ class MergedTable:
         live = _live(self._versions())
         return self._combine(self._rows(live)) if len(live) > 1 else self._rows(live)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The part of the table that has the given values in the columns of ``keys``."""
+        return self._combine(self._rows(_live(self._versions())).join(keys, keys.columns, "left_semi"))
+
+    def append(self, rows: DataFrame) -> None:
+        """Merge a batch that has no label of its own. This suits tables that a repeated batch does not change."""
+        self.merge(len(self._versions()), rows)
+
     def merge(self, label: object, rows: DataFrame) -> bool:
         """Merge a batch unless one with this label has been merged before, and say whether it was new."""
         versions = self._versions()
@@ -62,6 +71,8 @@ class MergedTable:
         return storage.list_names(self.spark, f"{self.path}/_merged")
 
     def _rows(self, versions: list[str]) -> DataFrame:
+        if not versions:
+            return empty_table(self.spark, self._columns)
         return self.spark.read.schema(self._columns).parquet(*[f"{self.path}/{version}" for version in versions])
 
 

@@ -2,34 +2,37 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as it knows it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at the path."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location) and files.getFileStatus(location).isDirectory()
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file is replaced."""
+    files, location = locate(spark, path)
+    status = files.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly within a folder; none if there is no such folder."""
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     if not files.exists(location):
         return []
     return sorted(status.getPath().getName() for status in files.listStatus(location))
@@ -37,13 +40,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     files.mkdirs(location)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text as one file."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.create(location, True)
     try:
         stream.write(text.encode())
@@ -53,7 +56,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a short file."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     if not files.exists(location):
         raise FileNotFoundError(path)
     stream = files.open(location)
@@ -61,18 +64,3 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the cluster's shared checkpoint folder, where files outlive any executor.
-
-    Only a single-machine session may leave that folder unset; it then gets a temporary one.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tracklake-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tracklake/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"

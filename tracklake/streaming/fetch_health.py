@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracklake.plans.ingest.responses import judge
+from tracklake.plans.ingest.responses import is_good_reply
 from tracklake.sources.feeds import FEEDS, Feed
 from tracklake.sources.lake import Lake
 from tracklake.streaming.runtime import UpsertTable, response_stream, start_batches
@@ -20,8 +20,9 @@ def hourly_health(responses: dict[Feed, DataFrame], forget_after: str | None = N
     The state holds one id per reply and no bodies. It is kept for good unless ``forget_after``,
     such as ``"30 days"``, says how late a reply can be.
     """
+    logged = ("response_id", "fetched_at", "http_status", "attempt")
     verdicts = [
-        judge(log).selectExpr(f"'{feed.name}' AS feed", "response_id", "fetched_at", "is_good", "http_status", "attempt")
+        log.select(F.lit(feed.name).alias("feed"), *logged, is_good_reply().alias("is_good"))
         for feed, log in responses.items()
     ]
     replies = reduce(DataFrame.union, verdicts)

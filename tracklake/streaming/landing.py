@@ -1,6 +1,6 @@
 """Catalog searches landed as soon as their last page is in.
 
-Good replies wait in a dated table. Each batch decides anew on the searches that it touches, and
+Replies wait in a dated table. Each batch decides anew on the searches that it touches, and
 lands the complete ones in a folder of its own. If such a search had landed before, the folder of
 that earlier batch is written again without it; all other folders are left alone.
 """
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracklake.operators.days import small_table
 from tracklake.operators.joins import lookup
 from tracklake.operators.latest import latest_per_key
 from tracklake.operators.lineage import materialize, materialize_measured
@@ -30,6 +29,7 @@ from tracklake.plans.ingest.catalog_landing import (
 from tracklake.plans.tables import RAW
 from tracklake.sources.feeds import CATALOG
 from tracklake.sources.lake import Lake, TableSpec
+from tracklake.sources.small_tables import small_table
 from tracklake.streaming.runtime import BATCH, response_stream, start_batches
 
 LIVE_RAW = replace(RAW[CATALOG], folder=f"raw/live/{CATALOG.folder}", split_by=BATCH)
@@ -54,8 +54,7 @@ def start_landing(lake: Lake, responses: DataFrame, every: str | None = None) ->
             _decide(lake, days, batch)
             _release(lake, days, batch)
 
-    good = judge_pages(responses, "http_status", "body").where("is_good")
-    return start_batches(good, lake, "land_catalog", land, every)
+    return start_batches(judge_pages(responses, "http_status", "body"), lake, "land_catalog", land, every)
 
 
 def _replies_to(waiting: DataFrame, searches: DataFrame) -> DataFrame:
