@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracklake.functions.lists import first_where
+from tracklake.functions.lists import first_where, value_beside
 from tracklake.functions.measures import whole_number
 from tracklake.functions.names import name_key
 from tracklake.operators.latest import latest_per_key
@@ -68,7 +68,7 @@ CATALOG_COVER_HEIGHT = 300
 
 def flatten_chart(records: DataFrame) -> DataFrame:
     """One flat, typed row per chart record. Counts that are not whole numbers become null."""
-    cover = first_where("image", lambda image: image["size"] == CHART_COVER_SIZE)["#text"]
+    cover = value_beside(F.col("image")["#text"], F.col("image")["size"], CHART_COVER_SIZE)
     counts = {column: whole_number(F.col(field)) for column, field in CHART_COUNTS.items()}
     return _flatten(records, CHART, CHART_FIELDS, {**counts, "cover_image": cover})
 

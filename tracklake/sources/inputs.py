@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklake.sources import storage
@@ -47,8 +48,23 @@ def read_responses(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
 
 
 def read_uploads(spark: SparkSession, source: str) -> DataFrame:
-    """Every upload of a raw file, with its whole text."""
-    return spark.read.schema(UPLOAD_COLUMNS).parquet(f"{source}/raw_files.parquet")
+    """Every upload of a raw file with its whole text: the files under ``raw_files/``, else ``raw_files.parquet``."""
+    store = f"{source}/raw_files"
+    if storage.is_folder(spark, store):
+        return read_file_store(spark, store)
+    return spark.read.schema(UPLOAD_COLUMNS).parquet(f"{store}.parquet")
+
+
+def read_file_store(spark: SparkSession, root: str) -> DataFrame:
+    """Each file under a folder or bucket as one upload, with its path from there. Spark skips files of no bytes."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    prefix = storage.qualified(spark, root).rstrip("/") + "/"
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("upload_id"),
+        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+        F.col("modificationTime").alias("uploaded_at"),
+        F.col("content").cast("string").alias("file_text"),
+    )
 
 
 def read_labels(spark: SparkSession, source: str) -> DataFrame:

@@ -101,9 +101,9 @@ class DatedTable:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.path = path
-        self._format = spec.file_format
-        self._schema = ", ".join(filter(None, ["run_date date", spec.split_by, spec.columns]))
-        self._levels = ["run_date", spec.split_by.split()[0]] if spec.split_by else ["run_date"]
+        self._spec = spec
+        # The columns that name the folders, and their types.
+        self._levels = dict(level.split() for level in ("run_date date", spec.split_by) if level)
 
     def days(self) -> list[date]:
         """The days that have been written."""
@@ -112,11 +112,12 @@ class DatedTable:
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of some days, or of all. Only their folders are listed; an unwritten day is an error."""
         folders = [f"{self.path}/run_date={day}" for day in sorted(set(self.days() if days is None else days))]
-        if not folders:
-            return self._no_rows()
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        rows = reader.load(folders, format=self._format)
-        return rows.selectExpr("run_date", "* EXCEPT (run_date)")
+        reader = self.spark.read.schema(self._spec.columns).option("basePath", self.path)
+        rows = reader.load(folders, format=self._spec.file_format) if folders else self._no_rows()
+        # Spark takes these columns from the paths of files, so empty folders leave them out.
+        found = "run_date" in rows.columns
+        levels = [f"CAST({name if found else 'NULL'} AS {kind}) AS {name}" for name, kind in self._levels.items()]
+        return rows.selectExpr(*levels, *self._spec.names)
 
     def read_written(self, days: Iterable[date]) -> DataFrame:
         """Like :meth:`read`, but a day that was never written counts as empty."""
@@ -127,43 +128,44 @@ class DatedTable:
 
         Other days are not touched. Each file is sorted by ``order``.
         """
-        written = self._replace(rows, {f"run_date={day}" for day in days}, order)
-        return {_day_of(folder): count for folder, count in written.items()}
+        written = dict(sorted((dict.fromkeys(days, 0) | self._write(rows, "run_date", order)).items()))
+        for day, count in written.items():
+            self._close(f"{self.path}/run_date={day}", count)
+        return written
 
     def replace_parts(self, rows: DataFrame, parts: Iterable[tuple[date, object]] = ()) -> list[date]:
         """Replace each (day, part) of a split table that occurs in ``rows`` or ``parts``, and return their days."""
-        written = self._replace(rows, {f"run_date={day}/{self._levels[1]}={part}" for day, part in parts}, ())
+        _, split = self._levels
+        written = {f"run_date={day}/{split}={part}": 0 for day, part in parts}
+        written |= self._write(rows, f"'run_date=' || run_date || '/{split}=' || {split}", ())
+        for folder, count in sorted(written.items()):
+            self._close(f"{self.path}/{folder}", count)
         return sorted(set(map(_day_of, written)))
 
-    def _replace(self, rows: DataFrame, folders: set[str], order: Sequence[Column]) -> dict[str, int]:
-        """Write ``rows`` in one pass that also counts them, then blank the ``folders`` that got none."""
-        folder_of_row = " || '/' || ".join(f"'{level}=' || {level}" for level in self._levels)
+    def _write(self, rows: DataFrame, counted_by: str, order: Sequence[Column]) -> dict:
+        """Overwrite the folders that ``rows`` fall into, and count the rows per value of an expression on the way."""
         tally = Observation()
-        counts = F.expr(f"approx_top_k({folder_of_row}, {_COUNTED_FOLDERS}, {_COUNTED_FOLDERS})")
+        counts = F.expr(f"approx_top_k({counted_by}, {_COUNTED_FOLDERS}, {_COUNTED_FOLDERS})")
         (
             rows.observe(tally, counts.alias("counts"))
             .sortWithinPartitions(*self._levels, *order)
-            .selectExpr(*StructType.fromDDL(self._schema).names)
+            .selectExpr(*self._levels, *self._spec.names)
             .write.partitionBy(*self._levels)
             .option("partitionOverwriteMode", "dynamic")
-            .save(self.path, format=self._format, mode="overwrite")
+            .save(self.path, format=self._spec.file_format, mode="overwrite")
         )
-        written = dict.fromkeys(folders, 0) | dict(tally.get["counts"])
-        for folder, count in sorted(written.items()):
-            if count == 0:
-                self._write_empty(f"{self.path}/{folder}")
-            log.info("wrote %d rows to %s/%s", count, self.path, folder)
-        return dict(sorted(written.items()))
-
-    def _write_empty(self, folder: str) -> None:
-        """A dynamic overwrite skips a folder that gets no rows, which would leave an earlier run's in place."""
-        if storage.list_names(self.spark, folder):
-            self._no_rows().drop(*self._levels).write.save(folder, format=self._format, mode="overwrite")
-        else:
+        return dict(tally.get["counts"])
+
+    def _close(self, folder: str, count: int) -> None:
+        """Blank a folder that got no rows. A dynamic overwrite skips it, which would leave an earlier run's there."""
+        if count == 0 and storage.list_names(self.spark, folder):
+            self._no_rows().write.save(folder, format=self._spec.file_format, mode="overwrite")
+        elif count == 0:
             storage.make_folder(self.spark, folder)
+        log.info("wrote %d rows to %s", count, folder)
 
     def _no_rows(self) -> DataFrame:
-        return empty_table(self.spark, self._schema)
+        return empty_table(self.spark, self._spec.columns)
 
 
 def _day_of(folder: str) -> date:
