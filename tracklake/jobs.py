@@ -24,7 +24,8 @@ from tracklake.plans.catalog.recordings import duplicate_recordings, recording_c
 from tracklake.plans.catalog.records import largest_cover, track_artists
 from tracklake.plans.charts.plays import daily_play_gains, play_concentration, play_spikes, weekly_trending
 from tracklake.plans.charts.positions import chart_movers, chart_retention, chart_runs, top_chart
-from tracklake.plans.daily.backfill import backfill_late_records
+from tracklake.plans.charts.reach import song_chart_reach
+from tracklake.plans.daily.backfill import backfill_late_records, rebuild_late_days
 from tracklake.plans.daily.formatting import format_catalog, format_chart
 from tracklake.plans.daily.recovery_drill import daily_run_resume
 from tracklake.plans.daily.run import daily_run, run_day
@@ -34,8 +35,8 @@ from tracklake.plans.ingest.catalog_landing import land_catalog
 from tracklake.plans.ingest.chart_landing import land_chart
 from tracklake.plans.ingest.raw_files import compact_raw_files, format_raw_files, raw_file_audit
 from tracklake.plans.ingest.schema_drift import raw_schema_drift
-from tracklake.plans.ingest.search_reports import catalog_page_gaps, search_term_yield
-from tracklake.plans.matching.coverage import match_coverage, unmatched_chart_songs
+from tracklake.plans.ingest.search_reports import catalog_page_gaps, catalog_paging_drift, search_term_yield
+from tracklake.plans.matching.coverage import artist_namesakes, match_coverage, unmatched_chart_songs
 from tracklake.plans.matching.recovery import (
     artist_id_crosswalk,
     match_any_artist,
@@ -43,6 +44,7 @@ from tracklake.plans.matching.recovery import (
     match_misspelt_titles,
 )
 from tracklake.plans.matching.scores import artist_leaderboard, feed_agreement, hot_songs, hot_songs_as_of
+from tracklake.plans.quality.consistency import chart_duration_units, match_label_audit
 from tracklake.plans.quality.profiles import daily_load_report, field_profile
 from tracklake.plans.quality.validation import validate_catalog, validate_chart
 from tracklake.plans.summaries.distributions import approx_flooding_songs, approx_score_quantiles
@@ -63,6 +65,7 @@ SUBJECTS = {
         compact_raw_files,
         raw_schema_drift,
         catalog_page_gaps,
+        catalog_paging_drift,
         search_term_yield,
     ),
     "The daily run": (
@@ -75,10 +78,18 @@ SUBJECTS = {
         run_day,
         daily_run_resume,
         backfill_late_records,
+        rebuild_late_days,
         joined_tracks,
         search_index_sync,
     ),
-    "Data quality": (validate_chart, validate_catalog, daily_load_report, field_profile),
+    "Data quality": (
+        validate_chart,
+        validate_catalog,
+        daily_load_report,
+        field_profile,
+        chart_duration_units,
+        match_label_audit,
+    ),
     "Catalog": (
         track_artists,
         largest_cover,
@@ -99,6 +110,7 @@ SUBJECTS = {
         hot_songs,
         unmatched_chart_songs,
         match_coverage,
+        artist_namesakes,
         match_loose_names,
         match_any_artist,
         match_misspelt_titles,
@@ -109,6 +121,7 @@ SUBJECTS = {
     ),
     "Charts": (
         top_chart,
+        song_chart_reach,
         chart_movers,
         chart_runs,
         daily_play_gains,

@@ -41,6 +41,13 @@ def take_in_late_records(lake: Lake, records: dict[Feed, DataFrame], landed_sinc
     return rebuild_days(lake, records, [day for day, rows in late.items() if rows])
 
 
+def rebuild_late_days(spark: SparkSession, source: str, lake_root: str, landed_since: date) -> DataFrame:
+    """Bring a published lake up to date with the late records since a day, and list the days rebuilt."""
+    rebuilt = take_in_late_records(Lake.at(spark, lake_root), read_both_feeds(spark, source), landed_since)
+    counts = [(day, rows, rebuilt.artists[day]) for day, rows in rebuilt.hot_tracks.items()]
+    return small_table(spark, counts, "run_date date, hot_rows bigint, artist_rows bigint")
+
+
 def backfill_late_records(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
     """Publish the records that came on time, take in the late ones, and show what that changed per day."""
     lake, records = Lake.at(spark, lake_root), read_both_feeds(spark, source)

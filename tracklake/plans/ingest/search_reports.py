@@ -1,24 +1,27 @@
-"""What the paged catalog searches missed, and what each of them is worth."""
+"""What the paged catalog searches missed, how steady their results were, and what each of them is worth."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.json_values import read_at
+from tracklake.functions.json_values import entry_texts, read_at
 from tracklake.operators.joins import with_group_stats
 from tracklake.operators.lineage import materialize
 from tracklake.plans.ingest.catalog_landing import (
     FETCH,
+    ITEMS,
     PAGE_LIMIT,
     PROBE_LIMIT,
     REQUEST,
     SEARCH,
+    TOTAL,
     assess_searches,
     catalog_items,
     counted_replies,
     fetch_progress,
     judge_pages,
+    landing_pages,
 )
 from tracklake.sources.feeds import CATALOG
 from tracklake.sources.inputs import read_responses
@@ -86,11 +89,42 @@ def search_yields(responses: DataFrame) -> DataFrame:
     )
 
 
+def shifts_between_pages(responses: DataFrame) -> DataFrame:
+    """Per landed search with pages: the totals that these reported, and the tracks that came on more than one.
+
+    Paging by offset assumes that the result stands still. If it ``has_shifted``, some tracks were
+    fetched twice and others not at all, although every page was answered.
+    """
+    pages = landing_pages(responses, *assess_searches(responses)).withColumn("total", read_at("body", TOTAL, "bigint"))
+    search = (*SEARCH, "reported_total", "page_count")
+    return (
+        pages.select(*search, "page_offset", "total", F.explode_outer(entry_texts("body", ITEMS)).alias("record"))
+        .groupBy(*search, read_at("record", ["id"], "string").alias("track_id"))
+        .agg(
+            F.expr("min(least(total, reported_total))").alias("least_total"),
+            F.expr("max(greatest(total, reported_total))").alias("greatest_total"),
+            F.expr("min(page_offset) < max(page_offset)").alias("is_repeated"),
+        )
+        .groupBy(*search)
+        .agg(
+            F.min("least_total").alias("least_total"),
+            F.max("greatest_total").alias("greatest_total"),
+            F.expr("count_if(is_repeated AND track_id IS NOT NULL)").alias("repeated_tracks"),
+        )
+        .withColumn("has_shifted", F.expr("least_total < greatest_total OR repeated_tracks > 0"))
+    )
+
+
 def catalog_page_gaps(spark: SparkSession, source: str) -> DataFrame:
     """List the requests that each catalog fetch lacks, and whether another attempt made up for them."""
     return missing_requests(read_responses(spark, source, CATALOG))
 
 
+def catalog_paging_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Find the landed searches whose results moved while they were being paged."""
+    return shifts_between_pages(read_responses(spark, source, CATALOG))
+
+
 def search_term_yield(spark: SparkSession, source: str) -> DataFrame:
     """Show what each catalog search contributes, so that redundant ones can be dropped."""
     return search_yields(read_responses(spark, source, CATALOG))

@@ -1,11 +1,12 @@
-"""How much of the chart the exact match reaches, and why it loses the rest."""
+"""How much of the chart the exact match reaches, why it loses the rest, and where it can mistake an artist."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import lookup
+from tracklake.operators.joins import lookup, with_group_stats
+from tracklake.operators.lineage import materialize
 from tracklake.plans.views import SONG, SONG_DAY, load_catalog, load_chart, with_song
 
 
@@ -49,6 +50,18 @@ def lost_songs(chart: DataFrame, catalog: DataFrame) -> DataFrame:
     return explained.selectExpr(*SONG_DAY, f"{reason} AS reason", "chart_rows")
 
 
+def shared_names(chart: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each first artist whose name key is also another's, with their songs under it and how many of these charted."""
+    listed = with_song(catalog).where("artist_id IS NOT NULL").select(*SONG, "artist_id").distinct()
+    charted = with_song(chart).selectExpr(*SONG, "true AS charted").distinct()
+    bearers = materialize(
+        lookup(listed, charted, SONG, "left")
+        .groupBy("artist_key", "artist_id")
+        .agg(F.count("*").alias("song_count"), F.count("charted").alias("charted_songs"))
+    )
+    return with_group_stats(bearers, ["artist_key"], artists_with_name=F.count("*")).where("artists_with_name > 1")
+
+
 def match_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Measure per day how far the feeds overlap and how much repeated keys inflate the match."""
     return daily_coverage(load_chart(spark, source), load_catalog(spark, source))
@@ -57,3 +70,8 @@ def match_coverage(spark: SparkSession, source: str) -> DataFrame:
 def unmatched_chart_songs(spark: SparkSession, source: str) -> DataFrame:
     """List the chart songs that the daily match loses, each with the reason."""
     return lost_songs(load_chart(spark, source), load_catalog(spark, source))
+
+
+def artist_namesakes(spark: SparkSession, source: str) -> DataFrame:
+    """List the catalog artists who share a name, and whom the match by name therefore cannot tell apart."""
+    return shared_names(load_chart(spark, source), load_catalog(spark, source))
