@@ -1,10 +1,11 @@
 """Approximate nearest neighbours among unit vectors, with work that is linear in their number.
 
 The caller names blocks of nodes that are worth comparing. A large block is cut into cells by the
-signs of some coordinates, which near vectors tend to share; no node is left out of it. Within a
-cell the nearest are found exactly, by one matrix product. The nodes that have a neighbour in
-common then form the blocks of the next pass (Dong, Charikar and Li, "Efficient K-Nearest Neighbor
-Graph Construction for Generic Similarity Measures", 2011).
+signs of some coordinates, which near vectors tend to share; no node is left out of it. It is cut in
+several ways, so that neighbours whom one cut parts meet under another. Within a cell the nearest
+are found exactly, by one matrix product. The nodes that have a neighbour in common then form the
+blocks of the next pass (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction
+for Generic Similarity Measures", 2011).
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tracklake.operators.lineage import materialize, materialize_measured
 from tracklake.operators.ranking import top_k
 
 CELL_SIZE = 1024
+WAYS_TO_CUT = 3
 # Cells are handed to Python in packs of about so many rows, since most are far too small to go alone.
 PACK_SIZE = 20_000
 SIMILARITY_DECIMALS = 6
@@ -65,14 +67,17 @@ def _cut_by_signs(vectors: DataFrame, blocks: DataFrame) -> DataFrame:
     cuts = F.greatest(F.ceil(F.log2(F.col("size") / CELL_SIZE)), F.lit(0)).cast("int")
     signs = F.transform(
         F.array_repeat("block", cuts),
-        lambda block, cut: F.get("vector", F.pmod(F.hash(block, cut), F.size("vector"))) > 0,
+        lambda block, cut: F.get("vector", F.pmod(F.hash(block, "way", cut), F.size("vector"))) > 0,
     )
     sized = with_group_stats(blocks, ["block"], size=F.count("*"))
     small = sized.where(cuts == 0).select("node", F.xxhash64("block").alias("cell"))
-    return small.union(lookup(sized.where(cuts > 0), vectors, ["node"]).select("node", F.xxhash64("block", signs)))
+    large = lookup(sized.where(cuts > 0), vectors, ["node"])
+    each_way = large.withColumn("way", F.explode(F.lit(list(range(WAYS_TO_CUT)))))
+    return small.union(each_way.select("node", F.xxhash64("block", "way", signs)))
 
 
 def _cut_evenly(members: DataFrame) -> DataFrame:
     """Deal out by hash the cells that signs could not bring down, whose vectors are all much alike."""
-    share = F.pmod(F.hash("node"), F.ceil(F.col("size") / (2 * CELL_SIZE)))
-    return with_group_stats(members, ["cell"], size=F.count("*")).select("node", F.xxhash64("cell", share).alias("cell"))
+    share = F.pmod(F.hash("cell", "node"), F.ceil(F.col("size") / (2 * CELL_SIZE)))
+    sized = with_group_stats(members, ["cell"], size=F.count("*"))
+    return sized.select("node", F.xxhash64("cell", share).alias("cell"))

@@ -90,12 +90,15 @@ def _publish(
 ) -> dict[date, int]:
     """Write each day so that its files, taken by name, are in ``order``.
 
-    The mirror is copied from what was stored, so it cannot differ and nothing is computed twice.
+    The mirror is filled from what was stored, so it cannot differ and the rows are not computed twice.
     """
-    table = lake.table(spec)
-    written = table.replace_days(slice_by_range(rows, "run_date", *order), days, order)
+
+    def write_sorted(target: Lake, content: DataFrame) -> dict[date, int]:
+        return target.table(spec).replace_days(slice_by_range(content, "run_date", *order), days, order)
+
+    written = write_sorted(lake, rows)
     if mirror:
-        mirror.table(spec).replace_days(table.read(days), days, order)
+        write_sorted(mirror, lake.table(spec).read(days))
     return written
 
 
