@@ -65,6 +65,11 @@ def empty_source(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def each_source(request) -> str:
+    return request.getfixturevalue(f"{request.param}_source")
+
+
 @pytest.fixture
 def deliver(tmp_path) -> Callable[..., str]:
     """Add rows to the tables of the test's own source folder, and return that folder."""
