@@ -18,13 +18,12 @@ from tracklake.sources.lake import Lake
 def spark(tmp_path_factory) -> SparkSession:
     """A local session, in a time zone far from UTC so that any dependence on it shows."""
     settings = {
-        "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tracklake tests", "local[*]", settings)
+    session = build_session("tracklake tests", "local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -49,7 +49,8 @@ def test_outputs_stay_in_range_where_nothing_can_be_learnt(results, job):
 
 
 def test_same_song_model(spark, large_source, lake):
-    labels, feeds = read_labels(spark, large_source), (load_chart(spark, large_source), load_catalog(spark, large_source))
+    labels = read_labels(spark, large_source)
+    feeds = load_chart(spark, large_source), load_catalog(spark, large_source)
     scored = same_song.train_same_song(lake, labels, *feeds).collect()
     area = plain.area_under_roc((row.same_song, row.match_probability) for row in scored if row.is_test)
     assert area >= 0.93
@@ -71,7 +72,8 @@ def test_popularity_model(spark, sample_source, lake):
 
     expected = {row.track_id: row.predicted_popularity for row in held_out}
     is_held_out = F.col("track_id").isin(list(expected))
-    popularity.train_popularity(lake, catalog.withColumn("popularity", F.when(is_held_out, 0).otherwise(catalog.popularity)))
+    falsified = catalog.withColumn("popularity", F.when(is_held_out, 0).otherwise(catalog.popularity))
+    popularity.train_popularity(lake, falsified)
     again = popularity.predict_popularity(lake, current_tracks(catalog, *popularity.METADATA).where(is_held_out))
     assert dict(again.select("track_id", "predicted_popularity").collect()) == pytest.approx(expected, abs=1e-4)
 

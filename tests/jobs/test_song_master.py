@@ -20,7 +20,9 @@ def test_ids_last_as_days_arrive_and_merged_songs_stay_reachable(spark, deliver,
             catalog_row("t2", "Lluvia", "Ana", on=1, **code),
             catalog_row("t4", "Unreleased", "Ana", on=1),
         ],
-        chart_tracks=[chart_row(title, "ANA") for title in ("summer rain", "Sümmer Rain (Live)", "Sumer Rain", "unreleased")],
+        chart_tracks=[
+            chart_row(title, "ANA") for title in ("summer rain", "Sümmer Rain (Live)", "Sumer Rain", "unreleased")
+        ],
     )
     records = both_feeds(load_chart(spark, source), load_catalog(spark, source))
 

@@ -14,7 +14,9 @@ from tracklake.plans.summaries.sketches import (
 
 def test_artist_sketches_stay_small_and_close(spark):
     sightings = spark.range(400_000).selectExpr(
-        f"date_add(DATE '{day(0)}', int(id DIV 50000)) AS run_date", "'a' AS artist_id", "string(id % 120000) AS track_id"
+        f"date_add(DATE '{day(0)}', int(id DIV 50000)) AS run_date",
+        "'a' AS artist_id",
+        "string(id % 120000) AS track_id",
     )
     sketches = sketch_artist_days(sightings)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 17_000

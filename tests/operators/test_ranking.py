@@ -50,7 +50,8 @@ def test_the_latest_row_wins_with_its_nulls(spark):
 
 
 def test_day_over_day_follows_a_null_key_through_an_absence(spark):
-    rows = small_table(spark, [(day(0), None, 1), (day(2), None, 2), (day(5), None, 3)], "run_date date, key int, n int")
+    sightings = [(day(0), None, 1), (day(2), None, 2), (day(5), None, 3)]
+    rows = small_table(spark, sightings, "run_date date, key int, n int")
     compared = day_over_day(rows, ["key"], [day(0), day(2), day(3), day(4), day(5)])
     assert compared.selectExpr("run_date", "old.n", "new.n", "seen_before").orderBy("run_date").collect() == [
         (day(0), None, 1, False),

@@ -51,8 +51,8 @@ def test_no_similar_pair_of_sets_is_missed(spark):
         (one, other, len(sets[one] & sets[other]), len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
         for one, other in combinations(sorted(name for name in sets if len(sets[name]) >= 3), 2)
     ]
-    members = small_table(spark, [(name, item) for name in sets for item in sets[name]] * 2, "set_id string, item string")
-    found = similar_sets(members, Fraction(3, 5), min_size=3)
+    members = [(name, item) for name in sets for item in sets[name]]
+    found = similar_sets(small_table(spark, members * 2, "set_id string, item string"), Fraction(3, 5), min_size=3)
     assert_same_rows(found.collect(), [pair for pair in expected if pair[3] >= 0.6])
 
 

@@ -13,7 +13,8 @@ from random import Random
 from tests.support.rows import chart_reply, day, instant, page, probe, upload, write_source
 
 LONG_MAX = 2**63 - 1
-TITLES = ["Rain", " rain ", "RAIN", "Rain (Live)", "Räin", "Rain\t", "Raim", "Sun", "Moon 🌙", 'A "b"\\\n', "", " ", None]
+TITLES = ["Rain", " rain ", "RAIN", "Rain (Live)", "Räin", "Rain\t", "Raim"]
+TITLES += ["Sun", "Moon 🌙", 'A "b"\\\n', "", " ", None]
 NAMES = ["Ana", "ANA ", "Bo", "Çé", "Дом", "", None]
 ARTIST_IDS = ["a", "A", "b", "c", "d", "e", "", None]
 COUNTS = ["0", "5", "5", "70", "900", " 12 ", "+12", "\t7\n", "-1", "-0", "12.7", "1,234", "", "n/a", None]
@@ -119,8 +120,8 @@ class OddRows:
         replies = []
         for _ in range(40):
             listed = self.pick([self.chart_entry(), "none", None, *[self.entries(self.chart_entry)] * 6])
-            request = {"chart": self.pick(["x", "X", "y", ""]), "on": self.pick([0, 1, 3]), "attempt": self.pick([1, 2])}
-            replies.append(self.spoilt(chart_reply(listed, **request)))
+            chart, on, attempt = self.pick(["x", "X", "y", ""]), self.pick([0, 1, 3]), self.pick([1, 2])
+            replies.append(self.spoilt(chart_reply(listed, chart, on, attempt)))
         return [*replies, chart_reply([], on=4, http_status=500)]
 
     def catalog_responses(self) -> list[dict]:
@@ -135,16 +136,18 @@ class OddRows:
         return replies
 
     def raw_files(self) -> list[dict]:
+        feeds = [("chart/top_tracks", self.chart_entry), ("catalog/track_lists", self.catalog_item)]
         files = []
         for _ in range(70):
-            folder, make = self.pick([("chart/top_tracks", self.chart_entry), ("catalog/track_lists", self.catalog_item)])
+            folder, make = self.pick(feeds)
             digits = self.pick(["20250213", "20250214", "20250215"] * 4 + ["20250230", "00000101", "2025021"])
             name = self.pick(["a.json", "b.json", "ü n.json", "c.json"] * 3 + [".json", "a.json.tmp", "x/a.json"])
             whole = json.dumps(self.entries(make), indent=2, ensure_ascii=False)
             text = self.pick([*BROKEN_JSON, "[]", "{}", "null", "7", *[whole] * 30])
             files.append(upload(f"{folder}/{digits}/{name}", text, self.pick([1, 2])))
         deep = '[{"a": [[{"b": {"c": [{"d": {"e": [1.5, null]}}]}}]]}]'
-        return [*files, upload("chart/top_tracks/20250216/deep.json", deep), upload("chart/track_lists/20250213/a.json", "[]")]
+        misplaced = upload("chart/track_lists/20250213/a.json", "[]")
+        return [*files, upload("chart/top_tracks/20250216/deep.json", deep), misplaced]
 
     def labels(self) -> list[dict]:
         def label(label_id: int) -> dict:

@@ -107,7 +107,7 @@ def modularity(graph: Graph, community: dict[str, str]) -> float:
 
 
 def louvain(graph: Graph) -> dict[str, str]:
-    """Move single nodes while that raises modularity, contract the communities, and repeat (Blondel et al., 2008)."""
+    """Move single nodes while that raises modularity, collapse the communities, and repeat (Blondel et al., 2008)."""
     community = {node: node for node in graph}
     volume = Counter({node: links.total() for node, links in graph.items()})
     total, moved = volume.total(), True

@@ -34,7 +34,8 @@ def delivery(on: int, late: int = 0) -> dict:
 
 
 def chart_entry(name, artist, playcount="100", **fields) -> dict:
-    return {"name": name, "artist": {"name": artist}, "playcount": playcount, "listeners": "5", "duration": "200"} | fields
+    counts = {"playcount": playcount, "listeners": "5", "duration": "200"}
+    return {"name": name, "artist": {"name": artist}} | counts | fields
 
 
 def catalog_item(track_id, name, *artists, **fields) -> dict:
@@ -65,7 +66,8 @@ def probe(total, term="rain", on=0, attempt=1, **fields) -> dict:
 
 
 def page(offset, items, term="rain", on=0, attempt=1, **fields) -> dict:
-    return _reply(on, attempt, {"items": items}, {"search_term": term, "page_offset": offset, "page_limit": 50} | fields)
+    request = {"search_term": term, "page_offset": offset, "page_limit": 50}
+    return _reply(on, attempt, {"items": items}, request | fields)
 
 
 def upload(path: str, text: str | None, hours: float = 2) -> dict:

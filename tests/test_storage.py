@@ -72,7 +72,7 @@ def test_each_batch_is_merged_once_however_the_folders_are_folded(spark, lake):
         assert totals(lake).merge(batch, ones)
         assert not totals(lake).merge(batch, ones)
         assert dict(totals(lake).read().collect()) == dict.fromkeys(range(3), batch)
-    assert len(totals(lake).superseded_folders()) == 3
+    assert [Path(folder).name for folder in totals(lake).superseded_folders()] == [f"label={no}" for no in range(1, 5)]
 
 
 def test_a_failed_merge_leaves_the_last_table_readable_and_can_be_repeated(spark, lake):

@@ -43,7 +43,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     command.add_argument("--master", help="Spark master, unless spark-submit gives one")
     command.add_argument("--s3-endpoint", help="URL of a self-hosted store behind s3a:// paths")
-    command.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
+    command.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def days_late() -> Column:
     return F.datediff(utc_date("landed_at"), "run_date")
 
 
+def has_landed_since(day: date | None) -> Column:
+    """Whether a record reached the lake on a UTC day or later, in a form that a scan can skip files by."""
+    return F.lit(True) if day is None else F.expr(f"landed_at >= TIMESTAMP '{day} 00:00:00Z'")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a day."""
     return F.trunc(day, "week")

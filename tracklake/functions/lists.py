@@ -26,9 +26,7 @@ def distinct_entries(entries: Column | str) -> Column:
     return F.array_except(entries, F.array(F.lit(None).cast("string")))
 
 
-def tallest_image(images: Column | str) -> Column:
+def tallest_image(images: Column) -> Column:
     """The ``(height, url)`` of the tallest image, with the greatest url among equals, or null."""
-    measured = F.filter(images, lambda image: image["height"].isNotNull())
-    return F.array_max(
-        F.transform(measured, lambda image: F.struct(image["height"].alias("height"), image["url"].alias("url")))
-    )
+    tallest = F.array_max(F.arrays_zip(images["height"].alias("height"), images["url"].alias("url")))
+    return F.when(tallest["height"].isNotNull(), tallest)

@@ -79,5 +79,9 @@ def find_similar_artists(lake: Lake, chart: DataFrame, catalog: DataFrame, k: in
 
 
 def similar_artists(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """List each artist's ten nearest neighbours by credits, compilations, markets and chart behaviour."""
+    """Publish ten "more like this" artists for each, from credits, compilations, markets and chart weeks.
+
+    The artists' vectors are stored too, for a vector index. Returns one row per artist and neighbour,
+    with their cosine ``similarity``.
+    """
     return find_similar_artists(Lake.at(spark, lake_root), load_chart(spark, source), load_catalog(spark, source))

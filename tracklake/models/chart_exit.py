@@ -88,5 +88,9 @@ def train_chart_exit(lake: Lake, chart: DataFrame) -> DataFrame:
 
 
 def chart_exit_model(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Predict which of the songs charting a week before the newest day would be gone by then."""
+    """Train and save the model of which songs drop off the chart, and try it on the last week.
+
+    Returns one row per song that charted a week before the newest day, with its ``exit_probability`` as
+    of then and what became of it.
+    """
     return train_chart_exit(Lake.at(spark, lake_root), load_chart(spark, source))

@@ -85,6 +85,10 @@ def forecast_day(lake: Lake, chart: DataFrame, target: date) -> DataFrame:
 
 
 def play_forecast(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Forecast each charting song's play total for the newest day from the days before, beside the real total."""
+    """Train and save the model of tomorrow's play totals, and try it on the newest day.
+
+    Returns one row per song with a count on both days before, with the forecast beside the real total,
+    which the model has not seen.
+    """
     chart = load_chart(spark, source)
     return forecast_day(Lake.at(spark, lake_root), chart, max(run_dates(chart), default=date.today()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,7 @@ class LinearModel:
             return cls(seen["least"], {}, logistic=False)
         trainer = GeneralizedLinearRegression(family="binomial" if logistic else "gaussian", regParam=RIDGE, tol=1e-4)
         fitted = trainer.fit(labelled.withColumn("features", array_to_vector("values")))
-        intercept, *weights = (float(f"{value:.{WEIGHT_DECIMALS}f}") for value in (fitted.intercept, *fitted.coefficients))
+        intercept, *weights = np.around([fitted.intercept, *fitted.coefficients], WEIGHT_DECIMALS).tolist()
         return cls(intercept, dict(zip(features, weights)), logistic)
 
     @classmethod

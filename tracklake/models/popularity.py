@@ -107,5 +107,9 @@ def _save_totals(lake: Lake, tracks: DataFrame, group: str) -> None:
 
 
 def popularity_model(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Predict each current track's popularity from its artist, album, song and release details."""
+    """Train and save the model that rates a track by its artist, album, song and release details.
+
+    A fifth of the tracks is held out, and the error on them is reported beside that of guessing the
+    mean. Returns one row per current track.
+    """
     return train_popularity(Lake.at(spark, lake_root), load_catalog(spark, source))

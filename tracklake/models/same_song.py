@@ -94,6 +94,10 @@ def train_same_song(lake: Lake, labels: DataFrame, chart: DataFrame, catalog: Da
 
 
 def match_classifier(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Learn from hand-given verdicts whether two records are the same song, and score every labelled pair."""
+    """Train and save the model that tells whether two records are the same song.
+
+    The labels of a fifth of the chart records are held out to report its quality on. Returns one row
+    per label whose records exist, with its ``match_probability``.
+    """
     labels, chart, catalog = read_labels(spark, source), load_chart(spark, source), load_catalog(spark, source)
     return train_same_song(Lake.at(spark, lake_root), labels, chart, catalog)

@@ -42,12 +42,11 @@ class Segmentation:
 
     def segment(self) -> Column:
         """The number of the centre nearest to a track."""
-        distances = [
+        distances = ", ".join(
             " + ".join(f"pow({coordinate} - {value!r}D, 2)" for coordinate, value in zip(self.point(), centre))
             for centre in self.centres
-        ]
-        choices = ", ".join(f"struct({distance} AS far, {number} AS segment)" for number, distance in enumerate(distances))
-        return F.expr(f"array_min(array({choices})).segment")
+        )
+        return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
 
 
 def segment_tracks(lake: Lake, catalog: DataFrame) -> DataFrame:
@@ -77,5 +76,9 @@ def _centres(points: DataFrame) -> list[list[float]]:
 
 
 def track_segments(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Divide the current catalog into eight segments by popularity, length and market reach."""
+    """Sort the current tracks into eight kinds by k-means over popularity, length and number of markets.
+
+    Scaling and centres are saved for placing new tracks. Returns one row per track that has all three
+    measures; segment 0 is the least popular.
+    """
     return segment_tracks(Lake.at(spark, lake_root), load_catalog(spark, source))

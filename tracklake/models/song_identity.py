@@ -22,7 +22,7 @@ from tracklake.models.same_song import CATALOG_SIDE, CHART_SIDE, MODEL, score_pa
 from tracklake.operators.components import connected_components
 from tracklake.operators.days import on_days
 from tracklake.operators.edit_distance import close_texts
-from tracklake.operators.joins import lookup
+from tracklake.operators.joins import lookup, with_group_stats
 from tracklake.operators.latest import latest_per_key
 from tracklake.operators.lineage import materialize
 from tracklake.plans.views import SONG, load_catalog, load_chart
@@ -40,9 +40,9 @@ _SPELLING_COLUMNS = """anchor string, listed boolean, loose string, loose_title
 
 
 def _alias(kind: str, *parts: Column | str) -> Column:
-    """A readable alias such as ``isrc:["XX1"]``; null if a part is null or empty."""
-    values = F.array(*[non_empty(part) for part in parts])
-    return F.when(F.array_size(F.array_compact(values)) == len(parts), F.concat(F.lit(f"{kind}:"), F.to_json(values)))
+    """A readable alias such as ``isrc|3:XX1``, whose lengths keep its parts apart; null if one is null or empty."""
+    sized = [F.concat(F.lit("|"), F.octet_length(part).cast("string"), F.lit(":"), non_empty(part)) for part in parts]
+    return F.concat(F.lit(kind), *sized)
 
 
 def both_feeds(chart: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -69,11 +69,8 @@ class SongMaster:
         arrived = materialize(_with_loose_forms(records.where("anchor IS NOT NULL").select(*described).distinct()))
         self._spellings.append(arrived.drop("track", "isrc"))
         aliases = materialize(self._aliases.read())
-        given = arrived.selectExpr(
-            "explode(array_compact(array(anchor, loose, track, isrc))) AS alias",
-            "anchor AS beside",
-            f"if(listed, {EXACT}, {UNMATCHED}) AS link",
-        )
+        link = f"if(listed, {EXACT}, {UNMATCHED}) AS link"
+        given = arrived.selectExpr("anchor", "array(anchor, loose, track, isrc) AS aliases", link)
         number = len(self._aliases.merged_batches())
         self._aliases.merge(number, _assign_ids(given.union(self._inferred_ties(aliases)), aliases, number))
 
@@ -98,9 +95,11 @@ class SongMaster:
         matched = aliases.where(f"link < {UNMATCHED}").selectExpr("alias AS anchor")
         unmatched = spellings.where("NOT listed").join(matched, "anchor", "left_anti")
         listed_loosely = listed.select("loose").distinct()
-        loose = lookup(unmatched, listed_loosely, ["loose"], "left_semi").selectExpr("anchor", "loose", str(LOOSE))
+        loose = lookup(unmatched, listed_loosely, ["loose"], "left_semi")
         learned = _likeliest(self._model, lookup(unmatched, listed_loosely, ["loose"], "left_anti"), listed)
-        return loose.union(learned.selectExpr("anchor", "candidate", str(LEARNED)))
+        return loose.select("anchor", F.array("anchor"), F.lit(LOOSE)).union(
+            learned.select("anchor", F.array("anchor", "candidate"), F.lit(LEARNED))
+        )
 
 
 def _with_loose_forms(spellings: DataFrame) -> DataFrame:
@@ -127,23 +126,29 @@ def _likeliest(model: LinearModel, unmatched: DataFrame, listed: DataFrame) -> D
 
     close = close_texts(wanted.selectExpr("group", "wanted AS text"), known.selectExpr("group", "known AS text"))
     pairs = score_pairs(model, close.join(wanted, ["group", "wanted"]).join(known, ["group", "known"]))
-    likely = pairs.where(F.col("match_probability") >= MIN_PROBABILITY).select("loose", "candidate", "match_probability")
+    likely = pairs.select("loose", "candidate", "match_probability").where(f"match_probability >= {MIN_PROBABILITY}")
     return lookup(unmatched, latest_per_key(likely, ["loose"], ["match_probability", "candidate"]), ["loose"])
 
 
 def _assign_ids(ties: DataFrame, aliases: DataFrame, update: int) -> DataFrame:
-    """The alias rows that change through ties ``(alias, beside, link)``.
+    """The alias rows that change through ties ``(anchor, aliases, link)``.
 
-    A known alias enters the graph as its song, so the graph is as large as the update, not as the history.
+    Each anchor claims its aliases for its song: the one that it has, or else a new one. Songs that
+    claim the same alias become one. Only these disputes form the graph, so it stays far smaller
+    than the update, and does not grow with the history.
     """
-    for end, node in (("alias", "node"), ("beside", "other")):
-        proposed = f"'{update:06d}-' || left(sha2({end}, 256), 24)"
-        known = lookup(ties, aliases.selectExpr(f"alias AS {end}", "song_id"), [end], "left")
-        ties = known.selectExpr(*ties.columns, f"nvl(song_id, {proposed}) AS {node}")
-    ties = materialize(ties.drop("beside").distinct())
-    moves = connected_components(ties.select("node", "other"))
-
-    placed = lookup(ties, moves, ["node"], "left").selectExpr("alias", "nvl(root, node) AS song_id", "link")
+    new_id = f"'{update:06d}-' || left(sha2(anchor, 256), 24)"
+    anchored = lookup(ties, aliases.selectExpr("alias AS anchor", "song_id"), ["anchor"], "left")
+    made = materialize(
+        anchored.selectExpr("aliases", f"nvl(song_id, {new_id}) AS node", "link")
+        .selectExpr("explode(aliases) AS alias", "node", "link")
+        .where("alias IS NOT NULL")
+        .distinct()
+    )
+    claims = made.union(aliases.join(made.select("alias").distinct(), "alias", "left_semi"))
+    moves = connected_components(with_group_stats(claims, ["alias"], other=F.min("node")).select("node", "other"))
+
+    placed = lookup(made, moves, ["node"], "left").selectExpr("alias", "nvl(root, node) AS song_id", "link")
     with_own_ids = placed.selectExpr("explode(array(alias, 'song:' || song_id)) AS alias", "song_id", "link")
     absorbed = lookup(aliases, moves.toDF("song_id", "root"), ["song_id"]).select("alias", "root", "link")
     return with_own_ids.union(absorbed)
@@ -160,9 +165,10 @@ def _one_example(spellings: DataFrame) -> DataFrame:
 def song_master(
     spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Give every chart and catalog record the lasting id of its song, and say how it was matched.
+    """Give every chart and catalog record the lasting id of its song.
 
-    The given days, or all, are added to the master in ``lake_root``. Ids that it has issued before stay valid.
+    The given days, or all, are added to the master in ``lake_root``; ids that it has issued before stay
+    valid. Returns one row per record, whose ``link`` says how it is tied to the catalog.
     """
     lake, chart, catalog = Lake.at(spark, lake_root), load_chart(spark, source), load_catalog(spark, source)
     train_same_song(lake, read_labels(spark, source), chart, catalog)

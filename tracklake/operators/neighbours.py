@@ -46,7 +46,9 @@ def _nearest_within(vectors: DataFrame, blocks: DataFrame, k: int, known: DataFr
         found = []
         for members in pack.groupby("cell").indices.values():
             similarities = np.around(points[members] @ points[members].T, SIMILARITY_DECIMALS)
-            closest = np.argsort(-similarities, kind="stable")[:, : k + 1]
+            # Less than the last decimal, so that it only decides ties: for the lesser node.
+            handicap = np.linspace(0, 0.1 ** (SIMILARITY_DECIMALS + 1), len(members))
+            closest = np.argpartition(handicap - similarities, min(k, len(members) - 1))[:, : k + 1]
             closeness = np.take_along_axis(similarities, closest, axis=1)
             found.append((members.repeat(closest.shape[1]), members[closest].ravel(), closeness.ravel()))
         nodes, others, closeness = map(np.concatenate, zip(*found))

@@ -83,20 +83,34 @@ def distances_to_chart(chart: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def artist_collaborations(spark: SparkSession, source: str) -> DataFrame:
-    """Build the weighted graph of artists who are credited together on tracks."""
+    """List who works with whom, and how closely.
+
+    Returns one row per pair of artists who share a current track. ``jaccard`` is the shared part of the
+    tracks of either.
+    """
     return collaborations(load_catalog(spark, source))
 
 
 def artist_influence(spark: SparkSession, source: str) -> DataFrame:
-    """Rank artists by their weighted PageRank in the collaboration graph."""
+    """Score how central each artist is among those who work together, by weighted PageRank.
+
+    Returns one row per artist with a partner. Each score is within 0.05% of the exact one.
+    """
     return influence(load_catalog(spark, source))
 
 
 def artist_communities(spark: SparkSession, source: str) -> DataFrame:
-    """Split the collaboration graph into scenes of artists who mostly work with each other."""
+    """Discover scenes: groups of artists who work with each other far more than with the rest.
+
+    Returns one row per artist with a partner. Each scene is connected, and a rerun gives the same ones.
+    """
     return scenes(load_catalog(spark, source))
 
 
 def artist_distance_to_chart(spark: SparkSession, source: str) -> DataFrame:
-    """Find how many collaborations separate each catalog artist from an artist on the newest chart."""
+    """Count the steps from each artist, partner by partner, to someone on the newest chart.
+
+    Returns one row per credited artist, with the nearest such artist. Both are null where no path leads
+    to one.
+    """
     return distances_to_chart(load_chart(spark, source), load_catalog(spark, source))

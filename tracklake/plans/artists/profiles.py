@@ -46,10 +46,17 @@ def most_popular_tracks(catalog: DataFrame, places: int = TOP_TRACKS) -> DataFra
 
 
 def artist_dimension(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Store one row per catalog artist, with current name, spellings, and tracks led or joined as a guest."""
+    """Publish the artist table from all credits that the catalog has ever had.
+
+    Returns one row per artist id, with the latest name, the number of spellings, and their tracks as
+    lead and as guest.
+    """
     return Lake.at(spark, lake_root).publish("usage/catalog/artists", artist_rows(load_catalog(spark, source)))
 
 
 def artist_top_tracks(spark: SparkSession, source: str) -> DataFrame:
-    """List each artist's ten most popular current tracks, guest appearances included."""
+    """Pick the ten tracks for each artist's page, whether they lead them or guest on them.
+
+    Returns one row per artist and place, by current popularity and then by track id.
+    """
     return most_popular_tracks(load_catalog(spark, source))

@@ -60,19 +60,32 @@ def overlapping_albums(catalog: DataFrame) -> DataFrame:
     """Every pair of albums whose current tracks are mostly the same songs. None is missed."""
     tracks = with_song(current_tracks(catalog, "album_id", *SONG)).where("album_id IS NOT NULL")
     members = tracks.select(F.col("album_id").alias("set_id"), F.unhex(stable_id(*SONG)).alias("item"))
-    return similar_sets(members, MIN_ALBUM_OVERLAP, MIN_ALBUM_SONGS).toDF("album_a", "album_b", "shared_songs", "jaccard")
+    pairs = similar_sets(members, MIN_ALBUM_OVERLAP, MIN_ALBUM_SONGS)
+    return pairs.toDF("album_a", "album_b", "shared_songs", "jaccard")
 
 
 def album_dimension(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Store one row per album, with a usable release date and how much of it the lake has seen."""
+    """Publish the album table, which shows how completely the searches cover each album.
+
+    Returns one row per album, as its latest record describes it. A release date of only a year or month
+    becomes its first day.
+    """
     return Lake.at(spark, lake_root).publish("usage/catalog/albums", album_rows(load_catalog(spark, source)))
 
 
 def release_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Summarise the current catalog by release year and album type, with all subtotals."""
+    """Cross-tabulate the current tracks by year of release and kind of album.
+
+    Returns the cells, both margins and the grand total. ``grain`` tells a subtotal from a group whose
+    year or type is unknown.
+    """
     return release_totals(load_catalog(spark, source))
 
 
 def similar_albums(spark: SparkSession, source: str) -> DataFrame:
-    """Find reissues and deluxe editions: pairs of albums that hold nearly the same songs."""
+    """Pair up albums that mostly repeat each other, such as a reissue and its original.
+
+    Returns one row per pair of albums of three songs or more that share at least 60% of all their
+    songs. The result is exact.
+    """
     return overlapping_albums(load_catalog(spark, source))

@@ -8,31 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.dates import utc_date
-from tracklake.operators.days import on_days
 from tracklake.plans.views import load_catalog
 from tracklake.sources.lake import Lake, TableSpec
 from tracklake.sources.merged import MergedTable
-from tracklake.sources.scratch import short_lived_folders, temporary_folder
+from tracklake.sources.small_tables import small_table
 
 _VALUES = ("record_id", "track_name", "artist_id", "artist_name", "album_id", "popularity")
 _COLUMNS = """track_id string, record_id bigint, track_name string, artist_id string, artist_name string,
     album_id string, popularity bigint, landed_at timestamp, first_seen date, last_seen date"""
 
-# Both are dated by the day of arrival, not by the day of the run that fetched a record.
-_ARRIVALS = TableSpec("arrivals", _COLUMNS)
+# Dated by the day of arrival, not by the day of the run that fetched a record.
 WITHOUT_ID = TableSpec("quarantine/tracks_without_id", _COLUMNS)
 
 
-def combine_sightings(sightings: DataFrame) -> DataFrame:
-    """One row per track: the values of its latest sighting, and the span of all of them.
+def combine_sightings(sightings: DataFrame, *within: str) -> DataFrame:
+    """One row per track, and per the given columns: the values of its latest sighting, and the span of all of them.
 
     The latest is found by run date first, so a late record of an older day never overwrites a newer one.
     """
     latest = F.max_by(F.struct(*_VALUES, "landed_at"), F.struct("last_seen", "landed_at", "record_id"))
     return (
-        sightings.groupBy("track_id")
+        sightings.groupBy("track_id", *within)
         .agg(latest.alias("latest"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-        .select("track_id", "latest.*", "first_seen", "last_seen")
+        .select("track_id", "latest.*", "first_seen", "last_seen", *within)
     )
 
 
@@ -44,27 +42,28 @@ def track_table(lake: Lake) -> MergedTable:
 def merge_arrivals(lake: Lake, catalog: DataFrame) -> list[date]:
     """Merge each UTC day of arrivals that has not been merged yet, oldest first; return these days.
 
-    A batch is known by its day and its number of records, so a day that has grown since is merged
-    again. The records are sorted into their days in one pass, so that each merge reads only its own.
+    A batch is known by its day and its number of records, so a day that has grown since is merged again.
     """
     table = track_table(lake)
     sightings = catalog.selectExpr("track_id", *_VALUES, "landed_at", "run_date AS first_seen", "run_date AS last_seen")
     sightings = sightings.withColumn("run_date", utc_date("landed_at"))
-    labels = {day: f"{day}_{records}" for day, records in sightings.groupBy("run_date").count().collect()}
+    labels = {day: f"{day}_{records}" for day, records in sorted(sightings.groupBy("run_date").count().collect())}
     merged = set(table.merged_batches())
-    days = sorted(day for day, label in labels.items() if label not in merged)
+    due = {day: label for day, label in labels.items() if label not in merged}
 
-    with short_lived_folders(lake.spark):
-        arrivals = Lake(lake.spark, temporary_folder(lake.spark)).table(_ARRIVALS)
-        arrivals.replace_days(on_days(sightings, days))
-        lake.table(WITHOUT_ID).replace_days(arrivals.read(days).where("track_id IS NULL"), days)
-        for day in days:
-            table.merge(labels[day], arrivals.read([day]).where("track_id IS NOT NULL").drop("run_date"))
-    return days
+    due_days = small_table(lake.spark, due.items(), "run_date date, label string")
+    arrivals = sightings.join(F.broadcast(due_days), "run_date")
+    lake.table(WITHOUT_ID).replace_days(arrivals.where("track_id IS NULL"), due)
+    table.merge_backlog(list(due.values()), combine_sightings(arrivals.where("track_id IS NOT NULL"), "label"))
+    return list(due)
 
 
 def catalog_upsert(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Merge the catalog, a day of arrivals at a time, into a table with one current row per track."""
+    """Maintain the table of current tracks, merging one day of arrivals after the other.
+
+    Days that an earlier call merged are skipped, no track is ever deleted, and records without an id
+    are quarantined. Returns the stored table: one row per track.
+    """
     lake = Lake.at(spark, lake_root)
     merge_arrivals(lake, load_catalog(spark, source))
     return track_table(lake).read().drop("landed_at")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.functions.dates import days_late
+from tracklake.functions.dates import days_late, has_landed_since
 from tracklake.operators.days import day_over_day, run_dates
 from tracklake.operators.latest import latest_per_key
 from tracklake.plans.views import RECENCY, daily_tracks, load_catalog
@@ -104,19 +106,35 @@ def smoothed_popularity(catalog: DataFrame) -> DataFrame:
     )
 
 
-def catalog_history(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Store dated versions of each track from the records that came on time, then merge in the late ones."""
-    history, catalog = TrackHistory(Lake.at(spark, lake_root)), load_catalog(spark, source)
+def catalog_history(
+    spark: SparkSession, source: str, lake_root: str | None = None, landed_since: date | None = None
+) -> DataFrame:
+    """Maintain the versions of each track, so that its state on a past day can be looked up.
+
+    A version ends when title, artist, album, playability or number of markets changes, but not on a day
+    without a sighting. Punctual records are merged first and late ones after them, from the UTC day
+    ``landed_since`` on. Returns one row per track and version.
+    """
+    history = TrackHistory(Lake.at(spark, lake_root))
+    catalog = load_catalog(spark, source).where(has_landed_since(landed_since))
     history.merge(catalog.where(days_late() <= 0))
     history.merge(catalog.where(days_late() > 0))
     return history.read()
 
 
 def catalog_daily_diff(spark: SparkSession, source: str) -> DataFrame:
-    """List the tracks added, removed or changed between consecutive catalog snapshots."""
+    """Compare each day's catalog with the one before.
+
+    Returns one row per day and track that was added, removed, or changed in title or popularity, with
+    the old and new values.
+    """
     return snapshot_changes(load_catalog(spark, source))
 
 
 def popularity_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Smooth each track's daily popularity and show its change over a week."""
+    """Separate the drift of a track's popularity from its daily noise.
+
+    Returns one row per track and rated day, with the mean of seven calendar days and the change since a
+    week before. Missing days are not filled in.
+    """
     return smoothed_popularity(load_catalog(spark, source))

@@ -118,15 +118,27 @@ def availability_changes(catalog: DataFrame) -> DataFrame:
 
 
 def market_availability(spark: SparkSession, source: str) -> DataFrame:
-    """Count the tracks and artists on offer in each country per day."""
+    """Measure each country's share of the day's catalog.
+
+    Returns one row per day and market, with its tracks, their first artists, and the tracks on offer
+    nowhere else.
+    """
     return offer_per_market(load_catalog(spark, source))
 
 
 def market_top_songs(spark: SparkSession, source: str) -> DataFrame:
-    """Give each country its daily top 50 of the hot songs that can be played there."""
+    """Compile a daily top 50 per country from the songs that are on offer there.
+
+    A song is scored by its most popular release in that market. Returns one row per day, market and
+    place.
+    """
     return best_songs_per_market(load_chart(spark, source), load_catalog(spark, source))
 
 
 def market_changes(spark: SparkSession, source: str) -> DataFrame:
-    """Log the countries in which each track became available or was withdrawn."""
+    """Follow where tracks are launched and withdrawn.
+
+    Returns one row per track, day and market that was added or removed. Neither a null list nor absence
+    from the feed withdraws anything.
+    """
     return availability_changes(load_catalog(spark, source))

@@ -17,9 +17,8 @@ def tracks_sharing_isrc(catalog: DataFrame) -> DataFrame:
     tracks = current_tracks(catalog, "isrc", "popularity").withColumn("isrc", clean_isrc("isrc"))
     # The complement reverses the order of popularities without overflowing, as negation could.
     most_popular = F.expr("min(struct(popularity IS NULL, ~popularity, track_id)).track_id")
-    grouped = with_group_stats(
-        materialize(tracks.where("isrc IS NOT NULL")), ["isrc"], group_size=F.count("*"), canonical_track_id=most_popular
-    )
+    coded = materialize(tracks.where("isrc IS NOT NULL"))
+    grouped = with_group_stats(coded, ["isrc"], group_size=F.count("*"), canonical_track_id=most_popular)
     return grouped.where("group_size > 1").select("track_id", "isrc", "group_size", "canonical_track_id")
 
 
@@ -45,10 +44,17 @@ def cluster_releases(catalog: DataFrame) -> DataFrame:
 
 
 def duplicate_recordings(spark: SparkSession, source: str) -> DataFrame:
-    """Find the tracks that are the same recording by ISRC, and name the one to keep."""
+    """Point the tracks that share a recording code (ISRC) to the most popular of them.
+
+    Case, hyphens and spaces in the code are ignored. Returns one row per current track whose code is
+    not its alone.
+    """
     return tracks_sharing_isrc(load_catalog(spark, source))
 
 
 def recording_clusters(spark: SparkSession, source: str) -> DataFrame:
-    """Group all releases of a song, following shared ISRCs and shared titles through any number of steps."""
+    """Gather the releases of one song, however long the chain of shared codes and titles between them.
+
+    Returns one row per current track. A cluster is named after its least track id.
+    """
     return cluster_releases(load_catalog(spark, source))

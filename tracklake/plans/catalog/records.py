@@ -20,16 +20,23 @@ def all_credits(catalog: DataFrame) -> DataFrame:
 
 def tallest_covers(records: DataFrame) -> DataFrame:
     """The tallest album image of each raw record."""
-    return records.withColumn("cover", tallest_image("album.images")).selectExpr(
+    return records.withColumn("cover", tallest_image(records["album.images"])).selectExpr(
         "record_id", "id AS track_id", "album.id AS album_id", "cover.url AS cover_url", "cover.height AS cover_height"
     )
 
 
 def track_artists(spark: SparkSession, source: str) -> DataFrame:
-    """List every credited artist of every catalog record, guests included."""
+    """Unfold the credits of the catalog records, of which the formatted table keeps only the first.
+
+    Returns one row per credit and record. ``artist_pos`` counts from 0.
+    """
     return all_credits(load_catalog(spark, source))
 
 
 def largest_cover(spark: SparkSession, source: str) -> DataFrame:
-    """Pick each catalog record's tallest album image, whatever order the feed lists them in."""
+    """Choose the highest-resolution album image of each catalog record.
+
+    The formatted table takes the first image that is large enough, which depends on the feed's order;
+    this does not. Returns one row per record.
+    """
     return tallest_covers(read_records(spark, source, CATALOG))

@@ -10,4 +10,5 @@ SELECT
     old_name, new_name, old_popularity, new_popularity
 FROM earlier FULL JOIN later USING (run_date, track_id) JOIN catalog_days USING (run_date)
 WHERE previous_date IS NOT NULL
-    AND (change_type != 'changed' OR old_name IS DISTINCT FROM new_name OR old_popularity IS DISTINCT FROM new_popularity)
+    AND (change_type != 'changed' OR old_name IS DISTINCT FROM new_name
+        OR old_popularity IS DISTINCT FROM new_popularity)

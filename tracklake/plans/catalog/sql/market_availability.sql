@@ -1,5 +1,8 @@
 WITH tracks AS (
-    SELECT run_date, artist_id, list_distinct(available_markets) AS markets, count(*) OVER (PARTITION BY run_date) AS listed
+    SELECT
+        run_date, artist_id,
+        list_distinct(available_markets) AS markets,
+        count(*) OVER (PARTITION BY run_date) AS listed
     FROM daily_tracks
 )
 SELECT

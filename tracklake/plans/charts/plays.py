@@ -96,20 +96,35 @@ def concentration(plays: DataFrame) -> DataFrame:
 
 
 def daily_play_gains(spark: SparkSession, source: str) -> DataFrame:
-    """Turn each song's running play totals into plays per day, across gaps and recounts."""
+    """Derive each day's listening from the all-time totals that the chart reports.
+
+    Returns one row per song and day with a usable count. A gain across a gap is averaged over its days,
+    and a fall is marked as a recount.
+    """
     return play_gains(daily_plays(load_chart(spark, source)))
 
 
 def weekly_trending(spark: SparkSession, source: str) -> DataFrame:
-    """Rank songs by the plays that they gained each week rather than by their all-time totals."""
+    """Rank each week's songs by that week's listening, so that old hits don't crowd out new ones.
+
+    Returns one row per week and song. Weeks start on Monday, and gains across gaps or recounts are left
+    out.
+    """
     return weekly_plays(daily_plays(load_chart(spark, source)))
 
 
 def play_spikes(spark: SparkSession, source: str) -> DataFrame:
-    """Flag the days on which a song's plays jump far above its own recent level."""
+    """Catch songs that suddenly take off.
+
+    Returns one row per song and day whose gain is over three times the median of the week before, given
+    three days to compare with.
+    """
     return spikes(daily_plays(load_chart(spark, source)))
 
 
 def play_concentration(spark: SparkSession, source: str) -> DataFrame:
-    """Measure per day how much of all listening goes to a few artists."""
+    """Show how unevenly the day's plays are spread over artists.
+
+    Returns one row per day, with the share of the ten greatest artists and the Gini coefficient.
+    """
     return concentration(daily_plays(load_chart(spark, source)))

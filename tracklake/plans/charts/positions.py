@@ -74,20 +74,33 @@ def cohort_retention(chart: DataFrame) -> DataFrame:
 
 
 def top_chart(spark: SparkSession, source: str) -> DataFrame:
-    """Cut each day's chart to its 500 most played entries."""
+    """Keep the 500 entries of each day that have the most plays.
+
+    Returns one row per day and place. Ties go by title, artist and record id.
+    """
     return most_played(load_chart(spark, source))
 
 
 def chart_movers(spark: SparkSession, source: str) -> DataFrame:
-    """Show each day's climbers, fallers, new entries, re-entries and exits."""
+    """Say how each song moved since the chart before.
+
+    Returns one row per day and song on either chart. The ``movement`` is up, down, same, new, reentry
+    or exit.
+    """
     return movements(load_chart(spark, source))
 
 
 def chart_runs(spark: SparkSession, source: str) -> DataFrame:
-    """List each song's unbroken stays on the chart."""
+    """Measure how long songs stay on the chart without a break.
+
+    Returns one row per song and stay. One that reaches the newest chart ``is_open``.
+    """
     return unbroken_stays(load_chart(spark, source))
 
 
 def chart_retention(spark: SparkSession, source: str) -> DataFrame:
-    """Follow each week's new songs to see how many are still charting in later weeks."""
+    """Show how quickly each week's newcomers drop off the chart.
+
+    Returns one row per week of first appearance and number of weeks since, up to the newest chart.
+    """
     return cohort_retention(load_chart(spark, source))

@@ -33,5 +33,8 @@ def placings(responses: DataFrame) -> DataFrame:
 
 
 def song_chart_reach(spark: SparkSession, source: str) -> DataFrame:
-    """Tell broad hits from local ones: count each song's charts per day, and name its best place on any."""
+    """Tell broad hits from local ones by the number of charts that list a song.
+
+    Returns one row per day and song, with its best place on any chart.
+    """
     return placings(read_responses(spark, source, CHART))

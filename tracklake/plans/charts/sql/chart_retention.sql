@@ -3,7 +3,9 @@ WITH songs AS (
     FROM chart_song_rows
     GROUP BY track_key, artist_key
 ), followed AS (
-    SELECT *, unnest(generate_series(0, ((SELECT max(run_date) FROM chart_tracks) - cohort_week) // 7))::INT AS week_offset
+    SELECT
+        *,
+        unnest(generate_series(0, ((SELECT max(run_date) FROM chart_tracks) - cohort_week) // 7))::INT AS week_offset
     FROM songs
 )
 SELECT

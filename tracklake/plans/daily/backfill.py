@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.dates import days_late, utc_date
+from tracklake.functions.dates import days_late, has_landed_since
 from tracklake.plans.daily.formatting import format_both_feeds
 from tracklake.plans.daily.usage import UsageCounts, publish_usage_tables
 from tracklake.sources.feeds import Feed
@@ -18,11 +18,10 @@ from tracklake.sources.lake import Lake
 from tracklake.sources.small_tables import small_table
 
 
-def late_rows_per_day(records: dict[Feed, DataFrame], landed_since: date = date.min) -> dict[date, int]:
-    """For every run date, the number of its rows that landed on a later UTC day, from ``landed_since`` on."""
+def late_rows_per_day(records: dict[Feed, DataFrame]) -> dict[date, int]:
+    """For every run date, the number of its rows that landed on a later UTC day."""
     arrivals = reduce(DataFrame.union, [rows.select("run_date", "landed_at") for rows in records.values()])
-    late = (days_late() > 0) & (utc_date("landed_at") >= F.lit(landed_since.isoformat()).cast("date"))
-    return dict(sorted(arrivals.groupBy("run_date").agg(F.count_if(late)).collect()))
+    return dict(sorted(arrivals.groupBy("run_date").agg(F.count_if(days_late() > 0)).collect()))
 
 
 def rebuild_days(lake: Lake, records: dict[Feed, DataFrame], days: Sequence[date]) -> UsageCounts:
@@ -35,21 +34,28 @@ def rebuild_days(lake: Lake, records: dict[Feed, DataFrame], days: Sequence[date
     return publish_usage_tables(lake, format_both_feeds(lake, records, days))
 
 
-def take_in_late_records(lake: Lake, records: dict[Feed, DataFrame], landed_since: date = date.min) -> UsageCounts:
+def take_in_late_records(lake: Lake, records: dict[Feed, DataFrame], landed_since: date | None = None) -> UsageCounts:
     """Rebuild the days that got late records from ``landed_since`` on, and leave the files of all others alone."""
-    late = late_rows_per_day(records, landed_since)
+    late = late_rows_per_day({feed: rows.where(has_landed_since(landed_since)) for feed, rows in records.items()})
     return rebuild_days(lake, records, [day for day, rows in late.items() if rows])
 
 
 def rebuild_late_days(spark: SparkSession, source: str, lake_root: str, landed_since: date) -> DataFrame:
-    """Bring a published lake up to date with the late records since a day, and list the days rebuilt."""
+    """Bring a published lake up to date with the late records that have landed since a day.
+
+    Returns one row per day rebuilt, with the new size of both usage tables.
+    """
     rebuilt = take_in_late_records(Lake.at(spark, lake_root), read_both_feeds(spark, source), landed_since)
     counts = [(day, rows, rebuilt.artists[day]) for day, rows in rebuilt.hot_tracks.items()]
     return small_table(spark, counts, "run_date date, hot_rows bigint, artist_rows bigint")
 
 
 def backfill_late_records(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Publish the records that came on time, take in the late ones, and show what that changed per day."""
+    """Build a lake in the order in which its records came, to see what lateness does to the usage tables.
+
+    The punctual records are published first; then only the days with late ones are rebuilt. Returns one
+    row per day, with the size of both usage tables before and after.
+    """
     lake, records = Lake.at(spark, lake_root), read_both_feeds(spark, source)
     late = late_rows_per_day(records)
     before = rebuild_days(lake, {feed: rows.where(days_late() <= 0) for feed, rows in records.items()}, list(late))

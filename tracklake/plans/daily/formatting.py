@@ -1,7 +1,7 @@
 """The formatted layer: one flat, typed Parquet row per raw record.
 
 Each task flattens its own split of the input and writes it out, without a shuffle. Only an input
-so small that it is one split is dealt out by day, so that its days are written in parallel.
+that is one small file is dealt out by day, so that its days are written in parallel.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tracklake.operators.documents import expand_record
 from tracklake.plans.tables import FORMATTED, RAW
 from tracklake.plans.views import SONG, flatten
 from tracklake.sources.feeds import CATALOG, CHART, Feed
-from tracklake.sources.inputs import is_single_split, read_records
+from tracklake.sources.inputs import is_one_small_file, read_records
 from tracklake.sources.lake import Lake
 
 
@@ -31,8 +31,8 @@ def formatted_rows(records: DataFrame, feed: Feed) -> DataFrame:
 def format_records(lake: Lake, feed: Feed, records: DataFrame, days: Sequence[date] | None = None) -> dict[date, int]:
     """Replace the given days of a feed's formatted table, or all days of ``records``; return the rows per day."""
     rows = formatted_rows(on_days(records, days), feed)
-    if is_single_split(rows):
-        rows = rows.repartition(lake.spark.sparkContext.defaultParallelism, "run_date")
+    if is_one_small_file(rows):
+        rows = rows.repartitionById(lake.spark.sparkContext.defaultParallelism, F.unix_date("run_date"))
     return lake.table(FORMATTED[feed]).replace_days(rows, days or ())
 
 
@@ -52,14 +52,22 @@ def format_both_feeds(lake: Lake, records: dict[Feed, DataFrame], days: Sequence
 def format_chart(
     spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Flatten the chart records, given as dated JSON files or as Parquet, into the formatted chart table."""
+    """Write the formatted chart table from the delivered records, be they dated JSON files or Parquet.
+
+    Every record gives one row, repeats included. Text is unchanged, counts become integers or null, and
+    the cover is the first extra-large image. Returns the stored rows.
+    """
     return _format_source(Lake.at(spark, lake_root), source, CHART, days)
 
 
 def format_catalog(
     spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Flatten the catalog records, given as dated JSON files or as Parquet, into the formatted catalog table."""
+    """Write the formatted catalog table from the delivered records, be they dated JSON files or Parquet.
+
+    Every record gives one row, repeats included, and no value is cleaned. The artist is the first one
+    credited, and the cover the first image at least 300 pixels high. Returns the stored rows.
+    """
     return _format_source(Lake.at(spark, lake_root), source, CATALOG, days)
 
 

@@ -46,9 +46,10 @@ def stored_row_counts(lake: Lake, days: Sequence[date]) -> DataFrame:
 
 
 def daily_run_resume(spark: SparkSession, source: str, days: Sequence[date] | None = None) -> DataFrame:
-    """Stop the daily run inside the hot tracks, restart it from storage alone, and show what was reused.
+    """Rehearse a crash: stop the daily run within the hot tracks, and restart it from storage alone.
 
-    The drill leaves a torn file behind on purpose, so it always works in a new lake of its own.
+    The drill leaves a torn file behind on purpose, so it always works in a new lake of its own. Returns
+    one row per day and task, with the rows found in storage and whether the task was reused.
     """
     lake = Lake.at(spark, None)
     stopping = DailyRun.of_source(_StoppingLake(spark, lake.root), source, days)

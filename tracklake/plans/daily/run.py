@@ -187,7 +187,11 @@ def run_day(
     resume: bool = False,
     task: str | None = None,
 ) -> DataFrame:
-    """Run one day for a scheduler: all tasks, the unfinished ones, or a single one. List the rows that each wrote."""
+    """Run one day for a scheduler: all tasks, the unfinished ones, or a single one.
+
+    Returns one row per task, with the rows that it wrote and whether these were kept from an earlier
+    run.
+    """
     lake = Lake.at(spark, lake_root)
     run = DailyRun.of_source(lake, source, [run_date], lake.mirror(mirror_root) if mirror_root else None)
     if task:
@@ -203,7 +207,11 @@ def outcome_table(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame
 def daily_run(
     spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Take days from logged replies through the raw, formatted and usage layers, and list their search documents."""
+    """Run the whole lake for some days, or all: land, format, match and export.
+
+    Each task reads what the one before it stored, is retried once, and has its row count recorded.
+    Returns one row per exported document.
+    """
     run = DailyRun.of_source(Lake.at(spark, lake_root), source, days)
     run.start()
     return read_documents(run.lake, run.days).drop("import_timestamp", "doc")

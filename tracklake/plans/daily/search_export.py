@@ -87,7 +87,11 @@ def index_changes(counts: DataFrame, days: Sequence[date]) -> DataFrame:
 def export_search_docs(
     spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Publish both usage tables and export them as search documents, one folder per index and day."""
+    """Publish both usage tables, and write each of their rows as a document for the search engine.
+
+    Documents go one per line into a folder per index and day, which a rerun replaces. Returns one row
+    per stored document, as fields and as text.
+    """
     lake = Lake.at(spark, lake_root)
     days = format_both_feeds(lake, read_both_feeds(spark, source), days)
     publish_usage_tables(lake, days)
@@ -98,7 +102,11 @@ def export_search_docs(
 def search_index_sync(
     spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Export only each day's changes to the artist index, under ids that keep a reload from duplicating."""
+    """Export each day's changes to the artist index instead of all its documents.
+
+    A document's id is a digest of the artist's id and name, so loading a day twice is harmless. Returns
+    one row per upsert or delete; applied by date, they leave the last day's documents.
+    """
     catalog = load_catalog(spark, source)
     known = run_dates(catalog)
     days = days or known

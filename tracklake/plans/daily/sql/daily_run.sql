@@ -13,8 +13,10 @@ WITH charted AS (
         entry ->> '$.name' AS track_name,
         entry ->> '$.artists[0].id' AS artist_id,
         entry ->> '$.artists[0].name' AS artist_name,
-        if(json_type(entry, '$.popularity') LIKE '%BIGINT', try_cast(entry ->> '$.popularity' AS BIGINT), NULL) AS rating,
-        if(json_type(entry, '$.available_markets') = 'ARRAY', json_array_length(entry, '$.available_markets'), NULL) AS reach
+        CASE WHEN json_type(entry, '$.popularity') LIKE '%BIGINT'
+            THEN try_cast(entry ->> '$.popularity' AS BIGINT) END AS rating,
+        CASE WHEN json_type(entry, '$.available_markets') = 'ARRAY'
+            THEN json_array_length(entry, '$.available_markets') END AS reach
     FROM catalog_items
 )
 SELECT

@@ -109,7 +109,11 @@ def artist_track_counts(
     days: Sequence[date] | None = None,
     mirror_root: str | None = None,
 ) -> DataFrame:
-    """Publish each first artist's number of distinct tracks per day, in the lake and in its mirror."""
+    """Publish how many different tracks each artist leads in a day's catalog.
+
+    The days' catalog is formatted first. The counts are stored greatest first, in the lake and in its
+    mirror. Returns one row per day, artist id and spelling.
+    """
     lake = Lake.at(spark, lake_root)
     days = list(format_records(lake, CATALOG, read_records(spark, source, CATALOG), days))
     publish_artist_track_counts(lake, days, lake.mirror(mirror_root))
@@ -123,7 +127,12 @@ def hot_tracks(
     days: Sequence[date] | None = None,
     mirror_root: str | None = None,
 ) -> DataFrame:
-    """Publish every scored match of a chart entry and a catalog record, in the lake and in its mirror."""
+    """Publish the chart entries that the same day's catalog has too, scored by plays times popularity.
+
+    The days of both feeds are formatted first. The matches are stored best first, in the lake and in
+    its mirror. Returns one row per pair of records, so a song with many releases comes many times;
+    ``hot_songs`` lists it once.
+    """
     lake = Lake.at(spark, lake_root)
     days = format_both_feeds(lake, read_both_feeds(spark, source), days)
     publish_hot_tracks(lake, days, lake.mirror(mirror_root))
@@ -131,5 +140,9 @@ def hot_tracks(
 
 
 def joined_tracks(spark: SparkSession, source: str) -> DataFrame:
-    """List the full chart-to-catalog match behind the hot tracks, for drill-down."""
+    """Trace the hot tracks back to the records behind them.
+
+    Returns one row per matched pair, with both record ids, the two factors of the score, the album, and
+    the length in minutes.
+    """
     return match_details(load_chart(spark, source), load_catalog(spark, source))

@@ -107,7 +107,12 @@ def land_catalog_days(lake: Lake, responses: DataFrame, days: Sequence[date]) ->
 def land_catalog(
     spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Assemble the logged catalog pages into the raw layer, and list the records landed."""
+    """Store the items of the completed catalog searches in the raw layer.
+
+    A search lands through its highest complete attempt or not at all, since a partial result would look
+    like withdrawn tracks. Returns one row per stored item; searches that never completed are listed
+    under ``reports/``.
+    """
     lake, responses = Lake.at(spark, lake_root), read_responses(spark, source, CATALOG)
     days = days or run_dates(responses)
     land_catalog_days(lake, responses, days)

@@ -53,7 +53,12 @@ def land_chart_days(lake: Lake, responses: DataFrame, days: Sequence[date]) -> d
 def land_chart(
     spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Unwrap the logged chart replies into the raw layer, and list the records landed."""
+    """Store the entries of the logged chart replies in the raw layer.
+
+    Of a chart's replies on one day only the last good one counts. Entries are kept whole, so that later
+    steps can be redone without asking the feed again. Returns one row per stored entry; charts left
+    without a good reply are listed under ``reports/``.
+    """
     lake, responses = Lake.at(spark, lake_root), read_responses(spark, source, CHART)
     days = days or run_dates(responses)
     land_chart_days(lake, responses, days)

@@ -132,14 +132,22 @@ def compact_files(lake: Lake, uploads: DataFrame, days: Sequence[date] | None =
 
 
 def raw_file_audit(spark: SparkSession, source: str) -> DataFrame:
-    """List every stored raw file with its feed, day, health and number of records."""
+    """Take stock of the raw files, to know beforehand what a replay would yield.
+
+    Returns one row per path. Its ``status`` is the first of ``bad_path``, ``broken``, ``not_array``,
+    ``empty`` and ``ok`` that applies to the latest upload.
+    """
     return audit_files(read_uploads(spark, source))
 
 
 def format_raw_files(
     spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Replay the stored raw files into both formatted tables, and list the records with the file of each."""
+    """Replay the archive of raw files into both formatted tables.
+
+    Only the latest upload to a path counts. A file that is not one whole JSON array at a valid path is
+    quarantined with the reason. Returns one row per record, with its file and its place there.
+    """
     lake = Lake.at(spark, lake_root)
     replaced = replay_files(lake, read_uploads(spark, source), days)
     stored = [lake.table(REPLAYED[feed]).read(replaced[feed]).withColumn("feed", F.lit(feed.name)) for feed in FEEDS]
@@ -152,5 +160,9 @@ def format_raw_files(
 def compact_raw_files(
     spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Rewrite the many small raw files as JSON lines per feed and day, and count what went in and came out."""
+    """Pack the small, indented raw files into JSON lines that Spark can split.
+
+    Unknown fields and JSON types are kept. Returns one row per feed and day, with the files packed and
+    skipped and the records written, and fails if any record is missing.
+    """
     return compact_files(Lake.at(spark, lake_root), read_uploads(spark, source), days)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,14 +34,21 @@ def count_fields(files: DataFrame) -> DataFrame:
     """
 
     def count_values(file_text: str, counts: Counter) -> None:
-        pending = [member for record in json.loads(file_text) if type(record) is dict for member in record.items()]
+        """Walk a file path by path, taking all values at a path together."""
+        pending = [(None, [record for record in json.loads(file_text) if type(record) is dict])]
         while pending:
-            path, value = pending.pop()
-            counts[path, type(value)] += 1
-            if type(value) is dict:
-                pending += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif type(value) is list:
-                pending += [(f"{path}[]", entry) for entry in value]
+            path, values = pending.pop()
+            kinds = Counter(map(type, values))
+            if path is not None:
+                for kind, count in kinds.items():
+                    counts[path, kind] += count
+            if list in kinds:
+                pending.append((f"{path}[]", [entry for value in values if type(value) is list for entry in value]))
+            if dict in kinds:
+                members = defaultdict(list)
+                for key, member in chain.from_iterable(value.items() for value in values if type(value) is dict):
+                    members[key].append(member)
+                pending += [(key if path is None else f"{path}.{key}", found) for key, found in members.items()]
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folders = defaultdict(Counter)
@@ -70,5 +78,9 @@ def field_history(uploads: DataFrame) -> DataFrame:
 
 
 def raw_schema_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Show the fields and JSON types that each feed sent each day, to catch vanished, new or retyped ones."""
+    """Count what the feeds really sent, by field and JSON type, to notice when they change.
+
+    Returns one row per feed, day, path such as ``album.images[].url``, and type. A ``first_seen`` or
+    ``last_seen`` within the archive's span marks a field that came, went or changed its type.
+    """
     return field_history(read_uploads(spark, source))

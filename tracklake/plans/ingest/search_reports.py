@@ -116,15 +116,27 @@ def shifts_between_pages(responses: DataFrame) -> DataFrame:
 
 
 def catalog_page_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """List the requests that each catalog fetch lacks, and whether another attempt made up for them."""
+    """Name the probes and pages that kept a catalog fetch from completing.
+
+    Returns one row per needed request without a good reply. Only those not ``recovered`` by another
+    attempt have cost the lake data.
+    """
     return missing_requests(read_responses(spark, source, CATALOG))
 
 
 def catalog_paging_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Find the landed searches whose results moved while they were being paged."""
+    """Find the landed searches whose results moved while they were being paged.
+
+    Returns one row per landed search that has pages. One that ``has_shifted`` may lack tracks although
+    it counts as complete.
+    """
     return shifts_between_pages(read_responses(spark, source, CATALOG))
 
 
 def search_term_yield(spark: SparkSession, source: str) -> DataFrame:
-    """Show what each catalog search contributes, so that redundant ones can be dropped."""
+    """Weigh up each catalog search, so that those which add nothing can be dropped.
+
+    Returns one row per day and landed search. One without ``exclusive_tracks`` found only what others
+    found too.
+    """
     return search_yields(read_responses(spark, source, CATALOG))

@@ -63,15 +63,27 @@ def shared_names(chart: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def match_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Measure per day how far the feeds overlap and how much repeated keys inflate the match."""
+    """Size up each day's match before running it: what it reaches, and how many rows it makes.
+
+    Returns one row per day. ``max_fanout`` is the number of hot tracks that the most repeated song
+    causes.
+    """
     return daily_coverage(load_chart(spark, source), load_catalog(spark, source))
 
 
 def unmatched_chart_songs(spark: SparkSession, source: str) -> DataFrame:
-    """List the chart songs that the daily match loses, each with the reason."""
+    """Explain why a chart song is missing from the hot tracks.
+
+    Returns one row per day and lost song. The catalog has it on some ``other_day``, has only its artist
+    (``title_unknown``), or has neither (``artist_unknown``).
+    """
     return lost_songs(load_chart(spark, source), load_catalog(spark, source))
 
 
 def artist_namesakes(spark: SparkSession, source: str) -> DataFrame:
-    """List the catalog artists who share a name, and whom the match by name therefore cannot tell apart."""
+    """List the catalog artists who share a name, and whom the match by name therefore cannot tell apart.
+
+    Returns one row per shared name and artist id. Where several have ``charted_songs``, rankings by
+    name add them up as one.
+    """
     return shared_names(load_chart(spark, source), load_catalog(spark, source))

@@ -27,8 +27,8 @@ def loose_matches(chart: DataFrame, catalog: DataFrame) -> DataFrame:
     Names are made distinct first, so each is normalised once rather than once a day.
     """
     spellings = with_loose_song(chart.select("track_name", "artist_name").distinct())
-    tracks = with_loose_song(catalog.where("track_id IS NOT NULL").select("track_id", *spellings.columns[:2]).distinct())
-    releases = tracks.select("track_id", *LOOSE_SONG).distinct()
+    tracks = catalog.where("track_id IS NOT NULL").select("track_id", "track_name", "artist_name").distinct()
+    releases = with_loose_song(tracks).select("track_id", *LOOSE_SONG).distinct()
     matches = fan_out_join(materialize(spellings), materialize(releases), LOOSE_SONG)
     return matches.select("track_name", "artist_name", "track_id", *LOOSE_SONG)
 
@@ -78,21 +78,37 @@ def artist_id_links(chart: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def match_loose_names(spark: SparkSession, source: str) -> DataFrame:
-    """Recover the matches lost to accents, punctuation, odd white space and version suffixes."""
+    """Match the feeds on letters and digits alone, without accents or suffixes such as "(Live)".
+
+    Returns one row per spelling on the chart and catalog track, over all days. A name of which nothing
+    is left matches nothing.
+    """
     return loose_matches(load_chart(spark, source), load_catalog(spark, source))
 
 
 def match_any_artist(spark: SparkSession, source: str) -> DataFrame:
-    """Match through any credited artist, which recovers songs that chart under a guest's name."""
+    """Match on every credit of a track, since the chart often lists a song under its guest.
+
+    Returns one row per day, chart song and track. An ``artist_pos`` above 0 is a match that the hot
+    tracks lack.
+    """
     return credit_matches(load_chart(spark, source), load_catalog(spark, source))
 
 
 def match_misspelt_titles(spark: SparkSession, source: str) -> DataFrame:
-    """Propose the closest catalog title by the same artist for chart songs that never match exactly."""
+    """Suggest what a chart title that the catalog never has was meant to be.
+
+    Returns one row per such song whose artist has a title within two edits: the nearest one, and the
+    number of ``candidates``.
+    """
     return nearest_titles(load_chart(spark, source), load_catalog(spark, source))
 
 
 def artist_id_crosswalk(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Store a map from the chart's artist ids to the catalog's, by the songs that they share."""
+    """Publish which catalog artist each of the chart's artist ids stands for.
+
+    The feeds have no id in common, so the artist with the most shared songs wins. Returns one row per
+    chart id that shares any.
+    """
     links = artist_id_links(load_chart(spark, source), load_catalog(spark, source))
     return Lake.at(spark, lake_root).publish("usage/combined/artist_id_crosswalk", links)

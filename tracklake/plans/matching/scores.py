@@ -14,26 +14,26 @@ from tracklake.operators.ranking import with_rank, with_standing
 from tracklake.plans.views import SONG, SONG_DAY, daily_plays, daily_popularity, load_catalog, load_chart, with_song
 
 
-def scored_songs(chart: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per day and song in both feeds: its plays, its best release, and their ``dual_score``."""
+def best_releases(catalog: DataFrame) -> DataFrame:
+    """Per day and song: its greatest ``popularity``, the least ``track_id`` with that, and its rated ``releases``."""
+    rated = with_song(catalog).where("popularity IS NOT NULL")
+    releases = rated.groupBy(*SONG_DAY, "track_id").agg(F.max("popularity").alias("popularity"))
     # The complement reverses the order of popularities without overflowing, as negation could.
-    best_release = F.expr("min(struct(~popularity, track_id IS NULL, track_id)).track_id")
-    releases = (
-        with_song(catalog)
-        .where("popularity IS NOT NULL")
-        .groupBy(*SONG_DAY)
-        .agg(
-            F.max("popularity").alias("popularity"),
-            best_release.alias("track_id"),
-            F.count_distinct("track_id").alias("releases"),
-        )
+    return releases.groupBy(*SONG_DAY).agg(
+        F.max("popularity").alias("popularity"),
+        F.expr("min(struct(~popularity, track_id IS NULL, track_id)).track_id").alias("track_id"),
+        F.count("track_id").alias("releases"),
     )
-    return daily_plays(chart).join(releases, list(SONG_DAY)).withColumn("dual_score", dual_score())
+
+
+def scored_songs(chart: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Of one row per day and song with a ``popularity``, those that charted, with their plays and ``dual_score``."""
+    return daily_plays(chart).join(ratings, list(SONG_DAY)).withColumn("dual_score", dual_score())
 
 
 def ranked_songs(chart: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The scored songs with their rank of the day. A score that overflowed has none."""
-    return with_rank(scored_songs(chart, catalog), "run_date", "dual_score", "day_rank")
+    """The scored songs with their best release and their rank of the day. A score that overflowed has none."""
+    return with_rank(scored_songs(chart, best_releases(catalog)), "run_date", "dual_score", "day_rank")
 
 
 def scored_as_of(chart: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def ranked_artists(chart: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rank each day's artists by the summed score of their songs, beside the size of their catalog."""
     artist_day = ["run_date", "artist_key"]
     totals = (
-        scored_songs(chart, catalog)
+        scored_songs(chart, daily_popularity(catalog))
         .where("dual_score IS NOT NULL")
         .groupBy(*artist_day)
         .agg(
@@ -73,7 +73,7 @@ def ranked_artists(chart: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def correlations(chart: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per day, the Pearson correlation of log plays with popularity, and the Spearman correlation of the two."""
-    songs = scored_songs(chart, catalog).select("run_date", "playcount", "popularity")
+    songs = scored_songs(chart, daily_popularity(catalog)).select("run_date", "playcount", "popularity")
     for value in ("playcount", "popularity"):
         mean_rank = f"above + (tied + 1) / 2 AS {value}_rank"
         songs = with_standing(songs, "run_date", value).selectExpr(*songs.columns, mean_rank)
@@ -91,20 +91,35 @@ def _correlation(x: str, y: str) -> Column:
 
 
 def hot_songs(spark: SparkSession, source: str) -> DataFrame:
-    """Rank each day's matched songs once each, however many releases they have."""
+    """Rank the day's hot tracks with one place per song, however many releases it has.
+
+    Returns one row per day and song in both feeds, scored by its greatest plays and popularity. Equal
+    scores share a rank.
+    """
     return ranked_songs(load_chart(spark, source), load_catalog(spark, source))
 
 
 def hot_songs_as_of(spark: SparkSession, source: str) -> DataFrame:
-    """Score every chart song by its last known popularity, so that gaps in the catalog don't empty the ranking."""
+    """Score the whole chart by the last popularity known, even on days when the catalog fails.
+
+    Returns one row per day and chart song. ``age_days`` says how stale the popularity is; later catalog
+    days are never used.
+    """
     return scored_as_of(load_chart(spark, source), load_catalog(spark, source))
 
 
 def artist_leaderboard(spark: SparkSession, source: str) -> DataFrame:
-    """Rank artists each day by the combined score of their matched songs."""
+    """Add up the day's song scores into a ranking of artists.
+
+    Returns one row per day and artist name with a scored song, with their best song and all their
+    tracks in that day's catalog.
+    """
     return ranked_artists(load_chart(spark, source), load_catalog(spark, source))
 
 
 def feed_agreement(spark: SparkSession, source: str) -> DataFrame:
-    """Measure per day how well the two factors of the score, plays and popularity, agree."""
+    """Check that plays and popularity, which the score multiplies, point the same way.
+
+    Returns one row per day with matched songs. A correlation is null if either measure does not vary.
+    """
     return correlations(load_chart(spark, source), load_catalog(spark, source))

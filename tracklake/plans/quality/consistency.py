@@ -61,10 +61,17 @@ def judged_pairs(labels: DataFrame, chart: DataFrame, catalog: DataFrame) -> Dat
 
 
 def chart_duration_units(spark: SparkSession, source: str) -> DataFrame:
-    """Work out each day, from the matched songs, in which unit the chart gives its lengths."""
+    """Work out each day, from the matched songs, in which unit the chart gives its lengths.
+
+    Returns one row per day on which some song has a length in both feeds.
+    """
     return length_readings(load_chart(spark, source), load_catalog(spark, source))
 
 
 def match_label_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Tally the verdicts on each labelled pair, and mark those that are disputed, undecided or name no record."""
+    """Mark the labelled pairs whose verdicts conflict, are undecided or name no record.
+
+    Returns one row per pair. Those that are not ``settled`` are worth a second look before the next
+    training.
+    """
     return judged_pairs(read_labels(spark, source), load_chart(spark, source), load_catalog(spark, source))

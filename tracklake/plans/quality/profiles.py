@@ -69,10 +69,17 @@ def _field_values(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def daily_load_report(spark: SparkSession, source: str) -> DataFrame:
-    """Report volume, copies, lateness and missing days for both feeds."""
+    """Show at a glance whether each feed arrived in full, once and on time.
+
+    Returns one row per feed and calendar day of the lake's span, so a day without any delivery is
+    listed too.
+    """
     return load_figures(read_both_feeds(spark, source))
 
 
 def field_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Profile the fields that matching and scoring depend on, per feed and day."""
+    """Watch the key fields for a creeping rise in nulls and blanks, or a fall in variety.
+
+    Returns one row per feed, day and field, measured on the raw values.
+    """
     return profile_fields(read_both_feeds(spark, source))

@@ -1,5 +1,7 @@
 WITH dated AS (
-    SELECT *, album.release_date || MAP {'year': '-01-01', 'month': '-01', 'day': ''}[album.release_date_precision] AS iso
+    SELECT
+        *,
+        album.release_date || MAP {'year': '-01-01', 'month': '-01', 'day': ''}[album.release_date_precision] AS iso
     FROM flat_catalog
 ), checked AS (
     SELECT record_id, run_date, concat_ws(

@@ -70,7 +70,11 @@ def validate_records(
 def validate_chart(
     spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Quarantine the chart records that lack a name or a readable count, and list the verdict on each record."""
+    """Set aside the chart records that lack a name or a readable count.
+
+    Records are stored unchanged as accepted or quarantined, and failures are counted per day and check.
+    Returns one row per record, with the names of its ``problems``.
+    """
     records = read_records(spark, source, CHART)
     return validate_records(Lake.at(spark, lake_root), CHART, records, chart_requirements(), days)
 
@@ -78,6 +82,10 @@ def validate_chart(
 def validate_catalog(
     spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Quarantine the catalog records that break the feed's documented shape, and list the verdict on each record."""
+    """Set aside the catalog records whose ids, names, ranges, markets or dates are unusable.
+
+    Records are stored unchanged as accepted or quarantined, and failures are counted per day and check.
+    Returns one row per record, with the names of its ``problems``.
+    """
     records = read_records(spark, source, CATALOG)
     return validate_records(Lake.at(spark, lake_root), CATALOG, records, catalog_requirements(), days)

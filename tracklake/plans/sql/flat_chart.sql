@@ -3,9 +3,9 @@ SELECT
     record_id, run_date, landed_at,
     name AS track_name,
     artist.name AS artist_name,
-    CASE WHEN regexp_full_match(playcount, '[\s\v]*[+-]?\d+[\s\v]*') THEN try_cast(playcount AS BIGINT) END AS playcount,
-    CASE WHEN regexp_full_match(listeners, '[\s\v]*[+-]?\d+[\s\v]*') THEN try_cast(listeners AS BIGINT) END AS listeners,
-    CASE WHEN regexp_full_match(duration, '[\s\v]*[+-]?\d+[\s\v]*') THEN try_cast(duration AS BIGINT) END AS duration_ms,
+    if(regexp_full_match(playcount, '[\s\v]*[+-]?\d+[\s\v]*'), try_cast(playcount AS BIGINT), NULL) AS playcount,
+    if(regexp_full_match(listeners, '[\s\v]*[+-]?\d+[\s\v]*'), try_cast(listeners AS BIGINT), NULL) AS listeners,
+    if(regexp_full_match(duration, '[\s\v]*[+-]?\d+[\s\v]*'), try_cast(duration AS BIGINT), NULL) AS duration_ms,
     mbid AS track_mbid,
     artist.mbid AS artist_mbid,
     url AS track_url,

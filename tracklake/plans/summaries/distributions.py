@@ -60,10 +60,16 @@ def flooding_songs(catalog: DataFrame) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Give dashboards each day's distribution of hot track scores."""
+    """Condense each day's hot track scores to five percentiles.
+
+    Returns one row per day and percentile. Each ``score`` is one that occurs.
+    """
     return score_percentiles(load_chart(spark, source), load_catalog(spark, source))
 
 
 def approx_flooding_songs(spark: SparkSession, source: str) -> DataFrame:
-    """Spot the songs that flood the catalog feed with records and so inflate the match."""
+    """Name the songs whose many catalog records blow up the match.
+
+    Returns one row per song with at least half a percent of all rows that name a song.
+    """
     return flooding_songs(load_catalog(spark, source))

@@ -57,7 +57,8 @@ def estimate_market_overlap(catalog: DataFrame) -> DataFrame:
         .agg(F.theta_union_agg("sketch", MARKET_SKETCH_BITS).alias("sketch"))
     )
     lines = sketches.selectExpr("market AS market_a", "sketch AS a", f"explode(sequence(1, {MARKET_BLOCKS})) AS block")
-    columns = sketches.selectExpr("market AS market_b", "sketch AS b", f"pmod(hash(market), {MARKET_BLOCKS}) + 1 AS block")
+    own_block = f"pmod(hash(market), {MARKET_BLOCKS}) + 1 AS block"
+    columns = sketches.selectExpr("market AS market_b", "sketch AS b", own_block)
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     # A union with room for both inputs samples at the same rate as the intersection, so the rates cancel.
     either = F.theta_sketch_estimate(F.theta_union("a", "b", MARKET_SKETCH_BITS + 2))
@@ -68,12 +69,20 @@ def estimate_market_overlap(catalog: DataFrame) -> DataFrame:
 def approx_artist_track_counts(
     spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Store the days' artist sketches, then estimate tracks per week and overall from all that are stored."""
+    """Keep a small sketch per artist and day, and count distinct tracks over longer spans from these.
+
+    Only the given days of the source are read. Returns one row per artist and week, and one with a null
+    week for all stored days, typically within 1%.
+    """
     table = Lake.at(spark, lake_root).table(ARTIST_SKETCHES)
     table.replace_days(sketch_artist_days(on_days(load_catalog(spark, source), days)), days or ())
     return estimate_artist_tracks(table.read())
 
 
 def approx_market_overlap(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate how alike the track offerings of every two countries are."""
+    """Compare the countries' catalogs with each other, to see which can be treated alike.
+
+    Returns one row per pair of markets, with the estimated shared part of the tracks ever on offer in
+    either.
+    """
     return estimate_market_overlap(load_catalog(spark, source))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,6 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every batch of a stream and every pass over a graph repeats the same plans; these let them share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -26,10 +31,24 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    chosen = dict(DEFAULT_SETTINGS)
+    if local := re.fullmatch(r"local\[(?:\*|(\d+))\]", master or ""):
+        chosen |= single_machine_settings(int(local[1] or os.cpu_count()))
+    builder = SparkSession.builder.appName(app_name).config(map=chosen | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def single_machine_settings(cores: int) -> dict[str, str]:
+    """Settings that keep all cores busy on small inputs. A megabyte of compressed replies is a second of parsing."""
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # No checksum file beside each local file: Parquet pages carry their own.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    }
+
+
 def accept_repeated_json_keys(spark: SparkSession) -> None:
     """Let variants hold objects that repeat a key, as valid JSON may; the last one wins.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -51,29 +51,54 @@ class MergedTable:
 
     def merge(self, label: object, rows: DataFrame) -> bool:
         """Merge a batch unless one with this label has been merged before, and say whether it was new."""
-        versions = self._versions()
-        if str(label) in map(_label, versions):
+        if str(label) in self.merged_batches():
             return False
-        number = len(versions) + 1
-        if folded := _live(versions, after=number - _span(number)):
-            rows = rows.unionByName(self._rows(folded))
-        version = f"{number:010d}.{label}"
-        self._combine(rows).write.mode("overwrite").parquet(f"{self.path}/{version}")
-        storage.write_text(self.spark, f"{self.path}/_merged/{version}", "")
+        self._combine(rows).write.mode("overwrite").parquet(self._batch_folder(label))
+        self._commit(label)
         return True
 
+    def merge_backlog(self, labels: Sequence[str], batches: DataFrame) -> None:
+        """Merge new batches one after the other, but read them in a single pass.
+
+        Each row of ``batches`` has the ``label`` of its batch, and each batch is combined already.
+        """
+        writer = batches.write.partitionBy("label").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(f"{self.path}/batches")
+        for label in labels:
+            storage.make_folder(self.spark, self._batch_folder(label))
+            self._commit(label)
+
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for the store's retention policy to expire."""
         versions = self._versions()
-        return [f"{self.path}/{version}" for version in sorted(set(versions) - set(_live(versions)))]
+        written = {*map(self._folder, versions), *map(self._batch_folder, map(_label, versions))}
+        return sorted(written - set(map(self._folder, _live(versions))))
+
+    def _commit(self, label: object) -> None:
+        """Make a written batch part of the table, after folding it with earlier ones if that is due."""
+        versions = self._versions()
+        number = len(versions) + 1
+        version = f"{number:010d}.{label}"
+        if folded := _live(versions, after=number - _span(number)):
+            rows = self._rows(folded, self._batch_folder(label))
+            self._combine(rows).write.mode("overwrite").parquet(self._folder(version))
+        storage.write_text(self.spark, f"{self.path}/_merged/{version}", "")
 
     def _versions(self) -> list[str]:
+        """``<number>.<label>`` of each finished merge."""
         return storage.list_names(self.spark, f"{self.path}/_merged")
 
-    def _rows(self, versions: list[str]) -> DataFrame:
+    def _batch_folder(self, label: object) -> str:
+        return f"{self.path}/batches/label={label}"
+
+    def _folder(self, version: str) -> str:
+        number, _, label = version.partition(".")
+        return f"{self.path}/folds/{number}" if _span(int(number)) > 1 else self._batch_folder(label)
+
+    def _rows(self, versions: list[str], *further_folders: str) -> DataFrame:
         if not versions:
             return empty_table(self.spark, self._columns)
-        return self.spark.read.schema(self._columns).parquet(*[f"{self.path}/{version}" for version in versions])
+        return self.spark.read.schema(self._columns).parquet(*map(self._folder, versions), *further_folders)
 
 
 def _label(version: str) -> str:

@@ -29,6 +29,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(location) and files.getFileStatus(location).isDirectory()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    files, location = locate(spark, path)
+    return files.getFileStatus(location).getLen()
+
+
 def file_version(spark: SparkSession, path: str) -> str:
     """A text that changes when the file is replaced."""
     files, location = locate(spark, path)

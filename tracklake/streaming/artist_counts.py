@@ -52,7 +52,10 @@ def start_counting(lake: Lake, records: DataFrame, every: str | None = None) ->
 
 
 def stream_artist_track_counts(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Count the catalog records that have landed since the last call, and list the current artist track counts."""
+    """Update the artists' daily track counts with every batch of catalog records.
+
+    Takes in the records since the last call. Returns one row per day, artist id and spelling.
+    """
     lake = Lake.at(spark, lake_root)
     start_counting(lake, record_stream(lake, source, CATALOG, "id", "artists")).awaitTermination()
     return live_counts(lake).read()

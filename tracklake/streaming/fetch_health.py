@@ -56,7 +56,11 @@ def start_fetch_health(
 
 
 def stream_fetch_health(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Take in the replies logged since the last call, and list the hourly health of both feeds."""
+    """Count failed, throttled and retried requests by the hour, as their replies are logged.
+
+    Takes in both logs since the last call. Returns one row per feed and UTC hour; a reply logged twice
+    counts once.
+    """
     lake = Lake.at(spark, lake_root)
     start_fetch_health(lake, {feed: response_stream(lake, source, feed) for feed in FEEDS}).awaitTermination()
     return live_health(lake).read()

@@ -30,7 +30,11 @@ def start_formatting(lake: Lake, records: DataFrame, every: str | None = None) -
 
 
 def stream_format_catalog(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Format the catalog records that have landed since the last call, and list all that are stored."""
+    """Append catalog records to a live formatted table as they land, without their copies.
+
+    Takes in the records since the last call; late ones go to their own run date. Returns one row per
+    stored record.
+    """
     lake = Lake.at(spark, lake_root)
     start_formatting(lake, record_stream(lake, source, CATALOG)).awaitTermination()
     track = ("track_id", "track_name", "artist_id", "artist_name", "album_id", "popularity", "cover_image")

@@ -93,7 +93,11 @@ def landed_searches(lake: Lake) -> DataFrame:
 
 
 def stream_land_catalog(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Take in the catalog replies logged since the last call, and list the searches that have landed."""
+    """Land each catalog search as soon as its last page is logged.
+
+    Takes in the replies since the last call. A higher complete attempt replaces one that has landed.
+    Returns one row per landed search.
+    """
     lake = Lake.at(spark, lake_root)
     start_landing(lake, response_stream(lake, source, CATALOG)).awaitTermination()
     return landed_searches(lake)

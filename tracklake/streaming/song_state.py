@@ -44,7 +44,11 @@ def start_song_state(lake: Lake, records: DataFrame, every: str | None = None) -
 
 
 def stream_song_state(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
-    """Take in the chart records that have landed since the last call, and list the live record of every song."""
+    """Update each song's chart career with every batch of chart records.
+
+    Takes in the records since the last call. Returns one row per song; a late record never replaces a
+    newer day's plays.
+    """
     lake = Lake.at(spark, lake_root)
     start_song_state(lake, record_stream(lake, source, CHART, "name", "artist", "playcount")).awaitTermination()
     return live_songs(lake).read()
