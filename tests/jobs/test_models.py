@@ -12,7 +12,7 @@ from tests.support import plain
 from tests.support.ahead import run_ahead
 from tracklake.jobs import JOBS
 from tracklake.models import popularity, same_song
-from tracklake.models.artist_likeness import VECTORS, similar_artists
+from tracklake.models.artist_likeness import NEIGHBOURS, VECTORS, find_similar_artists, similar_artists
 from tracklake.models.chart_exit import train_chart_exit
 from tracklake.models.forecast import forecast_day
 from tracklake.models.linear import LinearModel
@@ -127,3 +127,16 @@ def test_similar_artists_are_nearest_by_their_vectors_and_often_partners(spark,
     graph = plain.artist_graph(sample_source)
     by_chance = mean(len(partners) for partners in graph.values()) / len(vectors)
     assert mean(listed[artist][0].neighbour_id in graph[artist] for artist in graph) > 4 * by_chance
+
+
+def test_similar_artists_foresee_held_out_collaborations(spark, large_source, lake):
+    records = plain.latest_records(large_source)
+    hidden = {record["id"] for record in records if record["record_id"] % 5 == 0 and len(plain.credited(record)) == 2}
+    seen = plain.graph_of([a["id"] for a in plain.credited(record)] for record in records if record["id"] not in hidden)
+    graph = plain.artist_graph(large_source)
+    unseen = [(artist, other) for artist in seen for other in graph[artist] if other not in seen[artist]]
+
+    catalog = load_catalog(spark, large_source).where(~F.col("track_id").isin(hidden))
+    listed = find_similar_artists(lake, load_chart(spark, large_source), catalog).select("artist_id", "neighbour_id")
+    found, by_chance = len(set(unseen) & set(listed.collect())) / len(unseen), NEIGHBOURS / len(graph)
+    assert len(unseen) > 50 and found > 10 * by_chance

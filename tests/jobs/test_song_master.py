@@ -1,5 +1,7 @@
 from statistics import mean
 
+import pytest
+
 from tests.support import plain
 from tests.support.rows import catalog_row, chart_row, day
 from tracklake.models.linear import LinearModel
@@ -48,14 +50,16 @@ def test_ids_last_as_days_arrive_and_merged_songs_stay_reachable(spark, deliver,
     assert redirects[rain] == redirects[lluvia] == merged
 
 
-def test_songs_agree_with_the_held_out_verdicts(spark, sample_source):
-    songs = {(row.feed, row.record_id): row.song_id for row in song_master(spark, sample_source).collect()}
-    agreements = []
+def test_songs_agree_with_the_held_out_verdicts(spark, sample_source, lake):
+    songs = {(row.feed, row.record_id): row.song_id for row in song_master(spark, sample_source, lake.root).collect()}
+    outcomes = []
     for label in plain.read_table(sample_source, "match_labels"):
         charted, listed = (songs.get((feed, label[f"{feed}_record_id"])) for feed in ("chart", "catalog"))
         if label["chart_record_id"] % 5 == 0 and label["same_song"] is not None and charted and listed:
-            agreements.append(label["same_song"] == (charted == listed))
-    assert len(agreements) > 50 and mean(agreements) >= 0.9
+            outcomes.append((label["same_song"], charted == listed))
+    assert len(outcomes) > 50 and mean(verdict == joined for verdict, joined in outcomes) >= 0.9
+    precision = mean(verdict for verdict, joined in outcomes if joined)
+    assert lake.read_json("reports/models/song_master.json")["precision"] == pytest.approx(precision)
 
 
 def test_every_awkward_record_is_listed_once(spark, odd_source):

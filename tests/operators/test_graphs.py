@@ -2,11 +2,12 @@
 
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import plain
-from tracklake.operators import graphs
+from tracklake.operators import communities, graphs
 from tracklake.operators.communities import modularity_communities
 from tracklake.operators.components import connected_components
 from tracklake.sources.small_tables import small_table
@@ -50,3 +51,11 @@ def test_communities_keep_cliques_and_stars_whole(spark):
     assert len({community[node] for edge in STAR for node in edge}) == 1
     assert [len({community[node] for node in clique}) for clique in cliques] == [1] * 6
     assert len(set(community.values())) == 7
+
+
+def test_a_hub_with_more_applicants_than_room_takes_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(communities, "_admitted", passes := Mock(wraps=communities._admitted))
+    graph = plain.graph_of([["hub", *(f"{band}-{member}" for member in range(2 + band % 3))] for band in range(2000)])
+    community = dict(modularity_communities(arcs_of(spark, graph)).collect())
+    assert passes.call_count <= 12
+    assert plain.modularity(graph, community) >= plain.modularity(graph, plain.louvain(graph)) - 0.08

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.bits import set_bits
 from tracklake.functions.dates import leading_year, partial_date, utc_date, week_start
 from tracklake.functions.json_values import entry_texts, is_json_object
-from tracklake.functions.lists import distinct_entries, first_where, tallest_image, value_beside
+from tracklake.functions.lists import distinct_entries, first_where, tallest_image
 from tracklake.functions.measures import dual_score, minutes, whole_number
 from tracklake.functions.names import clean_isrc, is_blank, loose_name, loose_title, name_key, stable_id
 from tracklake.sources.small_tables import small_table
@@ -58,12 +58,6 @@ def test_first_entry_that_meets_a_condition(evaluate):
     assert found == [None, None, None, 300]
 
 
-def test_value_beside_the_first_matching_label(evaluate):
-    lists = [["s", "xl", "xl"], [None, None, "xl"], ["s"], [], None]
-    found = evaluate(lambda sizes: value_beside(F.lit(["a", "b", "c"]), sizes, "xl"), "array<string>", lists)
-    assert found == ["b", "c", None, None, None]
-
-
 def test_distinct_entries_drop_nulls_and_repeats(evaluate):
     assert evaluate(distinct_entries, "array<string>", [["a", None, "A", "a"], [], None]) == [["a", "A"], [], None]
 

@@ -13,14 +13,6 @@ def first_where(entries: Column | str, wanted: Callable[[Column], Column]) -> Co
     return F.get(F.filter(entries, wanted), 0)
 
 
-def value_beside(values: Column, labels: Column, label: str) -> Column:
-    """Of two parallel lists, the value at the first place that has this label, or null.
-
-    Unlike :func:`first_where` this needs no lambda, and so stays within generated code.
-    """
-    return F.get(values, (F.array_position(labels, label) - 1).cast("int"))
-
-
 def distinct_entries(entries: Column | str) -> Column:
     """The list without nulls and repeats."""
     return F.array_except(entries, F.array(F.lit(None).cast("string")))

@@ -21,7 +21,9 @@ from tracklake.sources.lake import Lake
 VECTORS = "models/artist_vectors"
 NEIGHBOURS = 10
 # The parts of an artist's vector: how many dimensions each has, and its share in a similarity.
-PARTS = {"company": (64, 0.7), "markets": (16, 0.15), "chart": (16, 0.15)}
+PARTS = {"company": (64, 0.8), "markets": (16, 0.15), "chart": (16, 0.05)}
+# Enough to draw together a scene whose members have not all worked with each other yet.
+COMPANY_SMOOTHINGS = 2
 
 
 def company_links(tracks: DataFrame, credits: DataFrame) -> DataFrame:
@@ -66,8 +68,11 @@ def find_similar_artists(lake: Lake, chart: DataFrame, catalog: DataFrame, k: in
         lambda: materialize(credits.groupBy("node").agg(F.min("artist_name").alias("artist_name"))),
         lambda: materialize(company_links(tracks, credits)),
     )
-    links = {"company": company, "markets": market_links(credits), "chart": chart_links(chart, credits)}
-    parts = {name: embed(rows, PARTS[name][0], smooth=rows is company) for name, rows in links.items()}
+    parts = {
+        "company": embed(company, PARTS["company"][0], COMPANY_SMOOTHINGS),
+        "markets": embed(market_links(credits), PARTS["markets"][0]),
+        "chart": embed(chart_links(chart, credits), PARTS["chart"][0]),
+    }
     stored = lake.publish(VECTORS, _joined_up(artists, parts).toDF("artist_id", "vector"))
 
     # Artists in the same company are compared first. The block of all artists reaches those who have none.

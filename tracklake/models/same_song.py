@@ -16,7 +16,7 @@ from tracklake.sources.lake import Lake
 
 MODEL = "same_song"
 # Labels are held out by chart record, so that no pair is both learnt from and tested on.
-HOLD_OUT_ONE_IN = 5
+IS_HELD_OUT = "chart_record_id % 5 = 0"
 
 # What a pair of records must bring to be scored.
 CHART_SIDE = ("track_name AS chart_title", "artist_name AS chart_artist", "duration_ms AS chart_length")
@@ -79,7 +79,7 @@ def labelled_pairs(labels: DataFrame, chart: DataFrame, catalog: DataFrame) -> D
     for records, key, side in ((chart, "chart_record_id", CHART_SIDE), (catalog, "catalog_record_id", CATALOG_SIDE)):
         named = lookup(records.selectExpr(f"record_id AS {key}", *side), labels.select(key).distinct(), [key], "semi")
         pairs = lookup(pairs, named.dropDuplicates([key]), [key])
-    return pairs.withColumn("is_test", F.col("chart_record_id") % HOLD_OUT_ONE_IN == 0)
+    return pairs.withColumn("is_test", F.expr(IS_HELD_OUT))
 
 
 def train_same_song(lake: Lake, labels: DataFrame, chart: DataFrame, catalog: DataFrame) -> DataFrame:

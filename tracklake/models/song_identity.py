@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.names import clean_isrc, loose_name, loose_title, non_empty
 from tracklake.models.linear import LinearModel
-from tracklake.models.same_song import CATALOG_SIDE, CHART_SIDE, MODEL, score_pairs, train_same_song
+from tracklake.models.quality import report_quality
+from tracklake.models.same_song import CATALOG_SIDE, CHART_SIDE, IS_HELD_OUT, MODEL, score_pairs, train_same_song
 from tracklake.operators.components import connected_components
 from tracklake.operators.days import on_days
 from tracklake.operators.edit_distance import close_texts
@@ -27,7 +28,7 @@ from tracklake.operators.latest import latest_per_key
 from tracklake.operators.lineage import materialize
 from tracklake.plans.views import SONG, load_catalog, load_chart
 from tracklake.sources.inputs import read_labels
-from tracklake.sources.lake import Lake
+from tracklake.sources.lake import Lake, TableSpec
 from tracklake.sources.merged import MergedTable
 
 # How an alias is tied to the catalog, from the surest way to none at all.
@@ -35,6 +36,11 @@ LINKS = ("exact", "loose", "learned", "unmatched")
 EXACT, LOOSE, LEARNED, UNMATCHED = range(len(LINKS))
 MIN_PROBABILITY = 0.6
 
+# Each day keeps the ids that held when it was added. SongMaster.redirects says what has become of them.
+SONG_RECORDS = TableSpec(
+    "usage/songs/records",
+    "feed string, record_id bigint, track_name string, artist_name string, song_id string, link string",
+)
 _SPELLING_COLUMNS = """anchor string, listed boolean, loose string, loose_title string, loose_artists array<string>,
     track_name string, artist_name string, credit_names array<string>, duration_ms bigint"""
 
@@ -162,6 +168,20 @@ def _one_example(spellings: DataFrame) -> DataFrame:
     return latest_per_key(spellings, ["anchor", "listed"], ["duration_ms", "credit_names", "track_name"])
 
 
+def label_agreement(labels: DataFrame, resolved: DataFrame) -> dict:
+    """Precision and recall of "both records have the same song id", by the verdicts on the resolved records."""
+    pairs = labels.where("same_song IS NOT NULL")
+    for feed in ("chart", "catalog"):
+        songs = resolved.where(F.col("feed") == feed).select("record_id", "song_id")
+        pairs = lookup(pairs, songs.toDF(f"{feed}_record_id", f"{feed}_song"), [f"{feed}_record_id"])
+    figures = pairs.selectExpr(
+        "count(*) AS labels",
+        "avg(if(chart_song = catalog_song, int(same_song), NULL)) AS precision",
+        "try_divide(count_if(same_song AND chart_song = catalog_song), count_if(same_song)) AS recall",
+    )
+    return figures.first().asDict()
+
+
 def song_master(
     spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
@@ -171,7 +191,12 @@ def song_master(
     valid. Returns one row per record, whose ``link`` says how it is tied to the catalog.
     """
     lake, chart, catalog = Lake.at(spark, lake_root), load_chart(spark, source), load_catalog(spark, source)
-    train_same_song(lake, read_labels(spark, source), chart, catalog)
+    labels = read_labels(spark, source)
+    train_same_song(lake, labels, chart, catalog)
     master, records = SongMaster(lake, LinearModel.load(lake, MODEL)), on_days(both_feeds(chart, catalog), days)
     master.update(records)
-    return master.resolve(records)
+
+    table = lake.table(SONG_RECORDS)
+    written = table.replace_days(master.resolve(records), days or ())
+    report_quality(lake, "song_master", label_agreement(labels.where(IS_HELD_OUT), table.read()))
+    return table.read(written)

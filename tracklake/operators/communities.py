@@ -16,9 +16,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import lookup, with_group_stats
+from tracklake.operators.joins import lookup
 from tracklake.operators.lineage import materialize, materialize_measured
 
+# Each wave of applicants is 1% larger than the one before, and a 32-bit hash gives a host at most 2,000 of them.
+WAVES_PER_DOUBLING = 64
+
 
 def modularity_communities(arcs: DataFrame) -> DataFrame:
     """For arcs ``(node, other, weight)`` with integer weights, each ``node`` with a ``community`` label."""
@@ -65,10 +68,23 @@ def _undisturbed(picks: DataFrame) -> DataFrame:
 
 
 def _admitted(picks: DataFrame, total_weight: int) -> DataFrame:
-    """A host takes its best applicant, and each other one that would gain even if all of them came."""
-    crowds = with_group_stats(picks, ["host"], best=F.max("merit"), crowd=F.sum("volume"))
+    """The picks that gain even if all applicants to that host in their own and earlier waves came too.
+
+    A host can take in only so many before it gets too large to be worth joining. Applicants are
+    drawn, anew whenever the host has grown, into waves of geometrically growing size. So one pass
+    fills nearly all the room that is left, however little that is beside the crowd. The very first
+    always gets in, and that is the host's own pick if it is mutual.
+    """
+    lot = f"floor({WAVES_PER_DOUBLING} * log2(1 + abs(double(hash(node, host_volume)))))"
+    drawn = picks.withColumn("wave", F.expr(f"if(mutual, -1, {lot})"))
+    waves = (
+        drawn.groupBy("host", "wave")
+        .agg(F.sum("volume").alias("wave_volume"), F.min("node").alias("first_in_wave"))
+        .selectExpr("*", "sum(wave_volume) OVER (PARTITION BY host ORDER BY wave) AS crowd")
+    )
+    is_first = "crowd = wave_volume AND node = first_in_wave"
     gains_anyway = f"{_gain(total_weight, 'host_volume + crowd - volume')} > 0"
-    return crowds.where(f"merit = best OR {gains_anyway}").select("node", "host")
+    return drawn.join(waves, ["host", "wave"]).where(f"({is_first}) OR {gains_anyway}").select("node", "host")
 
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

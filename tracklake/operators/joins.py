@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tracklake.functions.bits import BITS, bit_set, set_bits
 from tracklake.sources.small_tables import small_table
 
-PAIRS_PER_CELL = 200_000
-CELLS_PER_TASK = 50
+PAIRS_PER_CELL = 20_000
+CELLS_PER_TASK = 500
 MAX_JOIN_TASKS = 100_000
 # Bounds the broadcast of hot keys, at 16 bytes each. Further keys are joined whole and unsalted:
 # none of them can have more than one in so many of all pairs.

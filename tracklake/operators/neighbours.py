@@ -24,7 +24,7 @@ from tracklake.operators.ranking import top_k
 CELL_SIZE = 1024
 WAYS_TO_CUT = 3
 # Cells are handed to Python in packs of about so many rows, since most are far too small to go alone.
-PACK_SIZE = 20_000
+PACK_SIZE = 4000
 SIMILARITY_DECIMALS = 6
 
 

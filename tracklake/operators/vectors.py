@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.joins import lookup
-from tracklake.operators.lineage import materialize
 
 
 def unit(vector: str, length: float = 1.0) -> Column:
@@ -15,11 +14,11 @@ def unit(vector: str, length: float = 1.0) -> Column:
     return F.expr(f"aggregate({vector}, 0D, (squares, x) -> squares + x * x, {scaled})")
 
 
-def embed(links: DataFrame, dimensions: int, smooth: bool = False) -> DataFrame:
+def embed(links: DataFrame, dimensions: int, smoothings: int = 0) -> DataFrame:
     """A unit ``vector`` for each ``node`` of the weighted links ``(node, context, weight)``.
 
     Each context stands for a direction read from the bits of its hash, and a node for the weighted
-    sum of its contexts, so nodes with like contexts point alike. With ``smooth``, each context then
+    sum of its contexts, so nodes with like contexts point alike. In each smoothing, a context then
     takes on the mean direction of its nodes and hands it back, which also draws together nodes
     that are only indirectly linked (Chen et al., "Fast and Accurate Network Embeddings via Very
     Sparse Random Projection", 2019). Only sums are shuffled, however many nodes a context has.
@@ -31,10 +30,8 @@ def embed(links: DataFrame, dimensions: int, smooth: bool = False) -> DataFrame:
 
     if dimensions > 64:
         raise ValueError("a context's hash has bits for at most 64 dimensions")
-    direct = summed(links.withColumn("bits", F.xxhash64("context")), "node", "(2 * getbit(bits, {}) - 1)")
-    if not smooth:
-        return direct
-    direct = materialize(direct)
-    contexts = summed(lookup(links, direct, ["node"]), "context", "vector[{}]")
-    indirect = summed(lookup(links, contexts, ["context"]), "node", "vector[{}]")
-    return summed(direct.union(indirect).withColumn("weight", F.lit(1.0)), "node", "vector[{}]")
+    vectors = summed(links.withColumn("bits", F.xxhash64("context")), "node", "(2 * getbit(bits, {}) - 1)")
+    for _ in range(smoothings):
+        contexts = summed(lookup(links, vectors, ["node"]), "context", "vector[{}]")
+        vectors = summed(lookup(links, contexts, ["context"]), "node", "vector[{}]")
+    return vectors

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.names import loose_name, loose_title, name_key
 from tracklake.operators.edit_distance import close_texts
-from tracklake.operators.joins import fan_out_join, lookup
+from tracklake.operators.joins import fan_out_join
 from tracklake.operators.lineage import materialize
 from tracklake.plans.views import SONG, SONG_DAY, load_catalog, load_chart, with_each_credit, with_song
 from tracklake.sources.lake import Lake
@@ -35,13 +35,14 @@ def loose_matches(chart: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def credit_matches(chart: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each chart song with the day's tracks of that title that credit its artist, and the earliest such place."""
+    songs = materialize(with_song(chart).select(*SONG_DAY).distinct())
     credits = (
         with_each_credit(catalog.where("track_id IS NOT NULL"), "run_date", "track_key", "track_id")
         .withColumn("artist_key", name_key("artist_name"))
-        .groupBy(*SONG_DAY, "track_id")
-        .agg(F.min("artist_pos").alias("artist_pos"))
+        .drop("artist_name")
     )
-    return lookup(credits, with_song(chart).select(*SONG_DAY).distinct(), SONG_DAY)
+    matches = fan_out_join(songs, with_song(credits), SONG_DAY)
+    return matches.groupBy(*SONG_DAY, "track_id").agg(F.min("artist_pos").alias("artist_pos"))
 
 
 def nearest_titles(chart: DataFrame, catalog: DataFrame) -> DataFrame:
