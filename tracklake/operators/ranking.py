@@ -45,30 +45,27 @@ def with_standing(rows: DataFrame, period: str, value: str, weight: str = "1L")
     and what lies between. Cells are summed across slices and their running totals added to the rows.
     That is at most three cells per slice and period, which bounds the broadcast.
     """
-    in_slice = f"PARTITION BY {period}, _slice"
-    least, greatest = f"min({value}) OVER ({in_slice})", f"max({value}) OVER ({in_slice})"
-    in_cell = f"{in_slice}, _floor, _between ORDER BY {value} DESC"
+    cell, weight_sum = [period, "_floor", "_between"], F.sum(F.expr(weight))
+    in_slice = Window.partitionBy(period, "_slice")
+    in_cell = Window.partitionBy("_slice", *cell).orderBy(F.desc(value))
+    equals = in_cell.rangeBetween(Window.currentRow, Window.currentRow)
+    least, greatest = F.min(value).over(in_slice), F.max(value).over(in_slice)
+    is_between = (F.col(value) > least) & (F.col(value) < greatest)
     placed = materialize(
         slice_by_range(rows, period, value)
         .withColumn("_slice", F.spark_partition_id())
-        .selectExpr("*", f"{least} AS _least", f"{value} > {least} AND {value} < {greatest} AS _between")
-        .selectExpr("* EXCEPT (_least)", f"if(_between, _least, {value}) AS _floor")
-        .selectExpr(
-            "* EXCEPT (_slice)",
-            f"sum({weight}) OVER ({in_cell}) AS _through",
-            f"sum({weight}) OVER ({in_cell} RANGE CURRENT ROW) AS _tied",
-        )
+        .withColumns({"_between": is_between, "_floor": F.when(is_between, least).otherwise(F.col(value))})
+        .withColumns({"_through": weight_sum.over(in_cell), "_tied": weight_sum.over(equals)})
     )
-    cell = [period, "_floor", "_between"]
+
+    in_period = Window.partitionBy(period)
+    from_the_top = in_period.orderBy(F.desc("_floor"), F.desc("_between"))
     cells = (
         placed.where("_floor IS NOT NULL")
         .groupBy(*cell)
-        .agg(F.expr(f"sum({weight})").alias("_size"))
-        .selectExpr(
-            "*",
-            f"sum(_size) OVER (PARTITION BY {period} ORDER BY _floor DESC, _between DESC) - _size AS _before",
-            f"sum(_size) OVER (PARTITION BY {period}) AS total",
-        )
+        .agg(weight_sum.alias("_size"))
+        .withColumn("_before", F.sum("_size").over(from_the_top) - F.col("_size"))
+        .withColumn("total", F.sum("_size").over(in_period))
     )
     return placed.join(F.broadcast(cells), cell, "left").selectExpr(
         *rows.columns, "_before + _through - _tied AS above", "if(_between, _tied, _size) AS tied", "total"

@@ -19,7 +19,8 @@ class MergedTable:
     ``combine`` reduces rows to what the table keeps per key, and must give the same result when it
     is applied in steps. Most merges write only their own batch. Every 4th also folds in the three
     before it, every 16th the fifteen before it, and so on. Both the folders that a reader opens and
-    the times that a row is rewritten thus grow with the logarithm of the number of batches.
+    the times that a row is rewritten thus grow with the logarithm of the number of batches. In
+    return, a read has to combine those folders, so the table must be read through this class.
 
     Each merge goes to a new folder, which counts only once its marker exists under ``_merged``.
     A merge that stops half way therefore leaves the table as it was, and can simply be repeated.
