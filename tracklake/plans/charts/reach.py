@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.names import name_key
+from tracklake.operators.lineage import materialize
 from tracklake.plans.ingest.chart_landing import answered_requests, chart_entries
 from tracklake.plans.views import SONG_DAY, with_song
 from tracklake.sources.feeds import CHART
@@ -18,7 +19,7 @@ from tracklake.sources.inputs import read_responses
 def placings(responses: DataFrame) -> DataFrame:
     """Per day and song: the charts that list it, its best place, and the first chart by name with that place."""
     entries = (
-        chart_entries(responses, answered_requests(responses))
+        chart_entries(responses, materialize(answered_requests(responses)))
         .withColumn("entry", F.from_json("record", "name string, artist struct<name: string>"))
         .withColumns({"track_key": name_key("entry.name"), "artist_key": name_key("entry.artist.name")})
     )
