@@ -5,7 +5,7 @@ import pytest
 from tests.support.compare import assert_matches_sql, connect
 from tests.support.rows import catalog_row, chart_row, day
 from tracklake.plans.catalog.current import WITHOUT_ID, catalog_upsert, merge_arrivals, track_table
-from tracklake.plans.catalog.history import TrackHistory
+from tracklake.plans.catalog.history import TrackHistory, catalog_history
 from tracklake.plans.catalog.markets import market_availability, market_top_songs
 from tracklake.plans.charts.positions import top_chart
 from tracklake.plans.views import load_catalog
@@ -56,6 +56,11 @@ def test_a_late_day_splits_the_version_that_it_falls_into(spark, deliver, lake):
     ]
 
 
+def test_the_history_takes_in_only_what_has_landed_since_the_given_day(spark, deliver, lake):
+    source = deliver(catalog_tracks=[catalog_row("t1", "Rain"), catalog_row("t2", "Sun", late=2)])
+    assert [row.track_id for row in catalog_history(spark, source, lake.root, landed_since=day(2)).collect()] == ["t2"]
+
+
 @pytest.mark.parametrize("job", [top_chart, market_top_songs, market_availability])
 def test_a_day_with_more_songs_than_places_and_many_markets(spark, deliver, job):
     lists = [["US"], ["US", "DE"], [f"M{number}" for number in range(150)], ["DE", None, "DE"]]

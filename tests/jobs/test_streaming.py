@@ -2,15 +2,17 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import plain
 from tests.support.ahead import run_ahead
 from tests.support.compare import assert_matches_sql, connect
 from tests.support.files import json_lines
-from tests.support.rows import catalog_item, page, probe, write_source
+from tests.support.rows import catalog_item, catalog_row, page, probe, write_source
 from tracklake.jobs import JOBS, SUBJECTS
 from tracklake.statements import statement
+from tracklake.streaming.formatting import stream_format_catalog
 from tracklake.streaming.landing import LIVE_RAW, stream_land_catalog
 
 TABLES = ("chart_tracks", "catalog_tracks", "chart_responses", "catalog_responses")
@@ -55,3 +57,13 @@ def test_a_search_lands_once_complete_and_gives_way_to_a_higher_attempt(spark, d
     assert landed_after(page(0, items("first")), page(0, items("other"), "sun")) == []
     assert landed_after(probe(100), probe(100, "sun"), probe(100, attempt=2)) == ["first", "other"]
     assert landed_after(page(0, items("second"), attempt=2)) == ["other", "second"]
+
+
+def test_a_table_exported_anew_as_one_file_adds_only_its_new_rows(spark, deliver, lake, tmp_path):
+    def stored_after(*records) -> list[str]:
+        delivered = pq.read_table(f"{deliver(catalog_tracks=list(records))}/catalog_tracks.parquet")
+        pq.write_table(delivered, tmp_path / "catalog_tracks.parquet")
+        return sorted(row.track_id for row in stream_format_catalog(spark, str(tmp_path), lake.root).collect())
+
+    assert stored_after(catalog_row("t1", "Rain")) == ["t1"]
+    assert stored_after(catalog_row("t2", "Sun")) == ["t1", "t2"]

@@ -30,8 +30,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tracklake", description="Spark jobs for a daily music lake.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
-        summary = inspect.getdoc(job).splitlines()[0]
-        _add_options(commands.add_parser(name, help=summary, description=inspect.getdoc(job)), job)
+        text = inspect.getdoc(job)
+        command = commands.add_parser(
+            name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+        _add_options(command, job)
     return parser
 
 

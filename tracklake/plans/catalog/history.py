@@ -60,7 +60,7 @@ class TrackHistory:
         """Take in catalog records. Merging them again, for instance after a stop, changes nothing."""
         arrived = catalog.where("track_id IS NOT NULL").select("track_id", *RECENCY, *TRACKED)
         self._sightings.append(arrived)
-        touched = self._sightings.read_keys(arrived.select("track_id").distinct())
+        touched = self._sightings.read(arrived.select("track_id").distinct())
         revision = len(self._versions.merged_batches())
         self._versions.merge(revision, versions(touched).withColumn("revision", F.lit(revision)))
 

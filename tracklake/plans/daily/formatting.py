@@ -1,7 +1,6 @@
 """The formatted layer: one flat, typed Parquet row per raw record.
 
-Each task flattens its own split of the input and writes it out, without a shuffle. Only an input
-that is one small file is dealt out by day, so that its days are written in parallel.
+Unless the input is one small file, each task flattens its own split and writes it out, without a shuffle.
 """
 
 from __future__ import annotations
@@ -14,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators.concurrent import side_by_side
-from tracklake.operators.days import on_days, run_dates
+from tracklake.operators.days import on_days, run_dates, spread_small_file
 from tracklake.operators.documents import expand_record
 from tracklake.plans.tables import FORMATTED, RAW
 from tracklake.plans.views import SONG, flatten
 from tracklake.sources.feeds import CATALOG, CHART, Feed
-from tracklake.sources.inputs import is_one_small_file, read_records
+from tracklake.sources.inputs import read_records
 from tracklake.sources.lake import Lake
 
 
@@ -30,9 +29,7 @@ def formatted_rows(records: DataFrame, feed: Feed) -> DataFrame:
 
 def format_records(lake: Lake, feed: Feed, records: DataFrame, days: Sequence[date] | None = None) -> dict[date, int]:
     """Replace the given days of a feed's formatted table, or all days of ``records``; return the rows per day."""
-    rows = formatted_rows(on_days(records, days), feed)
-    if is_one_small_file(rows):
-        rows = rows.repartitionById(lake.spark.sparkContext.defaultParallelism, F.unix_date("run_date"))
+    rows = spread_small_file(formatted_rows(on_days(records, days), feed))
     return lake.table(FORMATTED[feed]).replace_days(rows, days or ())
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,8 +9,6 @@ from pyspark.sql.types import StructType
 from tracklake.sources import storage
 from tracklake.sources.feeds import DELIVERY_COLUMNS, FEEDS, Feed
 
-SMALL_FILE_BYTES = 8 << 20
-
 UPLOAD_COLUMNS = "upload_id bigint, file_path string, uploaded_at timestamp, file_text string"
 LABEL_COLUMNS = (
     "label_id bigint, chart_record_id bigint, catalog_record_id bigint, same_song boolean, labeled_at timestamp"
@@ -36,12 +32,6 @@ def read_records(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     return reader.parquet(f"{table}.parquet")
 
 
-def is_one_small_file(rows: DataFrame) -> bool:
-    """Whether the rows come from one file that is too small to be divided among many tasks."""
-    files = rows.inputFiles()
-    return len(files) == 1 and storage.file_size(rows.sparkSession, unquote(files[0])) < SMALL_FILE_BYTES
-
-
 def read_both_feeds(spark: SparkSession, source: str) -> dict[Feed, DataFrame]:
     """The delivered records of each feed."""
     return {feed: read_records(spark, source, feed) for feed in FEEDS}

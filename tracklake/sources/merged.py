@@ -37,14 +37,11 @@ class MergedTable:
         """The labels of the batches merged so far, in that order."""
         return [_label(version) for version in self._versions()]
 
-    def read(self) -> DataFrame:
-        """The table as of its last finished merge."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of its last finished merge, or just its part with the values in the columns of ``keys``."""
         live = _live(self._versions())
-        return self._combine(self._rows(live)) if len(live) > 1 else self._rows(live)
-
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The part of the table that has the given values in the columns of ``keys``."""
-        return self._combine(self._rows(_live(self._versions())).join(keys, keys.columns, "left_semi"))
+        rows = self._rows(live) if keys is None else self._rows(live).join(keys, keys.columns, "left_semi")
+        return self._combine(rows) if len(live) > 1 else rows
 
     def append(self, rows: DataFrame) -> None:
         """Merge a batch that has no label of its own. This suits tables that a repeated batch does not change."""
