@@ -11,9 +11,12 @@ from tests.support.compare import assert_matches_sql, connect
 from tests.support.files import json_lines
 from tests.support.rows import catalog_item, catalog_row, page, probe, write_source
 from tracklake.jobs import JOBS, SUBJECTS
+from tracklake.sources.feeds import CATALOG
 from tracklake.statements import statement
+from tracklake.streaming.fetch_health import live_health, start_fetch_health
 from tracklake.streaming.formatting import stream_format_catalog
 from tracklake.streaming.landing import LIVE_RAW, stream_land_catalog
+from tracklake.streaming.runtime import response_stream
 
 TABLES = ("chart_tracks", "catalog_tracks", "chart_responses", "catalog_responses")
 
@@ -67,3 +70,13 @@ def test_a_table_exported_anew_as_one_file_adds_only_its_new_rows(spark, deliver
 
     assert stored_after(catalog_row("t1", "Rain")) == ["t1"]
     assert stored_after(catalog_row("t2", "Sun")) == ["t1", "t2"]
+
+
+def test_with_a_limit_on_lateness_old_replies_leave_the_state_but_stay_counted(deliver, lake):
+    recent = probe(100, on=9)
+    for replies in ([probe(100)] * 50, [recent], [recent]):
+        log = response_stream(lake, deliver(catalog_responses=replies), CATALOG)
+        query = start_fetch_health(lake, {CATALOG: log}, forget_after="2 days")
+        query.awaitTermination()
+    assert [row.response_count for row in live_health(lake).read().collect()] == [1, 1]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1

@@ -11,14 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 from tracklake.plans.ingest.responses import is_good_reply
 from tracklake.sources.feeds import FEEDS, Feed
 from tracklake.sources.lake import Lake
-from tracklake.streaming.runtime import UpsertTable, response_stream, start_batches
+from tracklake.sources.merged import MergedTable
+from tracklake.streaming.runtime import first_arrivals, merge_stateful_batch, response_stream, start_batches
 
+# Each count, and the replies that go into it.
+COUNTS = {
+    "response_count": "true",
+    "failed_count": "NOT is_good",
+    "throttled_count": "http_status = 429",
+    "retry_count": "attempt > 1",
+}
 
-def hourly_health(responses: dict[Feed, DataFrame], forget_after: str | None = None) -> DataFrame:
-    """Count each feed's distinct replies per UTC hour, and those that failed, were throttled or were retries.
 
-    The state holds one id per reply and no bodies. It is kept for good unless ``forget_after``,
-    such as ``"30 days"``, says how late a reply can be.
+def new_replies(responses: dict[Feed, DataFrame], forget_after: str | None = None) -> DataFrame:
+    """One stream of the verdicts on both feeds' replies, each once however often it is logged.
+
+    The state holds one small row per reply and no bodies. It is kept for good unless
+    ``forget_after``, such as ``"30 days"``, says how late a reply can be.
     """
     logged = ("response_id", "fetched_at", "http_status", "attempt")
     verdicts = [
@@ -26,33 +35,34 @@ def hourly_health(responses: dict[Feed, DataFrame], forget_after: str | None = N
         for feed, log in responses.items()
     ]
     replies = reduce(DataFrame.union, verdicts)
-    if forget_after:
-        replies = replies.withWatermark("fetched_at", forget_after)
-    return (
-        replies.dropDuplicates(["feed", "response_id", "fetched_at"])
-        .groupBy("feed", F.window("fetched_at", "1 hour"))
-        .agg(
-            F.count("*").alias("response_count"),
-            F.expr("count_if(NOT is_good)").alias("failed_count"),
-            F.expr("count_if(http_status = 429)").alias("throttled_count"),
-            F.expr("count_if(attempt > 1)").alias("retry_count"),
-        )
-        .selectExpr("feed", "window.start AS window_start", "* EXCEPT (feed, window)")
-    )
-
-
-def live_health(lake: Lake) -> UpsertTable:
+    return first_arrivals(replies.withWatermark("fetched_at", forget_after) if forget_after else replies)
+
+
+def hourly_counts(replies: DataFrame) -> DataFrame:
+    """Count a batch of replies by feed and UTC hour."""
+    hours = replies.groupBy("feed", F.window("fetched_at", "1 hour")["start"].alias("window_start"))
+    return hours.agg(*[F.count_if(F.expr(condition)).alias(name) for name, condition in COUNTS.items()])
+
+
+def live_health(lake: Lake) -> MergedTable:
     """The stored counts of each feed and hour."""
-    columns = """feed string, window_start timestamp, response_count bigint, failed_count bigint,
-        throttled_count bigint, retry_count bigint"""
-    return UpsertTable(lake, "usage/live/fetch_health", columns, ["feed", "window_start"])
+    columns = ", ".join(["feed string", "window_start timestamp", *[f"{name} bigint" for name in COUNTS]])
+    return MergedTable(lake, "usage/live/fetch_health", columns, _add_up)
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("feed", "window_start").agg(*[F.sum(name).alias(name) for name in COUNTS])
 
 
 def start_fetch_health(
     lake: Lake, responses: dict[Feed, DataFrame], every: str | None = None, forget_after: str | None = None
 ) -> StreamingQuery:
-    """Upsert the hours that each batch of replies changes."""
-    return start_batches(hourly_health(responses, forget_after), lake, "fetch_health", live_health(lake).upsert, every)
+    """Add each batch's new replies to the stored counts of their hours."""
+
+    def count(replies: DataFrame, batch: int) -> None:
+        merge_stateful_batch(live_health(lake), hourly_counts(replies), batch)
+
+    return start_batches(new_replies(responses, forget_after), lake, "fetch_health", count, every)
 
 
 def stream_fetch_health(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
