@@ -91,7 +91,7 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
 
 def test_only_folders_taken_within_a_block_are_removed_at_its_end(spark):
     kept = materialize(spark.range(3))
-    with short_lived_folders(spark):
+    with short_lived_folders():
         file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
         assert file.exists()
     assert not file.exists()

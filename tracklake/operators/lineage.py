@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import wraps
+from weakref import WeakKeyDictionary
 
-from tracklake.sources.scratch import temporary_folder
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tracklake.sources.scratch import TemporaryFolder, short_lived_folders
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_cleaning_callers: Counter[SparkSession] = Counter()
+_cleaning_lock = threading.Lock()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -13,13 +26,57 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike an RDD checkpoint, a written table is pruned by column and has a true size, so later
     joins are planned on facts, and size estimates do not compound from one iteration to the next.
     """
-    folder = temporary_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store(rows, TemporaryFolder(rows.sparkSession))
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Materialize rows and take some aggregates over them in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
     return stored, observation.get
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the files of materialized tables that nothing will read again. Other tables are left alone."""
+    for table in stored:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
+def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result at once, and keep neither its shuffle files nor its intermediate tables.
+
+    A chain of such operators needs the disk of its largest step rather than the sum of all.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        folder = TemporaryFolder(rows.sparkSession)
+        with short_lived_folders(), _prompt_shuffle_cleanup(rows.sparkSession):
+            return _store(operator(rows, *args, **options), folder)
+
+    return run
+
+
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folders[stored] = folder
+    return stored
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, until the last concurrent caller leaves."""
+    with _cleaning_lock:
+        switched_here = _cleaning_callers[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        _cleaning_callers[spark] += switched_here
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleaning_lock:
+            _cleaning_callers[spark] -= switched_here
+            if switched_here and not _cleaning_callers[spark]:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")

@@ -18,7 +18,7 @@ from tracklake.sources.storage import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+_short_lived: ContextVar[list[TemporaryFolder] | None] = ContextVar("short_lived", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,27 +33,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/tracklake/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def temporary_folder(spark: SparkSession) -> str:
-    """A new path that is removed when the application ends, or sooner within :func:`short_lived_folders`."""
-    folder = scratch_folder(spark, "step")
-    if (handed_out := _short_lived.get()) is not None:
-        handed_out.append(folder)
-    else:
-        files, location = locate(spark, folder)
-        files.mkdirs(location)
-        files.deleteOnExit(location)
-    return f"{folder}/rows"
+class TemporaryFolder:
+    """A new folder that is removed when the application ends, or sooner within :func:`short_lived_folders`."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = scratch_folder(spark, "step")
+        self._files, self._location = locate(spark, self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+        if (handed_out := _short_lived.get()) is not None:
+            handed_out.append(self)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
 
 
 @contextmanager
-def short_lived_folders(spark: SparkSession) -> Iterator[None]:
-    """Remove the temporary folders taken within the block at its end, so that a long-running stream leaves none."""
-    handed_out: list[str] = []
+def short_lived_folders() -> Iterator[None]:
+    """Remove the temporary folders taken within the block at its end, so that a long-running job leaves none."""
+    handed_out: list[TemporaryFolder] = []
     outer = _short_lived.set(handed_out)
     try:
         yield
     finally:
         _short_lived.reset(outer)
         for folder in handed_out:
-            files, location = locate(spark, folder)
-            files.delete(location, True)
+            folder.remove()

@@ -58,10 +58,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text as one file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a few bytes as one file."""
     files, location = locate(spark, path)
     stream = files.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
