@@ -18,7 +18,7 @@ from tracklake.operators.ranking import top_k
 
 TRAINING_DOCUMENTS = 1000
 # The limit lies above the upper quantile by this many times its distance from the lower, in log perplexity.
-QUANTILES, MARGIN = (0.5, 0.9), 3.0
+QUANTILES, MARGIN = (0.5, 0.9), 2.5
 # A common word said over and over would be likelier than prose, so loops of up to so many tokens count as unknown.
 MAX_LOOP = 6
 MIN_CALIBRATION_DOCUMENTS = 10
@@ -66,7 +66,7 @@ def classify_quality(
     model = train_kneser_ney(training.select("text").distinct(), order)
 
     scored = materialize(
-        model.log_probabilities(texts)
+        model.log_probabilities(texts, MAX_LOOP)
         .withColumn("surprise", -F.col("log_probability") / F.col("n_tokens"))
         .join(chosen.withColumn("trained", F.lit(True)), "key", "left")
     )
