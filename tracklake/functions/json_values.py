@@ -17,6 +17,9 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 _ANY_OBJECT = "struct<_: string>"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_WHITE_SPACE = " \t\r\n"
+# Skips strings, punctuation and integers of up to 19 digits, and stops at a number of any other form.
+_UP_TO_INEXACT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,19}+(?![\d.eE]))*+)(-?\d[\d.eE+-]*+)'
+_MAYBE_INEXACT = r"[:,\[]\s*+-?\d{1,19}+[\d.eE]"
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -37,17 +40,10 @@ def read_at(text: Column | str, keys: Sequence[str], sql_type: str) -> Column:
     return reduce(lambda outer, key: outer[key], keys, F.from_json(text, schema))
 
 
-def entry_texts(text: Column | str, keys: Sequence[str] = ()) -> Column:
-    """Each entry of the array under ``keys`` of a valid JSON text, as JSON on one line; null for a non-array."""
-    objects = F.transform(read_at(text, keys, "array<string>"), lambda entry: F.coalesce(entry, F.lit("null")))
-    variants = F.try_variant_get(F.try_parse_json(text), ".".join(["$", *keys]), "array<variant>")
-    only_objects = read_at(text, keys, f"array<{_ANY_OBJECT}>").isNotNull()
-    return F.when(only_objects, objects).otherwise(F.transform(variants, lambda entry: F.to_json(entry)))
-
-
-def lone_entry_text(text: Column | str, keys: Sequence[str]) -> Column:
-    """A list of just the object under ``keys`` of a valid JSON text; null for a non-object."""
-    return F.when(read_at(text, keys, _ANY_OBJECT).isNotNull(), F.array(read_at(text, keys, "string")))
+def inexact_numbers_quoted(text: str) -> Column:
+    """A valid JSON text with quotes around each number that a parser might not give back as it was written."""
+    quoted = F.regexp_replace(text, _UP_TO_INEXACT_NUMBER, '$1"$2"')
+    return F.when(F.regexp_like(text, F.lit(_MAYBE_INEXACT)), quoted).otherwise(F.col(text))
 
 
 def record_line(record: Column | str, *columns: str) -> Column:

@@ -9,16 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.sources import storage
 from tracklake.sources.small_tables import small_table
 
-SMALL_FILE_BYTES = 8 << 20
-
 
 def run_dates(*tables: DataFrame) -> list[date]:
     """The sorted run dates that occur in any of the tables."""
@@ -31,17 +27,6 @@ def on_days(rows: DataFrame, days: Iterable[date] | None) -> DataFrame:
     return rows if days is None else rows.where(F.col("run_date").isin(list(days)))
 
 
-def spread_small_file(rows: DataFrame) -> DataFrame:
-    """Deal out by day the rows of a single small file, whose days one task would otherwise write one by one.
-
-    Any larger input is parallel as it is, and is not shuffled.
-    """
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if len(files) != 1 or storage.file_size(spark, unquote(files[0])) >= SMALL_FILE_BYTES:
-        return rows
-    return rows.repartitionById(spark.sparkContext.defaultParallelism, F.unix_date("run_date"))
-
-
 def with_calendar(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     """Add each row's place in the sorted ``days``: ``day_no``, ``day_before`` and ``day_after``."""
     places = zip(days, range(len(days)), [None, *days], [*days[1:], None])

@@ -1,49 +1,86 @@
-"""Strict parsing of JSON texts, and tolerant typing of what they hold."""
+"""Splitting JSON arrays into their entries, unchanged, and typing each entry by one rule."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator, Sequence
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracklake.functions.json_values import checked, json_shape
+from tracklake.functions.json_spans import entry_spans, on_one_line
+from tracklake.functions.json_values import checked, inexact_numbers_quoted, json_shape
+from tracklake.operators.workers import map_batches, ship_library
 from tracklake.session import accept_repeated_json_keys
 
+NOT_AN_ARRAY = -1
+_ENTRIES_PER_BATCH = 4096
+
+
+def with_entry_count(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``entries``: the length of the array in ``text``; ``NOT_AN_ARRAY`` for other JSON, and null for no JSON."""
+    ship_library(rows.sparkSession)
+    return rows.withColumn("entries", F.arrow_udf(_count_entries, "bigint")(F.try_validate_utf8(text)))
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: the ``text`` column as a variant, or null unless all of it is valid JSON.
 
-    Spark stops reading after the first value and would accept trailing rubbish. So the text is
-    parsed as ``[<text>,<hash of the text>]`` and counts only if the second entry is that hash.
+def with_each_entry(
+    rows: DataFrame, text: str, columns: Sequence[str], keys: Sequence[str] = (), lone_object: bool = False
+) -> DataFrame:
+    """The ``columns`` once per entry of the array under ``keys`` of a JSON text, with its ``item_no`` from 1.
+
+    ``record`` is the entry as it was written, on one line. A text that has no such array gives no rows.
     """
-    accept_repeated_json_keys(rows.sparkSession)
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    # As a generator's output, the text is parsed once however many later expressions and filters use it.
-    parsed = rows.withColumn("_sealed", F.explode(F.array(sealed)))
-    document = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return parsed.withColumn("document", document).drop("_sealed")
 
+    def entries_of(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
+        for row, value in enumerate(texts):
+            whole = value.as_py()
+            for item_no, (start, end) in enumerate(_spans_if_valid(whole, keys, lone_object) or (), 1):
+                yield row, item_no, on_one_line(whole[start:end])
 
-def with_each_entry(rows: DataFrame, entries: Column, *columns: str) -> DataFrame:
-    """The given columns once per entry of a list, with the entry as ``record`` and its ``item_no`` from 1."""
-    accept_repeated_json_keys(rows.sparkSession)
-    listed = rows.select(*columns, F.posexplode(entries).alias("pos", "record"))
-    return listed.selectExpr(*columns, "pos + 1 AS item_no", "record")
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            entries = entries_of(batch["_text"])
+            while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+                origins, numbers, records = zip(*some)
+                carried = batch.select(list(columns)).take(pa.array(origins))
+                yield dict(zip(columns, carried.columns)) | {"item_no": numbers, "record": records}
+
+    declared = f"{rows.select(*columns).schema.toNullable().toDDL()}, item_no int, record string"
+    return map_batches(rows.select(*columns, F.make_valid_utf8(text).alias("_text")), split, declared)
 
 
 def expand_record(rows: DataFrame, record_type: str) -> DataFrame:
     """Replace the JSON text ``line`` by the fields of its member ``record``, read as a declared struct type.
 
-    Unknown fields are ignored. A value that does not fit its field is null and spoils no other.
-    Spark's reader would drop a whole list for one such entry, so the lines in which it meets a
-    misfit, and only these, are read again value by value.
+    Unknown fields are ignored. A number in a text field reads as it was written. A value that does not fit
+    its field is null and spoils no other. Spark's reader would drop a whole list for one such entry, so the
+    lines in which it meets a misfit are read again value by value. The two readers agree on all but
+    fractions and huge integers, which therefore reach both as text.
     """
     accept_repeated_json_keys(rows.sparkSession)
-    declared = StructType.fromDDL(record_type)
-    direct = F.from_json("line", f"record {record_type}, misfit string", {"columnNameOfCorruptRecord": "misfit"})
+    declared, line = StructType.fromDDL(record_type), inexact_numbers_quoted("line")
+    direct = F.from_json(line, f"record {record_type}, misfit string", {"columnNameOfCorruptRecord": "misfit"})
     shaped = F.try_variant_get(F.try_parse_json("_direct.misfit"), "$.record", "variant").try_cast(json_shape(declared))
     record = F.coalesce(checked(F.col("_shaped"), declared), "_direct.record")
     expanded = rows.withColumn("_direct", direct).withColumn("_shaped", shaped).withColumn("_record", record)
     return expanded.select(*rows.drop("line").columns, "_record.*")
+
+
+def _count_entries(texts: pa.Array) -> pa.Array:
+    def count(text: str | None) -> int | None:
+        try:
+            spans = entry_spans(text or "")
+        except ValueError:
+            return None
+        return NOT_AN_ARRAY if spans is None else len(spans)
+
+    return pa.array([count(text.as_py()) for text in texts], pa.int64())
+
+
+def _spans_if_valid(text: str | None, keys: Sequence[str], lone_object: bool) -> list | None:
+    try:
+        return entry_spans(text or "", keys, lone_object)
+    except ValueError:
+        return None

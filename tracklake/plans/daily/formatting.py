@@ -1,6 +1,6 @@
 """The formatted layer: one flat, typed Parquet row per raw record.
 
-Unless the input is one small file, each task flattens its own split and writes it out, without a shuffle.
+Each task flattens its own split and writes it out, without a shuffle.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators.concurrent import side_by_side
-from tracklake.operators.days import on_days, run_dates, spread_small_file
+from tracklake.operators.days import on_days, run_dates
 from tracklake.operators.documents import expand_record
 from tracklake.plans.tables import FORMATTED, RAW
 from tracklake.plans.views import SONG, flatten
 from tracklake.sources.feeds import CATALOG, CHART, Feed
-from tracklake.sources.inputs import read_records
+from tracklake.sources.inputs import read_delivery
 from tracklake.sources.lake import Lake
 
 
@@ -29,7 +29,7 @@ def formatted_rows(records: DataFrame, feed: Feed) -> DataFrame:
 
 def format_records(lake: Lake, feed: Feed, records: DataFrame, days: Sequence[date] | None = None) -> dict[date, int]:
     """Replace the given days of a feed's formatted table, or all days of ``records``; return the rows per day."""
-    rows = spread_small_file(formatted_rows(on_days(records, days), feed))
+    rows = formatted_rows(on_days(records, days), feed)
     return lake.table(FORMATTED[feed]).replace_days(rows, days or ())
 
 
@@ -52,7 +52,8 @@ def format_chart(
     """Write the formatted chart table from the delivered records, be they dated JSON files or Parquet.
 
     Every record gives one row, repeats included. Text is unchanged, counts become integers or null, and
-    the cover is the first extra-large image. Returns the stored rows.
+    the cover is the first extra-large image. Returns the stored rows; JSON that cannot be read is set aside
+    under ``reports/``.
     """
     return _format_source(Lake.at(spark, lake_root), source, CHART, days)
 
@@ -63,11 +64,15 @@ def format_catalog(
     """Write the formatted catalog table from the delivered records, be they dated JSON files or Parquet.
 
     Every record gives one row, repeats included, and no value is cleaned. The artist is the first one
-    credited, and the cover the first image at least 300 pixels high. Returns the stored rows.
+    credited, and the cover the first image at least 300 pixels high. Returns the stored rows; JSON that
+    cannot be read is set aside under ``reports/``.
     """
     return _format_source(Lake.at(spark, lake_root), source, CATALOG, days)
 
 
 def _format_source(lake: Lake, source: str, feed: Feed, days: Sequence[date] | None) -> DataFrame:
-    written = format_records(lake, feed, read_records(lake.spark, source, feed), days)
+    records, unreadable = read_delivery(lake.spark, source, feed)
+    written = format_records(lake, feed, records, days)
+    if unreadable is not None:
+        lake.report(f"unreadable_{feed.name}_records", on_days(unreadable, days), written)
     return lake.table(FORMATTED[feed]).read(written).drop(*SONG)

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.json_values import entry_texts, read_at, record_line
+from tracklake.functions.json_values import read_at, record_line
 from tracklake.operators.concurrent import side_by_side
 from tracklake.operators.days import on_days, run_dates
 from tracklake.operators.documents import with_each_entry
@@ -42,8 +42,13 @@ _IS_WANTED = f"is_good AND {_IS_PAGE} AND page_offset DIV {PAGE_LIMIT} < page_co
 
 
 def judge_pages(responses: DataFrame, *carried: str) -> DataFrame:
-    """Each reply's request, ``response_id`` and ``is_good``; for a probe also its ``total``, 0 unless an integer."""
-    total = F.when(F.expr(_IS_PROBE), F.zeroifnull(read_at("body", TOTAL, "bigint")))
+    """Each reply's request, ``response_id`` and ``is_good``; for a probe also its ``total``, 0 unless an integer.
+
+    A total beyond 64 bits counts as the greatest within them, so its fetch can never be complete.
+    """
+    is_huge = read_at("body", TOTAL, "string").rlike(r"\A\d+\z") & read_at("body", TOTAL, "double").isNotNull()
+    stated = F.coalesce(read_at("body", TOTAL, "bigint"), F.when(is_huge, 2**63 - 1), F.lit(0))
+    total = F.when(F.expr(_IS_PROBE), stated)
     return responses.select(*REQUEST, "response_id", is_good_reply().alias("is_good"), total.alias("total"), *carried)
 
 
@@ -71,17 +76,21 @@ def deciding_fetches(progress: DataFrame) -> DataFrame:
     return latest_per_key(progress, SEARCH, ("is_complete", "attempt"))
 
 
+def wanted_pages(replies: DataFrame, fetches: DataFrame, *carried: str) -> DataFrame:
+    """The counted replies that are wanted pages of the complete ``fetches``."""
+    pages = replies.select(*REQUEST, "response_id", "is_good", *carried)
+    return lookup(pages, fetches.where("is_complete"), FETCH).where(_IS_WANTED)
+
+
 def landing_pages(responses: DataFrame, replies: DataFrame, fetches: DataFrame) -> DataFrame:
     """The wanted pages of the complete ``fetches``, each with its ``body``."""
-    pages = replies.select(*REQUEST, "response_id", "is_good")
-    wanted = lookup(pages, fetches.where("is_complete"), FETCH).where(_IS_WANTED)
-    return with_bodies(wanted, responses.where(_IS_PAGE))
+    return with_bodies(wanted_pages(replies, fetches), responses.where(_IS_PAGE))
 
 
 def catalog_items(responses: DataFrame, replies: DataFrame, fetches: DataFrame) -> DataFrame:
     """Every item on the wanted pages of the complete ``fetches``, as JSON ``record`` and as raw ``line``."""
     pages = landing_pages(responses, replies, fetches)
-    items = with_each_entry(pages, entry_texts("body", ITEMS), *fetches.columns, "page_offset")
+    items = with_each_entry(pages, "body", [*fetches.columns, "page_offset"], ITEMS)
     return items.withColumn("line", record_line("record", "search_term", "attempt", "page_offset", "item_no"))
 
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.json_values import entry_texts, lone_entry_text, record_line
+from tracklake.functions.json_values import record_line
 from tracklake.operators.concurrent import side_by_side
 from tracklake.operators.days import on_days, run_dates
 from tracklake.operators.documents import with_each_entry
@@ -32,8 +32,7 @@ def answered_requests(responses: DataFrame) -> DataFrame:
 
 def chart_entries(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     """A raw ``line`` for every entry of the chosen replies. The feed sends a chart of one entry as a lone object."""
-    listed = F.coalesce(entry_texts("body", ENTRIES), lone_entry_text("body", ENTRIES))
-    entries = with_each_entry(with_bodies(chosen, responses), listed, *REQUEST, "attempt")
+    entries = with_each_entry(with_bodies(chosen, responses), "body", [*REQUEST, "attempt"], ENTRIES, lone_object=True)
     return entries.withColumn("line", record_line("record", "chart_name", "attempt", "item_no"))
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.dates import partial_date, utc_date
-from tracklake.functions.json_values import entry_texts, record_line
+from tracklake.functions.json_values import record_line
 from tracklake.operators.concurrent import side_by_side
 from tracklake.operators.days import on_days
-from tracklake.operators.documents import expand_record, with_document, with_each_entry
+from tracklake.operators.documents import NOT_AN_ARRAY, expand_record, with_each_entry, with_entry_count
 from tracklake.operators.latest import latest_per_key
 from tracklake.operators.lineage import materialize
 from tracklake.plans.daily.formatting import formatted_rows
@@ -48,13 +48,10 @@ def with_location(uploads: DataFrame) -> DataFrame:
 
 def with_status(files: DataFrame) -> DataFrame:
     """Add to located files their ``status``, and the ``record_count`` of those that are usable."""
-    status = """CASE WHEN run_date IS NULL THEN 'bad_path' WHEN document IS NULL THEN 'broken'
-        WHEN entries IS NULL THEN 'not_array' WHEN entries = 0 THEN 'empty' ELSE 'ok' END"""
-    return (
-        with_document(files, "file_text")
-        .withColumn("entries", F.array_size(F.try_variant_get("document", "$", "array<boolean>")))
-        .selectExpr(*files.columns, f"{status} AS status", "nvl2(run_date, bigint(entries), NULL) AS record_count")
-    )
+    status = f"""CASE WHEN run_date IS NULL THEN 'bad_path' WHEN entries IS NULL THEN 'broken'
+        WHEN entries = {NOT_AN_ARRAY} THEN 'not_array' WHEN entries = 0 THEN 'empty' ELSE 'ok' END"""
+    counted = with_entry_count(files, "file_text").withColumn("status", F.expr(status))
+    return counted.selectExpr(*files.columns, "status", f"if({USABLE}, entries, NULL) AS record_count")
 
 
 def current_files(uploads: DataFrame) -> DataFrame:
@@ -65,7 +62,7 @@ def current_files(uploads: DataFrame) -> DataFrame:
 def file_records(files: DataFrame, feed: Feed) -> DataFrame:
     """Each entry of a feed's usable files, as JSON ``record`` with its day, ``file_path`` and ``item_no``."""
     usable = files.where(USABLE).where(F.col("feed") == feed.name)
-    return with_each_entry(usable, entry_texts("file_text"), "run_date", "file_path")
+    return with_each_entry(usable, "file_text", ["run_date", "file_path"])
 
 
 def audit_files(uploads: DataFrame) -> DataFrame:

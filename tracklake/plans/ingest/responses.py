@@ -20,6 +20,9 @@ def is_good_reply() -> Column:
 
 
 def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add to each ``chosen`` row the ``body`` of its ``response_id``, once however often that was logged."""
+    """Add to each ``chosen`` row the ``body`` of its ``response_id``, once however often that was logged.
+
+    A hash join streams the bodies past the small chosen rows, so only those that are wanted get sorted.
+    """
     answered = responses.where(F.col("http_status") < FIRST_ERROR_STATUS).select("response_id", "body")
-    return answered.dropDuplicates(["response_id"]).join(chosen, "response_id")
+    return answered.join(chosen.hint("shuffle_hash"), "response_id").dropDuplicates(["response_id"])

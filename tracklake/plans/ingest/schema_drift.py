@@ -2,78 +2,71 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import chain
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.plans.ingest.raw_files import USABLE, current_files, with_location, with_status
+from tracklake.operators.documents import with_each_entry
+from tracklake.operators.lineage import materialize, materialize_measured
+from tracklake.plans.ingest.raw_files import UPLOAD_ORDER, current_files, with_location
+from tracklake.session import accept_repeated_json_keys
 from tracklake.sources.inputs import read_uploads
 
-# The JSON type behind each type that Python's reader produces.
-JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+# The declared records are five levels deep. Deeper values take a further pass for every so many levels.
+LEVELS_PER_PASS = 6
+
+_FILE = ("upload_id", "feed", "run_date")
 _FIELD = ("feed", "run_date", "field_path", "json_type")
+_JSON_TYPE = """CASE left(schema_of_variant(value), 2) WHEN 'OB' THEN 'object' WHEN 'AR' THEN 'array'
+    WHEN 'ST' THEN 'string' WHEN 'BO' THEN 'boolean' WHEN 'VO' THEN 'null' ELSE 'number' END"""
 
 
 def count_fields(files: DataFrame) -> DataFrame:
-    """Count the values at any depth of the usable files' records by feed, day, path and JSON type.
+    """Count the values at any depth of the usable files' records by upload, path and JSON type.
 
-    Spark's expressions cannot recurse, so each task walks its own files in Python. Only counts leave it.
+    Records are opened level by level where their file lies. Only counts leave a task.
     """
-
-    def count_values(file_text: str, counts: Counter) -> None:
-        """Walk a file path by path, taking all values at a path together."""
-        pending = [(None, [record for record in json.loads(file_text) if type(record) is dict])]
-        while pending:
-            path, values = pending.pop()
-            kinds = Counter(map(type, values))
-            if path is not None:
-                for kind, count in kinds.items():
-                    counts[path, kind] += count
-            if list in kinds:
-                pending.append((f"{path}[]", [entry for value in values if type(value) is list for entry in value]))
-            if dict in kinds:
-                members = defaultdict(list)
-                for key, member in chain.from_iterable(value.items() for value in values if type(value) is dict):
-                    members[key].append(member)
-                pending += [(key if path is None else f"{path}.{key}", found) for key, found in members.items()]
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folders = defaultdict(Counter)
-        for batch in batches:
-            for file in batch.to_pylist():
-                count_values(file["file_text"], folders[file["feed"], file["run_date"]])
-        rows = [
-            dict(zip(_FIELD, (*folder, path, JSON_TYPES[kind])), value_count=count)
-            for folder, counts in folders.items()
-            for (path, kind), count in counts.items()
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-    columns = "feed string, run_date date, field_path string, json_type string, value_count bigint"
-    partial_counts = files.where(USABLE).select("feed", "run_date", "file_text").mapInArrow(count_partition, columns)
-    return partial_counts.groupBy(*_FIELD).agg(F.sum("value_count").alias("value_count"))
+    accept_repeated_json_keys(files.sparkSession)
+    records = with_each_entry(files, "file_text", _FILE).where("startswith(record, '{')")
+    unopened, counts = records.selectExpr(*_FILE, "string(NULL) AS field_path", "parse_json(record) AS parent"), []
+    while True:
+        reached = reduce(_open_level, range(LEVELS_PER_PASS), unopened.withColumn("passed", F.array()))
+        tallies = (
+            reached.selectExpr(*_FILE, "parent IS NOT NULL AS goes_on", "inline(passed)")
+            .groupBy(*_FILE, "field_path", "json_type")
+            .agg(F.count("*").alias("value_count"), F.bool_or("goes_on").alias("goes_on"))
+        )
+        stored, measured = materialize_measured(tallies, unfinished=F.count_if("goes_on"))
+        counts.append(stored)
+        if not measured["unfinished"]:
+            return reduce(DataFrame.union, counts).drop("goes_on")
+        unopened = materialize(reached.where("parent IS NOT NULL").drop("passed"))
+
+
+def _open_level(rows: DataFrame, _level: int) -> DataFrame:
+    """A row for each member of each ``parent``. The first of them inherits the fields ``passed`` on the way there."""
+    members = rows.lateralJoin(rows.sparkSession.tvf.variant_explode_outer(F.col("parent").outer()))
+    path = "CASE WHEN key IS NULL THEN field_path || '[]' ELSE concat_ws('.', field_path, key) END"
+    named = members.selectExpr("* EXCEPT (field_path)", f"{path} AS field_path", f"{_JSON_TYPE} AS json_type")
+    own = "array(struct(field_path, json_type))"
+    return named.selectExpr(
+        *_FILE,
+        "field_path",
+        "if(json_type IN ('object', 'array'), value, NULL) AS parent",
+        f"CASE WHEN pos IS NULL THEN passed WHEN pos = 0 THEN concat(passed, {own}) ELSE {own} END AS passed",
+    )
 
 
 def field_history(uploads: DataFrame) -> DataFrame:
     """The field counts of the current raw files, with the first and last day of each field and type."""
-    files = with_status(current_files(with_location(uploads).where("run_date IS NOT NULL")))
+    files = with_location(uploads).where("run_date IS NOT NULL")
+    current = count_fields(files).join(current_files(files.select("file_path", *UPLOAD_ORDER)), "upload_id", "semi")
     all_days = Window.partitionBy("feed", "field_path", "json_type")
-    return count_fields(files).withColumns(
-        {"first_seen": F.min("run_date").over(all_days), "last_seen": F.max("run_date").over(all_days)}
+    return (
+        current.groupBy(*_FIELD)
+        .agg(F.sum("value_count").alias("value_count"))
+        .withColumns({"first_seen": F.min("run_date").over(all_days), "last_seen": F.max("run_date").over(all_days)})
     )
 
 

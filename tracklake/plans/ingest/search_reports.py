@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.json_values import entry_texts, read_at
+from tracklake.functions.json_values import read_at
+from tracklake.operators.documents import with_each_entry
 from tracklake.operators.joins import with_group_stats
-from tracklake.operators.lineage import materialize
+from tracklake.operators.lineage import materialize, materialize_measured
 from tracklake.plans.ingest.catalog_landing import (
     FETCH,
     ITEMS,
@@ -25,20 +28,28 @@ from tracklake.plans.ingest.catalog_landing import (
 )
 from tracklake.sources.feeds import CATALOG
 from tracklake.sources.inputs import read_responses
+from tracklake.sources.lake import Lake
+
+log = logging.getLogger(__name__)
 
 PAGES_PER_BLOCK = 10_000
-# Offsets are 32-bit, so no total can call for more pages than this.
+# Offsets are 32-bit, so no more pages than this can be asked for or listed.
 ADDRESSABLE_PAGES = (2**31 - 1) // PAGE_LIMIT + 1
 
 
-def missing_requests(responses: DataFrame) -> DataFrame:
+def missing_requests(lake: Lake, responses: DataFrame) -> DataFrame:
     """Each request that a fetch needed and has no good reply to.
 
     ``reason`` tells a request that ``failed`` from one that was ``not_requested``; ``recovered``
     says whether another attempt at the same search was complete.
     """
     replies = materialize(counted_replies(judge_pages(responses)))
-    fetches = with_group_stats(materialize(fetch_progress(replies)), SEARCH, recovered=F.bool_or("is_complete"))
+    is_endless = F.col("page_count") > ADDRESSABLE_PAGES
+    progress, measured = materialize_measured(fetch_progress(replies), endless=F.count_if(is_endless))
+    if measured["endless"]:
+        lake.report("unaddressable_catalog_fetches", progress.where(is_endless))
+        log.warning("%d fetches need pages that no offset can name; see %s", measured["endless"], lake.path("reports"))
+    fetches = with_group_stats(progress, SEARCH, recovered=F.bool_or("is_complete"))
     needed = _needed_requests(fetches.where("NOT is_complete"))
     return (
         needed.join(replies.select(*REQUEST, "is_good"), list(REQUEST), "left")
@@ -97,8 +108,10 @@ def shifts_between_pages(responses: DataFrame) -> DataFrame:
     """
     pages = landing_pages(responses, *assess_searches(responses)).withColumn("total", read_at("body", TOTAL, "bigint"))
     search = (*SEARCH, "reported_total", "page_count")
+    page = [*search, "page_offset", "total"]
     return (
-        pages.select(*search, "page_offset", "total", F.explode_outer(entry_texts("body", ITEMS)).alias("record"))
+        with_each_entry(pages, "body", page, ITEMS)
+        .unionByName(pages.select(*page), allowMissingColumns=True)
         .groupBy(*search, read_at("record", ["id"], "string").alias("track_id"))
         .agg(
             F.expr("min(least(total, reported_total))").alias("least_total"),
@@ -115,13 +128,14 @@ def shifts_between_pages(responses: DataFrame) -> DataFrame:
     )
 
 
-def catalog_page_gaps(spark: SparkSession, source: str) -> DataFrame:
+def catalog_page_gaps(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
     """Name the probes and pages that kept a catalog fetch from completing.
 
     Returns one row per needed request without a good reply. Only those not ``recovered`` by another
-    attempt have cost the lake data.
+    attempt have cost the lake data. A fetch whose total calls for offsets beyond 32 bits has the others
+    listed, and is named under ``reports/``.
     """
-    return missing_requests(read_responses(spark, source, CATALOG))
+    return missing_requests(Lake.at(spark, lake_root), read_responses(spark, source, CATALOG))
 
 
 def catalog_paging_drift(spark: SparkSession, source: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.dates import partial_date
 from tracklake.functions.measures import whole_number
 from tracklake.functions.names import is_blank
-from tracklake.operators.days import on_days, run_dates, spread_small_file
+from tracklake.operators.days import on_days, run_dates
 from tracklake.sources.feeds import CATALOG, CHART, Feed
 from tracklake.sources.inputs import read_records
 from tracklake.sources.lake import Lake, TableSpec
@@ -58,7 +58,7 @@ def validate_records(
     days = days or run_dates(records)
     columns = f"{records.drop('run_date').schema.toDDL()}, problems string"
     table = lake.table(TableSpec(f"validated/{feed.folder}", columns, split_by="verdict string"))
-    checked = with_problems(spread_small_file(on_days(records, days)), requirements)
+    checked = with_problems(on_days(records, days), requirements)
     table.replace_parts(checked, product(days, VERDICTS))
 
     stored = table.read(days)

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import chain
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracklake.operators.documents import expand_record
+from tracklake.operators.workers import map_batches
 from tracklake.sources import storage
 from tracklake.sources.feeds import DELIVERY_COLUMNS, FEEDS, Feed
+from tracklake.sources.json_files import read_dated_json
+from tracklake.sources.small_tables import small_table
+from tracklake.sources.task_files import TaskFiles
 
 UPLOAD_COLUMNS = "upload_id bigint, file_path string, uploaded_at timestamp, file_text string"
 LABEL_COLUMNS = (
@@ -20,16 +31,26 @@ def record_schema(feed: Feed) -> StructType:
     return StructType([*StructType.fromDDL(DELIVERY_COLUMNS), *StructType.fromDDL(feed.record_type)])
 
 
-def read_records(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
-    """A feed's delivered records, from ``<feed>_tracks.json`` if there is one, else ``<feed>_tracks.parquet``.
+def read_delivery(spark: SparkSession, source: str, feed: Feed) -> tuple[DataFrame, DataFrame | None]:
+    """A feed's delivered records and, if they come as JSON, the text among them that cannot be read.
 
-    The JSON form has one ``run_date=`` folder per day and one record per line.
+    They lie in the first that exists of ``<feed>_tracks.json``, ``<feed>_tracks.parquet``, and the feed's folder
+    within ``raw`` or on its own, so a lake can serve as a source. JSON files lie in one folder per day.
     """
     table = f"{source}/{feed.name}_tracks"
-    reader = spark.read.schema(record_schema(feed))
-    if storage.exists(spark, f"{table}.json"):
-        return reader.json(f"{table}.json")
-    return reader.parquet(f"{table}.parquet")
+    places = (f"{table}.json", f"{table}.parquet", f"{source}/raw/{feed.folder}", f"{source}/{feed.folder}")
+    place = next((place for place in places if storage.exists(spark, place)), places[1])
+    if place == places[1]:
+        return spark.read.schema(record_schema(feed)).parquet(place), None
+    lines, unreadable = read_dated_json(spark, place)
+    delivered_type = feed.record_type.replace("struct<", "struct<record_id: bigint, landed_at: string,", 1)
+    records = expand_record(lines, delivered_type).withColumn("landed_at", F.col("landed_at").try_cast("timestamp"))
+    return records.select(*record_schema(feed).names), unreadable
+
+
+def read_records(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
+    """The records of :func:`read_delivery`."""
+    return read_delivery(spark, source, feed)[0]
 
 
 def read_both_feeds(spark: SparkSession, source: str) -> dict[Feed, DataFrame]:
@@ -51,13 +72,34 @@ def read_uploads(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_file_store(spark: SparkSession, root: str) -> DataFrame:
-    """Each file under a folder or bucket as one upload, with its path from there. Spark skips files of no bytes."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    """Each file under a folder or bucket as one upload, with its path from there.
+
+    Spark's readers pass over empty files and names that start with a dot or an underscore. These are found by a
+    listing of the store, and opened by the tasks themselves.
+    """
+    visible = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    known = {unquote(urlsplit(file).path) for file in visible.inputFiles()}
+    skipped = [
+        (path, changed)
+        for path, size, changed in storage.list_files(spark, root)
+        if not size or re.sub(r"\A\w+:(//[^/]*)?", "", path) not in known
+    ]
+    task_files = TaskFiles.of(spark)
+
+    def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            store, path = task_files.locate(file["path"])
+            with store.open_input_file(path) as content:
+                yield {"path": [file["path"]], "changed": [file["changed"]], "content": [content.read()]}
+
+    columns = "path string, changed bigint"
+    others = map_batches(small_table(spark, skipped, columns), open_files, f"{columns}, content binary")
+    files = others.union(visible.where("length > 0").select("path", F.unix_millis("modificationTime"), "content"))
     prefix = storage.qualified(spark, root).rstrip("/") + "/"
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("upload_id"),
+        F.xxhash64("path", "changed").alias("upload_id"),
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("uploaded_at"),
+        F.timestamp_millis("changed").alias("uploaded_at"),
         F.col("content").cast("string").alias("file_text"),
     )
 

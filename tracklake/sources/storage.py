@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -29,10 +31,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(location) and files.getFileStatus(location).isDirectory()
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    files, location = locate(spark, path)
-    return files.getFileStatus(location).getLen()
+def list_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """Every file at any depth under a folder: its full path, size in bytes, and time of change in milliseconds."""
+    files, location = locate(spark, folder)
+    pending = [location]
+    while pending:
+        for status in files.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
 
 
 def file_version(spark: SparkSession, path: str) -> str:
