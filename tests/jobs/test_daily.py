@@ -11,7 +11,8 @@ from tests.support.rows import catalog_item, catalog_row, chart_entry, chart_rep
 from tracklake.plans.daily import run
 from tracklake.plans.daily.backfill import rebuild_late_days
 from tracklake.plans.daily.formatting import format_chart
-from tracklake.plans.daily.run import TASKS, Ledger, TaskFailed, run_day
+from tracklake.plans.daily.mirror import repair_mirror
+from tracklake.plans.daily.run import TASKS, Ledger, TaskFailed, daily_run, run_day
 from tracklake.plans.daily.search_export import (
     INDEX_ACTIONS,
     ExportError,
@@ -22,6 +23,7 @@ from tracklake.plans.daily.search_export import (
 from tracklake.plans.daily.usage import artist_track_counts, hot_tracks
 from tracklake.plans.tables import ARTIST_TRACK_COUNTS, FORMATTED, HOT_TRACKS
 from tracklake.sources.feeds import CATALOG
+from tracklake.sources.task_files import TaskFiles
 
 
 @pytest.fixture
@@ -111,6 +113,39 @@ def test_late_records_rebuild_only_their_own_days(spark, deliver, lake):
     assert {file.parent.name for file in published ^ set(data_files(lake.root))} == {f"run_date={day(1)}"}
 
 
+@pytest.mark.parametrize("tasks_can_copy", [True, False])
+def test_a_backfill_keeps_mirror_and_export_in_step(spark, deliver, lake, tmp_path, monkeypatch, tasks_can_copy):
+    monkeypatch.setattr(TaskFiles, "reach", lambda path: tasks_can_copy)
+    source = deliver(chart_tracks=[chart_row("Rain", "Ana")], catalog_tracks=[catalog_row("t1", "Rain", "Ana")])
+    export_search_docs(spark, source, lake.root, mirror_root=str(tmp_path / "mirror"))
+    rebuild_late_days(spark, deliver(catalog_tracks=[catalog_row("t2", "Rain", "Ana", late=2)]), lake.root, day(1))
+    for table in (HOT_TRACKS, ARTIST_TRACK_COUNTS):
+        assert parquet_rows(tmp_path / "mirror" / table.folder) == parquet_rows(lake.path(table.folder))
+    assert len(parquet_rows(lake.path(HOT_TRACKS.folder))) == len(json_lines(lake.path("export/hot_tracks"))) == 2
+
+
+def test_the_daily_run_fills_the_mirror(spark, one_day_of_replies, lake, tmp_path):
+    daily_run(spark, one_day_of_replies, lake.root, mirror_root=str(tmp_path / "mirror"))
+    assert parquet_rows(tmp_path / "mirror" / HOT_TRACKS.folder) == parquet_rows(lake.path(HOT_TRACKS.folder)) != []
+
+
+def test_a_repair_renews_just_the_copy_and_export_of_the_day_that_differs(spark, deliver, lake):
+    source = deliver(
+        chart_tracks=[chart_row(title, "Ana", "n/a", on=on) for on in (0, 1) for title in ("Rain", "RAIN")],
+        catalog_tracks=[catalog_row("t1", "Rain", "Ana", on=on) for on in (0, 1)],
+    )
+    export_search_docs(spark, source, lake.root)
+    one_row = lake.table(HOT_TRACKS).read([day(1)]).where("track_name = 'Rain'")
+    lake.mirror(None).table(HOT_TRACKS).replace_days(one_row.union(one_row).union(one_row))
+    before = set(data_files(lake.root))
+
+    assert repair_mirror(spark, lake.root).where("repaired").collect() == [("hot_tracks", day(1), 2, 1, 2, True, 2)]
+    renewed = (lake.mirror(None).path(HOT_TRACKS.folder), lake.path("export/hot_tracks"))
+    changed = {str(file.parent) for file in before ^ set(data_files(lake.root))}
+    assert changed == {f"{table}/run_date={day(1)}" for table in renewed}
+    assert repair_mirror(spark, lake.root).where("repaired").count() == 0
+
+
 def test_a_task_that_fails_once_is_retried(spark, one_day_of_replies, lake, monkeypatch):
     attempts = [run.publish_hot_tracks, Mock(side_effect=OSError("store unreachable"))]
     monkeypatch.setattr(run, "publish_hot_tracks", lambda *args, **options: attempts.pop()(*args, **options))

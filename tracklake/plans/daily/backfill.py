@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.dates import days_late, has_landed_since
 from tracklake.plans.daily.formatting import format_both_feeds
+from tracklake.plans.daily.search_export import export_documents
 from tracklake.plans.daily.usage import UsageCounts, publish_usage_tables
 from tracklake.sources.feeds import Feed
 from tracklake.sources.inputs import read_both_feeds
@@ -24,42 +25,52 @@ def late_rows_per_day(records: dict[Feed, DataFrame]) -> dict[date, int]:
     return dict(sorted(arrivals.groupBy("run_date").agg(F.count_if(days_late() > 0)).collect()))
 
 
-def rebuild_days(lake: Lake, records: dict[Feed, DataFrame], days: Sequence[date]) -> UsageCounts:
-    """Rebuild the formatted and usage tables of just these days from all their records.
+def rebuild_days(lake: Lake, mirror: Lake, records: dict[Feed, DataFrame], days: Sequence[date]) -> UsageCounts:
+    """Rebuild the formatted and usage tables, the mirror and the export of just these days from all their records.
 
     Rebuilding rather than appending makes it safe to take in the same late records twice.
     """
     if not days:
         return UsageCounts({}, {})
-    return publish_usage_tables(lake, format_both_feeds(lake, records, days))
+    counts = publish_usage_tables(lake, format_both_feeds(lake, records, days), mirror)
+    export_documents(lake, days)
+    return counts
 
 
-def take_in_late_records(lake: Lake, records: dict[Feed, DataFrame], landed_since: date | None = None) -> UsageCounts:
+def take_in_late_records(
+    lake: Lake, mirror: Lake, records: dict[Feed, DataFrame], landed_since: date | None = None
+) -> UsageCounts:
     """Rebuild the days that got late records from ``landed_since`` on, and leave the files of all others alone."""
     late = late_rows_per_day({feed: rows.where(has_landed_since(landed_since)) for feed, rows in records.items()})
-    return rebuild_days(lake, records, [day for day, rows in late.items() if rows])
+    return rebuild_days(lake, mirror, records, [day for day, rows in late.items() if rows])
 
 
-def rebuild_late_days(spark: SparkSession, source: str, lake_root: str, landed_since: date) -> DataFrame:
+def rebuild_late_days(
+    spark: SparkSession, source: str, lake_root: str, landed_since: date, mirror_root: str | None = None
+) -> DataFrame:
     """Bring a published lake up to date with the late records that have landed since a day.
 
     Returns one row per day rebuilt, with the new size of both usage tables.
     """
-    rebuilt = take_in_late_records(Lake.at(spark, lake_root), read_both_feeds(spark, source), landed_since)
+    lake = Lake.at(spark, lake_root)
+    rebuilt = take_in_late_records(lake, lake.mirror(mirror_root), read_both_feeds(spark, source), landed_since)
     counts = [(day, rows, rebuilt.artists[day]) for day, rows in rebuilt.hot_tracks.items()]
     return small_table(spark, counts, "run_date date, hot_rows bigint, artist_rows bigint")
 
 
-def backfill_late_records(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
+def backfill_late_records(
+    spark: SparkSession, source: str, lake_root: str | None = None, mirror_root: str | None = None
+) -> DataFrame:
     """Build a lake in the order in which its records came, to see what lateness does to the usage tables.
 
     The punctual records are published first; then only the days with late ones are rebuilt. Returns one
     row per day, with the size of both usage tables before and after.
     """
     lake, records = Lake.at(spark, lake_root), read_both_feeds(spark, source)
-    late = late_rows_per_day(records)
-    before = rebuild_days(lake, {feed: rows.where(days_late() <= 0) for feed, rows in records.items()}, list(late))
-    rebuilt = take_in_late_records(lake, records)
+    mirror, late = lake.mirror(mirror_root), late_rows_per_day(records)
+    punctual = {feed: rows.where(days_late() <= 0) for feed, rows in records.items()}
+    before = rebuild_days(lake, mirror, punctual, list(late))
+    rebuilt = take_in_late_records(lake, mirror, records)
     hot, artists = before.hot_tracks | rebuilt.hot_tracks, before.artists | rebuilt.artists
     return small_table(
         spark,

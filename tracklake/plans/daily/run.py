@@ -100,15 +100,15 @@ class DailyRun:
     lake: Lake
     responses: dict[Feed, DataFrame]
     days: Sequence[date]
-    mirror: Lake | None = None
+    mirror: Lake
 
     @classmethod
     def of_source(
-        cls, lake: Lake, source: str, days: Sequence[date] | None = None, mirror: Lake | None = None
+        cls, lake: Lake, source: str, days: Sequence[date] | None = None, mirror_root: str | None = None
     ) -> DailyRun:
         """The run of the given days, or of all days in the source's reply logs."""
         responses = {feed: read_responses(lake.spark, source, feed) for feed in FEEDS}
-        return cls(lake, responses, days or run_dates(*responses.values()), mirror)
+        return cls(lake, responses, days or run_dates(*responses.values()), lake.mirror(mirror_root))
 
     def start(self) -> list[Outcome]:
         """Run every task, replacing whatever earlier runs stored for these days."""
@@ -192,8 +192,7 @@ def run_day(
     Returns one row per task, with the rows that it wrote and whether these were kept from an earlier
     run.
     """
-    lake = Lake.at(spark, lake_root)
-    run = DailyRun.of_source(lake, source, [run_date], lake.mirror(mirror_root) if mirror_root else None)
+    run = DailyRun.of_source(Lake.at(spark, lake_root), source, [run_date], mirror_root)
     if task:
         return outcome_table(spark, run.redo(task))
     return outcome_table(spark, run.resume() if resume else run.start())
@@ -205,13 +204,17 @@ def outcome_table(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame
 
 
 def daily_run(
-    spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
+    spark: SparkSession,
+    source: str,
+    lake_root: str | None = None,
+    days: Sequence[date] | None = None,
+    mirror_root: str | None = None,
 ) -> DataFrame:
     """Run the whole lake for some days, or all: land, format, match and export.
 
     Each task reads what the one before it stored, is retried once, and has its row count recorded.
     Returns one row per exported document.
     """
-    run = DailyRun.of_source(Lake.at(spark, lake_root), source, days)
+    run = DailyRun.of_source(Lake.at(spark, lake_root), source, days, mirror_root)
     run.start()
     return read_documents(run.lake, run.days).drop("import_timestamp", "doc")

@@ -48,11 +48,12 @@ def export_documents(lake: Lake, days: Sequence[date]) -> dict[date, int]:
 
     A table that cannot be read does not hold up the others, but fails the export once they are done.
     """
-    exported = side_by_side(lake.spark, *[partial(_export_index, lake, index, days) for index in SEARCH_INDEXES])
+    exported = side_by_side(lake.spark, *[partial(export_index, lake, index, days) for index in SEARCH_INDEXES])
     return {day: sum(counts[day] for counts in exported) for day in days}
 
 
-def _export_index(lake: Lake, index: str, days: Sequence[date]) -> dict[date, int]:
+def export_index(lake: Lake, index: str, days: Sequence[date]) -> dict[date, int]:
+    """Export the days of the usage table behind one index, and return the documents per day."""
     try:
         documents = search_documents(lake.table(SEARCH_INDEXES[index]).read(days), index)
         counts = lake.table(SEARCH_DOCUMENTS[index]).replace_days(documents, days)
@@ -85,7 +86,11 @@ def index_changes(counts: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def export_search_docs(
-    spark: SparkSession, source: str, lake_root: str | None = None, days: Sequence[date] | None = None
+    spark: SparkSession,
+    source: str,
+    lake_root: str | None = None,
+    days: Sequence[date] | None = None,
+    mirror_root: str | None = None,
 ) -> DataFrame:
     """Publish both usage tables, and write each of their rows as a document for the search engine.
 
@@ -94,7 +99,7 @@ def export_search_docs(
     """
     lake = Lake.at(spark, lake_root)
     days = format_both_feeds(lake, read_both_feeds(spark, source), days)
-    publish_usage_tables(lake, days)
+    publish_usage_tables(lake, days, lake.mirror(mirror_root))
     export_documents(lake, days)
     return read_documents(lake, days)
 

@@ -17,6 +17,7 @@ from tracklake.operators.ranking import slice_by_range
 from tracklake.plans.daily.formatting import format_both_feeds, format_records
 from tracklake.plans.tables import ARTIST_TRACK_COUNTS, FORMATTED, HOT_TRACKS
 from tracklake.plans.views import SONG, SONG_DAY, load_catalog, load_chart, with_song
+from tracklake.sources.copying import copy_days
 from tracklake.sources.feeds import CATALOG, CHART
 from tracklake.sources.inputs import read_both_feeds, read_records
 from tracklake.sources.lake import Lake, TableSpec
@@ -66,39 +67,31 @@ def match_details(chart: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def publish_artist_track_counts(lake: Lake, days: Sequence[date], mirror: Lake | None = None) -> dict[date, int]:
+def publish_artist_track_counts(lake: Lake, days: Sequence[date], mirror: Lake) -> dict[date, int]:
     """Rebuild the days' artist counts from the formatted catalog, greatest first; return the rows per day."""
     counts = count_artist_tracks(lake.table(FORMATTED[CATALOG]).read(days))
     stamped = counts.withColumn("processed_at_utc", F.lit(datetime.now(UTC)))
     return _publish(lake, mirror, ARTIST_TRACK_COUNTS, stamped, days, [F.desc("track_count"), *ARTIST])
 
 
-def publish_hot_tracks(lake: Lake, days: Sequence[date], mirror: Lake | None = None) -> dict[date, int]:
+def publish_hot_tracks(lake: Lake, days: Sequence[date], mirror: Lake) -> dict[date, int]:
     """Rebuild the days' hot tracks from both formatted tables, best first; return the rows per day."""
     scored = score_hot_tracks(lake.table(FORMATTED[CHART]).read(days), lake.table(FORMATTED[CATALOG]).read(days))
     return _publish(lake, mirror, HOT_TRACKS, scored, days, [F.desc("dual_score"), "track_name", "artist_name"])
 
 
-def publish_usage_tables(lake: Lake, days: Sequence[date]) -> UsageCounts:
+def publish_usage_tables(lake: Lake, days: Sequence[date], mirror: Lake) -> UsageCounts:
     """Rebuild the days of both usage tables."""
-    jobs = [partial(publish, lake, days) for publish in (publish_artist_track_counts, publish_hot_tracks)]
+    jobs = [partial(publish, lake, days, mirror) for publish in (publish_artist_track_counts, publish_hot_tracks)]
     return UsageCounts(*side_by_side(lake.spark, *jobs))
 
 
 def _publish(
-    lake: Lake, mirror: Lake | None, spec: TableSpec, rows: DataFrame, days: Sequence[date], order: list[Column | str]
+    lake: Lake, mirror: Lake, spec: TableSpec, rows: DataFrame, days: Sequence[date], order: list[Column | str]
 ) -> dict[date, int]:
-    """Write each day so that its files, taken by name, are in ``order``.
-
-    The mirror is filled from what was stored, so it cannot differ and the rows are not computed twice.
-    """
-
-    def write_sorted(target: Lake, content: DataFrame) -> dict[date, int]:
-        return target.table(spec).replace_days(slice_by_range(content, "run_date", *order), days, order)
-
-    written = write_sorted(lake, rows)
-    if mirror:
-        write_sorted(mirror, lake.table(spec).read(days))
+    """Write each day so that its files, taken by name, are in ``order``, and copy these files to the mirror."""
+    written = lake.table(spec).replace_days(slice_by_range(rows, "run_date", *order), days, order)
+    copy_days(lake.table(spec), mirror.table(spec), days)
     return written
 
 

@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 # A frequency sketch counts exactly while it tracks fewer values than this; it is 270 years of days.
 _COUNTED_FOLDERS = 100_000
+_MIRROR_FILE = "usage/mirror.json"
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,14 @@ class Lake:
         return cls(spark, root.rstrip("/") if root else scratch_folder(spark, "lake"))
 
     def mirror(self, root: str | None) -> Lake:
-        """A second location for the usage tables: ``root``, or else a folder beside them in this lake."""
+        """The second location of the usage tables: ``root``, else the one last named, else a folder beside them.
+
+        The lake remembers it, so that a job which is not told of it cannot leave it behind.
+        """
+        if root:
+            self.write_json(_MIRROR_FILE, {"root": root})
+        elif storage.exists(self.spark, self.path(_MIRROR_FILE)):
+            root = self.read_json(_MIRROR_FILE)["root"]
         return Lake.at(self.spark, root or self.path("usage/mirror"))
 
     def path(self, folder: str) -> str:
@@ -111,7 +119,16 @@ class DatedTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of some days, or of all. Only their folders are listed; an unwritten day is an error."""
-        folders = [f"{self.path}/run_date={day}" for day in sorted(set(self.days() if days is None else days))]
+        return self._read([f"run_date={day}" for day in (self.days() if days is None else days)])
+
+    def read_parts(self, parts: Iterable[tuple[date, object]]) -> DataFrame:
+        """The rows of some (day, part) of a split table, whose other parts are not listed. Unwritten ones are empty."""
+        _, split = self._levels
+        folders = (f"run_date={day}/{split}={part}" for day, part in parts)
+        return self._read([folder for folder in folders if storage.exists(self.spark, f"{self.path}/{folder}")])
+
+    def _read(self, names: list[str]) -> DataFrame:
+        folders = [f"{self.path}/{name}" for name in sorted(set(names))]
         reader = self.spark.read.schema(self._spec.columns).option("basePath", self.path)
         rows = reader.load(folders, format=self._spec.file_format) if folders else self._no_rows()
         # Spark takes these columns from the paths of files, so empty folders leave them out.
@@ -133,6 +150,11 @@ class DatedTable:
             self._close(f"{self.path}/run_date={day}", count)
         return written
 
+    def clear_days(self, days: Iterable[date]) -> None:
+        """Make each of the days a written one without rows."""
+        for day in days:
+            self._blank(f"{self.path}/run_date={day}")
+
     def replace_parts(self, rows: DataFrame, parts: Iterable[tuple[date, object]] = ()) -> list[date]:
         """Replace each (day, part) of a split table that occurs in ``rows`` or ``parts``, and return their days."""
         _, split = self._levels
@@ -142,27 +164,40 @@ class DatedTable:
             self._close(f"{self.path}/{folder}", count)
         return sorted(set(map(_day_of, written)))
 
-    def _write(self, rows: DataFrame, counted_by: str, order: Sequence[Column]) -> dict:
-        """Overwrite the folders that ``rows`` fall into, and count the rows per value of an expression on the way."""
+    def add_to_parts(self, rows: DataFrame) -> list[tuple[date, int]]:
+        """Append to the numbered parts of a split table, and return them. Doing so twice repeats the rows."""
+        _, split = self._levels
+        written = self._write(rows, f"run_date || '/' || {split}", (), mode="append")
+        return [(_day_of(folder), int(folder.partition("/")[2])) for folder in written]
+
+    def _write(self, rows: DataFrame, counted_by: str, order: Sequence[Column], mode: str = "overwrite") -> dict:
+        """Write the folders that ``rows`` fall into, and count the rows per value of an expression on the way."""
         tally = Observation()
         counts = F.expr(f"approx_top_k({counted_by}, {_COUNTED_FOLDERS}, {_COUNTED_FOLDERS})")
         (
-            rows.observe(tally, counts.alias("counts"))
+            rows.observe(tally, counts.alias("counts"), F.count("*").alias("rows"))
             .sortWithinPartitions(*self._levels, *order)
             .selectExpr(*self._levels, *self._spec.names)
             .write.partitionBy(*self._levels)
             .option("partitionOverwriteMode", "dynamic")
-            .save(self.path, format=self._spec.file_format, mode="overwrite")
+            .save(self.path, format=self._spec.file_format, mode=mode)
         )
-        return dict(tally.get["counts"])
+        written = dict(tally.get["counts"])
+        if len(written) >= _COUNTED_FOLDERS or sum(written.values()) != tally.get["rows"]:
+            raise RuntimeError(f"the rows in {self.path} lack a day, or fill too many folders at once to be counted")
+        return written
 
     def _close(self, folder: str, count: int) -> None:
         """Blank a folder that got no rows. A dynamic overwrite skips it, which would leave an earlier run's there."""
-        if count == 0 and storage.list_names(self.spark, folder):
+        if count == 0:
+            self._blank(folder)
+        log.info("wrote %d rows to %s", count, folder)
+
+    def _blank(self, folder: str) -> None:
+        if storage.list_names(self.spark, folder):
             self._no_rows().write.save(folder, format=self._spec.file_format, mode="overwrite")
-        elif count == 0:
+        else:
             storage.make_folder(self.spark, folder)
-        log.info("wrote %d rows to %s", count, folder)
 
     def _no_rows(self) -> DataFrame:
         return empty_table(self.spark, self._spec.columns)
