@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_matches_sql, connect
-from tests.support.rows import catalog_row, chart_row, day
+from tests.support.rows import catalog_row, chart_row, day, write_source
 from tracklake.plans.catalog.current import WITHOUT_ID, catalog_upsert, merge_arrivals, track_table
 from tracklake.plans.catalog.history import TrackHistory, catalog_history
 from tracklake.plans.catalog.markets import market_availability, market_top_songs
@@ -42,6 +42,16 @@ def test_a_day_of_arrivals_is_merged_again_only_if_it_has_grown(spark, deliver,
     assert catalog_upsert(spark, source, lake.root).count() == 2
 
 
+def test_different_deliveries_of_one_day_and_size_are_all_merged(spark, tmp_path, lake):
+    deliveries = [[catalog_row(f"t{number}", "Rain"), catalog_row(None, f"Local {number}")] for number in (1, 2)]
+    deliveries += [deliveries[0], deliveries[0] + deliveries[1]]
+    for number, rows in enumerate(deliveries):
+        tracks = catalog_upsert(spark, write_source(tmp_path / str(number), catalog_tracks=rows), lake.root)
+    assert sorted(row.track_id for row in tracks.collect()) == ["t1", "t2"]
+    assert len(track_table(lake).merged_batches()) == 3
+    assert sorted(row.track_name for row in lake.table(WITHOUT_ID).read().collect()) == ["Local 1", "Local 2"]
+
+
 def test_a_late_day_splits_the_version_that_it_falls_into(spark, deliver, lake):
     rows = [catalog_row("t1", "Rain", on=on) for on in (0, 3, 4)] + [catalog_row("t2", "Sun")]
     catalog = load_catalog(spark, deliver(catalog_tracks=[*rows, catalog_row("t1", "Rain II", on=1, late=5)]))

@@ -18,7 +18,7 @@ _COLUMNS = """track_id string, record_id bigint, track_name string, artist_id st
     album_id string, popularity bigint, landed_at timestamp, first_seen date, last_seen date"""
 
 # Dated by the day of arrival, not by the day of the run that fetched a record.
-WITHOUT_ID = TableSpec("quarantine/tracks_without_id", _COLUMNS)
+WITHOUT_ID = TableSpec("quarantine/tracks_without_id", _COLUMNS, split_by="label string")
 
 
 def combine_sightings(sightings: DataFrame, *within: str) -> DataFrame:
@@ -42,18 +42,22 @@ def track_table(lake: Lake) -> MergedTable:
 def merge_arrivals(lake: Lake, catalog: DataFrame) -> list[date]:
     """Merge each UTC day of arrivals that has not been merged yet, oldest first; return these days.
 
-    A batch is known by its day and its number of records, so a day that has grown since is merged again.
+    A batch is known by its day and an order-free digest of its record ids, so a day is merged again
+    whenever it brings other records. Each batch quarantines, in a folder of its own, what no other has.
     """
     table = track_table(lake)
     sightings = catalog.selectExpr("track_id", *_VALUES, "landed_at", "run_date AS first_seen", "run_date AS last_seen")
     sightings = sightings.withColumn("run_date", utc_date("landed_at"))
-    labels = {day: f"{day}_{records}" for day, records in sorted(sightings.groupBy("run_date").count().collect())}
+    digests = sightings.groupBy("run_date").agg(F.sum(F.xxhash64("record_id").cast("decimal(38,0)")))
+    labels = {day: f"{day}_{int(total) % 2**64:016x}" for day, total in sorted(digests.collect())}
     merged = set(table.merged_batches())
     due = {day: label for day, label in labels.items() if label not in merged}
 
     due_days = small_table(lake.spark, due.items(), "run_date date, label string")
     arrivals = sightings.join(F.broadcast(due_days), "run_date")
-    lake.table(WITHOUT_ID).replace_days(arrivals.where("track_id IS NULL"), due)
+    quarantine = lake.table(WITHOUT_ID)
+    earlier = quarantine.read_written(due).where(~F.col("label").isin(list(due.values()))).select("record_id")
+    quarantine.replace_parts(arrivals.where("track_id IS NULL").join(earlier, "record_id", "left_anti"))
     table.merge_backlog(list(due.values()), combine_sightings(arrivals.where("track_id IS NOT NULL"), "label"))
     return list(due)
 
