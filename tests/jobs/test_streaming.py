@@ -8,15 +8,17 @@ import pytest
 from tests.support import plain
 from tests.support.ahead import run_ahead
 from tests.support.compare import assert_matches_sql, connect
-from tests.support.files import json_lines
-from tests.support.rows import catalog_item, catalog_row, page, probe, write_source
+from tests.support.files import data_files, json_lines
+from tests.support.rows import catalog_item, catalog_row, chart_row, page, probe, write_source
 from tracklake.jobs import JOBS, SUBJECTS
-from tracklake.sources.feeds import CATALOG
+from tracklake.sources.feeds import CATALOG, FEEDS
 from tracklake.statements import statement
+from tracklake.streaming.artist_counts import start_counting
 from tracklake.streaming.fetch_health import live_health, start_fetch_health
-from tracklake.streaming.formatting import stream_format_catalog
-from tracklake.streaming.landing import LIVE_RAW, stream_land_catalog
-from tracklake.streaming.runtime import response_stream
+from tracklake.streaming.formatting import start_formatting, stream_format_catalog
+from tracklake.streaming.landing import LIVE_RAW, start_landing, stream_land_catalog
+from tracklake.streaming.matches import start_matching
+from tracklake.streaming.runtime import record_stream, response_stream
 
 TABLES = ("chart_tracks", "catalog_tracks", "chart_responses", "catalog_responses")
 
@@ -72,11 +74,32 @@ def test_a_table_exported_anew_as_one_file_adds_only_its_new_rows(spark, deliver
     assert stored_after(catalog_row("t2", "Sun")) == ["t1", "t2"]
 
 
-def test_with_a_limit_on_lateness_old_replies_leave_the_state_but_stay_counted(deliver, lake):
-    recent = probe(100, on=9)
-    for replies in ([probe(100)] * 50, [recent], [recent]):
+def test_a_reply_counts_once_however_late_it_comes(deliver, lake):
+    old, recent = probe(100), probe(100, on=400)
+    for replies in ([recent], [old] * 50, [old, recent]):
         log = response_stream(lake, deliver(catalog_responses=replies), CATALOG)
-        query = start_fetch_health(lake, {CATALOG: log}, forget_after="2 days")
-        query.awaitTermination()
+        start_fetch_health(lake, {CATALOG: log}).awaitTermination()
     assert [row.response_count for row in live_health(lake).read().collect()] == [1, 1]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+@pytest.mark.parametrize("start", [start_formatting, start_counting, start_matching, start_landing])
+def test_a_batch_reads_nothing_that_earlier_batches_of_its_day_stored_or_took_in(deliver, lake, tmp_path, start):
+    def run_batch(name: str) -> None:
+        source = deliver(
+            chart_tracks=[chart_row("Rain", "Ana")],
+            catalog_tracks=[catalog_row(name, "Rain", "Ana")],
+            catalog_responses=[probe(4, name), page(0, [{}], name)],
+        )
+        if start is start_landing:
+            streams = [response_stream(lake, source, CATALOG)]
+        else:
+            streams = [record_stream(lake, source, feed) for feed in (FEEDS if start is start_matching else [CATALOG])]
+        start(lake, *streams).awaitTermination()
+
+    run_batch("first")
+    # Deliberately corrupted, so that any read of them fails.
+    earlier = {*data_files(lake.root), *(tmp_path / "source").glob("*/*.parquet")}
+    for file in earlier:
+        file.write_bytes(b"unreadable")
+    run_batch("second")
+    assert set(data_files(lake.root)) - earlier

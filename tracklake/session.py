@@ -9,14 +9,16 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Every batch of a stream and every pass over a graph repeats the same plans; these let them share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -52,11 +54,17 @@ def single_machine_settings(cores: int) -> dict[str, str]:
 def accept_repeated_json_keys(spark: SparkSession) -> None:
     """Let variants hold objects that repeat a key, as valid JSON may; the last one wins.
 
-    Results depend on this, so it is the one setting that jobs make on a session that they are given.
+    Results depend on this, so jobs set it on the session that they are given.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def keep_stream_state_on_disk(spark: SparkSession) -> None:
+    """Have new streams hold their state in RocksDB rather than on the heap, unless the session names a store."""
+    for key, value in _STATE_ON_DISK.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def object_store_settings(endpoint: str) -> dict[str, str]:
     """Settings that point ``s3a://`` paths at a self-hosted, S3-compatible store.
 

@@ -2,6 +2,7 @@
 
 Each module has a ``start_*`` function that attaches its job to any streaming DataFrame, and an
 entry point that catches up with a source folder and stops. Nothing is dropped for being late.
-Every batch writes to folders named after its number, so a batch that is run again after a stop
+What they must remember lies in the state store, so a batch costs what it holds and not what the day
+holds. Every batch writes to folders of its own, so a batch that is run again after a stop
 replaces its own output rather than adding to it.
 """

@@ -1,7 +1,7 @@
 """Exact distinct tracks per artist and day, kept current.
 
-No artist's set of tracks is ever held in one place. A batch finds which of its (artist, track)
-pairs are new, and adds their number to the stored counts.
+No artist's set of tracks is ever held in one place. The state store tells which of a batch's
+(artist, track) pairs are new, and their number is added to the stored counts.
 """
 
 from __future__ import annotations
@@ -10,19 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracklake.functions.names import stable_id
-from tracklake.operators.lineage import materialize
 from tracklake.plans.daily.usage import ARTIST
 from tracklake.plans.views import flatten_catalog
 from tracklake.sources.feeds import CATALOG
-from tracklake.sources.lake import Lake, TableSpec
+from tracklake.sources.lake import Lake
 from tracklake.sources.merged import MergedTable
-from tracklake.streaming.runtime import BATCH, append_unseen, record_stream, start_batches
+from tracklake.streaming.runtime import merge_stateful_batch, record_stream, running_groups, start_batches
 
 _GROUP = ("run_date", *ARTIST)
-_COUNTED = TableSpec(
-    "streams/artist_track_counts/counted", "artist_id string, artist_name string, pair binary", split_by=BATCH
-)
 
 
 def live_counts(lake: Lake) -> MergedTable:
@@ -40,15 +35,12 @@ def _add_up(changes: DataFrame) -> DataFrame:
 def start_counting(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Update the counts from a stream of catalog records. Late ones update their own run date."""
 
-    def count(rows: DataFrame, batch: int) -> None:
-        tracks = materialize(rows.groupBy(*_GROUP, "track_id").agg(F.max("landed_at").alias("last_landed_at")))
-        pairs = tracks.where("track_id IS NOT NULL").withColumn("pair", F.unhex(stable_id(*ARTIST, "track_id")))
-        unseen = append_unseen(lake.table(_COUNTED), pairs, ["pair"], batch).where(F.col("batch") == batch)
-        touched = tracks.selectExpr(*_GROUP, "0L AS track_count", "last_landed_at")
-        live_counts(lake).merge(batch, touched.union(unseen.selectExpr(*_GROUP, "1L", "NULL")))
+    def count(tracks: DataFrame, batch: int) -> None:
+        added = "bigint(is_new AND track_id IS NOT NULL) AS track_count"
+        merge_stateful_batch(live_counts(lake), tracks.selectExpr(*_GROUP, added, "last_landed_at"), batch)
 
-    sightings = flatten_catalog(records).select(*_GROUP, "track_id", "landed_at")
-    return start_batches(sightings, lake, "artist_track_counts", count, every)
+    tracks = running_groups(flatten_catalog(records), [*_GROUP, "track_id"], F.max("landed_at").alias("last_landed_at"))
+    return start_batches(tracks, lake, "artist_track_counts", count, every)
 
 
 def stream_artist_track_counts(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:

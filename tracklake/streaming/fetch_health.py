@@ -23,19 +23,17 @@ COUNTS = {
 }
 
 
-def new_replies(responses: dict[Feed, DataFrame], forget_after: str | None = None) -> DataFrame:
+def new_replies(responses: dict[Feed, DataFrame]) -> DataFrame:
     """One stream of the verdicts on both feeds' replies, each once however often it is logged.
 
-    The state holds one small row per reply and no bodies. It is kept for good unless
-    ``forget_after``, such as ``"30 days"``, says how late a reply can be.
+    The state holds one small row per reply and no bodies. It is kept for good, as a copy can come at any time.
     """
     logged = ("response_id", "fetched_at", "http_status", "attempt")
     verdicts = [
         log.select(F.lit(feed.name).alias("feed"), *logged, is_good_reply().alias("is_good"))
         for feed, log in responses.items()
     ]
-    replies = reduce(DataFrame.union, verdicts)
-    return first_arrivals(replies.withWatermark("fetched_at", forget_after) if forget_after else replies)
+    return first_arrivals(reduce(DataFrame.union, verdicts))
 
 
 def hourly_counts(replies: DataFrame) -> DataFrame:
@@ -54,15 +52,13 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("feed", "window_start").agg(*[F.sum(name).alias(name) for name in COUNTS])
 
 
-def start_fetch_health(
-    lake: Lake, responses: dict[Feed, DataFrame], every: str | None = None, forget_after: str | None = None
-) -> StreamingQuery:
+def start_fetch_health(lake: Lake, responses: dict[Feed, DataFrame], every: str | None = None) -> StreamingQuery:
     """Add each batch's new replies to the stored counts of their hours."""
 
     def count(replies: DataFrame, batch: int) -> None:
         merge_stateful_batch(live_health(lake), hourly_counts(replies), batch)
 
-    return start_batches(new_replies(responses, forget_after), lake, "fetch_health", count, every)
+    return start_batches(new_replies(responses), lake, "fetch_health", count, every)
 
 
 def stream_fetch_health(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:

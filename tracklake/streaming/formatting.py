@@ -12,7 +12,7 @@ from tracklake.plans.tables import FORMATTED
 from tracklake.plans.views import flatten_catalog
 from tracklake.sources.feeds import CATALOG
 from tracklake.sources.lake import Lake
-from tracklake.streaming.runtime import BATCH, append_unseen, record_stream, start_batches
+from tracklake.streaming.runtime import BATCH, record_stream, start_batches
 
 LIVE_CATALOG = replace(
     FORMATTED[CATALOG].with_columns("record_id bigint"), folder=f"formatted/live/{CATALOG.folder}", split_by=BATCH
@@ -23,10 +23,11 @@ def start_formatting(lake: Lake, records: DataFrame, every: str | None = None) -
     """Append each catalog record to the live formatted table once, however far apart its copies arrive."""
 
     def store(rows: DataFrame, batch: int) -> None:
-        append_unseen(lake.table(LIVE_CATALOG), rows, ["record_id"], batch)
+        lake.table(LIVE_CATALOG).replace_parts(rows.withColumn("batch", F.lit(batch)))
 
     formatted = flatten_catalog(records).withColumn("ingestion_time_utc", F.current_timestamp())
-    return start_batches(formatted.select("run_date", *LIVE_CATALOG.names), lake, "format_catalog", store, every)
+    once = formatted.select("run_date", *LIVE_CATALOG.names).dropDuplicates(["record_id"])
+    return start_batches(once, lake, "format_catalog", store, every)
 
 
 def stream_format_catalog(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:

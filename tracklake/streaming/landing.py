@@ -1,13 +1,13 @@
 """Catalog searches landed as soon as their last page is in.
 
-Replies wait in a dated table. Each batch decides anew on the searches that it touches, and
-lands the complete ones in a folder of its own. If such a search had landed before, the folder of
-that earlier batch is written again without it; all other folders are left alone.
+The state store keeps a few bytes per good reply of a search, among them the log file that holds its body.
+Each batch decides anew on the searches that gain a reply, and lands the complete ones in a folder named
+after its time. If such a search had landed before, the folder of that earlier batch is written again without
+it. No other folder, and no log file without a wanted page, is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracklake.operators.joins import lookup
 from tracklake.operators.latest import latest_per_key
 from tracklake.operators.lineage import materialize, materialize_measured
 from tracklake.plans.ingest.catalog_landing import (
@@ -25,62 +24,72 @@ from tracklake.plans.ingest.catalog_landing import (
     deciding_fetches,
     fetch_progress,
     judge_pages,
+    wanted_pages,
 )
 from tracklake.plans.tables import RAW
 from tracklake.sources.feeds import CATALOG
 from tracklake.sources.lake import Lake, TableSpec
-from tracklake.sources.small_tables import small_table
-from tracklake.streaming.runtime import BATCH, response_stream, start_batches
+from tracklake.streaming.runtime import BATCH, read_files, response_stream, start_batches
 
 LIVE_RAW = replace(RAW[CATALOG], folder=f"raw/live/{CATALOG.folder}", split_by=BATCH)
-_REPLIES = TableSpec(
-    "streams/land_catalog/replies",
-    """search_term string, attempt int, page_offset int, page_limit int, response_id bigint,
-    is_good boolean, total bigint, http_status int, body string""",
-    split_by=BATCH,
-)
 _DECISIONS = TableSpec(
     "streams/land_catalog/decisions",
     "search_term string, attempt int, reported_total bigint, page_count bigint, is_complete boolean",
     split_by=BATCH,
 )
+_PAGES = TableSpec(
+    "streams/land_catalog/pages",
+    """search_term string, attempt int, page_offset int, page_limit int, response_id bigint,
+    is_good boolean, file string""",
+    split_by=BATCH,
+)
+# Under each batch, those of its searches on which a later one has decided anew.
+_OVERRULED = TableSpec("streams/land_catalog/overruled", "search_term string", split_by=BATCH)
 
 
 def start_landing(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Land the searches in a stream of catalog replies, whose pages may come in any order, twice, or days late."""
-
-    def land(replies: DataFrame, batch: int) -> None:
-        if days := lake.table(_REPLIES).replace_parts(replies.withColumn("batch", F.lit(batch))):
-            _decide(lake, days, batch)
-            _release(lake, days, batch)
-
-    return start_batches(judge_pages(responses, "http_status", "body"), lake, "land_catalog", land, every)
-
-
-def _replies_to(waiting: DataFrame, searches: DataFrame) -> DataFrame:
-    return counted_replies(lookup(waiting.drop("body"), searches.select(*SEARCH).distinct(), SEARCH, "left_semi"))
-
-
-def _decide(lake: Lake, days: Sequence[date], batch: int) -> None:
-    """Store the deciding fetch, given all replies so far, of each search that the batch touches."""
-    waiting = lake.table(_REPLIES).read(days)
-    replies = materialize(_replies_to(waiting, waiting.where(F.col("batch") == batch)))
-    lake.table(_DECISIONS).replace_parts(deciding_fetches(fetch_progress(replies)).withColumn("batch", F.lit(batch)))
+    """Land the searches in a stream of Parquet files of replies, which may come in any order, twice, or days late.
 
+    The files must stay where they are for as long as their searches can gain replies.
+    """
 
-def _release(lake: Lake, days: Sequence[date], batch: int) -> None:
-    """Write this batch's folders, and those that hold a search on which this batch has decided anew."""
-    decisions = lake.table(_DECISIONS).read(days)
-    earlier = latest_per_key(decisions.where(F.col("batch") < batch), SEARCH, ["batch"]).where("is_complete")
-    overruled = earlier.join(decisions.where(F.col("batch") == batch), list(SEARCH), "left_semi")
-    parts = [(day, batch) for day in days] + overruled.select("run_date", "batch").distinct().collect()
+    def land(searches: DataFrame, _number: int) -> None:
+        if parts := _decide(lake, materialize(searches)):
+            _release(lake, parts)
 
-    in_parts = F.broadcast(small_table(lake.spark, parts, f"run_date date, {BATCH}"))
-    fetches = latest_per_key(decisions, SEARCH, ["batch"]).join(in_parts, ["run_date", "batch"]).where("is_complete")
-    waiting = lake.table(_REPLIES).read(days)
-    replies, measured = materialize_measured(_replies_to(waiting, fetches), batches=F.collect_set("batch"))
-    bodies = waiting.where(F.col("batch").isin(measured["batches"]))
-    lake.table(LIVE_RAW).replace_parts(catalog_items(bodies, replies, fetches), parts)
+    verdicts = judge_pages(responses.withColumn("file", F.col("_metadata.file_path")), "file").where("is_good")
+    new = verdicts.dropDuplicates(["response_id"]).withColumn("batch", F.unix_millis(F.current_timestamp()))
+    searches = new.groupBy(*SEARCH).agg(
+        F.collect_list(F.struct(*verdicts.drop(*SEARCH).columns)).alias("replies"),
+        F.sort_array(F.collect_set("batch"), asc=False).alias("batches"),
+    )
+    return start_batches(searches, lake, "land_catalog", land, every)
+
+
+def _decide(lake: Lake, searches: DataFrame) -> list[tuple[date, int]]:
+    """Store the deciding fetch and wanted pages of each search, and return the folders that must be written."""
+    own = searches.selectExpr("run_date", "batches[0]").distinct().collect()
+    if not own:
+        return []
+    batch = F.lit(own[0][1])
+    replies = materialize(counted_replies(searches.select(*SEARCH, F.inline("replies"))))
+    decisions = lake.table(_DECISIONS)
+    decisions.replace_parts(deciding_fetches(fetch_progress(replies)).withColumn("batch", batch))
+    lake.table(_PAGES).replace_parts(wanted_pages(replies, decisions.read_parts(own), "file"))
+
+    before = searches.selectExpr(*SEARCH, "get(batches, 1) AS batch").dropna()
+    earlier = decisions.read_parts(before.select("run_date", "batch").distinct().collect())
+    overruled = earlier.where("is_complete").join(before, before.columns, "left_semi")
+    return own + lake.table(_OVERRULED).add_to_parts(overruled)
+
+
+def _release(lake: Lake, parts: list[tuple[date, int]]) -> None:
+    """Write each of the folders from the decisions in it that still stand."""
+    decisions, pages, overruled = (lake.table(spec).read_parts(parts) for spec in (_DECISIONS, _PAGES, _OVERRULED))
+    fetches, pages = (rows.join(overruled, overruled.columns, "left_anti") for rows in (decisions, pages))
+    pages, measured = materialize_measured(pages, files=F.collect_set("file"))
+    bodies = read_files(lake.spark, measured["files"], CATALOG.response_columns)
+    lake.table(LIVE_RAW).replace_parts(catalog_items(bodies, pages, fetches), parts)
 
 
 def landed_searches(lake: Lake) -> DataFrame:
