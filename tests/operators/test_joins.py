@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracklake.operators import joins
-from tracklake.operators.joins import fan_out_join, lookup, with_group_stats
+from tracklake.operators.joins import fan_out_join, lookup, salted_lookup, with_group_stats
 
 
 @pytest.fixture(autouse=True)
@@ -35,8 +35,8 @@ def test_fan_out_join_forms_each_pair_once(spark, pairs_per_cell):
     )
 
 
-def test_fan_out_join_loses_nothing_beyond_the_hot_keys_it_can_name(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+def test_fan_out_join_loses_nothing_when_the_hot_keys_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_GRIDS", 2)
     left, right = skewed(spark, 150, "a"), skewed(spark, 120, "b")
     assert Counter(fan_out_join(left, right, ["key"], 2).collect()) == Counter(left.join(right, "key").collect())
 
@@ -62,3 +62,19 @@ def test_lookup_lets_spark_split_a_hot_partition_beside_an_aggregate(spark, conf
     joined = lookup(rows, rows.groupBy("key").count(), ["key"], "left")
     assert joined.count() == 60_000
     assert largest_share(joined) < 0.25
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_spreads_hot_and_null_keys_without_adaptive_help(spark, configure, how):
+    configure("spark.sql.adaptive.skewJoin.enabled", False)
+    rows = skewed(spark, 6000, "value").withColumn("key", F.expr("if(value % 3 = 1, NULL, key)"))
+    table = spark.range(30).selectExpr("id AS key", "id * 2 AS found")
+    joined = salted_lookup(rows, table, ["key"], how)
+    assert Counter(joined.collect()) == Counter(rows.join(table, "key", how).collect())
+    assert largest_share(joined) < 0.3
+
+
+def test_group_stats_use_as_many_salts_as_there_are_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", 300)
+    stats = with_group_stats(spark.range(5000).selectExpr("0 AS key", "id"), ["key"], size=F.count("*"))
+    assert len(set(stats.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())) > 128

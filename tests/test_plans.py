@@ -1,6 +1,7 @@
 """What the plans must look like for the jobs to hold up on a large lake."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,9 +9,11 @@ from tests.support.rows import day
 from tracklake.jobs import JOBS
 from tracklake.plans.daily.formatting import format_both_feeds
 from tracklake.plans.daily.usage import score_hot_tracks
+from tracklake.plans.ingest import schema_drift
+from tracklake.plans.ingest.responses import with_bodies
 from tracklake.plans.tables import FORMATTED
-from tracklake.sources.feeds import FEEDS
-from tracklake.sources.inputs import read_both_feeds
+from tracklake.sources.feeds import CHART, FEEDS
+from tracklake.sources.inputs import read_both_feeds, read_responses
 
 
 @pytest.fixture
@@ -28,7 +31,7 @@ def test_the_match_reads_one_day_and_few_columns_and_pushes_down_its_filters(spa
     format_both_feeds(lake, read_both_feeds(spark, odd_source), [day(0), day(1)])
     scored = score_hot_tracks(*[lake.table(FORMATTED[feed]).read([day(1)]) for feed in FEEDS])
     plan = plan_of(scored)
-    assert all(f"run_date={day(1)}" in file for file in scored.inputFiles())
+    assert {file.split("/")[-2] for file in scored.inputFiles() if lake.root in file} == {f"run_date={day(1)}"}
     assert plan.count("PushedFilters: [IsNotNull(track_key), IsNotNull(artist_key)]") == 2
     assert "cover_image" not in plan and "album" not in plan
 
@@ -43,6 +46,29 @@ def test_each_task_cuts_the_chart_before_anything_is_shuffled(spark, odd_source,
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
-@pytest.mark.parametrize("job", ["joined_tracks", "hot_songs_as_of", "match_any_artist", "unmatched_chart_songs"])
+@pytest.mark.parametrize("job", ["hot_songs_as_of", "unmatched_chart_songs"])
 def test_matches_neither_force_a_broadcast_nor_leave_the_jvm(spark, odd_source, plan_of, job):
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan_of(JOBS[job](spark, odd_source)))
+
+
+@pytest.mark.parametrize("job", ["joined_tracks", "match_any_artist"])
+def test_many_to_many_matches_broadcast_nothing_but_their_counted_grids(spark, odd_source, plan_of, job):
+    plan = plan_of(JOBS[job](spark, odd_source))
+    assert not re.search("Cartesian|SinglePartition|Python", plan)
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", re.sub(r"#\w+", "", plan))
+    assert set(broadcast) == {"[_hash, _lines, _columns]"}
+
+
+def test_bodies_are_not_sorted_before_the_chosen_ones_are_picked(spark, odd_source, plan_of):
+    responses = read_responses(spark, odd_source, CHART)
+    plan = plan_of(with_bodies(responses.select("response_id"), responses))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps.index("ShuffledHashJoin") < steps.index("Sort") and steps.count("Exchange") == 2
+
+
+def test_fields_are_walked_in_the_jvm_and_only_their_counts_are_shuffled(spark, odd_source, plan_of, monkeypatch):
+    monkeypatch.setattr(schema_drift, "materialize_measured", stored := Mock(wraps=schema_drift.materialize_measured))
+    JOBS["raw_schema_drift"](spark, odd_source)
+    plan = plan_of(stored.call_args_list[0].args[0])
+    (shuffled,) = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert plan.count("variant_explode") >= schema_drift.LEVELS_PER_PASS and not re.search("text|record", shuffled)

@@ -11,7 +11,7 @@ from tracklake.functions.dates import leading_year
 from tracklake.models.linear import LinearModel
 from tracklake.models.quality import report_quality
 from tracklake.operators.concurrent import side_by_side
-from tracklake.operators.joins import lookup
+from tracklake.operators.joins import salted_lookup
 from tracklake.operators.lineage import materialize, materialize_measured
 from tracklake.plans.views import SONG, current_tracks, load_catalog
 from tracklake.sources.lake import Lake
@@ -55,7 +55,7 @@ def with_features(lake: Lake, tracks: DataFrame, own: str = "bigint(NULL)") -> D
     for group, (keys, fallback) in PEER_GROUPS.items():
         peers = lake.spark.read.parquet(lake.path(f"models/{MODEL}/{group}_totals"))
         level = f"nvl((total - nvl({own}, 0) + {fallback}) / (tracks - nvl2({own}, 1, 0) + 1), {fallback})"
-        rows = lookup(rows, peers, keys, "left").selectExpr(*rows.columns, f"{level} AS {group}_level")
+        rows = salted_lookup(rows, peers, keys, "left").selectExpr(*rows.columns, f"{level} AS {group}_level")
     return rows.withColumn("release_year", leading_year("release_date")).selectExpr(
         *tracks.columns, "overall_level", *[f"{value} AS {name}" for name, value in FEATURES.items()]
     )

@@ -1,6 +1,7 @@
 """Equi-joins that keep every row and still spread a hot key over many tasks.
 
 * :func:`lookup` joins many rows to one row per key.
+* :func:`salted_lookup` does so where a key is known to be hot, without counting on adaptive execution.
 * :func:`with_group_stats` joins rows to aggregates of their own group.
 * :func:`fan_out_join` joins many rows to many, where the output can dwarf both inputs.
 """
@@ -12,15 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.bits import BITS, bit_set, set_bits
+from tracklake.operators.lineage import materialize_measured
 from tracklake.sources.small_tables import small_table
 
 PAIRS_PER_CELL = 20_000
 CELLS_PER_TASK = 500
 MAX_JOIN_TASKS = 100_000
-# Bounds the broadcast of hot keys, at 16 bytes each. Further keys are joined whole and unsalted:
-# none of them can have more than one in so many of all pairs.
-MAX_HOT_KEYS = 100_000
+MIN_SALTS = 64
+# Grids take 16 bytes each. Up to so many are broadcast, and more are joined like any other table.
+MAX_BROADCAST_GRIDS = 1_000_000
 
 
 def row_spread(rows: DataFrame) -> Column:
@@ -43,16 +44,36 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_hash")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left :func:`lookup` that deals each hot key, and the rows without a key, over many tasks.
+
+    A key gets a salt for every half of a task's share of the rows that it has. So fewer than twice as many keys as
+    there are tasks get more than one, which bounds what is collected and broadcast. The keys are read twice.
+    """
+    slots, hashed = 2 * _shuffle_tasks(rows), F.xxhash64(*keys)
+    counts = rows.groupBy(hashed.alias("_hash")).count()
+    salts = F.ceil(F.col("count") * slots / counts.select(F.sum("count")).scalar()).cast("int")
+    hot_keys = counts.select("_hash", salts.alias("_salts")).where("_salts > 1").collect()
+    hot = F.broadcast(small_table(rows.sparkSession, hot_keys, "_hash bigint, _salts int"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.withColumn("_hash", hashed).join(hot, "_hash", "left").fillna(1, "_salts")
+        return sized.select(*side.columns, salt.alias("_salt"))
+
+    one, every = F.pmod(row_spread(rows), "_salts").cast("int"), F.expr("explode(sequence(0, _salts - 1))")
+    return salted(rows, one).join(salted(table, every), [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_stats(rows: DataFrame, keys: Sequence[str], **stats: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, without gathering any group in one task.
 
-    Rows get one of 64 salts, and a group's aggregates are copied to just the salts that occur in it.
-    Keys must not be null. ``rows`` is read twice, so it should be stored rather than computed.
+    There are at least as many salts as tasks, and a group's aggregates are copied to just the salts that occur
+    in it. Keys must not be null. ``rows`` is read twice, so it should be stored rather than computed.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(BITS)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(max(_shuffle_tasks(rows), MIN_SALTS))))
     named_stats = [stat.alias(name) for name, stat in stats.items()]
-    summary = salted.groupBy(*keys).agg(bit_set("_salt").alias("_salts"), *named_stats)
-    copies = summary.withColumn("_salt", F.explode(set_bits(F.col("_salts")))).drop("_salts")
+    summary = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salts"), *named_stats)
+    copies = summary.withColumn("_salt", F.explode("_salts")).drop("_salts")
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
@@ -64,23 +85,22 @@ def fan_out_join(
     Adaptive execution sees only the bytes that enter a join, so it misses a key whose modest
     inputs multiply. Here the keys are counted first, which reads only their columns. Each hot
     key's pairs are then cut into a grid of cells: a left row joins one line of the grid and a
-    right row one column, so each pair meets exactly once. Without hot keys this is a plain join.
+    right row one column, so each pair meets exactly once. Any other key is a single cell.
     """
-    hot_keys = _hot_key_grids(left, right, keys, pairs_per_cell).collect()
-    if not hot_keys:
-        return left.join(right, list(keys))
-
-    spark = left.sparkSession
-    grids = F.broadcast(small_table(spark, hot_keys, "_hash bigint, _lines int, _columns int"))
-    cells = sum(lines * columns for _, lines, columns in hot_keys)
+    sizes = {"keys": F.count("*"), "cells": F.expr("sum(bigint(_lines) * _columns)")}
+    grids, measured = materialize_measured(_hot_key_grids(left, right, keys, pairs_per_cell), **sizes)
     # The number of tasks is stated, or Spark would merge them for their small input.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(cells // CELLS_PER_TASK, MAX_JOIN_TASKS))
+    tasks = max(_shuffle_tasks(left), min((measured["cells"] or 0) // CELLS_PER_TASK, MAX_JOIN_TASKS))
     cell = [*keys, "_line", "_column"]
 
     def placed(rows: DataFrame, chosen: str, copied: str) -> DataFrame:
         one = F.coalesce(F.pmod(row_spread(rows), f"{chosen}s").cast("int"), F.lit(0))
         every = F.sequence(F.lit(0), F.coalesce(F.col(f"{copied}s") - 1, F.lit(0)))
-        sized = rows.withColumn("_hash", F.xxhash64(*keys)).join(grids, "_hash", "left")
+        hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+        if measured["keys"] <= MAX_BROADCAST_GRIDS:
+            sized = hashed.join(F.broadcast(grids), "_hash", "left")
+        else:
+            sized = salted_lookup(hashed, grids, ["_hash"], "left")
         return sized.select(*rows.columns, one.alias(chosen), F.explode(every).alias(copied)).repartition(tasks, *cell)
 
     return placed(left, "_line", "_column").join(placed(right, "_column", "_line"), cell).drop("_line", "_column")
@@ -98,7 +118,9 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs
         sizes.withColumn("cells", F.expr(f"ceil(left_rows * right_rows / {pairs_per_cell})"))
         .where("cells > 1")
         .withColumn("lines", F.expr("int(least(cells, ceil(sqrt(cells * left_rows / right_rows))))"))
-        .orderBy(F.desc("cells"), "hash")
-        .selectExpr("hash", "lines", "int(ceil(cells / lines)) AS columns")
-        .limit(MAX_HOT_KEYS)
+        .selectExpr("hash AS _hash", "lines AS _lines", "int(ceil(cells / lines)) AS _columns")
     )
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.names import clean_isrc, stable_id
 from tracklake.operators.components import connected_components
-from tracklake.operators.joins import lookup, with_group_stats
+from tracklake.operators.joins import salted_lookup, with_group_stats
 from tracklake.operators.lineage import materialize
 from tracklake.plans.views import SONG, current_tracks, load_catalog
 
@@ -38,7 +38,7 @@ def cluster_releases(catalog: DataFrame) -> DataFrame:
     )
     coded = with_group_stats(tracks.where("isrc IS NOT NULL"), ["isrc"], other=F.min("node"))
     components = connected_components(coded.select("node", "other"))
-    placed = lookup(tracks, components, ["node"], "left").select("track_id", F.coalesce("root", "node").alias("root"))
+    placed = salted_lookup(tracks, components, ["node"], "left").selectExpr("track_id", "nvl(root, node) AS root")
     clusters = with_group_stats(materialize(placed), ["root"], cluster_id=F.min("track_id"), cluster_size=F.count("*"))
     return clusters.drop("root")
 
