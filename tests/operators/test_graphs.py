@@ -59,3 +59,22 @@ def test_a_hub_with_more_applicants_than_room_takes_few_passes(spark, monkeypatc
     community = dict(modularity_communities(arcs_of(spark, graph)).collect())
     assert passes.call_count <= 12
     assert plain.modularity(graph, community) >= plain.modularity(graph, plain.louvain(graph)) - 0.08
+
+
+def test_a_chain_of_rising_weights_takes_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(communities, "_admitted", passes := Mock(wraps=communities._admitted))
+    graph = plain.graph_of(links := chain(2000))
+    for weight, (node, other) in enumerate(links, 1):
+        graph[node][other] = graph[other][node] = weight
+    community = dict(modularity_communities(arcs_of(spark, graph)).collect())
+    assert passes.call_count <= 30
+    assert plain.modularity(graph, community) >= plain.modularity(graph, plain.louvain(graph)) - 0.05
+
+
+def test_a_long_tail_does_not_rescan_the_settled_arcs(spark, monkeypatch):
+    stored_arcs, store = [], graphs._stored_by_bucket
+    monkeypatch.setattr(graphs, "_stored_by_bucket", lambda arcs: stored_arcs.append(store(arcs)) or stored_arcs[-1])
+    graph = plain.graph_of([*STAR, *pairwise(["leaf0", *"abcdef"])])
+    reached = graphs.nearest_sources(arcs_of(spark, graph), small_table(spark, [("hub",), ("alone",)], "node string"))
+    assert {("f", 7, "hub"), ("alone", 0, "alone")} <= set(reached.collect())
+    assert [count for _, count in stored_arcs][:3] == [412, 11, 5]

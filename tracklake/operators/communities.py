@@ -11,13 +11,11 @@ contracted. This ends when no two communities gain by merging, and it guarantees
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.joins import lookup
-from tracklake.operators.lineage import materialize, materialize_measured
+from tracklake.operators.lineage import materialize, materialize_measured, release
 
 # Each wave of applicants is 1% larger than the one before, and a 32-bit hash gives a host at most 2,000 of them.
 WAVES_PER_DOUBLING = 64
@@ -26,15 +24,23 @@ WAVES_PER_DOUBLING = 64
 def modularity_communities(arcs: DataFrame) -> DataFrame:
     """For arcs ``(node, other, weight)`` with integer weights, each ``node`` with a ``community`` label."""
     total_weight = arcs.agg(F.zeroifnull(F.sum("weight"))).first()[0]
-    nodes = arcs.selectExpr("node", "node AS host").distinct()
-    passes = []
+    passes, remaining = [], arcs.select("node", "other", "weight")
     while True:
-        picks, measured = materialize_measured(_best_neighbours(arcs, total_weight), picks=F.count("*"))
+        picks, measured = materialize_measured(_best_neighbours(remaining, total_weight), picks=F.count("*"))
         if not measured["picks"]:
-            return reduce(lambda rows, moves: _moved(rows, "host", moves), passes, nodes).toDF("node", "community")
-        passes.append(materialize(_admitted(_undisturbed(picks), total_weight)))
-        contracted = _moved(_moved(arcs, "node", passes[-1]), "other", passes[-1])
-        arcs = materialize(contracted.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+            break
+        passes.append(materialize(_admitted(_undisturbed(picks, len(passes)), total_weight)))
+        remaining, earlier = materialize(_contracted(remaining, picks, passes[-1])), remaining
+        release(earlier, picks)
+    release(remaining, picks)
+
+    # Later passes have ever fewer moves, so following them from the last to the first takes little work.
+    while len(passes) > 1:
+        later, earlier = passes.pop(), passes.pop()
+        passes.append(materialize(_moved(earlier, "host", later).union(later)))
+        release(later, earlier)
+    nodes = arcs.selectExpr("node", "node AS host").distinct()
+    return (_moved(nodes, "host", passes[0]) if passes else nodes).toDF("node", "community")
 
 
 def _gain(total_weight: int, host_volume: str) -> str:
@@ -60,11 +66,27 @@ def _best_neighbours(arcs: DataFrame, total_weight: int) -> DataFrame:
     )
 
 
-def _undisturbed(picks: DataFrame) -> DataFrame:
-    """The picks whose host stays put: mutual ones, and those of communities that nobody wants to join."""
-    mutual = picks.where("mutual")
-    unwanted = picks.where("NOT mutual").join(picks.selectExpr("host AS node").distinct(), "node", "left_anti")
-    return mutual.unionByName(lookup(unwanted, mutual.selectExpr("node AS host"), ["host"], "left_anti"))
+def _undisturbed(picks: DataFrame, number: int) -> DataFrame:
+    """The picks of the communities that set out in this pass, if their host does not.
+
+    One of each mutual pair sets out, and so does any that nobody wants to join. The others toss a coin, so
+    that a fixed share moves even where the picks form one long chain.
+    """
+    wanted = picks.selectExpr("host AS node", "true AS wanted").distinct()
+    setting_out = picks.join(wanted, "node", "left").where(f"mutual OR wanted IS NULL OR hash(node, {number}) < 0")
+    return lookup(setting_out, setting_out.selectExpr("node AS host"), ["host"], "left_anti")
+
+
+def _contracted(arcs: DataFrame, picks: DataFrame, moves: DataFrame) -> DataFrame:
+    """The graph after the moves, without the communities that gain by no merger.
+
+    Gains add up when neighbours merge, so those never will. Arcs to them stay as loops, which keeps volumes right.
+    """
+    unfinished = picks.selectExpr("explode(array(node, host)) AS node").distinct()
+    places = unfinished.join(moves, "node", "left").selectExpr("node", "nvl(host, node) AS place")
+    ends = lookup(lookup(arcs, places, ["node"]), places.toDF("other", "other_place"), ["other"], "left")
+    joined = ends.selectExpr("place AS node", "nvl(other_place, place) AS other", "weight")
+    return joined.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
 
 
 def _admitted(picks: DataFrame, total_weight: int) -> DataFrame:

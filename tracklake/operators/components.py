@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.joins import with_group_stats
-from tracklake.operators.lineage import materialize_measured
+from tracklake.operators.lineage import materialize_measured, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,9 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = cycle([_link_greater_neighbours_to_least, _link_lesser_neighbours_to_least])
     idle_steps = 0
     while link_count and idle_steps < 2:
-        links, moved = _settle(next(steps)(links))
+        (links, moved), earlier = _settle(next(steps)(links.drop("moved"))), links
+        release(earlier)
         idle_steps = 0 if moved else idle_steps + 1
-    return links
+    return links.drop("moved")
 
 
 def _link_greater_neighbours_to_least(links: DataFrame) -> DataFrame:
@@ -52,4 +53,4 @@ def _settle(links: DataFrame) -> tuple[DataFrame, int]:
     """Store the distinct links, and count those that moved."""
     distinct = links.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
     stored, measured = materialize_measured(distinct, moved=F.count_if("moved"))
-    return stored.drop("moved"), measured["moved"]
+    return stored, measured["moved"]

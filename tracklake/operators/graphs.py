@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.joins import lookup, with_group_stats
-from tracklake.operators.lineage import materialize, materialize_measured
+from tracklake.operators.lineage import materialize, materialize_measured, release
 
 STEPS_PER_JOB = 7
 LAYERS_PER_UNION = 32
+ARC_BUCKETS = 4096
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -35,9 +36,11 @@ def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) ->
     scores = nodes.selectExpr("node", "1D AS score", "1D AS previous")
     factors = _chebyshev_factors(damping)
     while True:
+        earlier = scores
         for factor in islice(factors, STEPS_PER_JOB):
             scores = _pagerank_step(flows, scores, damping, factor)
         scores, measured = materialize_measured(scores, nodes=F.count("*"), move=F.expr("max(abs(plain - previous))"))
+        release(earlier)
         if not measured["nodes"] or measured["move"] <= tolerance * (1 - damping):
             return scores.select("node", F.try_divide("plain", F.lit(measured["nodes"])).alias("score"))
 
@@ -69,19 +72,42 @@ def nearest_sources(arcs: DataFrame, sources: DataFrame) -> DataFrame:
 
     A breadth-first search from all sources at once. A node's neighbours lie in its own layer, the
     one before or the one after, so each step needs only the last two layers, not all that was seen.
+
+    Arcs are stored in the order of their nodes' hash buckets, so a thin layer reads only the pages of its own
+    buckets. Whenever half of the stored arcs start at settled nodes, the rest is stored anew without them.
     """
-    frontier = previous = materialize(sources.selectExpr("node", "0 AS hops", "node AS source").distinct())
-    layers = [frontier]
-    while True:
+    bucket = F.pmod(F.hash("node"), F.lit(ARC_BUCKETS))
+    degrees = materialize(arcs.groupBy("node").agg(F.count("*").alias("degree")))
+    onward = lookup(arcs.select("node", "other"), degrees.toDF("other", "other_degree"), ["other"])
+    unsettled, arc_count = _stored_by_bucket(onward.withColumn("bucket", bucket))
+
+    def stored_layer(nodes: DataFrame) -> tuple[DataFrame, dict]:
+        return materialize_measured(nodes, buckets=F.collect_set(bucket), arcs=F.zeroifnull(F.sum("degree")))
+
+    starts = sources.select("node").distinct().join(degrees, "node", "left")
+    frontier, measured = stored_layer(starts.selectExpr("node", "0 AS hops", "node AS source", "degree"))
+    previous, layers, settled_arcs = frontier, [frontier], 0
+    while measured["buckets"]:
         neighbours = (
-            lookup(arcs, frontier, ["node"])
-            .groupBy(F.col("other").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
+            lookup(unsettled.where(f"bucket IN ({', '.join(map(str, measured['buckets']))})"), frontier, ["node"])
+            .groupBy("other")
+            .agg(F.min("hops") + 1, F.min("source"), F.min("other_degree"))
+            .toDF(*frontier.columns)
         )
+        settled_arcs += measured["arcs"]
         unseen = neighbours.join(frontier.union(previous), "node", "left_anti")
-        previous, (frontier, measured) = frontier, materialize_measured(unseen, nodes=F.count("*"))
-        if not measured["nodes"]:
-            return reduce(DataFrame.union, layers)
+        previous, (frontier, measured) = frontier, stored_layer(unseen)
+        if measured["buckets"] and 2 * settled_arcs >= arc_count:
+            rest, earlier = lookup(unsettled, reduce(DataFrame.union, layers), ["node"], "left_anti"), unsettled
+            (unsettled, arc_count), settled_arcs = _stored_by_bucket(rest), 0
+            release(earlier)
         layers.append(frontier)
         if len(layers) == LAYERS_PER_UNION:
             layers = [materialize(reduce(DataFrame.union, layers))]
+    release(unsettled, degrees)
+    return reduce(DataFrame.union, layers).drop("degree")
+
+
+def _stored_by_bucket(arcs: DataFrame) -> tuple[DataFrame, int]:
+    stored, measured = materialize_measured(arcs.sortWithinPartitions("bucket"), arcs=F.count("*"))
+    return stored, measured["arcs"]
