@@ -18,6 +18,7 @@ from tracklake.models.forecast import forecast_day
 from tracklake.models.linear import LinearModel
 from tracklake.models.segments import Segmentation, track_segments
 from tracklake.operators.days import run_dates
+from tracklake.plans.artists.profiles import artist_dimension
 from tracklake.plans.views import current_tracks, load_catalog, load_chart
 from tracklake.sources.inputs import read_labels
 
@@ -124,6 +125,9 @@ def test_similar_artists_are_nearest_by_their_vectors_and_often_partners(spark,
         similarities = sorted((np.dot(vector, vectors[other]) for other in vectors if other != artist), reverse=True)
         assert [row.similarity for row in listed[artist]] == pytest.approx(similarities[:10], abs=1e-5)
 
+    names = dict(artist_dimension(spark, sample_source).select("artist_id", "artist_name").collect())
+    assert all(row.neighbour_name == names[row.neighbour_id] for rows in listed.values() for row in rows)
+
     graph = plain.artist_graph(sample_source)
     by_chance = mean(len(partners) for partners in graph.values()) / len(vectors)
     assert mean(listed[artist][0].neighbour_id in graph[artist] for artist in graph) > 4 * by_chance

@@ -56,16 +56,18 @@ def test_no_similar_pair_of_sets_is_missed(spark):
     assert_same_rows(found.collect(), [pair for pair in expected if pair[3] >= 0.6])
 
 
-@pytest.mark.parametrize(("cell_size", "least_recall"), [(1024, 1.0), (40, 0.9)])
-def test_nearest_neighbours_are_exact_in_one_cell_and_close_in_many(spark, monkeypatch, cell_size, least_recall):
-    monkeypatch.setattr(neighbours, "CELL_SIZE", cell_size)
+@pytest.mark.parametrize(("nodes", "scenes", "tile_side"), [(10_000, 300, 2000), (10_000, 0, 2000), (600, 2, 15)])
+def test_nearest_neighbours_reach_their_recall_with_or_without_scenes(spark, monkeypatch, nodes, scenes, tile_side):
+    monkeypatch.setattr(neighbours, "TILE_SIDE", tile_side)
     random = np.random.default_rng(1)
-    points = random.normal(size=(40, 32)).repeat(10, axis=0) + random.normal(scale=0.1, size=(400, 32))
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    closest = np.argsort(-points @ points.T)[:, 1:6]
-    expected = {(str(node), str(other)) for node, others in enumerate(closest) for other in others}
-
-    rows = [(str(node), point.tolist()) for node, point in enumerate(points)]
-    vectors = small_table(spark, rows, "node string, vector array<double>")
-    found = neighbours.nearest_neighbours(vectors, vectors.selectExpr("node", "'all' AS block"), 5)
-    assert len(expected & set(found.select("node", "other").collect())) >= least_recall * len(expected)
+    points = random.normal(size=(nodes, 96))
+    if scenes:
+        points += random.normal(size=(scenes, 96))[random.integers(scenes, size=nodes)]
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    closest = {node: np.argsort(points @ -points[node])[1:11] for node in range(0, nodes, 7)}
+    expected = {(str(node), str(other)) for node, others in closest.items() for other in others}
+
+    rows = [(str(node), point) for node, point in enumerate(points)]
+    found = neighbours.nearest_neighbours(small_table(spark, rows, "node string, vector array<float>"), 10)
+    pairs = set(found.select("node", "other").collect())
+    assert len(pairs) == 10 * nodes and len(expected & pairs) >= 0.95 * len(expected)

@@ -15,6 +15,7 @@ from tracklake.operators.lineage import materialize
 from tracklake.operators.neighbours import nearest_neighbours
 from tracklake.operators.vectors import embed, unit
 from tracklake.plans.artists.network import collaboration_arcs
+from tracklake.plans.artists.profiles import latest_names
 from tracklake.plans.views import current_tracks, load_catalog, load_chart, with_each_credit
 from tracklake.sources.lake import Lake
 
@@ -63,9 +64,10 @@ def find_similar_artists(lake: Lake, chart: DataFrame, catalog: DataFrame, k: in
     tracks = materialize(current_tracks(catalog, "credit_ids", "credit_names", "album_id", "available_markets"))
     credits = with_each_credit(tracks, "album_id", "available_markets").withColumnRenamed("artist_id", "node")
     credits = credits.where("node IS NOT NULL")
+    names = latest_names(catalog).toDF("node", "artist_name")
     artists, company = side_by_side(
         lake.spark,
-        lambda: materialize(credits.groupBy("node").agg(F.min("artist_name").alias("artist_name"))),
+        lambda: materialize(names.join(credits.select("node").distinct(), "node")),
         lambda: materialize(company_links(tracks, credits)),
     )
     parts = {
@@ -75,9 +77,7 @@ def find_similar_artists(lake: Lake, chart: DataFrame, catalog: DataFrame, k: in
     }
     stored = lake.publish(VECTORS, _joined_up(artists, parts).toDF("artist_id", "vector"))
 
-    # Artists in the same company are compared first. The block of all artists reaches those who have none.
-    blocks = company.selectExpr("node", "context AS block").union(artists.selectExpr("node", "'all'"))
-    nearest = nearest_neighbours(stored.toDF("node", "vector"), blocks, k)
+    nearest = nearest_neighbours(stored.toDF("node", "vector"), k)
     named = lookup(nearest.join(artists, "node"), artists.toDF("other", "neighbour_name"), ["other"])
     columns = ("artist_name", "rank AS neighbour_rank", "other AS neighbour_id", "neighbour_name", "similarity")
     return lake.publish("usage/catalog/similar_artists", named.selectExpr("node AS artist_id", *columns))

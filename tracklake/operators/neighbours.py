@@ -1,85 +1,134 @@
-"""Approximate nearest neighbours among unit vectors, with work that is linear in their number.
-
-The caller names blocks of nodes that are worth comparing. A large block is cut into cells by the
-signs of some coordinates, which near vectors tend to share; no node is left out of it. It is cut in
-several ways, so that neighbours whom one cut parts meet under another. Within a cell the nearest
-are found exactly, by one matrix product. The nodes that have a neighbour in common then form the
-blocks of the next pass (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction
-for Generic Similarity Measures", 2011).
+"""Nearest neighbours among unit vectors, through an inverted file whose recall is measured.
+
+Nodes are filed under the nearest of about ``sqrt(n)`` centres, and each searches the cells of the centres nearest
+to it. How many is not guessed: a sample of nodes is first compared with all others, and so many cells are
+searched as hold the wanted share of the sample's true neighbours. Vectors that form scenes need few, and the
+recall holds for those that do not, at a higher cost. The method is the same at every size.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import lookup, with_group_stats
-from tracklake.operators.lineage import materialize, materialize_measured
+from tracklake.operators.lineage import materialize, self_cleaning
 from tracklake.operators.ranking import top_k
+from tracklake.operators.workers import map_batches
 
-CELL_SIZE = 1024
-WAYS_TO_CUT = 3
-# Cells are handed to Python in packs of about so many rows, since most are far too small to go alone.
-PACK_SIZE = 4000
-SIMILARITY_DECIMALS = 6
-
+log = logging.getLogger(__name__)
 
-def nearest_neighbours(vectors: DataFrame, blocks: DataFrame, k: int, refinements: int = 1) -> DataFrame:
-    """From ``(node, vector)`` and ``(node, block)``, each node's ``k`` nearest: ``(node, other, similarity, rank)``."""
-    nearest = _nearest_within(vectors, blocks, k)
-    for _ in range(refinements):
-        around = nearest.select("node", F.explode(F.array("node", "other")).alias("block"))
-        nearest = _nearest_within(vectors, around.union(nearest.select("other", "node")), k, known=nearest)
-    return nearest
-
-
-def _nearest_within(vectors: DataFrame, blocks: DataFrame, k: int, known: DataFrame | None = None) -> DataFrame:
-    """The ``k`` nearest of each node among those that share a cell with it, and those ``known`` already."""
-
-    def search_pack(pack: pd.DataFrame) -> pd.DataFrame:
-        pack = pack.sort_values("node")
-        names, points = pack["node"].to_numpy(), np.stack(pack["vector"].to_numpy()).astype(float)
-        found = []
-        for members in pack.groupby("cell").indices.values():
-            similarities = np.around(points[members] @ points[members].T, SIMILARITY_DECIMALS)
-            # Less than the last decimal, so that it only decides ties: for the lesser node.
-            handicap = np.linspace(0, 0.1 ** (SIMILARITY_DECIMALS + 1), len(members))
-            closest = np.argpartition(handicap - similarities, min(k, len(members) - 1))[:, : k + 1]
-            closeness = np.take_along_axis(similarities, closest, axis=1)
-            found.append((members.repeat(closest.shape[1]), members[closest].ravel(), closeness.ravel()))
-        nodes, others, closeness = map(np.concatenate, zip(*found))
-        return pd.DataFrame({"node": names[nodes], "other": names[others], "similarity": closeness})[nodes != others]
-
-    members, measured = materialize_measured(_cut_by_signs(vectors, materialize(blocks.distinct())), size=F.count("*"))
-    pack = F.pmod("cell", F.lit(max(math.ceil(measured["size"] / PACK_SIZE), 1)))
-    packs = lookup(_cut_evenly(members), vectors, ["node"]).groupBy(pack)
-    pairs = packs.applyInPandas(search_pack, "node string, other string, similarity double")
-    if known is not None:
-        pairs = pairs.union(known.drop("rank"))
-    distinct = pairs.groupBy("node", "other").agg(F.max("similarity").alias("similarity"))
-    return materialize(top_k(distinct, ["node"], [F.desc("similarity"), "other"], k, "rank"))
-
-
-def _cut_by_signs(vectors: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Halve each block as often as its size calls for, each time by the sign of a coordinate that its name picks."""
-    cuts = F.greatest(F.ceil(F.log2(F.col("size") / CELL_SIZE)), F.lit(0)).cast("int")
-    signs = F.transform(
-        F.array_repeat("block", cuts),
-        lambda block, cut: F.get("vector", F.pmod(F.hash(block, "way", cut), F.size("vector"))) > 0,
+RECALL = 0.97
+SIMILARITY_DECIMALS = 6
+# Bounds on what is collected and broadcast: centres, the nodes that they are fitted on, and those that measure recall.
+MAX_CELLS, FITTED_NODES, MEASURED_NODES = 8192, 100_000, 500
+MIN_PROBES = 16
+# A task compares about so many searching nodes with about so many of a cell, however large the cell is.
+TILE_SIDE = 2000
+
+_FITTING_PASSES = 8
+_PAIR_COLUMNS = "node string, other string, similarity double"
+_SLICE_COMPONENTS = 1 << 17
+
+
+@self_cleaning
+def nearest_neighbours(vectors: DataFrame, k: int, recall: float = RECALL) -> DataFrame:
+    """From stored rows ``(node, vector)``, each node's ``k`` nearest: ``(node, other, similarity, rank)``."""
+    count = vectors.count()
+    if count < 2:
+        return vectors.selectExpr("node", "node AS other", "0D AS similarity", "0 AS rank").limit(0)
+    is_drawn = F.pmod(F.xxhash64("node"), F.lit(math.ceil(count / FITTED_NODES))) == 0
+    sample = vectors.where(is_drawn).withColumn("lot", F.hash("node")).toArrow().sort_by([("lot", "ascending")])
+    cell_count = min(math.ceil(math.sqrt(count)), MAX_CELLS)
+    centres = vectors.sparkSession.sparkContext.broadcast(_fit_centres(_points(sample), cell_count))
+
+    filed = materialize(_with_nearest_cells(vectors, centres, 1))
+    probes = _probes_needed(filed, sample.take(np.arange(len(sample))[-MEASURED_NODES:]), centres.value, k, recall)
+    log.info("searching %d of %d cells for a recall of %.2f", probes, cell_count, recall)
+    pairs = _search(materialize(_with_nearest_cells(vectors, centres, probes)), filed, k)
+    return top_k(pairs, ["node"], [F.desc("similarity"), "other"], k, "rank")
+
+
+def _fit_centres(points: np.ndarray, count: int) -> np.ndarray:
+    centres = points[:count]
+    for _ in range(_FITTING_PASSES):
+        sums = centres * 1e-6
+        for some in np.array_split(points, math.ceil(len(points) / TILE_SIDE)):
+            np.add.at(sums, (some @ centres.T).argmax(axis=1), some)
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
+    return centres
+
+
+def _cells_by_nearness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argsort(-np.around(points @ centres.T, SIMILARITY_DECIMALS), axis=1, kind="stable").astype(np.int32)
+
+
+def _with_nearest_cells(vectors: DataFrame, centres: Broadcast, count: int) -> DataFrame:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            cells = _cells_by_nearness(_points(batch), centres.value)[:, :count]
+            yield {"node": batch["node"], "vector": batch["vector"], "cells": list(cells)}
+
+    columns = f"node string, vector {dict(vectors.dtypes)['vector']}, cells array<int>"
+    return map_batches(vectors, place, columns, "vector", _SLICE_COMPONENTS)
+
+
+def _probes_needed(filed: DataFrame, sample: pa.Table, centres: np.ndarray, k: int, recall: float) -> int:
+    """How many of their nearest cells hold ``recall`` of the sampled nodes' true neighbours."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            rows, columns, pairs = _closest(sample, batch, k)
+            yield pairs | {"row": rows, "cell": batch["cells"].flatten().take(columns)}
+
+    pairs = map_batches(filed, compare, f"{_PAIR_COLUMNS}, row bigint, cell int", "vector", _SLICE_COMPONENTS)
+    true = top_k(pairs, ["row"], [F.desc("similarity"), "other"], k, "rank").select("row", "cell").toArrow()
+    turns = np.argsort(_cells_by_nearness(_points(sample), centres), axis=1)[true["row"], true["cell"]]
+    return min(max(int(np.quantile(turns, recall, method="higher")) + 1, MIN_PROBES), len(centres))
+
+
+def _search(searching: DataFrame, filed: DataFrame, k: int) -> DataFrame:
+    """The nearest of each node in each tile of its cells. A cell is a grid: its searchers by its members."""
+    sides = [rows.select("node", "vector", F.explode("cells").alias("cell")) for rows in (searching, filed)]
+    lines, columns = (
+        rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_SIDE).alias(name))
+        for rows, name in zip(sides, ("lines", "columns"))
     )
-    sized = with_group_stats(blocks, ["block"], size=F.count("*"))
-    small = sized.where(cuts == 0).select("node", F.xxhash64("block").alias("cell"))
-    large = lookup(sized.where(cuts > 0), vectors, ["node"])
-    each_way = large.withColumn("way", F.explode(F.lit(list(range(WAYS_TO_CUT)))))
-    return small.union(each_way.select("node", F.xxhash64("block", "way", signs)))
-
-
-def _cut_evenly(members: DataFrame) -> DataFrame:
-    """Deal out by hash the cells that signs could not bring down, whose vectors are all much alike."""
-    share = F.pmod(F.hash("cell", "node"), F.ceil(F.col("size") / (2 * CELL_SIZE)))
-    sized = with_group_stats(members, ["cell"], size=F.count("*"))
-    return sized.select("node", F.xxhash64("cell", share).alias("cell"))
+    grids = F.broadcast(materialize(lines.join(columns, "cell")))
+
+    def tiled(rows: DataFrame, chosen: str, copied: str):
+        placed = rows.join(grids, "cell").withColumn(chosen, F.pmod(F.xxhash64("node"), f"{chosen}s"))
+        copies = placed.withColumn(copied, F.expr(f"explode(sequence(0L, {copied}s - 1))"))
+        return copies.select("cell", "line", "column", "node", "vector").groupBy("cell", "line", "column")
+
+    def search(nodes: pa.Table, others: pa.Table) -> pa.Table:
+        return pa.table(_closest(nodes, others, k)[2])
+
+    tiles = tiled(sides[0], "line", "column").cogroup(tiled(sides[1], "column", "line"))
+    return tiles.applyInArrow(search, _PAIR_COLUMNS)
+
+
+def _closest(nodes, others, k: int) -> tuple[np.ndarray, np.ndarray, dict]:
+    """Each node's closest ``k`` or so among the others, itself apart: their row numbers, and the pairs."""
+    names, other_names = (rows["node"].to_numpy(zero_copy_only=False) for rows in (nodes, others))
+    similarities = np.zeros((len(nodes), len(others)))
+    if similarities.size:
+        similarities = np.around(_points(nodes) @ _points(others).T, SIMILARITY_DECIMALS)
+    # Less than the last decimal, so that it only decides ties: for the lesser node.
+    handicap = np.argsort(np.argsort(other_names)) * 0.1 ** (SIMILARITY_DECIMALS + 1) / max(len(others), 1)
+    closest = np.argpartition(handicap - similarities, min(k, len(others) - 1))[:, : k + 1]
+    rows, columns = np.arange(len(nodes)).repeat(closest.shape[1]), closest.ravel()
+    differ = names[rows] != other_names[columns]
+    rows, columns = rows[differ], columns[differ]
+    pairs = {"node": pa.array(names[rows], pa.string()), "other": pa.array(other_names[columns], pa.string())}
+    return rows, columns, pairs | {"similarity": similarities[rows, columns]}
+
+
+def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.stack(rows["vector"].to_numpy(zero_copy_only=False)).astype(float)

@@ -12,6 +12,14 @@ from tracklake.sources.lake import Lake
 
 TOP_TRACKS = 10
 
+_LATEST_NAME = "max_by(artist_name, nvl2(artist_name, struct(latest, -artist_pos), NULL)) AS artist_name"
+
+
+def latest_names(catalog: DataFrame) -> DataFrame:
+    """Each ``artist_id`` with the ``artist_name`` under which it was last credited."""
+    credits = with_each_credit(catalog, *RECENCY).where("artist_id IS NOT NULL")
+    return credits.withColumn("latest", F.struct(*RECENCY)).groupBy("artist_id").agg(F.expr(_LATEST_NAME))
+
 
 def artist_rows(catalog: DataFrame) -> DataFrame:
     """One row per artist id: latest name, number of spellings, tracks led and joined, albums, and days seen."""
@@ -24,7 +32,7 @@ def artist_rows(catalog: DataFrame) -> DataFrame:
     )
     led = F.expr("count(DISTINCT if(artist_pos = 0, track_id, NULL))")
     return credits.groupBy("artist_id").agg(
-        F.expr("max_by(artist_name, nvl2(artist_name, struct(latest, -artist_pos), NULL))").alias("artist_name"),
+        F.expr(_LATEST_NAME),
         F.count_distinct("artist_name").alias("name_count"),
         led.alias("lead_tracks"),
         (F.count_distinct("track_id") - led).alias("guest_tracks"),
