@@ -5,7 +5,8 @@ import pytest
 from tests.support import plain
 from tests.support.rows import catalog_row, chart_row, day
 from tracklake.models.linear import LinearModel
-from tracklake.models.song_identity import SongMaster, both_feeds, song_master
+from tracklake.models.same_song import MODEL
+from tracklake.models.song_identity import SongMaster, both_feeds, song_master, song_records, song_redirects
 from tracklake.operators.days import on_days
 from tracklake.plans.views import load_catalog, load_chart
 
@@ -13,7 +14,7 @@ TRUSTS_NEAR_TITLES = LinearModel(-3.0, {"near_title": 6.0}, logistic=True)
 
 
 def test_ids_last_as_days_arrive_and_merged_songs_stay_reachable(spark, deliver, lake):
-    code = {"external_ids": {"isrc": "XX1"}}
+    code = {"external_ids": {"isrc": "XXA012400001"}}
     source = deliver(
         catalog_tracks=[
             catalog_row("t1", "Summer Rain", "Ana", **code),
@@ -29,8 +30,8 @@ def test_ids_last_as_days_arrive_and_merged_songs_stay_reachable(spark, deliver,
     records = both_feeds(load_chart(spark, source), load_catalog(spark, source))
 
     def songs_after(on: int) -> dict:
-        master = SongMaster(lake, TRUSTS_NEAR_TITLES)
-        master.update(on_days(records, [day(on)]))
+        master = SongMaster(lake)
+        master.update(on_days(records, [day(on)]), TRUSTS_NEAR_TITLES)
         return {(row.track_name, row.artist_name): (row.song_id, row.link) for row in master.resolve(records).collect()}
 
     first = songs_after(0)
@@ -46,10 +47,31 @@ def test_ids_last_as_days_arrive_and_merged_songs_stay_reachable(spark, deliver,
     assert second["Summer Rain", "Bo"] == (cover, "exact")
     merged, _ = second["Lluvia", "Ana"]
     assert merged in (rain, lluvia) and second["Sumer Rain", "ANA"] == (merged, "learned")
-    redirects = dict(SongMaster(lake, TRUSTS_NEAR_TITLES).redirects().collect())
+    redirects = dict(SongMaster(lake).redirects().collect())
     assert redirects[rain] == redirects[lluvia] == merged
 
 
+def test_only_versions_and_real_codes_join_songs_and_reads_follow_mergers(spark, deliver, lake):
+    def coded(code: str) -> dict:
+        return {"external_ids": {"isrc": code}}
+
+    titles = ["Symphony 5 - I. Allegro", "Symphony 5 - II. Andante", "Rain", "Rain - Live", "Lluvia"]
+    rows = [catalog_row(title, title, "Ana", **coded(f"XXA01240000{no}")) for no, title in enumerate(titles, 1)]
+    rows += [catalog_row("Sun", "Sun", "Bo", **coded("n/a")), catalog_row("Sea", "Sea", "Cy", **coded("n/a"))]
+    source = deliver(catalog_tracks=[*rows, catalog_row("Lluvia", "Lluvia", "Ana", on=1, **coded("XXA012400003"))])
+    TRUSTS_NEAR_TITLES.save(lake, MODEL)
+
+    first = {row.track_name: row for row in song_master(spark, source, lake.root, [day(0)]).collect()}
+    assert len({row.song_id for row in first.values()}) == 6 and first["Rain - Live"].song_id == first["Rain"].song_id
+    assert [title for title, row in first.items() if row.link != "exact"] == ["Rain - Live"]
+
+    (merged,) = song_master(spark, source, lake.root, [day(1)]).collect()
+    now = song_records(spark, lake.root).where("track_name IN ('Rain', 'Rain - Live', 'Lluvia')").collect()
+    assert [row.song_id for row in now] == [merged.song_id] * 4
+    assert song_redirects(spark, lake.root).where("issued_id != song_id").count() >= 1
+    assert LinearModel.load(lake, MODEL) == TRUSTS_NEAR_TITLES
+
+
 def test_songs_agree_with_the_held_out_verdicts(spark, sample_source, lake):
     songs = {(row.feed, row.record_id): row.song_id for row in song_master(spark, sample_source, lake.root).collect()}
     outcomes = []

@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.bits import set_bits
 from tracklake.functions.dates import leading_year, partial_date, utc_date, week_start
-from tracklake.functions.json_values import entry_texts, is_json_object
+from tracklake.functions.json_values import is_json_object
 from tracklake.functions.lists import distinct_entries, first_where, tallest_image
 from tracklake.functions.measures import dual_score, minutes, whole_number
-from tracklake.functions.names import clean_isrc, is_blank, loose_name, loose_title, name_key, stable_id
+from tracklake.functions.names import (
+    clean_isrc,
+    is_blank,
+    loose_name,
+    loose_title,
+    name_key,
+    song_title,
+    stable_id,
+    valid_isrc,
+)
+from tracklake.operators.documents import with_each_entry
 from tracklake.sources.small_tables import small_table
 
 LONG_MAX = 2**63 - 1
@@ -39,6 +49,8 @@ def evaluate(request, spark, configure):
         (is_blank, "string", {None: True, "": True, "  ": True, "\t": False, "a": False}),
         (loose_name, "string", {"Beyoncé": "beyonce", "Beyonce\u0301": "beyonce", "ﬁ ①!": "fi1", "🌙": "", None: None}),
         (loose_title, "string", {"A (Live) B": "a", "A - B [C]": "a", "A-B": "ab", "(A)": "a", "A [\nB]": "a"}),
+        (song_title, "string", {"A (Live)": "a", "A - II. B - 2011 Remaster": "aiib", "A (Alive)": "aalive"}),
+        (valid_isrc, "string", {"xx-a1b-24-00001": "XXA1B2400001", "n/a": None, "XX0000000000": None, None: None}),
         (clean_isrc, "string", {"us-ab1 23": "USAB123", "- ": None, None: None}),
         (partial_date, "string", {"2020": date(2020, 1, 1), "2020-02": date(2020, 2, 1)}),
         (partial_date, "string", dict.fromkeys(["2021-02-29", "0000", "2020-1-1", "2020-01-01x", " 2020", "", None])),
@@ -80,8 +92,9 @@ def test_only_a_whole_standard_object_is_a_json_object(evaluate):
     assert [bool(verdict) for verdict in verdicts] == [True] * len(objects) + [False] * len(others)
 
 
-@pytest.mark.parametrize("entries", [[{"a": 1.5, "b": "é\n🌙"}, None], ["7", 7, [True], None, {"a": {}}], []])
-def test_array_entries_become_single_lines_with_the_same_value(evaluate, entries):
-    (lines,) = evaluate(entry_texts, "string", [json.dumps(entries, indent=2)])
+@pytest.mark.parametrize("entries", [[{"a": 1.5, "b": 'é\n🌙 " \\'}, None], ["7", 7, [True], None, {"a": {}}], []])
+def test_array_entries_become_single_lines_with_the_same_value(spark, entries):
+    texts = small_table(spark, [(1, json.dumps(entries, indent=2))], "file int, text string")
+    lines = [row.record for row in with_each_entry(texts, "text", ["file"]).collect()]
     assert [json.loads(line) for line in lines] == entries
     assert not any("\n" in line for line in lines)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from tracklake.jobs import JOBS
 from tracklake.plans.daily.run import TASKS
 from tracklake.session import build_session, object_store_settings
+from tracklake.sources.feeds import FEEDS
 
 # The option for each parameter that an entry point can have.
 OPTIONS = {
@@ -21,15 +22,16 @@ OPTIONS = {
     "run_date": ("--day", {"type": date.fromisoformat, "help": "the run date"}),
     "landed_since": ("--landed-since", {"type": date.fromisoformat, "help": "first UTC day of arrivals to look at"}),
     "resume": ("--resume", {"action": "store_true", "help": "keep the tasks that an earlier run finished"}),
+    "feed": ("--feed", {"choices": [feed.name for feed in FEEDS], "help": "only this feed"}),
     "task": ("--task", {"choices": list(TASKS), "help": "run only this task"}),
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, with the options that its entry point takes."""
-    parser = argparse.ArgumentParser(prog="tracklake", description="Spark jobs for a daily music lake.")
+    parser = argparse.ArgumentParser(prog="tracklake", description="Run one Spark job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
@@ -56,15 +58,15 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, and store or show its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tracklake").setLevel(logging.INFO)
     store = object_store_settings(arguments.s3_endpoint) if arguments.s3_endpoint else {}
     spark = build_session(f"tracklake {arguments.job}", arguments.master, store | dict(arguments.conf))
 
-    result = JOBS[arguments.job](spark, **{name: value for name, value in vars(arguments).items() if name in OPTIONS})
+    result = jobs[arguments.job](spark, **{name: value for name, value in vars(arguments).items() if name in OPTIONS})
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 # Everything from the first " (", " [" or " - " on, as in "Title (Live)" or "Title - Remastered".
 VERSION_SUFFIX = r"(?s)( \(| \[| - ).*"
+# Words by which a suffix names another version of the same song, rather than another part of a larger work.
+VERSION_WORDS = (
+    "acoustic bonus clean deluxe demo edit edition explicit extended feat featuring ft instrumental live mix mono "
+    "radio reissue remaster remastered remix session single stereo take unplugged version"
+).split()
 NOT_LETTER_OR_DIGIT = r"[^\p{L}\p{N}]+"
 
 
@@ -39,6 +44,17 @@ def loose_title(title: Column | str) -> Column:
     return loose_name(F.regexp_replace(title, VERSION_SUFFIX, ""))
 
 
+def song_title(title: Column | str) -> Column:
+    """The loose form of a title without the suffixes that name a version. Others, such as "II. Andante", stay."""
+    marked = rf"(?is) (?:[(\[]|- )(?:(?! [(\[]| - ).)*?\b(?:{'|'.join(VERSION_WORDS)})\b.*"
+    return loose_name(F.regexp_replace(title, marked, ""))
+
+
+def valid_isrc(code: Column | str) -> Column:
+    """The clean form of a well-formed recording code; null for placeholders such as "n/a" or a run of zeros."""
+    return F.when(clean_isrc(code).rlike(r"\A[A-Z]{2}[A-Z0-9]{3}(?!0{7})[0-9]{7}\z"), clean_isrc(code))
+
+
 def clean_isrc(code: Column | str) -> Column:
     """A recording code in upper case without hyphens and spaces; null if nothing is left."""
     return non_empty(F.translate(F.upper(code), "- ", ""))

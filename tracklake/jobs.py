@@ -8,7 +8,7 @@ from tracklake.models.forecast import play_forecast
 from tracklake.models.popularity import popularity_model
 from tracklake.models.same_song import match_classifier
 from tracklake.models.segments import track_segments
-from tracklake.models.song_identity import song_master
+from tracklake.models.song_identity import song_master, song_records, song_redirects
 from tracklake.plans.artists.network import (
     artist_collaborations,
     artist_communities,
@@ -27,6 +27,8 @@ from tracklake.plans.charts.positions import chart_movers, chart_retention, char
 from tracklake.plans.charts.reach import song_chart_reach
 from tracklake.plans.daily.backfill import backfill_late_records, rebuild_late_days
 from tracklake.plans.daily.formatting import format_catalog, format_chart
+from tracklake.plans.daily.mirror import repair_mirror
+from tracklake.plans.daily.rebuild import format_raw_layer, rebuild_from_raw
 from tracklake.plans.daily.recovery_drill import daily_run_resume
 from tracklake.plans.daily.run import daily_run, run_day
 from tracklake.plans.daily.search_export import export_search_docs, search_index_sync
@@ -79,6 +81,9 @@ SUBJECTS = {
         daily_run_resume,
         backfill_late_records,
         rebuild_late_days,
+        rebuild_from_raw,
+        format_raw_layer,
+        repair_mirror,
         joined_tracks,
         search_index_sync,
     ),
@@ -155,6 +160,8 @@ SUBJECTS = {
         track_segments,
         similar_artists,
         song_master,
+        song_records,
+        song_redirects,
     ),
 }
 

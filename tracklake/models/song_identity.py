@@ -1,7 +1,8 @@
 """Lasting ids for songs, across both feeds and all their spellings, releases and retitlings.
 
 Every record gives a song some aliases: its exact names, its loose names, and in the catalog its
-track id and recording code. Aliases that occur together belong to one song. A chart spelling that
+track id and well-formed recording code. A loose title drops only a suffix that names a version, so the
+movements of one work stay apart. Aliases that occur together belong to one song. A chart spelling that
 no alias ties to the catalog is tied to its likeliest catalog song by the same-song model.
 
 An id starts with the number of the update that issued it. When a later record shows two songs to
@@ -16,14 +17,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.names import clean_isrc, loose_name, loose_title, non_empty
+from tracklake.functions.names import loose_name, non_empty, song_title, valid_isrc
 from tracklake.models.linear import LinearModel
 from tracklake.models.quality import report_quality
 from tracklake.models.same_song import CATALOG_SIDE, CHART_SIDE, IS_HELD_OUT, MODEL, score_pairs, train_same_song
 from tracklake.operators.components import connected_components
 from tracklake.operators.days import on_days
 from tracklake.operators.edit_distance import close_texts
-from tracklake.operators.joins import lookup, with_group_stats
+from tracklake.operators.joins import lookup, salted_lookup, with_group_stats
 from tracklake.operators.latest import latest_per_key
 from tracklake.operators.lineage import materialize
 from tracklake.plans.views import SONG, load_catalog, load_chart
@@ -36,13 +37,14 @@ LINKS = ("exact", "loose", "learned", "unmatched")
 EXACT, LOOSE, LEARNED, UNMATCHED = range(len(LINKS))
 MIN_PROBABILITY = 0.6
 
-# Each day keeps the ids that held when it was added. SongMaster.redirects says what has become of them.
+# Each day keeps the ids that held when it was added. Read it through song_records, which brings them up to date.
 SONG_RECORDS = TableSpec(
     "usage/songs/records",
     "feed string, record_id bigint, track_name string, artist_name string, song_id string, link string",
 )
 _SPELLING_COLUMNS = """anchor string, listed boolean, loose string, loose_title string, loose_artists array<string>,
     track_name string, artist_name string, credit_names array<string>, duration_ms bigint"""
+_EACH_CREDIT = "explode(array_append(loose_artists, get(loose_artists, 0) || get(loose_artists, 1)))"
 
 
 def _alias(kind: str, *parts: Column | str) -> Column:
@@ -57,33 +59,38 @@ def both_feeds(chart: DataFrame, catalog: DataFrame) -> DataFrame:
     records = catalog.selectExpr("true AS listed", *shared, "credit_names", "track_id", "isrc").unionByName(
         chart.selectExpr("false AS listed", *shared, "array(artist_name) AS credit_names"), allowMissingColumns=True
     )
-    aliases = {"track": _alias("track", "track_id"), "isrc": _alias("isrc", clean_isrc("isrc"))}
+    aliases = {"track": _alias("track", "track_id"), "isrc": _alias("isrc", valid_isrc("isrc"))}
     return records.withColumns(aliases).withColumn("anchor", F.coalesce(_alias("exact", *SONG), "track", "isrc"))
 
 
 class SongMaster:
     """The stored aliases of all songs, and one example of each spelling for the model to judge."""
 
-    def __init__(self, lake: Lake, model: LinearModel):
-        self._model = model
+    def __init__(self, lake: Lake):
+        self._records = lake.table(SONG_RECORDS)
         self._aliases = MergedTable(lake, "usage/songs/aliases", "alias string, song_id string, link int", _surest)
         self._spellings = MergedTable(lake, "usage/songs/spellings", _SPELLING_COLUMNS, _one_example)
 
-    def update(self, records: DataFrame) -> None:
+    def update(self, records: DataFrame, model: LinearModel) -> None:
         """Take in records of any days. Taking them in again changes nothing."""
         described = ("anchor", "listed", "track", "isrc", "track_name", "artist_name", "credit_names", "duration_ms")
         arrived = materialize(_with_loose_forms(records.where("anchor IS NOT NULL").select(*described).distinct()))
         self._spellings.append(arrived.drop("track", "isrc"))
-        aliases = materialize(self._aliases.read())
-        link = f"if(listed, {EXACT}, {UNMATCHED}) AS link"
-        given = arrived.selectExpr("anchor", "array(anchor, loose, track, isrc) AS aliases", link)
+        spellings = self._spellings_near(arrived)
+        # Of the catalog's spellings of one loose form the shortest names the song, and the others are loosely tied.
+        plainest = latest_per_key(spellings.where("listed"), ["loose"], ["-octet_length(anchor)", "anchor"])
+        named = salted_lookup(arrived, plainest.selectExpr("loose", "anchor AS plainest"), ["loose"], "left")
+        link = f"CASE WHEN NOT listed THEN {UNMATCHED} WHEN anchor != plainest THEN {LOOSE} ELSE {EXACT} END AS link"
+        given = named.selectExpr("anchor", "array(anchor, loose, track, isrc) AS aliases", link)
+        ties = materialize(given.union(self._inferred_ties(spellings, model)))
         number = len(self._aliases.merged_batches())
-        self._aliases.merge(number, _assign_ids(given.union(self._inferred_ties(aliases)), aliases, number))
+        self._aliases.merge(number, _assign_ids(ties, self._aliases, number))
 
     def resolve(self, records: DataFrame) -> DataFrame:
         """Each record once, with its ``song_id`` and ``link``; null for one that has no names, id or code at all."""
         once = records.select("listed", "record_id", "run_date", "track_name", "artist_name", "anchor").distinct()
-        return lookup(once, self._aliases.read().withColumnRenamed("alias", "anchor"), ["anchor"], "left").select(
+        aliases = self._aliases.read(records.selectExpr("anchor AS alias").distinct())
+        return salted_lookup(once, aliases.withColumnRenamed("alias", "anchor"), ["anchor"], "left").select(
             F.expr("if(listed, 'catalog', 'chart') AS feed"),
             *("record_id", "run_date", "track_name", "artist_name", "song_id"),
             F.get(F.lit(list(LINKS)), "link").alias("link"),
@@ -94,15 +101,28 @@ class SongMaster:
         issued = self._aliases.read().where("startswith(alias, 'song:')")
         return issued.selectExpr("substr(alias, length('song:') + 1) AS issued_id", "song_id")
 
-    def _inferred_ties(self, aliases: DataFrame) -> DataFrame:
-        """Tie the chart spellings that are still unmatched to the catalog of all days so far."""
-        spellings = materialize(self._spellings.read().where("loose IS NOT NULL"))
-        listed = spellings.where("listed")
-        matched = aliases.where(f"link < {UNMATCHED}").selectExpr("alias AS anchor")
-        unmatched = spellings.where("NOT listed").join(matched, "anchor", "left_anti")
+    def stored_records(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The records of some days, or of all, under the ids that their songs have now."""
+        moved = self.redirects().where("issued_id != song_id").toDF("song_id", "current_id")
+        stored = self._records.read(days)
+        followed = salted_lookup(stored, moved, ["song_id"], "left")
+        return followed.withColumn("song_id", F.coalesce("current_id", "song_id")).select(*stored.columns)
+
+    def _spellings_near(self, arrived: DataFrame) -> DataFrame:
+        """The spellings of all days so far that share a credit with one that has arrived. No others can change."""
+        touched = arrived.selectExpr(f"{_EACH_CREDIT} AS credit").distinct()
+        stored = self._spellings.read_unmerged().selectExpr("anchor", f"{_EACH_CREDIT} AS credit")
+        anchors = lookup(stored, touched, ["credit"], "left_semi").select("anchor").distinct()
+        return materialize(self._spellings.read(anchors).where("loose IS NOT NULL"))
+
+    def _inferred_ties(self, spellings: DataFrame, model: LinearModel) -> DataFrame:
+        """Tie those of the chart's spellings that are still unmatched to the catalog's."""
+        listed, charted = spellings.where("listed"), spellings.where("NOT listed")
+        matched = self._aliases.read(charted.selectExpr("anchor AS alias")).where(f"link < {UNMATCHED}")
+        unmatched = materialize(charted.join(matched.selectExpr("alias AS anchor"), "anchor", "left_anti"))
         listed_loosely = listed.select("loose").distinct()
         loose = lookup(unmatched, listed_loosely, ["loose"], "left_semi")
-        learned = _likeliest(self._model, lookup(unmatched, listed_loosely, ["loose"], "left_anti"), listed)
+        learned = _likeliest(model, lookup(unmatched, listed_loosely, ["loose"], "left_anti"), listed)
         return loose.select("anchor", F.array("anchor"), F.lit(LOOSE)).union(
             learned.select("anchor", F.array("anchor", "candidate"), F.lit(LEARNED))
         )
@@ -110,7 +130,7 @@ class SongMaster:
 
 def _with_loose_forms(spellings: DataFrame) -> DataFrame:
     loose = spellings.withColumns(
-        {"loose_title": loose_title("track_name"), "loose_artists": F.transform("credit_names", loose_name)}
+        {"loose_title": song_title("track_name"), "loose_artists": F.transform("credit_names", loose_name)}
     )
     return loose.withColumn("loose", _alias("loose", "loose_title", F.get("loose_artists", 0)))
 
@@ -125,7 +145,7 @@ def _likeliest(model: LinearModel, unmatched: DataFrame, listed: DataFrame) -> D
     wanted = latest_per_key(unmatched, ["loose"], ["duration_ms", "anchor"]).selectExpr(
         "get(loose_artists, 0) AS group", "loose_title AS wanted", "loose", *CHART_SIDE
     )
-    credited = "explode(array_append(loose_artists, get(loose_artists, 0) || get(loose_artists, 1))) AS group"
+    credited = f"{_EACH_CREDIT} AS group"
     credits = listed.selectExpr(credited, "loose_title AS known", "anchor AS candidate", *CATALOG_SIDE)
     of_wanted_artists = lookup(credits, wanted.select("group").distinct(), ["group"], "left_semi")
     known = materialize(latest_per_key(of_wanted_artists, ["group", "known"], ["-length(catalog_title)", "candidate"]))
@@ -136,7 +156,7 @@ def _likeliest(model: LinearModel, unmatched: DataFrame, listed: DataFrame) -> D
     return lookup(unmatched, latest_per_key(likely, ["loose"], ["match_probability", "candidate"]), ["loose"])
 
 
-def _assign_ids(ties: DataFrame, aliases: DataFrame, update: int) -> DataFrame:
+def _assign_ids(ties: DataFrame, aliases: MergedTable, update: int) -> DataFrame:
     """The alias rows that change through ties ``(anchor, aliases, link)``.
 
     Each anchor claims its aliases for its song: the one that it has, or else a new one. Songs that
@@ -144,20 +164,21 @@ def _assign_ids(ties: DataFrame, aliases: DataFrame, update: int) -> DataFrame:
     than the update, and does not grow with the history.
     """
     new_id = f"'{update:06d}-' || left(sha2(anchor, 256), 24)"
-    anchored = lookup(ties, aliases.selectExpr("alias AS anchor", "song_id"), ["anchor"], "left")
+    known = aliases.read(ties.selectExpr("anchor AS alias").distinct()).selectExpr("alias AS anchor", "song_id")
+    anchored = salted_lookup(ties, known, ["anchor"], "left")
     made = materialize(
         anchored.selectExpr("aliases", f"nvl(song_id, {new_id}) AS node", "link")
         .selectExpr("explode(aliases) AS alias", "node", "link")
         .where("alias IS NOT NULL")
         .distinct()
     )
-    claims = made.union(aliases.join(made.select("alias").distinct(), "alias", "left_semi"))
+    claims = materialize(made.union(aliases.read(made.select("alias").distinct())))
     moves = connected_components(with_group_stats(claims, ["alias"], other=F.min("node")).select("node", "other"))
 
-    placed = lookup(made, moves, ["node"], "left").selectExpr("alias", "nvl(root, node) AS song_id", "link")
+    placed = salted_lookup(made, moves, ["node"], "left").selectExpr("alias", "nvl(root, node) AS song_id", "link")
     with_own_ids = placed.selectExpr("explode(array(alias, 'song:' || song_id)) AS alias", "song_id", "link")
-    absorbed = lookup(aliases, moves.toDF("song_id", "root"), ["song_id"]).select("alias", "root", "link")
-    return with_own_ids.union(absorbed)
+    absorbed = lookup(aliases.read(moves.selectExpr("node AS song_id")), moves.toDF("song_id", "root"), ["song_id"])
+    return with_own_ids.union(absorbed.select("alias", "root", "link"))
 
 
 def _surest(aliases: DataFrame) -> DataFrame:
@@ -188,15 +209,30 @@ def song_master(
     """Give every chart and catalog record the lasting id of its song.
 
     The given days, or all, are added to the master in ``lake_root``; ids that it has issued before stay
-    valid. Returns one row per record, whose ``link`` says how it is tied to the catalog.
+    valid. The lake's same-song model is used, and trained first if it has none; ``match_classifier`` renews
+    it. Returns one row per record, whose ``link`` says how it is tied to its song.
     """
     lake, chart, catalog = Lake.at(spark, lake_root), load_chart(spark, source), load_catalog(spark, source)
     labels = read_labels(spark, source)
-    train_same_song(lake, labels, chart, catalog)
-    master, records = SongMaster(lake, LinearModel.load(lake, MODEL)), on_days(both_feeds(chart, catalog), days)
-    master.update(records)
+    try:
+        model = LinearModel.load(lake, MODEL)
+    except FileNotFoundError:
+        train_same_song(lake, labels, chart, catalog)
+        model = LinearModel.load(lake, MODEL)
+    master, records = SongMaster(lake), on_days(both_feeds(chart, catalog), days)
+    master.update(records, model)
 
     table = lake.table(SONG_RECORDS)
     written = table.replace_days(master.resolve(records), days or ())
-    report_quality(lake, "song_master", label_agreement(labels.where(IS_HELD_OUT), table.read()))
+    report_quality(lake, "song_master", label_agreement(labels.where(IS_HELD_OUT), master.stored_records()))
     return table.read(written)
+
+
+def song_records(spark: SparkSession, lake_root: str, days: Sequence[date] | None = None) -> DataFrame:
+    """Read the song master's records, each under the id that its song has now, after all mergers since."""
+    return SongMaster(Lake.at(spark, lake_root)).stored_records(days)
+
+
+def song_redirects(spark: SparkSession, lake_root: str) -> DataFrame:
+    """List every song id that was ever issued, with the one that stands for it now."""
+    return SongMaster(Lake.at(spark, lake_root)).redirects()

@@ -40,9 +40,15 @@ class MergedTable:
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table as of its last finished merge, or just its part with the values in the columns of ``keys``."""
         live = _live(self._versions())
-        rows = self._rows(live) if keys is None else self._rows(live).join(keys, keys.columns, "left_semi")
+        rows = self._rows(live)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
         return self._combine(rows) if len(live) > 1 else rows
 
+    def read_unmerged(self) -> DataFrame:
+        """The stored rows as they lie, with a key in up to each folder. This is a plain scan, to search for keys."""
+        return self._rows(_live(self._versions()))
+
     def append(self, rows: DataFrame) -> None:
         """Merge a batch that has no label of its own. This suits tables that a repeated batch does not change."""
         self.merge(len(self._versions()), rows)
