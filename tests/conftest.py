@@ -42,16 +42,22 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(key, value)
 
 
+def _test_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_source() -> str:
     """Four weeks of both feeds, with the flaws of real deliveries."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _test_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_source() -> str:
     """Ten times the sample: enough rows to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _test_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
