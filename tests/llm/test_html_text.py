@@ -49,6 +49,7 @@ TABLES = {
     "<td>no table</td>": "no table",
 }
 PAGES = SPACING | VISIBILITY | LISTS | TABLES
+TAG_FORMS = ["<{}>", "</{}>", "<{} colspan=2 rowspan=0>"]
 VISIBLE_TAGS = "p div b a span ul ol li table tr td tbody caption pre h1 br dl dd select option svg button".split()
 
 
@@ -57,7 +58,7 @@ def test_a_page_is_rendered_as_a_reader_sees_it(html):
     assert render(parse_html(html)) == PAGES[html]
 
 
-@given(st.lists(st.tuples(st.sampled_from(["<{}>", "</{}>", "<{} colspan=2 rowspan=0>"]), st.sampled_from(VISIBLE_TAGS))))
+@given(st.lists(st.tuples(st.sampled_from(TAG_FORMS), st.sampled_from(VISIBLE_TAGS))))
 @settings(deadline=None, database=None, max_examples=1000)
 def test_no_tag_soup_loses_or_repeats_visible_text(tags):
     html = "".join(f"{form.format(tag)} w{number}w " for number, (form, tag) in enumerate(tags))

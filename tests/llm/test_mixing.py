@@ -49,7 +49,7 @@ def assert_meets_targets(mix: list, rows: list[tuple]) -> None:
 def test_seats_go_by_highest_quotients(spark):
     random = Random(1)
     districts = [([0, 0], 3), ([5, 5, 5], 2), ([7], 0), ([10**6, *[1] * 30], 40), ([1000, *[30] * 30], 20)]
-    districts += [([random.randrange(50) for _ in range(random.randint(1, 9))], random.randrange(99)) for _ in range(60)]
+    districts += [(random.choices(range(50), k=random.randint(1, 9)), random.randrange(99)) for _ in range(60)]
     expected = [
         (district, party, votes[party], house, seats)
         for district, (votes, house) in enumerate(districts)

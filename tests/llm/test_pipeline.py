@@ -23,7 +23,7 @@ def corpus(spark, tmp_path_factory) -> str:
     rows = [*clean, *[(doc_id, text, "aa", "web") for doc_id, text in enumerate(planted, GARBLED)], *awkward_rows()]
     tables = {
         "documents": with_clashing_columns(documents(spark, rows)),
-        "labels": small_table(spark, [(doc_id, 1, 0) for doc_id in CLEAN[:100]], "doc_id bigint, quality int, toxic int"),
+        "labels": small_table(spark, [(each, 1, 0) for each in CLEAN[:100]], "doc_id bigint, quality int, toxic int"),
         "benchmark": small_table(spark, [(1, item)], "item_id bigint, text string"),
     }
     for name, table in tables.items():
@@ -49,7 +49,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus, monkeypat
     assert given - good == Counter([GARBLED, 1, 2, 3, None])
     assert good - distinct == Counter([COPY, NEAR_COPY, 5])
     assert distinct - clean == Counter([LEAK])
-    assert set(mixed) <= set(clean) and max(mixed.values()) == 3
+    assert set(mixed) <= set(clean) and max(mixed[doc_id] / clean[doc_id] for doc_id in mixed) == 3
     assert Counter(row.doc_id for row in records) == mixed
     assert read_token_records(spark, records[0].folder).count() == len(records)
 

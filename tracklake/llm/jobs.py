@@ -20,21 +20,21 @@ from tracklake.llm.vector_search import exact_top_k, fixed_point
 from tracklake.sources.scratch import TemporaryFolder
 
 
-def attention_scores(spark: SparkSession, corpus: str) -> DataFrame:
+def attention_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's log10 probability under models that learn from nine tenths of the corpus."""
-    scores = score_documents(read_table(spark, corpus, "documents"), trains=~is_held_out(10))
+    scores = score_documents(read_table(spark, source, "documents"), trains=~is_held_out(10))
     measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords", "perplexity"]
     return scores.select("doc_id", is_held_out(10).alias("held_out"), *measures)
 
 
-def license_report(spark: SparkSession, corpus: str) -> DataFrame:
+def license_report(spark: SparkSession, source: str) -> DataFrame:
     """Each document's licenses and best match, and where the core phrases stand in it."""
 
     def labels(spans: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
 
     core = F.filter("spans", lambda span: span["template"] < len(CORE_PHRASES))
-    return scan_licenses(read_table(spark, corpus, "documents")).select(
+    return scan_licenses(read_table(spark, source, "documents")).select(
         "doc_id",
         "n_words",
         F.size(core).cast("bigint").alias("n_base"),
@@ -46,49 +46,49 @@ def license_report(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
-def nearest_vectors(spark: SparkSession, corpus: str) -> DataFrame:
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """For every twentieth embedding the twenty others of the highest inner product, in steps of 1/64."""
-    vectors = read_table(spark, corpus, "embeddings").select("vec_id", fixed_point("embedding", 64).alias("vector"))
+    vectors = read_table(spark, source, "embeddings").select("vec_id", fixed_point("embedding", 64).alias("vector"))
     return exact_top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
-def near_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group, where documents that share nine tenths of their three-word shingles are linked."""
-    groups = near_duplicate_groups(read_table(spark, corpus, "documents"), shingle_words=3, threshold=0.9)
+    groups = near_duplicate_groups(read_table(spark, source, "documents"), shingle_words=3, threshold=0.9)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def quality_report(spark: SparkSession, corpus: str) -> DataFrame:
+def quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Each document's perplexity, the limits for its language, and whether to keep it."""
-    trusted = trusted_ids(read_table(spark, corpus, "labels"))
-    return classify_quality(read_table(spark, corpus, "documents"), trusted).drop("key")
+    trusted = trusted_ids(read_table(spark, source, "labels"))
+    return classify_quality(read_table(spark, source, "documents"), trusted).drop("key")
 
 
-def contamination_report(spark: SparkSession, corpus: str) -> DataFrame:
+def contamination_report(spark: SparkSession, source: str) -> DataFrame:
     """The benchmark items that each document holds."""
-    return flag_contaminated(read_table(spark, corpus, "documents"), read_table(spark, corpus, "benchmark"))
+    return flag_contaminated(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
 
 
-def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """The words taken of each document by a mix as large as the corpus, under :func:`cycling_weights`."""
-    docs = read_table(spark, corpus, "documents")
+    docs = read_table(spark, source, "documents")
     mix = mix_sources(docs, cycling_weights(docs))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def token_records(spark: SparkSession, corpus: str) -> DataFrame:
+def token_records(spark: SparkSession, source: str) -> DataFrame:
     """A trial export of all documents to a temporary folder. See :func:`export_tokens`."""
-    return export_tokens(read_table(spark, corpus, "documents"), TemporaryFolder(spark).path)
+    return export_tokens(read_table(spark, source, "documents"), TemporaryFolder(spark).path)
 
 
-def page_texts(spark: SparkSession, corpus: str) -> DataFrame:
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The title and visible text of each web page."""
-    return extract_text(read_table(spark, corpus, "pages"))
+    return extract_text(read_table(spark, source, "pages"))
 
 
-def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Each document's language by a model that learns from four fifths of the corpus."""
-    docs = read_table(spark, corpus, "documents")
+    docs = read_table(spark, source, "documents")
     predictions = identify_languages(docs, train_language_model(docs.where(~is_held_out(5))))
     return predictions.select("doc_id", is_held_out(5).alias("held_out"), "lang_pred", "score")
 
@@ -104,3 +104,20 @@ def export_tokens(docs: DataFrame, folder: str) -> DataFrame:
     write_token_records(docs, folder)
     records = read_token_records(docs.sparkSession, folder)
     return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "shard", "record")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        attention_scores,
+        license_report,
+        nearest_vectors,
+        near_duplicates,
+        quality_report,
+        contamination_report,
+        source_mix,
+        token_records,
+        page_texts,
+        document_languages,
+    )
+}

@@ -18,6 +18,9 @@ WITH RECURSIVE numbered AS (
     UNION
     SELECT reachable.doc_id, other_id FROM reachable JOIN links ON reached = links.doc_id
 )
-SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(reached) AS component_id
-FROM reachable LEFT JOIN (SELECT DISTINCT doc_id, size FROM sets) USING (doc_id)
+SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(reached) AS component_id,
+    coalesce(max(others), 0) AS n_links
+FROM reachable
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM sets) USING (doc_id)
+LEFT JOIN (SELECT doc_id, count(*) - 1 AS others FROM links GROUP BY doc_id) USING (doc_id)
 GROUP BY doc_id
