@@ -1,4 +1,4 @@
-"""The binary format of token sequences, and a reader for training loops that need no Spark.
+"""The binary format of token sequences, and a reader for training loops that run no Spark session.
 
 A shard is two files, all little-endian. ``<shard>.records`` holds one frame per sequence::
 
@@ -19,7 +19,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyarrow import fs
+
+from tracklake.sources.task_files import TaskFiles
 
 _LENGTH, _CHECKSUM, _HEADER = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<q?B")
 _MASK_OFFSET = 0xA282EAD8
@@ -44,8 +45,8 @@ def masked_checksum(data: bytes) -> bytes:
 class ShardWriter:
     """Appends frames to a new shard. The index is written last, so a shard that has one is whole."""
 
-    def __init__(self, shard: str):
-        self._files, self._path = _open_store(shard)
+    def __init__(self, shard: str, files: TaskFiles = TaskFiles()):
+        self._files, self._path = files.locate(shard)
         self._stream = self._files.open_output_stream(f"{self._path}.records", buffer_size=_BUFFER_BYTES)
         self._offsets = array("Q", [0])
 
@@ -70,8 +71,8 @@ class ShardWriter:
 class ShardReader:
     """The records of a shard: by number, in order, or shuffled. Every read verifies both checksums."""
 
-    def __init__(self, shard: str):
-        self._files, self._path = _open_store(shard)
+    def __init__(self, shard: str, files: TaskFiles = TaskFiles()):
+        self._files, self._path = files.locate(shard)
         with self._files.open_input_stream(f"{self._path}.index") as index:
             self._offsets = np.frombuffer(index.read(), "<u8").tolist()
         self._file = self._files.open_input_file(f"{self._path}.records")
@@ -111,10 +112,3 @@ class ShardReader:
             raise CorruptRecord(f"record {number} of {self._path}.records is damaged")
         doc_id, has_id, width = _HEADER.unpack_from(payload)
         return Record(doc_id if has_id else None, np.frombuffer(payload, f"<u{width}", offset=_HEADER.size))
-
-
-def _open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Hadoop writes it."""
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

@@ -22,6 +22,7 @@ from tracklake.llm.record_files import Record, ShardReader, ShardWriter
 from tracklake.llm.subwords import BYTE_BPE, text_encoder, vocabulary_file, vocabulary_size
 from tracklake.operators.workers import map_batches
 from tracklake.sources import storage
+from tracklake.sources.task_files import TaskFiles
 
 MANIFEST_COLUMNS = "shard int, name string, n_records bigint, n_tokens bigint"
 
@@ -42,14 +43,14 @@ def write_token_records(
     spark, path = docs.sparkSession, vocabulary_file(tokenizer)
     id_type = np.dtype("<u2" if max(vocabulary_size(path) - 1, end_id) < 1 << 16 else "<u4")
     storage.make_folder(spark, folder)
-    root = storage.qualified(spark, folder)
+    root, files = storage.qualified(spark, folder), TaskFiles.of(spark)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         if (first := next(batches, None)) is None:
             return
         shard, encode = TaskContext.get().partitionId(), text_encoder(path)
         name, n_records, n_tokens = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}", 0, 0
-        with ShardWriter(f"{root}/{name}") as writer:
+        with ShardWriter(f"{root}/{name}", files) as writer:
             for batch in chain([first], batches):
                 encoded = encode(batch["text"])
                 ended = np.insert(encoded.values.astype(id_type), encoded.bounds[1:], end_id)
@@ -80,12 +81,12 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids`` holds the tokens as little-endian unsigned 32-bit integers. A damaged file fails the job.
     """
-    root = storage.qualified(spark, folder)
+    root, files = storage.qualified(spark, folder), TaskFiles.of(spark)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             start, number = entry["start"], 0
-            with ShardReader(f"{root}/{entry['name']}") as reader:
+            with ShardReader(f"{root}/{entry['name']}", files) as reader:
                 for records in _bundles(iter(reader)):
                     lengths = np.array([len(record.ids) for record in records])
                     ids = Ragged.of_lengths(np.concatenate([record.ids for record in records], dtype="<u4"), lengths)
