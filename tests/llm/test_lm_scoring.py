@@ -34,10 +34,10 @@ def next_probability(model: AttentionModel, before: list[int], token: int) -> fl
     """One prediction worked out on its own, from the context that its window gives it."""
     context = ([END] * (SIZES.overlap + 1) + before)[-(SIZES.overlap + 1 + len(before) % SIZES.stride) :]
     matrices = model.matrices
-    seen = matrices["embedding"][model.rows[context]]
-    attention = np.exp(seen @ (seen[-1] @ matrices["query"]) + matrices["distance_bias"][: len(seen)][::-1])
+    seen = matrices["embedding"].T[model.rows[context]]
+    attention = np.exp(seen @ (matrices["query"] @ seen[-1]) + matrices["distance_bias"][: len(seen)][::-1])
     gathered = attention / attention.sum() @ seen
-    odds = np.exp(seen[-1] @ matrices["own_output"] + gathered @ matrices["gathered_output"])
+    odds = np.exp(matrices["output"] @ np.concatenate([seen[-1], gathered]))
     return odds[model.classes[token]] / odds.sum() * math.exp(model.log_within_class[token])
 
 

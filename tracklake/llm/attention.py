@@ -42,18 +42,12 @@ class Architecture:
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
         return {
-            "embedding": (self.embedded + self.classes, self.width),
+            "embedding": (self.width, self.embedded + self.classes),
             "query": (self.width, self.width),
             "distance_bias": (self.window,),
-            "own_output": (self.width, self.classes),
-            "gathered_output": (self.width, self.classes),
+            "output": (self.classes, 2 * self.width),
         }
 
-    @cached_property
-    def distances(self) -> np.ndarray:
-        """How far each position of a window lies before each predicting one; negative if after it."""
-        return np.arange(self.overlap, self.window)[:, None] - np.arange(self.window)
-
     def unpack(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         """Views of a flat vector as the model's matrices."""
         ends = running_totals([np.prod(shape) for shape in self.shapes.values()])
@@ -62,11 +56,13 @@ class Architecture:
 
 @dataclass(frozen=True)
 class Windows:
-    """Overlapping windows over texts. Every subword of a text, and its end, is a target in exactly one."""
+    """Overlapping windows over texts. Every subword of a text, and its end, is a target in exactly one.
+
+    A line of ``spans`` is a window and the subword after it.
+    """
 
-    inputs: np.ndarray
-    targets: np.ndarray
-    is_target: np.ndarray
+    spans: np.ndarray
+    target_counts: np.ndarray
     owners: np.ndarray
 
     @classmethod
@@ -75,21 +71,21 @@ class Windows:
         counts = ids.lengths // sizes.stride + 1
         starts = running_totals(counts * sizes.stride + sizes.overlap + 1)
         line = np.full(starts[-1] + sizes.window + 1, end_id, np.int32)
-        line[ranges(starts[:-1] + sizes.overlap + 1, ids.lengths)] = ids.values
+        for text, (start, length) in enumerate(zip(starts + sizes.overlap + 1, ids.lengths)):
+            line[start : start + length] = ids[text]
         owners = np.repeat(np.arange(len(ids)), counts)
         done = ranges(np.zeros_like(counts), counts) * sizes.stride
         spans = sliding_window_view(line, sizes.window + 1)[starts[owners] + done]
-        is_target = np.arange(sizes.stride) <= (ids.lengths[owners] - done)[:, None]
-        return cls(spans[:, :-1], spans[:, sizes.overlap + 1 :], is_target, owners)
+        return cls(spans, np.minimum(ids.lengths[owners] + 1 - done, sizes.stride), owners)
 
     def __len__(self) -> int:
         return len(self.owners)
 
-    def __getitem__(self, chosen) -> Windows:
-        return Windows(self.inputs[chosen], self.targets[chosen], self.is_target[chosen], self.owners[chosen])
-
-    def batches(self, size: int) -> Iterator[Windows]:
-        return (self[start : start + size] for start in range(0, len(self), size))
+    def batches(self, size: int, shuffler: np.random.Generator | None = None) -> Iterator[Windows]:
+        order = shuffler.permutation(len(self)) if shuffler else np.arange(len(self))
+        for start in range(0, len(self), size):
+            chosen = order[start : start + size]
+            yield Windows(self.spans.take(chosen, axis=0), self.target_counts[chosen], self.owners[chosen])
 
 
 @dataclass(frozen=True)
@@ -153,67 +149,80 @@ class Adam:
 
 
 class _Pass:
-    """The forward pass over a batch of windows, which keeps what the backward pass needs."""
-
-    def __init__(self, model: AttentionModel, windows: Windows):
-        sizes, matrices = model.sizes, model.matrices
-        self.model, self.is_target = model, windows.is_target
-        self.by_window = (len(windows), sizes.stride, -1)
+    """The forward pass over a batch of windows, which keeps what the backward pass needs.
 
-        self.rows = model.rows.take(windows.inputs)
-        self.seen = matrices["embedding"].take(self.rows, axis=0)
-        self.own = self.seen[:, sizes.overlap :].reshape(-1, sizes.width)
-        self.queries = (self.own @ matrices["query"]).reshape(self.by_window)
-
-        causal_mask = np.exp(matrices["distance_bias"])[sizes.distances] * (sizes.distances >= 0)
-        self.attention = _bounded_exp(self.queries @ self.seen.mT)
-        self.attention *= causal_mask
-        self.attention /= _row_sums(self.attention)
-        self.gathered = (self.attention @ self.seen).reshape(-1, sizes.width)
+    Windows lie along the last axis of every array, so each operation runs over long rows. The causal mask is
+    applied by slicing: the attention of a position to later ones is never computed, and stays zero.
+    """
 
-        self.odds = _bounded_exp(self.own @ matrices["own_output"] + self.gathered @ matrices["gathered_output"])
-        self.totals = _row_sums(self.odds)
-        self.right = np.arange(0, self.odds.size, sizes.classes) + model.classes.take(windows.targets).ravel()
+    def __init__(self, model: AttentionModel, windows: Windows):
+        sizes, matrices, count = model.sizes, model.matrices, len(windows)
+        spans, dtype = windows.spans.T.astype(np.intp, order="C"), model.weights.dtype
+        self.model, self.rows = model, model.rows.take(spans[:-1])
+        self.is_target = (np.arange(sizes.stride)[:, None] < windows.target_counts).astype(dtype)
+
+        # The embeddings of all positions, and below them what the predicting ones have gathered.
+        state = np.empty((2 * sizes.width, sizes.window, count), dtype)
+        self.seen = matrices["embedding"].take(self.rows, axis=1, out=state[: sizes.width], mode="clip")
+        self.gathered = state[sizes.width :, sizes.overlap :]
+        self.features = state[:, sizes.overlap :].reshape(2 * sizes.width, -1)
+        self.queries = (matrices["query"] @ self.features[: sizes.width]).reshape(self.gathered.shape)
+
+        self.attention = np.zeros((sizes.stride, sizes.window, count), dtype)
+        for step, visible in self._steps():
+            scores = np.einsum("dw,djw->jw", self.queries[:, step], self.seen[:, :visible])
+            scores += matrices["distance_bias"][visible - 1 :: -1, None]
+            odds = _bounded_exp(scores)
+            attention = np.multiply(odds, 1 / odds.sum(axis=0), out=self.attention[step, :visible])
+            np.einsum("jw,djw->dw", attention, self.seen[:, :visible], out=self.gathered[:, step])
+
+        self.odds = _bounded_exp(matrices["output"] @ self.features)
+        self.totals = self.odds.sum(axis=0)
+        right_classes = model.classes.take(spans[sizes.overlap + 1 :]).ravel()
+        self.right = right_classes * len(self.totals) + np.arange(len(self.totals))
 
     def log_class_probabilities(self) -> np.ndarray:
-        logs = np.log(self.odds.take(self.right) / self.totals.ravel()).reshape(self.is_target.shape)
-        return _row_sums(logs * self.is_target).ravel()
+        logs = np.log(self.odds.take(self.right) / self.totals).reshape(self.is_target.shape)
+        return (logs * self.is_target).sum(axis=0, dtype=np.float64)
 
     def gradient(self) -> np.ndarray:
-        sizes, matrices = self.model.sizes, self.model.matrices
-        counted = self.is_target.astype(self.odds.dtype).reshape(-1, 1)
-        d_logits = self.odds * (counted / self.totals)
-        d_logits.ravel()[self.right] -= counted.ravel()
-
-        d_gathered = d_logits @ matrices["gathered_output"].T
-        d_scores = d_gathered.reshape(self.by_window) @ self.seen.mT
-        d_scores -= _row_sums(d_gathered * self.gathered).reshape(self.by_window)
-        d_scores *= self.attention
-        d_queries = (d_scores @ self.seen).reshape(-1, sizes.width)
-
-        d_seen = self.attention.mT @ d_gathered.reshape(self.by_window) + d_scores.mT @ self.queries
-        d_own = d_logits @ matrices["own_output"].T + d_queries @ matrices["query"].T
-        d_seen[:, sizes.overlap :] += d_own.reshape(self.by_window)
-        rows, row_count = self.rows.ravel(), len(matrices["embedding"])
-        d_embedding = [np.bincount(rows, column, row_count) for column in d_seen.reshape(-1, sizes.width).T]
-
-        parts = {
-            "embedding": np.transpose(d_embedding),
-            "query": self.own.T @ d_queries,
-            "distance_bias": np.bincount(np.maximum(sizes.distances, 0).ravel(), d_scores.sum(axis=0).ravel()),
-            "own_output": self.own.T @ d_logits,
-            "gathered_output": self.gathered.T @ d_logits,
-        }
-        return np.concatenate([parts[name].ravel() for name in matrices], dtype=self.odds.dtype)
+        sizes, matrices, counted = self.model.sizes, self.model.matrices, self.is_target.ravel()
+        gradient = np.zeros_like(self.model.weights)
+        parts = sizes.unpack(gradient)
+
+        d_logits = np.multiply(self.odds, counted / self.totals, out=self.odds)
+        d_logits.ravel()[self.right] -= counted
+        parts["output"][:] = d_logits @ self.features.T
+        d_own, d_gathered = (matrices["output"].T @ d_logits).reshape(2, *self.gathered.shape)
+
+        d_scores, d_queries = np.empty_like(self.attention), np.empty_like(self.queries)
+        mean_effects = np.einsum("diw,diw->iw", d_gathered, self.gathered)
+        for step, visible in self._steps():
+            effects = np.einsum("dw,djw->jw", d_gathered[:, step], self.seen[:, :visible], out=d_scores[step, :visible])
+            effects -= mean_effects[step]
+            effects *= self.attention[step, :visible]
+            parts["distance_bias"][visible - 1 :: -1] += np.einsum("jw->j", effects)
+            np.einsum("jw,djw->dw", effects, self.seen[:, :visible], out=d_queries[:, step])
+        d_queries = d_queries.reshape(sizes.width, -1)
+        parts["query"][:] = d_queries @ self.features[: sizes.width].T
+
+        d_seen = np.empty_like(self.seen)
+        for position in range(sizes.window):
+            later = slice(max(position - sizes.overlap, 0), None)
+            np.einsum("iw,diw->dw", self.attention[later, position], d_gathered[:, later], out=d_seen[:, position])
+            d_seen[:, position] += np.einsum("iw,diw->dw", d_scores[later, position], self.queries[:, later])
+        d_own += (matrices["query"].T @ d_queries).reshape(d_own.shape)
+        d_seen[:, sizes.overlap :] += d_own
+        for d_embedding, of_positions in zip(parts["embedding"], d_seen):
+            d_embedding[:] = np.bincount(self.rows.ravel(), of_positions.ravel(), len(d_embedding))
+        return gradient
+
+    def _steps(self) -> Iterator[tuple[int, int]]:
+        """Each predicting position, and how many positions of its window it may attend to."""
+        return enumerate(range(self.model.sizes.overlap + 1, self.model.sizes.window + 1))
 
 
 def _bounded_exp(values: np.ndarray) -> np.ndarray:
     if values.max() > _MAX_EXPONENT or values.min() < -_MAX_EXPONENT:
         np.clip(values, -_MAX_EXPONENT, _MAX_EXPONENT, out=values)
     return np.exp(values, out=values)
-
-
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over a short last axis, which a matrix product takes several times faster than ``sum``."""
-    width = values.shape[-1]
-    return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(*values.shape[:-1], 1)

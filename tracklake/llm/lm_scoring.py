@@ -139,7 +139,7 @@ def _train_stage(encoded: DataFrame, start: AttentionModel, rate: float, seed: i
         optimizer = Adam(model.weights, rate)
         for batch in batches:
             windows = Windows.over(_ids(batch), model.end_id, model.sizes)
-            for step in windows[shuffler.permutation(len(windows))].batches(WINDOWS_PER_STEP):
+            for step in windows.batches(WINDOWS_PER_STEP, shuffler):
                 optimizer.step(model.gradient(step))
             trained_on += len(windows)
         yield sparse(np.append(model.weights, 1.0) * trained_on)

@@ -6,7 +6,7 @@ import base64
 import os
 import string
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -26,7 +26,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The first UTF-8 bytes of all characters that can count as white space.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_REMEMBERED_WORDS = 750_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 4096
 
 
@@ -50,8 +50,16 @@ def read_pieces(path: str) -> list[bytes]:
 def word_encoder(path: str) -> Callable[[pa.Array], Ragged]:
     """Encodes texts by a rank file, as their words with A to Z in lower case and one space before each."""
     ranks = {piece: rank for rank, piece in enumerate(read_pieces(path))}
-    encode = tiktoken.Encoding(path, pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    memo = _id_memo(lambda words: [encode(f" {word}") for word in words])
+    # No word holds a line break, so as a special token it parts the words that are encoded in one call.
+    encoding = tiktoken.Encoding(path, pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={"\n": len(ranks)})
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        lines = Ragged.of_texts(pc.binary_join_element_wise(" ", words, "\n", "")).values.tobytes().decode()
+        ids = encoding.encode_to_numpy(lines, allowed_special="all").view(np.int32)
+        is_break = ids == len(ranks)
+        return Ragged(ids, np.append(0, np.flatnonzero(is_break) + 1)).where(~is_break).to_lists()
+
+    memo = WordMemo(encode_words, _REMEMBERED_WORDS)
 
     def encode_texts(texts: pa.Array) -> Ragged:
         words, bounds = split_words(pc.ascii_lower(texts))
@@ -81,7 +89,7 @@ def text_encoder(path: str) -> Callable[[pa.Array], Ragged]:
         return lambda texts: Ragged.of_lists(_id_lists(encode, texts.fill_null("")))
 
     reserved = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-    memo = _id_memo(encode)
+    memo = WordMemo(partial(_id_lists, encode), _REMEMBERED_WORDS)
 
     def encode_texts(texts: pa.Array) -> Ragged:
         text = Ragged.of_texts(texts)
@@ -131,10 +139,6 @@ def _certain_splits(text: Ragged, reserved: list[bytes]) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _id_memo(encode: Callable[[list[str]], Iterable[list[int]]]) -> WordMemo:
-    return WordMemo(lambda words: _id_lists(encode, words), _REMEMBERED_WORDS)
-
-
 def _id_lists(encode: Callable[[list[str]], Iterable[list[int]]], words: pa.Array) -> pa.Array:
     parts = [pa.array([], pa.list_(pa.int32()))]
     for start in range(0, len(words), _WORDS_PER_CALL):

@@ -92,24 +92,49 @@ class WordMemo:
         self._compute, self._capacity = compute, capacity
         self._words = pa.array([], pa.string())
         self._results = compute(self._words)
+        # The remembered words' hashes in ascending order, and where each word lies.
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        results = pa.concat_arrays([self._results, self._compute(coded.dictionary[known:])])
-        self._words, self._results = coded.dictionary[: self._capacity], results[: self._capacity]
-        return results.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.string())
+        letters = Ragged.of_texts(distinct)
+        hashes = _hash_spans(letters.values, letters.bounds[:-1], letters.lengths)
+        by_hash = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[by_hash])
+
+        is_known = slots < len(self._hashes)
+        candidates = self._words.take(self._places[slots[is_known]])
+        is_known[is_known] = pc.equal(candidates, distinct.take(by_hash[is_known])).to_numpy(zero_copy_only=False)
+        new = by_hash[~is_known]
+        computed = self._compute(distinct.take(new))
+        results = pa.concat_arrays([self._results.take(self._places[slots[is_known]]), computed])
+        result_of = np.empty(len(distinct), np.int32)
+        result_of[np.concatenate([by_hash[is_known], new])] = np.arange(len(distinct))
+
+        if len(kept := new[: self._capacity - len(self._words)]):
+            gaps = slots[~is_known][: len(kept)]
+            self._hashes = np.insert(self._hashes, gaps, hashes[kept])
+            self._places = np.insert(self._places, gaps, len(self._words) + np.arange(len(kept)))
+            self._words = pa.concat_arrays([self._words, distinct.take(kept)])
+            self._results = pa.concat_arrays([self._results, computed[: len(kept)]])
+        return results.take(result_of[coded.indices.to_numpy()])
 
 
 def _hash_runs(text: Ragged, kinds: np.ndarray) -> Ragged:
-    """Hash the runs of bytes of one kind other than space, eight bytes at a time."""
+    """Hash the runs of bytes of one kind other than space."""
     is_cut = np.ones(len(kinds) + 1, bool)
     np.not_equal(kinds[1:], kinds[:-1], out=is_cut[1:-1])
     is_cut[text.bounds] = True
     cuts = np.flatnonzero(is_cut)
     runs = np.flatnonzero(kinds[cuts[:-1]])
     starts, lengths = cuts[runs], cuts[runs + 1] - cuts[runs]
-    eight_from = np.ndarray(len(kinds), "<u8", np.append(text.values, np.zeros(8, np.uint8)), strides=(1,))
+    return Ragged(_hash_spans(text.values, starts, lengths), np.searchsorted(starts, text.bounds))
+
+
+def _hash_spans(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash stretches of bytes, eight at a time."""
+    eight_from = np.ndarray(len(letters) + 1, "<u8", np.append(letters, np.zeros(8, np.uint8)), strides=(1,))
 
     def chunk_hashes(positions: np.ndarray, left: np.ndarray) -> np.ndarray:
         chunks = eight_from[positions] << (8 * np.maximum(8 - left, 0)).view(np.uint64)
@@ -122,4 +147,4 @@ def _hash_runs(text: Ragged, kinds: np.ndarray) -> Ragged:
     owners = long[skipped.owners]
     chunks = chunk_hashes(starts[owners] + skipped.values, lengths[owners] - skipped.values)
     hashes[long] += skipped.sums(chunks, np.uint64)
-    return Ragged(hashes, np.searchsorted(starts, text.bounds))
+    return hashes
