@@ -2,9 +2,10 @@
 
 1. Shingles get one global order, those of rare words first.
 2. Documents with equal sets become one class, so that copies cost nothing further.
-3. Two similar sets share a shingle among the first few of each. A shingle that opens several sets belongs
-   to the cell named after the least of them, so a family of near copies meets in a few cells rather than
-   once per shingle. Most sets share no such shingle and are never shuffled.
+3. Two similar sets share several shingles among the first few of each (Wang, Li and Feng, "Can We Beat the
+   Prefix Filtering?", 2012). Most sets do not share as many with all others together, and are never shuffled.
+   Of the rest, a shingle that opens several belongs to the cell named after the least of them, so a family of
+   near copies meets in a few cells rather than once per shingle.
 4. Each cell is joined with itself through a prefix tree; a large one in tiles of bounded size. A pair counts
    only in the cell of its first shared shingle. A tile reports a spanning forest and counts, never all pairs.
 5. Connected components join the forests.
@@ -33,6 +34,7 @@ from tracklake.operators.workers import map_batches
 # The shingles in a block of a cell. Each set counts as a few hundred at least, which bounds their number too.
 BLOCK_SHINGLES = 1 << 18
 _MIN_LOAD = 256
+_SPARE_PER_EXTENSION = 4
 _WORD_SLOTS = 1 << 21
 # A shingle is 64 bits: how common its words are, then its hash.
 _COMMONNESS_BITS = 7
@@ -67,7 +69,8 @@ def near_duplicate_groups(
     rows = summaries.selectExpr("key", "size", "set_id", "set_check", "struct(isnull(key.doc_id) AS no_id, key) AS own")
     equal_sets = rows.where("size > 0").groupBy("set_id", "set_check")
     classes = materialize(equal_sets.agg(F.min("own").alias("node"), F.count("*").alias("copies")))
-    members, measured = materialize_measured(_cell_members(summaries).join(classes, "set_id"), rows=F.count("*"))
+    candidates = materialize(_candidates(summaries))
+    members, measured = materialize_measured(_cell_members(candidates).join(classes, "set_id"), rows=F.count("*"))
     sets = _sets_of(texts, shingler, members.select("node.key"), measured["rows"])
     links = materialize(_join_tiles(_tiles(members, sets, block_shingles), bar))
 
@@ -135,29 +138,56 @@ def _shingle_sets(texts: pa.Array, width: int, levels: np.ndarray) -> Ragged:
 
 
 def _summaries(texts: DataFrame, shingler: Shingler, bar: Fraction) -> DataFrame:
-    """Per row the ``size`` of its set, a 128-bit digest of it, and the ``openers`` that any similar set has one of."""
+    """Per row the ``size`` of its set, a 128-bit digest of it, and its ``leading`` shingles.
+
+    A similar set can lack only ``spare`` of its shingles. So the first that they share is among the first
+    ``spare + 1``, its openers, and the first ``needed`` are among the leading ones of both.
+    """
+
+    def spare_of(sizes: np.ndarray) -> np.ndarray:
+        return sizes * (bar.denominator - bar.numerator) // bar.denominator
+
+    def extension_of(sizes: np.ndarray) -> np.ndarray:
+        return 1 + spare_of(sizes) // _SPARE_PER_EXTENSION
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             sets = shingler(batch["text"])
-            spare = sets.lengths * (bar.denominator - bar.numerator) // bar.denominator
-            counts = np.minimum(spare + 1, sets.lengths)
-            openers = sets.values[ranges(sets.bounds[:-1], counts)].view(np.int64)
+            spare = spare_of(sets.lengths)
+            counts = np.minimum(spare + extension_of(sets.lengths), sets.lengths)
+            leading = sets.values[ranges(sets.bounds[:-1], counts)].view(np.int64)
             yield {
                 "key": batch["key"],
                 "size": sets.lengths,
                 "set_id": scramble(sets.sums(sets.values, np.uint64)).view(np.int64),
                 "set_check": sets.sums(scramble(sets.values + GOLDEN), np.uint64).view(np.int64),
-                "openers": Ragged.of_lengths(openers, counts).to_lists(),
+                "leading": Ragged.of_lengths(leading, counts).to_lists(),
+                "spare": spare,
+                "needed": extension_of(sets.lengths - spare),
             }
 
-    columns = f"key {KEY_TYPE}, size bigint, set_id bigint, set_check bigint, openers array<bigint>"
-    return map_batches(texts, summarise, columns, sized_by="text")
+    columns = "size bigint, set_id bigint, set_check bigint, leading array<bigint>, spare int, needed int"
+    return map_batches(texts, summarise, f"key {KEY_TYPE}, {columns}", sized_by="text")
+
+
+def _candidates(summaries: DataFrame) -> DataFrame:
+    """The sets that share enough of their leading shingles with others, and those of their ``openers``."""
+    leading = summaries.selectExpr("set_id", "size", "spare", "needed", "posexplode(`leading`) AS (place, shingle)")
+    owners = leading.groupBy("shingle").agg((F.min("set_id") != F.max("set_id")).alias("several"))
+    shared = materialize(owners.where("several").select("shingle"))
+    marked = leading.selectExpr("set_id", "size", "needed", "shingle", "place <= spare AS opens")
+    return (
+        lookup(marked, shared, ["shingle"], "left_semi")
+        .groupBy("set_id", "size", "needed")
+        .agg(F.collect_set(F.struct("shingle", "opens")).alias("shared"))
+        .where("size(shared) >= needed")
+        .selectExpr("set_id", "size", "filter(shared, each -> each.opens).shingle AS openers")
+    )
 
 
-def _cell_members(summaries: DataFrame) -> DataFrame:
+def _cell_members(candidates: DataFrame) -> DataFrame:
     """Each set in each ``cell`` where it may have a partner, with its ``openers`` that belong to that cell."""
-    openings = summaries.select("set_id", "size", F.explode("openers").alias("opener"))
+    openings = candidates.select("set_id", "size", F.explode("openers").alias("opener"))
     cells = (
         openings.groupBy("opener")
         .agg(F.min("set_id").alias("cell"), F.max("set_id").alias("last"))
@@ -181,7 +211,7 @@ def _sets_of(texts: DataFrame, shingler: Shingler, wanted: DataFrame, count: int
             chosen = batch.filter(bloom.value.may_hold(batch["key"].field("digest").to_numpy()))
             yield {"key": chosen["key"], "shingles": shingler(chosen["text"]).to_binaries()}
 
-    return map_batches(texts, build, f"key {KEY_TYPE}, shingles binary", sized_by="text").distinct()
+    return map_batches(texts, build, f"key {KEY_TYPE}, shingles binary", sized_by="text").dropDuplicates(["key"])
 
 
 def _tiles(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
