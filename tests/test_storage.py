@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.files import data_files
 from tests.support.rows import day
-from tracklake.operators.lineage import materialize
+from tracklake.operators.lineage import materialize, release, self_cleaning
 from tracklake.sources.lake import Lake, TableSpec
 from tracklake.sources.merged import MergedTable
 from tracklake.sources.scratch import CHECKPOINT_SETTING, scratch_folder, short_lived_folders
@@ -98,6 +98,34 @@ def test_only_folders_taken_within_a_block_are_removed_at_its_end(spark):
     assert kept.count() == 3
 
 
+def files_exist(table) -> bool:
+    return all(Path(file.removeprefix("file://")).exists() for file in table.inputFiles())
+
+
+def test_release_removes_materialized_tables_and_no_others(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, stored = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(3))
+    release(given, stored)
+    assert files_exist(given) and not files_exist(stored)
+
+
+def test_a_filter_on_the_partitions_of_a_materialized_table_finds_its_rows(spark):
+    stored = materialize(spark.range(6).withColumn("part", F.expr("nullif(id % 3, 0)")), "part")
+    assert sorted(stored.where("part IS NULL OR part = 1").collect()) == [(0, None), (1, 1), (3, None), (4, 1)]
+
+
+def test_a_self_cleaning_operator_leaves_only_its_result_and_the_settings_as_they_were(spark):
+    steps, setting = [], "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    @self_cleaning
+    def doubled(rows):
+        steps.append(materialize(rows.repartition(2)))
+        return steps[0].selectExpr("id * 2 AS id")
+
+    assert sorted(doubled(spark.range(2)).collect()) == [(0,), (2,)]
+    assert not files_exist(steps[0]) and spark.conf.get(setting) == "false"
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -13,8 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-# Any JSON object can be read as this type, and nothing else can. Reading it copies no members.
-_ANY_OBJECT = "struct<_: string>"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_WHITE_SPACE = " \t\r\n"
 # Skips strings, punctuation and integers of up to 19 digits, and stops at a number of any other form.

@@ -20,13 +20,14 @@ _cleaning_callers: Counter[SparkSession] = Counter()
 _cleaning_lock = threading.Lock()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     """Write rows to the shared checkpoint folder and go on from there.
 
     Unlike an RDD checkpoint, a written table is pruned by column and has a true size, so later
     joins are planned on facts, and size estimates do not compound from one iteration to the next.
+    A filter on the columns that it is ``partitioned_by`` opens only the files that match.
     """
-    return _store(rows, TemporaryFolder(rows.sparkSession))
+    return _store(rows, TemporaryFolder(rows.sparkSession), *partitioned_by)
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
@@ -58,9 +59,9 @@ def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     return run
 
 
-def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+def _store(rows: DataFrame, folder: TemporaryFolder, *partitioned_by: str) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partitioned_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _folders[stored] = folder
     return stored
