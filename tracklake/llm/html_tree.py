@@ -57,6 +57,8 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*", re.ASCII)
 
 @dataclass(slots=True, eq=False)
 class Element:
+    """A tag and its attributes, both named in lower case, with the elements and texts within it."""
+
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)

@@ -32,6 +32,8 @@ class CorruptRecord(ValueError):
 
 
 class Record(NamedTuple):
+    """One sequence, whose ``ids`` are little-endian unsigned integers of any one width."""
+
     doc_id: int | None
     ids: np.ndarray
 
