@@ -172,12 +172,25 @@ def _summaries(texts: DataFrame, shingler: Shingler, bar: Fraction) -> DataFrame
 
 def _candidates(summaries: DataFrame) -> DataFrame:
     """The sets that share enough of their leading shingles with others, and those of their ``openers``."""
-    leading = summaries.selectExpr("set_id", "size", "spare", "needed", "posexplode(`leading`) AS (place, shingle)")
-    owners = leading.groupBy("shingle").agg((F.min("set_id") != F.max("set_id")).alias("several"))
-    shared = materialize(owners.where("several").select("shingle"))
-    marked = leading.selectExpr("set_id", "size", "needed", "shingle", "place <= spare AS opens")
+    by_shingle = summaries.select("set_id", F.explode("leading").alias("shingle")).groupBy("shingle")
+    owners = by_shingle.agg((F.min("set_id") != F.max("set_id")).alias("several"))
+    shared, measured = materialize_measured(owners.where("several").select("shingle"), rows=F.count("*"))
+    # The top bits of a shingle are not random, so lower ones are mixed into them for the filter.
+    hashes = shared.select(F.expr("shingle ^ shiftleft(shingle, 32) AS hash"))
+    bloom = summaries.sparkSession.sparkContext.broadcast(BloomFilter.of(hashes, "hash", measured["rows"]))
+
+    def maybe_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            leading = Ragged.of_lists(batch["leading"])
+            passed = bloom.value.may_hold(leading.values ^ leading.values << 32)
+            rows = batch.drop_columns("leading").take(leading.owners[passed])
+            opens = leading.places[passed] <= rows["spare"].to_numpy()
+            yield dict(zip(rows.schema.names, rows.columns)) | {"shingle": leading.values[passed], "opens": opens}
+
+    columns = "set_id bigint, size bigint, needed int, shingle bigint, opens boolean"
     return (
-        lookup(marked, shared, ["shingle"], "left_semi")
+        map_batches(summaries.drop("key", "set_check"), maybe_shared, columns, "leading", 1 << 18)
+        .join(shared, "shingle", "left_semi")
         .groupBy("set_id", "size", "needed")
         .agg(F.collect_set(F.struct("shingle", "opens")).alias("shared"))
         .where("size(shared) >= needed")
