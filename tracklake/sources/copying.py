@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from datetime import date
 
 import pyarrow as pa
+from pyarrow import fs
 
 from tracklake.operators.workers import map_batches
 from tracklake.sources import storage
@@ -30,21 +31,24 @@ def copy_days(source: DatedTable, target: DatedTable, days: Sequence[date]) -> N
     if not (TaskFiles.reach(origin) and TaskFiles.reach(destination)):
         target.replace_days(source.read(days), days)
         return
-    files = TaskFiles.of(spark)
+    (reading, original), (writing, duplicate) = map(TaskFiles.of(spark).locate, (origin, destination))
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for folder, name in zip(batch["folder"].to_pylist(), batch["name"].to_pylist()):
-                (reading, original), (writing, into) = (files.locate(f"{at}/{folder}") for at in (origin, destination))
                 # Readers skip names that start with a dot, so a copy that breaks off is never seen.
-                draft = f"{into}/.{uuid.uuid4().hex}"
-                with reading.open_input_file(f"{original}/{name}") as content, writing.open_output_stream(draft) as out:
-                    shutil.copyfileobj(content, out, _BUFFER_BYTES)
-                writing.move(draft, f"{into}/{name}")
+                draft = f"{duplicate}/{folder}/.{uuid.uuid4().hex}"
+                with reading.open_input_file(f"{original}/{folder}/{name}") as content:
+                    with writing.open_output_stream(draft) as out:
+                        shutil.copyfileobj(content, out, _BUFFER_BYTES)
+                writing.move(draft, f"{duplicate}/{folder}/{name}")
             yield {"files": [len(batch)]}
 
-    folders = [f"run_date={day}" for day in days]
-    names = [(folder, name) for folder in folders for name in storage.list_names(spark, f"{origin}/{folder}")]
-    wanted = small_table(spark, [each for each in names if each[1][0] not in "._"], "folder string, name string")
-    target.clear_days(days)
-    map_batches(wanted, copy, "files bigint").write.format("noop").mode("append").save()
+    target.clear_days(set(days) & set(target.days()))
+    wanted = []
+    for folder in (f"run_date={day}" for day in days):
+        writing.create_dir(f"{duplicate}/{folder}")
+        found = reading.get_file_info(fs.FileSelector(f"{original}/{folder}"))
+        wanted += [(folder, file.base_name) for file in found if file.base_name[0] not in "._"]
+    copied = map_batches(small_table(spark, wanted, "folder string, name string"), copy, "files bigint")
+    copied.write.format("noop").mode("append").save()
