@@ -6,11 +6,13 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +26,9 @@ Work = Callable[[Iterator[pa.RecordBatch]], Iterable[dict]]
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
+# In a Python worker: the stage of its last task, and what that stage has built.
+_stage: int | None = None
+_built: dict[tuple, object] = {}
 
 
 def map_batches(
@@ -39,6 +44,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _enter_stage(TaskContext.get().stageId())
         for result in work(_slices(batches, sized_by, slice_size) if sized_by else batches):
             arrays = [_as_array(result[field.name], field.type) for field in arrow_schema]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
@@ -46,6 +52,21 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def per_stage(build: Callable) -> Callable:
+    """Share what a function builds among the tasks that a worker runs for one stage of :func:`map_batches`.
+
+    Workers live as long as the application, so a plain cache would take its memory from all later stages.
+    """
+
+    @wraps(build)
+    def shared(*arguments):
+        if (build, arguments) not in _built:
+            _built[build, arguments] = build(*arguments)
+        return _built[build, arguments]
+
+    return shared
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable on the executors, whether or not it is installed there."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
@@ -62,6 +83,14 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def _enter_stage(stage: int) -> None:
+    global _stage
+    if stage != _stage:
+        _stage = stage
+        _built.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def _slices(batches: Iterator[pa.RecordBatch], column: str, slice_size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
