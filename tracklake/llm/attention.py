@@ -121,7 +121,7 @@ class AttentionModel:
     def with_weights(self, weights: np.ndarray) -> AttentionModel:
         return replace(self, weights=weights.astype(self.weights.dtype))
 
-    def log_probabilities(self, ids: Ragged, batch_windows: int = 512) -> np.ndarray:
+    def log_probabilities(self, ids: Ragged, batch_windows: int = 1000) -> np.ndarray:
         """The natural log probability of each text: of its subwords and then its end."""
         windows = Windows.over(ids, self.end_id, self.sizes)
         by_window = [_Pass(self, batch).log_class_probabilities() for batch in windows.batches(batch_windows)]

@@ -59,8 +59,9 @@ def score_documents(
 
     texts = docs.select(row_key("text").alias("key"), trains.alias("trains"), valid_text())
     base = unigram_scores(texts, texts.where("trains"))
-    encoded = materialize(_encode(texts, path))
-    model = train_model(encoded.where("trains"), end_id, sizes, learning_rates, seed)
+    stage = F.when(F.col("trains"), F.pmod("key.digest", F.lit(len(learning_rates))))
+    encoded = materialize(_encode(texts, path).withColumn("stage", stage), "stage")
+    model = train_model(encoded.where("stage IS NOT NULL"), end_id, sizes, learning_rates, seed)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -79,12 +80,11 @@ def score_documents(
 def train_model(
     encoded: DataFrame, end_id: int, sizes: Architecture, learning_rates: Sequence[float], seed: int
 ) -> AttentionModel:
-    """Fit a model to all encoded texts, which are dealt into one stage per learning rate."""
+    """Fit a model to all encoded texts, whose ``stage`` numbers the learning rate that they are read at."""
     contexts = _count_contexts(encoded, end_id)
     model = AttentionModel.untrained(sizes, contexts.sum(axis=1), _cluster(contexts, sizes.classes), seed)
-    stage_of_text = F.pmod("key.digest", F.lit(len(learning_rates)))
     for stage, rate in enumerate(learning_rates):
-        model = _train_stage(encoded.where(stage_of_text == stage), model, rate, seed + stage)
+        model = _train_stage(encoded.where(F.col("stage") == stage), model, rate, seed + stage)
     return model
 
 
