@@ -24,6 +24,8 @@ from tracklake.operators.workers import map_batches
 # Bounds the broadcast, at 16 bytes each.
 MAX_LOCAL_FEATURES = 2_000_000
 
+_LOOKUP_SLICE = 1 << 19
+
 
 def sum_weights(
     docs: DataFrame,
@@ -64,7 +66,7 @@ def sum_weights(
 
     columns = ", ".join(f"{name} {kind}" for name, kind in carried)
     columns += ", n_tokens bigint, n_local bigint, local_weight double, pending array<bigint>"
-    partial = materialize(map_batches(docs, look_up, columns, sized_by="text"))
+    partial = materialize(map_batches(docs, look_up, columns, "text", _LOOKUP_SLICE))
     lookups.destroy()
 
     joined = partial.select("key", F.explode("pending").alias("feature")).join(sharded, "feature")

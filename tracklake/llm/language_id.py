@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from tracklake.llm.lattice import Lattice, PieceTrie
 from tracklake.llm.subwords import MULTILINGUAL_RANKS, read_pieces, vocabulary_file
 from tracklake.llm.words import WordMemo, split_words, with_marks
 from tracklake.operators.lineage import materialize, release
-from tracklake.operators.workers import SLICE_SIZE, map_batches
+from tracklake.operators.workers import SLICE_SIZE, map_batches, per_stage
 
 UNDETERMINED = "und"
 # Bounds the model, which is broadcast: 400 kB per language with a vocabulary of 50,000.
@@ -109,7 +108,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(rows, predict, "doc_id bigint, lang_pred string, score double", "text", slice_size)
 
 
-@lru_cache(maxsize=1)
+@per_stage
 def _trie(path: str) -> PieceTrie:
     return PieceTrie(read_pieces(path))
 

@@ -6,7 +6,7 @@ import base64
 import os
 import string
 from collections.abc import Callable, Iterable
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -17,6 +17,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tracklake.llm.arrays import Ragged
 from tracklake.llm.words import WordMemo, split_words
+from tracklake.operators.workers import per_stage
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_BPE = "byte_bpe_50k.json"
@@ -46,7 +47,7 @@ def read_pieces(path: str) -> list[bytes]:
     return [piece for _, piece in ranked]
 
 
-@lru_cache(maxsize=1)
+@per_stage
 def word_encoder(path: str) -> Callable[[pa.Array], Ragged]:
     """Encodes texts by a rank file, as their words with A to Z in lower case and one space before each."""
     ranks = {piece: rank for rank, piece in enumerate(read_pieces(path))}
@@ -69,7 +70,7 @@ def word_encoder(path: str) -> Callable[[pa.Array], Ragged]:
     return encode_texts
 
 
-@lru_cache(maxsize=1)
+@per_stage
 def text_encoder(path: str) -> Callable[[pa.Array], Ragged]:
     """Encodes texts to exactly the ids that the tokenizer in a ``tokenizers`` file gives, adding no special ones.
 
