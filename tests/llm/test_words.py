@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -13,7 +13,7 @@ from tracklake.llm.bloom import BloomFilter
 from tracklake.llm.subwords import BYTE_BPE, text_encoder, vocabulary_file
 from tracklake.llm.words import WordMemo, token_hashes, word_hashes
 
-FRAGMENTS = [*"aB1é🌙.,!<|>' \n\t\r\x00\x1c\x85  　", "'s", "'re", "  ", "<|endoftext|>", "abcdefgh"]
+FRAGMENTS = [*"aB1é🌙.,!<|>' \n\t\r\x00\x1c\x85  　", "'s", "'re", "  ", "\n\n", "<|endoftext|>", "abcdefgh"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=12)
 
 
@@ -23,7 +23,7 @@ def tokens_of(text: str | None) -> list[str]:
 
 @pytest.mark.parametrize(("hashes_of", "split"), [(word_hashes, words_of), (token_hashes, tokens_of)])
 @given(texts=TEXTS)
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 def test_hashes_are_equal_exactly_where_words_are(hashes_of, split, texts):
     hashes = hashes_of(pa.array(["cut off", *texts], pa.string())[1:])
     words = [word for text in texts for word in split(text)]
@@ -36,7 +36,8 @@ def test_encoding_by_parts_gives_the_ids_of_the_whole_text(file):
     tokenizer, encode = Tokenizer.from_file(vocabulary_file(file)), text_encoder(vocabulary_file(file))
 
     @given(TEXTS)
-    @settings(deadline=None, database=None, max_examples=500)
+    @example(["ends blank\n\n", "next"])
+    @settings(deadline=None, derandomize=True, max_examples=500)
     def check(texts):
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert encode(pa.array(texts, pa.string())).to_lists().to_pylist() == expected

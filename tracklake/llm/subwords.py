@@ -131,12 +131,12 @@ def _certain_splits(text: Ragged, reserved: list[bytes]) -> np.ndarray:
     as_right[list(set(range(256)) - {*_SPACE_LEADS, *[token[0] for token in reserved]})] = word_start
     as_right[list(set(string.punctuation.encode()).difference(*reserved))] |= punctuation
 
-    meeting = as_left[text.values[:-1]] & as_right[text.values[1:]]
-    is_last_space = meeting == space
     is_cut = np.zeros(len(text.values) + 1, bool)
-    is_cut[1:-1] = (meeting > 0) & (text.values[:-1] != ord(" "))
-    is_cut[:-2] |= is_last_space
     is_cut[text.bounds] = True
+    # The last byte of one text does not meet the first of the next.
+    meeting = (as_left[text.values[:-1]] & as_right[text.values[1:]]) * ~is_cut[1:-1]
+    is_cut[1:-1] |= (meeting > 0) & (text.values[:-1] != ord(" "))
+    is_cut[:-2] |= meeting == space
     return np.flatnonzero(is_cut)
 
 
