@@ -46,6 +46,7 @@ TABLES = {
     "<table><td>日本<td>a<br>b<tr><td>x<td>c</table>": "日本  a\n      b\nx     c",
     "<table>stray<tfoot><td>f<thead><td>h<tbody><tr hidden><td>x<tr><td>b</table>": "stray\nh\nb\nf",
     "<table><td>a<td><table><td>b<td>c<tr><td>d</table><td>e</table>": "a  b  c  e\n   d",
+    "<table><tr><b>a<p>b</b>c<td>d</table>": "a\n\nbc\n\nd",
     "<td>no table</td>": "no table",
 }
 PAGES = SPACING | VISIBILITY | LISTS | TABLES
@@ -59,7 +60,7 @@ def test_a_page_is_rendered_as_a_reader_sees_it(html):
 
 
 @given(st.lists(st.tuples(st.sampled_from(TAG_FORMS), st.sampled_from(VISIBLE_TAGS))))
-@settings(deadline=None, database=None, max_examples=1000)
+@settings(deadline=None, derandomize=True, max_examples=1000)
 def test_no_tag_soup_loses_or_repeats_visible_text(tags):
     html = "".join(f"{form.format(tag)} w{number}w " for number, (form, tag) in enumerate(tags))
     text = render(parse_html(html))

@@ -57,7 +57,7 @@ def families() -> list[tuple]:
     st.sets(st.integers(0, 9)),
     st.sampled_from([1, 30]),
 )
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 def test_the_tree_reports_the_pairs_whose_first_shared_element_is_an_opener(sets, threshold, openers, stretch):
     sets = [{element * stretch + step for element in each for step in range(stretch)} for each in sets]
     openers = [opener * stretch for opener in openers]

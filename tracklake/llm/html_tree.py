@@ -150,10 +150,12 @@ class _TreeBuilder:
     def _end_around_blocks(self, tag: str) -> None:
         """End formatting in which blocks are still open: they move out of it, and what they hold stays formatted."""
         if depth := self._find({tag}, _SCOPE):
-            formatting = self.open.pop(depth)
-            if formatting.children[-1:] == self.open[depth : depth + 1]:
-                self.open[depth - 1].children.append(formatting.children.pop())
-            for element in self.open[depth:]:
+            formatting, *inside = self.open[depth:]
+            del self.open[depth:]
+            if formatting.children[-1:] == inside[:1]:
+                self._insert(formatting.children.pop())
+            self.open += inside
+            for element in inside:
                 done = len(element.children) - (element is not self.open[-1])
                 if formatting.attributes and done > 0:
                     element.children[:done] = [Element(tag, formatting.attributes, element.children[:done])]
