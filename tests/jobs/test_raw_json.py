@@ -37,7 +37,7 @@ def stored_text(folder: str) -> str:
 
 
 @given(st.lists(st.sampled_from(JSON_FRAGMENTS), max_size=6).map("".join), st.sampled_from(["%s", "[%s]", "{%s}"]))
-@settings(deadline=None, database=None, max_examples=2000)
+@settings(deadline=None, derandomize=True, max_examples=2000)
 def test_entries_are_cut_from_exactly_the_texts_that_are_json(inner, frame):
     for text, keys in ((frame % inner, ()), (frame % inner, ("a",)), (f'{{"b": 1, "a": {frame % inner}}}', ("a",))):
         try:
