@@ -10,7 +10,14 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import words_of
 from tracklake.llm.bloom import BloomFilter
-from tracklake.llm.subwords import BYTE_BPE, text_encoder, vocabulary_file
+from tracklake.llm.subwords import (
+    BYTE_BPE,
+    MULTILINGUAL_RANKS,
+    read_pieces,
+    text_encoder,
+    vocabulary_file,
+    word_encoder,
+)
 from tracklake.llm.words import WordMemo, token_hashes, word_hashes
 
 FRAGMENTS = [*"aB1é🌙.,!<|>' \n\t\r\x00\x1c\x85  　", "'s", "'re", "  ", "\n\n", "<|endoftext|>", "abcdefgh"]
@@ -45,6 +52,14 @@ def test_encoding_by_parts_gives_the_ids_of_the_whole_text(file):
     check()
 
 
+def test_word_ids_spell_the_words_however_long_these_are():
+    path = vocabulary_file(MULTILINGUAL_RANKS)
+    texts, pieces = ["It's\tÉTÉ\n\n🌙 ", None, "\xa0" * 1_100_000 + "x", "a" * 200_000], read_pieces(path)
+    encoded = word_encoder(path)(pa.array(texts)).to_lists().to_pylist()
+    spelt = [b"".join(pieces[each] for each in ids).decode() for ids in encoded]
+    assert spelt == ["".join(f" {word}" for word in words_of(text)) for text in texts]
+
+
 def test_a_full_memo_still_gives_every_result():
     memo = WordMemo(pc.utf8_length, capacity=2)
     for words in (["a", "bb", "ccc", "a"], ["dddd", "ccc", "bb"], []):

@@ -23,8 +23,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_BPE = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# The pattern by which byte-level BPE vocabularies split a text before merging.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern by which byte-level BPE vocabularies split a text before merging. Single words do not need its
+# look-ahead after white space, which exhausts the matcher on a very long run of no-break spaces.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 # The first UTF-8 bytes of all characters that can count as white space.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _REMEMBERED_WORDS = 1_000_000
