@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import wraps
@@ -13,11 +13,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tracklake.sources.scratch import TemporaryFolder, short_lived_folders
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go when their action ends, and Python gets its rows in batches that take little memory.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
-_cleaning_callers: Counter[SparkSession] = Counter()
-_cleaning_lock = threading.Lock()
+# For each session, what each caller that is running found the settings to be. The first found the user's own.
+_found_settings: dict[SparkSession, list[dict[str, str]]] = defaultdict(list)
+_settings_lock = threading.Lock()
 
 
 def materialize(rows: DataFrame, *partitioned_by: str) -> DataFrame:
@@ -53,7 +58,7 @@ def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     @wraps(operator)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
         folder = TemporaryFolder(rows.sparkSession)
-        with short_lived_folders(), _prompt_shuffle_cleanup(rows.sparkSession):
+        with short_lived_folders(), _frugal_settings(rows.sparkSession):
             return _store(operator(rows, *args, **options), folder)
 
     return run
@@ -68,16 +73,18 @@ def _store(rows: DataFrame, folder: TemporaryFolder, *partitioned_by: str) -> Da
 
 
 @contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files when it ends, until the last concurrent caller leaves."""
-    with _cleaning_lock:
-        switched_here = _cleaning_callers[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP) != "true"
-        _cleaning_callers[spark] += switched_here
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _frugal_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings until the last of any concurrent callers leaves."""
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+
+    with _settings_lock:
+        _found_settings[spark].append({key: spark.conf.get(key) for key in _FRUGAL_SETTINGS})
+        apply(_FRUGAL_SETTINGS)
     try:
         yield
     finally:
-        with _cleaning_lock:
-            _cleaning_callers[spark] -= switched_here
-            if switched_here and not _cleaning_callers[spark]:
-                spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        with _settings_lock:
+            apply(_found_settings[spark].pop())
