@@ -6,8 +6,10 @@ import pytest
 from tests.llm.support import corpus_database, with_clashing_columns
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tracklake.llm.jobs import nearest_vectors
-from tracklake.llm.vector_search import exact_top_k, fixed_point
+from tracklake.llm.vector_files import VectorFile, write_vector_file
+from tracklake.llm.vector_search import Leaders, exact_top_k, fixed_point, search_file
 from tracklake.sources.small_tables import small_table
+from tracklake.sources.task_files import TaskFiles
 from tracklake.statements import statement
 
 COLUMNS = "vec_id bigint, vector array<bigint>"
@@ -35,6 +37,32 @@ def test_many_files_and_query_blocks_give_the_exact_ranking_with_its_ties(spark,
     assert_same_rows(found.collect(), brute_force(vectors, vectors[::15], 7))
 
 
+@pytest.mark.parametrize("greatest", [0, 127, 128, 2**15, 2**31 - 1])
+@pytest.mark.parametrize("cell_bits", [1, 3, 8])
+def test_a_file_gives_back_its_vectors_and_bounds_their_scores(tmp_path, greatest, cell_bits):
+    exact = np.random.default_rng(cell_bits).integers(-greatest, greatest + 1, (37, 5))
+    exact[0, :2], queries = (greatest, -greatest), np.arange(-7, 8).reshape(3, 5)
+    write_vector_file(f"{tmp_path}/block", TaskFiles(), np.arange(37), exact, cell_bits)
+    with VectorFile(f"{tmp_path}/block", TaskFiles(), page_bytes=50) as file:
+        least, most = file.score_bounds(queries)
+        assert (least <= queries @ exact.T).all() and (queries @ exact.T <= most).all()
+        assert np.array_equal(file.read(np.arange(37)[::-1]), exact[::-1])
+
+
+def test_exact_vectors_are_read_only_where_their_cells_leave_a_doubt(tmp_path):
+    exact = np.random.default_rng(3).integers(-1000, 1000, (4000, 8))
+    write_vector_file(f"{tmp_path}/long", TaskFiles(), np.arange(4000), exact, cell_bits=6)
+    write_vector_file(f"{tmp_path}/short", TaskFiles(), np.arange(4000, 8000), exact // 4, cell_bits=6)
+    leaders, fetched = [Leaders()], []
+    for name in ("long", "short"):
+        with VectorFile(f"{tmp_path}/{name}", TaskFiles(), page_bytes=1) as file:
+            leaders = list(search_file(file, np.array([0]), exact[:1], leaders, k=5))
+            fetched.append(file.fetched_pages.sum())
+    vectors = list(enumerate(exact.tolist()))
+    assert leaders[0].ids.tolist() == [vec_id for _, _, vec_id, _ in brute_force(vectors, vectors[:1], 5)]
+    assert fetched[0] <= 40 and fetched[1] == 0
+
+
 def test_awkward_vectors(spark):
     usable = [(1, [1, 2]), (2, [3]), (2, [3]), (3, []), (4, [-1, 5, 9])]
     unusable = [(None, [9, 9]), (5, None), (6, [1, None]), (7, [2**40, 0])]

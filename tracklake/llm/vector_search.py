@@ -5,14 +5,17 @@ High-Dimensional Spaces", 1998. Each dimension is cut into cells that hold equal
 the cell numbers bounds every score from both sides. Exact vectors are then read from the best bound down,
 until no unread one could reach the k-th score. For a similarity, the best bound is the upper one.
 
-Vectors and queries are dealt into blocks of a fixed size, and each task searches one file for one block of
-queries, so neither side is collected or broadcast.
+Vectors and queries are dealt into blocks of a fixed size, so neither side is collected or broadcast. The files
+are written once to the shared folder and never shuffled. A task takes one block of queries through a stripe of
+them, and the scores that it has found in one file rule out most vectors of the next.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +23,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import Ragged
+from tracklake.llm.vector_files import VectorFile, write_vector_file
 from tracklake.operators.joins import row_spread
 from tracklake.operators.lineage import materialize, materialize_measured, self_cleaning
 from tracklake.operators.ranking import top_k
 from tracklake.operators.workers import map_batches
+from tracklake.sources import storage
+from tracklake.sources.scratch import TemporaryFolder
+from tracklake.sources.task_files import TaskFiles
 
 # The components in a file and in a block of queries, and the scores that a task bounds at once.
 FILE_COMPONENTS = 1 << 19
 QUERY_COMPONENTS = 1 << 17
 _BOUNDS_AT_ONCE = 1 << 20
+MAX_STRIPE_FILES = 64
 
-_FILE_COLUMNS = "file int, ids array<bigint>, cells binary, lows array<bigint>, highs array<bigint>, exact binary"
+
+class Leaders(NamedTuple):
+    """The best vectors that a query has met so far, best first."""
+
+    ids: np.ndarray = np.empty(0, np.int64)
+    scores: np.ndarray = np.empty(0, np.int64)
 
 
 def fixed_point(vector: str, scale: int) -> Column:
@@ -53,80 +66,98 @@ def exact_top_k(
     Both tables have a ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and a query never
     finds its own id. Shorter vectors count as padded with zeros. A row takes no part if its id, its vector
     or a component is null, or if its length is 2**31 or more, where a score could overflow. Repeated vectors
-    each take a rank. Repeated queries count once, and different ones under one id share one ranking.
+    each take a rank. Repeated queries count once, and different ones under one id share one ranking. If either
+    table is empty, so is the result. Executors open the shared folder through Arrow's file systems.
     """
-    if not 1 <= cell_bits <= 8:
-        raise ValueError("a cell number takes from 1 to 8 bits")
+    if k < 1 or not 1 <= cell_bits <= 8:
+        raise ValueError("k must be at least 1, and a cell number takes from 1 to 8 bits")
     measures = {"rows": F.count("*"), "width": F.max(F.size("vector"))}
     stored, of_stored = materialize_measured(_usable(vectors), **measures)
     asked, of_asked = materialize_measured(_usable(queries).distinct(), **measures)
     width = max(of_stored["width"] or 1, of_asked["width"] or 1)
     file_count = max(math.ceil(of_stored["rows"] * width / file_components), 1)
     block_count = max(math.ceil(of_asked["rows"] * width / query_components), 1)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    stripe_count = min(math.ceil(max(file_count / MAX_STRIPE_FILES, cores / block_count)), file_count)
+
+    files = _write_files(_blocks(stored, file_count), width, cell_bits)
+    stripes = files.groupBy((F.col("file") % stripe_count).alias("stripe")).agg(F.collect_list("path").alias("paths"))
+    tasks = min(2 * stripe_count * block_count, 100_000)
+    tiles = _for_each(stripes, "block", block_count, tasks).join(
+        _for_each(_blocks(asked, block_count), "stripe", stripe_count, tasks).hint("merge"), ["stripe", "block"]
+    )
+    ranked = top_k(_search_tiles(tiles, width, k), ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+
+def search_file(
+    file: VectorFile, query_ids: np.ndarray, queries: np.ndarray, leaders: list[Leaders], k: int
+) -> Iterator[Leaders]:
+    """For each query, the best ``k`` among its ``leaders`` and the vectors of one more file."""
+    step, kth = max(_BOUNDS_AT_ONCE // len(file.ids), 1), max(len(file.ids) - k, 0)
+    for start in range(0, len(queries), step):
+        part = slice(start, start + step)
+        least, greatest = file.score_bounds(queries[part])
+        is_own = query_ids[part, None] == file.ids
+        least[is_own] = -np.inf
+        least.partition(kth, axis=1)
+        is_candidate = (greatest >= least[:, [kth]]) & ~is_own
+        for query, bounds, candidates, so_far in zip(queries[part], greatest, is_candidate, leaders[part]):
+            yield _refine(file, query, bounds, np.flatnonzero(candidates), so_far, k)
+
+
+def _refine(
+    file: VectorFile, query: np.ndarray, bounds: np.ndarray, rows: np.ndarray, best: Leaders, k: int
+) -> Leaders:
+    """Read ``rows`` in the order of their upper ``bounds``, in doubling steps, until the k-th result is safe."""
+
+    def in_reach(unread: np.ndarray) -> np.ndarray:
+        return unread if len(best.ids) < k else unread[bounds[unread] >= best.scores[-1]]
+
+    rows, step = in_reach(rows), 2 * k
+    rows = rows[np.argsort(-bounds[rows])]
+    while len(rows):
+        ids = np.concatenate([best.ids, file.ids[rows[:step]]])
+        scores = np.concatenate([best.scores, file.read(rows[:step]) @ query])
+        leading = np.lexsort((ids, -scores))[:k]
+        best = Leaders(ids[leading], scores[leading])
+        rows, step = in_reach(rows[step:]), 2 * step
+    return best
+
+
+def _write_files(blocks: DataFrame, width: int, cell_bits: int) -> DataFrame:
+    """Each block's number (``file``) and ``path``. Every attempt takes a new path, so a lost task does no harm."""
+    spark = blocks.sparkSession
+    root, files = storage.qualified(spark, TemporaryFolder(spark).path), TaskFiles.of(spark)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row in _each_row(batches):
-            exact = _matrix(row["vectors"].values, width)
-            cells, lows, highs = _quantise(exact, 1 << cell_bits)
-            file = {"cells": cells.tobytes(), "lows": lows.ravel(), "highs": highs.ravel(), "exact": exact.tobytes()}
-            file |= {"file": row["block"].as_py(), "ids": row["block_ids"].values.to_numpy()}
-            yield {name: [value] for name, value in file.items()}
+            path, exact = f"{root}/{uuid.uuid4().hex}", _matrix(row["vectors"].values, width)
+            write_vector_file(path, files, row["block_ids"].values.to_numpy(), exact, cell_bits)
+            yield {"file": [row["block"].as_py()], "path": [path]}
+
+    return materialize(map_batches(blocks, write, "file int, path string"))
+
+
+def _search_tiles(tiles: DataFrame, width: int, k: int) -> DataFrame:
+    """Each query's best ``k`` in each stripe of files."""
+    files = TaskFiles.of(tiles.sparkSession)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row in _each_row(batches):
-            file = _ApproximationFile(row, width)
-            ids, matrix = row["block_ids"].values.to_numpy(), _matrix(row["vectors"].values, width)
-            step = max(_BOUNDS_AT_ONCE // len(file.ids), 1)
-            for start in range(0, len(ids), step):
-                yield file.search(ids[start : start + step], matrix[start : start + step], k)
-
-    files = materialize(map_batches(_blocks(stored, file_count), build, _FILE_COLUMNS))
-    tasks = min(2 * file_count * block_count, 100_000)
-    tiles = _for_each(files, "block", block_count, tasks).join(
-        _for_each(_blocks(asked, block_count), "file", file_count, tasks).hint("merge"), ["file", "block"]
-    )
-    found = map_batches(tiles, search, "query_id bigint, vec_id bigint, score bigint")
-    ranked = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+            query_ids, queries = row["block_ids"].values.to_numpy(), _matrix(row["vectors"].values, width)
+            leaders = [Leaders()] * len(queries)
+            for path in row["paths"].as_py():
+                with VectorFile(path, files) as file:
+                    leaders = list(search_file(file, query_ids, queries, leaders, k))
+            ids, scores = zip(*leaders)
+            yield {
+                "query_id": np.repeat(query_ids, [len(found) for found in ids]),
+                "vec_id": np.concatenate(ids),
+                "score": np.concatenate(scores),
+            }
 
-
-class _ApproximationFile:
-    """A block of vectors: the middle and half the width of each one's cell, and the exact values."""
-
-    def __init__(self, row: dict[str, pa.Scalar], width: int):
-        self.ids = row["ids"].values.to_numpy()
-        self.exact = np.frombuffer(row["exact"].as_buffer(), np.int64).reshape(-1, width)
-        cells = np.frombuffer(row["cells"].as_buffer(), np.uint8).reshape(width, -1)
-        edges = (row[side].values.to_numpy().reshape(width, -1) for side in ("lows", "highs"))
-        lows, highs = (np.take_along_axis(edge, cells, axis=1) for edge in edges)
-        self.middles = (lows + highs) / 2
-        # Widened by far more than a sum of products can lose to rounding.
-        self.reaches = (highs - lows) / 2 + 1e-9 * np.maximum(np.abs(lows), np.abs(highs))
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> dict:
-        estimates, errors = queries.astype(float) @ self.middles, np.abs(queries).astype(float) @ self.reaches
-        estimates[query_ids[:, None] == self.ids] = -np.inf
-        kth = max(len(self.ids) - k, 0)
-        certain = np.partition(estimates - errors, kth, axis=1)[:, kth]
-        results = [self._refine(*each, k) for each in zip(queries, estimates + errors, certain)]
-        ids, scores = zip(*results)
-        return {
-            "query_id": np.repeat(query_ids, [len(found) for found in ids]),
-            "vec_id": np.concatenate(ids),
-            "score": np.concatenate(scores),
-        }
-
-    def _refine(self, query: np.ndarray, best: np.ndarray, certain: float, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Read candidates in the order of their bounds, in doubling steps, until the k-th result is safe."""
-        candidates = np.flatnonzero(best >= max(certain, np.finfo(float).min))
-        candidates = candidates[np.argsort(-best[candidates])]
-        ids, scores, read = self.ids[:0], self.ids[:0], 0
-        while read < len(candidates) and (len(ids) < k or best[candidates[read]] >= scores[-1]):
-            rows = candidates[read : 2 * max(read, k)]
-            ids, scores = np.append(ids, self.ids[rows]), np.append(scores, self.exact[rows] @ query)
-            leading = np.lexsort((ids, -scores))[:k]
-            ids, scores, read = ids[leading], scores[leading], read + len(rows)
-        return ids, scores
+    return map_batches(tiles, search, "query_id bigint, vec_id bigint, score bigint")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -143,7 +174,7 @@ def _blocks(vectors: DataFrame, count: int) -> DataFrame:
 
 def _for_each(blocks: DataFrame, other_side: str, count: int, tasks: int) -> DataFrame:
     copies = blocks.withColumn(other_side, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    return copies.repartition(tasks, "file", "block")
+    return copies.repartition(tasks, "stripe", "block")
 
 
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
@@ -157,15 +188,3 @@ def _matrix(lists: pa.Array, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[vectors.owners, vectors.places] = vectors.values
     return matrix
-
-
-def _quantise(exact: np.ndarray, cell_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per dimension each vector's cell, and the least and greatest value in each cell."""
-    cells = np.empty(exact.T.shape, np.uint8)
-    lows, highs = np.empty((2, len(cells), cell_count), np.int64)
-    for dimension, values in enumerate(exact.T):
-        ordered = np.sort(values)
-        lows[dimension] = marks = ordered[np.arange(cell_count) * len(ordered) // cell_count]
-        highs[dimension] = ordered[np.append(np.searchsorted(ordered, marks[1:]), len(ordered)) - 1]
-        cells[dimension] = np.searchsorted(marks, values, side="right") - 1
-    return cells, lows, highs
