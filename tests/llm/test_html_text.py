@@ -32,6 +32,24 @@ VISIBILITY = {
     "<b hidden>a<p>b</b>c</p>d": "c\n\nd",
     "<svg><title/><desc>a</desc><text>b</text></svg>c<a href='never closed": "bc",
 }
+STYLE_SHEETS = {
+    "<style>.x, #y, I {display: none}</style>a<b class='w x'>b</b><b id=y>c</b><i>d</i><b class=X>e</b>": "ae",
+    "<b class=x>a</b><b class='x y'>b</b><i class='x y'>c</i><style>b.x.y{visibility:hidden}</style>": "ac",
+    "<style>nav b, p>i{display:none}</style><nav><u><b>a</b>b</u></nav><p><i>c</i><u><i>d</i></u><b>e": "b\n\nde",
+    "<style>[data-x], [lang='fr']{display:none}</style><b data-x>a</b><b lang=fr>b</b><b lang=de>c</b>": "c",
+    "<style>#k{display:inline} .x{display:inline} .x{display:none} b{display:inline}</style>"
+    "<b class=x>a</b><b class=x id=k>b</b><b class=x style='display:inline'>c</b>": "bc",
+    "<style>b{display:none!important}</style><b style=display:inline>a</b><b style=display:inline!important>b": "b",
+    "<style>@import 'x'; @media print{b{display:none}} @media screen{i{display:none}} /* u{display:none} */"
+    "s{content:'}';display:none}</style><b>a</b><i>b</i><u>c</u><s>d</s>": "ac",
+    "<style>b:hover, b::after, i+b, :is(u,b,s){display:none}</style><style media=print>*{display:none}</style>"
+    "<template><style>b{display:none}</style></template><b>a</b>": "a",
+    "<style>html, body{display:none} html body>i{display:none}</style>a<i>b</i>": "a",
+    "<style>li{display:inline} code{display:block;white-space:pre}</style><ul><li>a<li>b</ul>c<code> d  e": (
+        "a b\n\nc\n d  e"
+    ),
+    "<style>}} b{color:red; i{display:none}} u{display:none</style><b>a</b><i>b</i><u>c</u>": "ab",
+}
 LISTS = {
     "<ul><li>a<li>b<ol><li>c<br>d<li>e</ol><li hidden>f<li><li>g</ul>": "- a\n- b\n  1. c\n     d\n  2. e\n- g",
     "<ol start=9><li>a<li>b<li value=3>c</ol>": "9. a\n10. b\n3. c",
@@ -49,7 +67,7 @@ TABLES = {
     "<table><tr><b>a<p>b</b>c<td>d</table>": "a\n\nbc\n\nd",
     "<td>no table</td>": "no table",
 }
-PAGES = SPACING | VISIBILITY | LISTS | TABLES
+PAGES = SPACING | VISIBILITY | STYLE_SHEETS | LISTS | TABLES
 TAG_FORMS = ["<{}>", "</{}>", "<{} colspan=2 rowspan=0>"]
 VISIBLE_TAGS = "p div b a span ul ol li table tr td tbody caption pre h1 br dl dd select option svg button".split()
 
@@ -72,6 +90,12 @@ def test_endless_nesting_keeps_its_text(opening):
     assert render(parse_html("<table>" + f"{opening}word " * 3000)).count("word") == 3000
 
 
+@pytest.mark.parametrize("piece", ["{", "/*", "'", "@media screen{", "div ", "(", "[a", ">"])
+def test_a_broken_or_endless_style_sheet_hides_nothing(piece):
+    html = f"<style>{piece * 20_000} q{{display:none}}</style>" + "<div>word " * 100
+    assert render(parse_html(html)).count("word") == 100
+
+
 def test_awkward_rows_each_give_one(spark):
     twice = (3, "u", "<title> A &amp;\nB</title>x")
     long = (4, "u", "<p>word" * 100_000 + "&#" + "9" * 5000)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tracklake.llm.corpus import valid_text
 from tracklake.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, MAX_DEPTH, ROW_GROUPS, Element, parse_html
+from tracklake.llm.style_sheets import apply_style_sheets
 from tracklake.operators.workers import map_batches
 
 # What browsers do not draw, set off by a margin, and show with its white space, unless a style says otherwise.
@@ -44,8 +45,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Per row its ``page_id`` and ``url``, and the ``title``, visible ``text`` and ``n_chars`` of its whole ``html``.
 
     Null or empty markup gives an empty text and a null title, and broken markup is mended as browsers mend it.
-    Visibility follows tags, attributes and inline styles; style sheets and scripts are not run. Pages are
-    rendered where they lie, each on its own, so repeated rows are repeated and nothing is shuffled.
+    Visibility follows tags, attributes, inline styles and the page's own style sheets; nothing is fetched and no
+    script is run. Pages are rendered where they lie, each on its own, so repeated rows are repeated and nothing
+    is shuffled.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -61,6 +63,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render(body: Element) -> str:
     """The visible text of a tree."""
+    apply_style_sheets(body)
     page = _Page()
     page.draw(body, _Style())
     return "\n".join(page.finish())
@@ -138,6 +141,8 @@ class _Page:
             self._lists.append(_Marks(element, sum(1 for _ in style.drawn_children(element, {"li"}))))
         elif tag == "li" and style.is_block:
             self._margins.append(self._lists[-1].next_mark(element) if self._lists else "- ")
+        elif tag == "li":
+            children = [" ", *children, " "]
         elif tag in ("blockquote", "dd"):
             self._margins.append("  ")
         elif tag == "details" and "open" not in element.attributes:
