@@ -15,7 +15,7 @@ from tracklake.llm.language_id import identify_languages, train_language_model
 from tracklake.llm.lattice import Lattice, PieceTrie
 
 PIECES = [bytes([byte]) for byte in range(256)] + [b"ab", b"ba", b"aba", b"bbab", "é".encode(), b"aa"]
-WORDS = ["a", "abab", "bbababa", "éab", "aaaaaaa", "\x00\xff"]
+WORDS = ["a", "abab", "bbababa", "éab", "aaaaaaa", "\x00\xff", "aba-bbab,aaé"]
 
 
 def segmentations(word: bytes) -> list[list[int]]:
@@ -39,6 +39,16 @@ def test_the_lattice_sums_over_every_segmentation():
     assert lattice.expected_counts(np.log(probabilities[:, 0]), word_counts) == pytest.approx(expected)
 
 
+def test_words_are_cut_only_where_no_piece_could_span():
+    stretches = PieceTrie(PIECES).stretches(Ragged.of_texts(pa.array(["abba-aaéz", "a", "b"])))
+    assert stretches.to_binaries().to_pylist() == [b"abba", b"-", b"aa", "é".encode(), b"z", b"a", b"b"]
+
+
+def test_a_very_long_stretch_does_not_underflow():
+    lattice = Lattice(Ragged.of_texts(pa.array(["b" * 3000])), PieceTrie(PIECES))
+    assert lattice.log_likelihoods(np.full(len(PIECES), -10.0)) == pytest.approx([-30_000])
+
+
 def test_a_very_long_word_does_not_underflow():
     lattice = Lattice(Ragged.of_texts(pa.array(["z" * 3000])), PieceTrie(PIECES))
     assert lattice.log_likelihoods(np.full(len(PIECES), -10.0)) == pytest.approx([-30_000])

@@ -1,12 +1,16 @@
 """All ways to cut words into the pieces of a vocabulary, and sums over them.
 
-A lattice has a node before each word and after each of its bytes, and an edge for each piece that fits. Nodes
-are numbered by their depth in the word, so that one array operation advances all words by a byte.
+Every segmentation cuts between two bytes that follow each other in no piece, so the sum for a word is the product
+of the sums for its stretches between such places. That breaks up even a very long run of code or encoded data.
+
+A lattice has a node before each stretch and after each of its bytes, and an edge for each piece that fits. Nodes
+are numbered by their depth in the stretch, so that one array operation advances all stretches by a byte.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -20,6 +24,8 @@ class PieceTrie:
         if sum(len(piece) == 1 for piece in set(pieces)) != 256:
             raise ValueError("the vocabulary must hold all 256 single bytes")
         self.size = len(pieces)
+        self._joins = np.zeros(1 << 16, bool)
+        self._joins[[left << 8 | right for piece in pieces for left, right in pairwise(piece)]] = True
         # Breadth first, so that the children of a state are consecutive and in the order of their bytes.
         endings = {piece[::-1][:length] for piece in pieces for length in range(len(piece) + 1)}
         states = {ending: state for state, ending in enumerate(sorted(endings, key=lambda each: (len(each), each)))}
@@ -30,6 +36,13 @@ class PieceTrie:
         np.bitwise_or.at(self._has_move, moves >> 6, np.uint64(1) << (moves & 63).view(np.uint64))
         self._moves_before = running_totals(np.bitwise_count(self._has_move))
 
+    def stretches(self, words: Ragged) -> Ragged:
+        """The same bytes, also cut between any two that no piece joins."""
+        is_cut = np.ones(len(words.values) + 1, bool)
+        is_cut[1:-1] = ~self._joins[words.values[:-1].astype(np.intp) << 8 | words.values[1:]]
+        is_cut[words.bounds] = True
+        return Ragged(words.values, np.flatnonzero(is_cut))
+
     def step(self, states: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the states can read their letter, and the states that those reach."""
         moves = states << 8 | letters
@@ -43,19 +56,21 @@ class Lattice:
     """The segmentations of some words, none of them empty."""
 
     def __init__(self, words: Ragged, trie: PieceTrie):
-        longest_first = np.argsort(-words.lengths, kind="stable")
-        words_at_depth = np.bincount(words.lengths)[::-1].cumsum()[::-1]
-        self._levels = running_totals(words_at_depth)
-        self._ends = np.empty(len(words), np.int64)
-        self._ends[longest_first] = self._levels[words.lengths[longest_first]] + np.arange(len(words))
-
-        nodes = np.arange(len(words), self._levels[-1])
-        depths = np.repeat(np.arange(len(words_at_depth)), words_at_depth)[nodes]
+        stretches = trie.stretches(words)
+        longest_first = np.argsort(-stretches.lengths, kind="stable")
+        nodes_at_depth = np.bincount(stretches.lengths)[::-1].cumsum()[::-1]
+        self._levels = running_totals(nodes_at_depth)
+        ends = np.empty(len(stretches), np.int64)
+        ends[longest_first] = self._levels[stretches.lengths[longest_first]] + np.arange(len(stretches))
+        self._ends = Ragged(ends, np.searchsorted(stretches.bounds, words.bounds))
+
+        nodes = np.arange(len(stretches), self._levels[-1])
+        depths = np.repeat(np.arange(len(nodes_at_depth)), nodes_at_depth)[nodes]
         ranks = nodes - self._levels[depths]
-        word_starts, states = words.bounds[longest_first], np.zeros(len(nodes), np.int64)
+        starts, states = stretches.bounds[longest_first], np.zeros(len(nodes), np.int64)
         degrees, found = np.zeros(self._levels[-1], np.int32), []
         while len(nodes):
-            able, states = trie.step(states, words.values[word_starts[ranks] + depths - 1])
+            able, states = trie.step(states, stretches.values[starts[ranks] + depths - 1])
             nodes, depths, ranks = nodes[able], depths[able] - 1, ranks[able]
             whole = np.flatnonzero(trie.pieces[states] >= 0)
             targets, sources = nodes[whole], self._levels[depths[whole]] + ranks[whole]
@@ -73,13 +88,13 @@ class Lattice:
 
     def log_likelihoods(self, log_pieces: np.ndarray) -> np.ndarray:
         """Per word and column of ``log_pieces``, the log of the summed probabilities of all its segmentations."""
-        return self._forward(log_pieces)[self._ends]
+        return self._ends.sums(self._forward(log_pieces)[self._ends.values])
 
     def expected_counts(self, log_pieces: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, if each segmentation of a word takes its share of the word's probability."""
         reached = self._forward(log_pieces)
         through, flows = np.zeros(len(reached)), np.empty(len(self._pieces))
-        through[self._ends] = word_counts
+        through[self._ends.values] = word_counts[self._ends.owners]
         targets = Ragged(self._pieces, self._first_edges).owners
         shares = np.exp(reached[self._sources] + log_pieces[self._pieces] - reached[targets])
         for _, edges in reversed(list(self._by_depth())):
