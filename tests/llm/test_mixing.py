@@ -9,7 +9,7 @@ from tests.llm.support import awkward_rows, documents, words_of
 from tests.support import plain
 from tests.support.compare import assert_same_rows
 from tracklake.llm.jobs import cycling_weights, source_mix
-from tracklake.llm.mixing import apportion, mix_sources, mixed_documents
+from tracklake.llm.mixing import BUNDLE_ROWS, apportion, mix_sources, mixed_documents
 from tracklake.sources.small_tables import small_table
 
 WEIGHT_COLUMNS = "source string, weight double"
@@ -77,6 +77,22 @@ def test_a_hot_source_in_many_shards_gives_the_same_mix_however_it_is_partitione
     assert Counter(first) == Counter(again) != Counter(other)
 
 
+def test_a_flood_of_one_row_is_spread_over_tasks_and_copied_to_the_row(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    flood = [(7, "w w w", None, "a")] * (20 * BUNDLE_ROWS + 5)
+    rows = flood + [(100 + number, "w " * 50, None, "b") for number in range(400)]
+    docs = documents(spark, rows)
+    mix = mix_sources(docs, cycling_weights(docs), shard_documents=100)
+    decisions = mix.collect()
+    assert_meets_targets(decisions, rows)
+    per_task = mix.where("doc_id = 7").groupBy(F.input_file_name()).count().collect()
+    assert max(count for _, count in per_task) < len(flood) / 2
+
+    mixed = mixed_documents(docs, cycling_weights(docs), shard_documents=100).collect()
+    wanted = Counter(row.doc_id for row in decisions for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed) == wanted and BUNDLE_ROWS < wanted[7] < len(flood)
+
+
 def test_awkward_rows_meet_their_targets(awkward):
     assert_meets_targets(mix_sources(awkward, cycling_weights(awkward)).collect(), awkward_rows())
 

@@ -6,6 +6,7 @@ seeded order, and takes its quota as a run of blocks from a seeded start, around
 needed. So any two of its words are taken equally often, give or take one.
 
 Only tables of one row per source or per shard are ranked as a whole; a large source is just more shards.
+Repeated rows are counted within each task and travel in bundles, so that no shard gets all copies of one row.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tracklake.operators.lineage import materialize, self_cleaning
 
 BLOCK_WORDS = 1024
 SHARD_DOCUMENTS = 4096
+BUNDLE_ROWS = 1024
 # Blocks shrink until the smallest target is this many, so that rounding moves no source by more than about 1%.
 MIN_BLOCKS_PER_SOURCE = 100
 
@@ -47,27 +49,27 @@ def mix_sources(
     A null or empty text has size 0 and is never taken. Repeated rows are separate documents. The result
     depends on the rows and the seed alone.
     """
-    sized = materialize(
-        docs.select(_mix_key().alias("key"), "doc_id", "source", _word_count().alias("size")).withColumn(
-            "origin", F.struct("source")
-        )
-    )
+    rows = docs.select(_mix_key().alias("key"), "doc_id", "source", _word_count().alias("size"))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("rows"))
+    sized = materialize(_in_bundles(counted).selectExpr("*", "struct(source) AS origin", "size * rows AS words"))
     sources = materialize(_source_quotas(sized, weights, budget_share, max_repeats, block_words))
-    draw = F.xxhash64("key", F.lit(seed))
+    draw = F.xxhash64("key", "bundle", F.lit(seed))
     placed = lookup(sized, sources, ["origin"]).withColumns(
         {"draw": draw, "shard": F.pmod(F.hash(draw), F.ceil(F.col("documents") / shard_documents))}
     )
 
-    shards = placed.groupBy("origin", "shard").agg(F.sum("size").alias("ring"), F.max("quota").alias("quota"))
+    shards = placed.groupBy("origin", "shard").agg(F.sum("words").alias("ring"), F.max("quota").alias("quota"))
     shards = apportion(shards, ["origin"], "shard", votes="ring", house="quota").drop("quota")
 
-    in_ring = Window.partitionBy("origin", "shard").orderBy("draw", "key").rowsBetween(Window.unboundedPreceding, 0)
+    in_ring = Window.partitionBy("origin", "shard").orderBy("draw", "key", "bundle")
     first_block = F.pmod(F.xxhash64("origin", "shard", F.lit(seed)), F.expr("greatest(ring div block, 1)"))
     runs = (
-        placed.withColumn("offset", F.sum("size").over(in_ring) - F.col("size"))
+        placed.withColumn("offset", F.sum("words").over(in_ring) - F.col("words"))
         .join(shards, ["origin", "shard"])
         .withColumn("run_start", first_block * F.col("block"))
         .withColumn("run_end", F.expr(f"run_start + least(seats * block, {max_repeats} * ring)"))
+        .withColumn("turn", F.expr("explode(sequence(0, rows - 1))"))
+        .withColumn("offset", F.expr("offset + turn * size"))
     )
     return runs.select(
         "doc_id",
@@ -82,13 +84,20 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, whole and each as many times as :func:`mix_sources` gives it ``copies``."""
+    """The rows of ``docs``, whole and each as many times as :func:`mix_sources` gives it ``copies``.
+
+    Rows that agree in id, source and text share their copies evenly, and any one of them supplies those left over.
+    """
     mix = mix_sources(docs, weights, **options).groupBy("key")
-    wanted = mix.agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0")
-    # Repeated rows share a key, and split its copies among them.
-    turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    rows = wrap_rows(docs, _mix_key()).join(wanted, "key").withColumn("turn", turn)
-    return rows.selectExpr("inline(array_repeat(row, int((copies + rows - turn) div rows)))")
+    wanted = mix.agg(F.expr("sum(copies) div count(*) AS each"), F.expr("sum(copies) % count(*) AS left_over"))
+
+    def rows_with(copies: str) -> DataFrame:
+        counts = wanted.select("key", F.col(copies).alias("rows")).where("rows > 0")
+        return lookup(wrap_rows(docs, _mix_key()), counts, ["key"])
+
+    left_over = _in_bundles(rows_with("left_over").dropDuplicates(["key"])).repartition("key", "bundle").drop("bundle")
+    repeated = rows_with("each").unionByName(left_over).selectExpr("row", "explode(sequence(1, rows))")
+    return repeated.select("row.*")
 
 
 def apportion(parties: DataFrame, districts: Sequence[str], party: str, votes: str, house: str) -> DataFrame:
@@ -127,7 +136,7 @@ def _source_quotas(
     positive = weights.where("weight > 0").groupBy(F.struct("source").alias("origin"))
     sources = (
         sized.groupBy("origin")
-        .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+        .agg(F.sum("words").alias("source_size"), F.sum("rows").alias("documents"))
         .join(positive.agg(F.sum("weight").cast("double").alias("weight")), "origin", "left")
         .withColumn("cap", F.expr(f"if(weight IS NULL, 0, source_size * {max_repeats})"))
     )
@@ -148,6 +157,12 @@ def _source_quotas(
     return apportion(targets, [], "origin", "target", "house").withColumnRenamed("seats", "quota").drop("house")
 
 
+def _in_bundles(counted: DataFrame) -> DataFrame:
+    """Cut each count of ``rows`` into parts of a bounded size, numbered by ``bundle``."""
+    bundles = counted.withColumn("bundle", F.expr(f"explode(sequence(0, (rows - 1) div {BUNDLE_ROWS}))"))
+    return bundles.withColumn("rows", F.expr(f"least(rows - bundle * {BUNDLE_ROWS}, {BUNDLE_ROWS})"))
+
+
 def _covered(offset: str, length: str) -> Column:
     """How many words of a stretch of the ring lie in the run, each turn counted."""
 
