@@ -65,7 +65,8 @@ def mix_sources(
     first_block = F.pmod(F.xxhash64("origin", "shard", F.lit(seed)), F.expr("greatest(ring div block, 1)"))
     runs = (
         placed.withColumn("offset", F.sum("words").over(in_ring) - F.col("words"))
-        .join(shards, ["origin", "shard"])
+        # Were the bundles broadcast, all those of a source would be unpacked in the task that ranked its shards.
+        .join(shards.hint("merge"), ["origin", "shard"])
         .withColumn("run_start", first_block * F.col("block"))
         .withColumn("run_end", F.expr(f"run_start + least(seats * block, {max_repeats} * ring)"))
         .withColumn("turn", F.expr("explode(sequence(0, rows - 1))"))
