@@ -94,6 +94,23 @@ def test_each_awkward_row_gets_its_stated_verdict(spark):
     assert_same_rows(judged.collect(), [row[:2] for row in expected])
 
 
+def test_copies_of_a_trusted_text_move_no_limit_and_no_verdict(spark):
+    random = Random(3)
+    good = [(number, prose(random, 150), "aa") for number in range(120)]
+    # Deliberately corrupted text, made up for the test.
+    garbled = (-1, prose(random, 150).upper(), "aa")
+    copies = [(1000 + number, good[0][1], "aa") for number in range(60)]
+
+    def verdicts(rows: list[tuple]) -> dict:
+        docs = documents(spark, rows)
+        judged = classify_quality(docs, docs.where("doc_id >= 0")).collect()
+        return {row.doc_id: (row.keep, round(row.perplexity, 3), round(row.max_perplexity, 3)) for row in judged}
+
+    alone, copied = verdicts([*good, garbled]), verdicts([*good, garbled, *copies])
+    assert copied == alone | {doc_id: alone[0] for doc_id, *_ in copies}
+    assert copied[0][0] and not copied[-1][0]
+
+
 def test_without_trusted_rows_only_blank_texts_go(awkward, no_documents):
     verdicts = classify_quality(awkward, no_documents).select("doc_id", "keep").collect()
     assert_same_rows(verdicts, [(doc_id, bool((text or "").strip())) for doc_id, text, *_ in awkward_rows()])

@@ -45,30 +45,34 @@ def classify_quality(
 ) -> DataFrame:
     """Judge the whole ``text`` of every row against the rows of the same ``lang`` whose ``doc_id`` is ``trusted``.
 
-    The model is fitted on half of the trusted rows, and on at most ``training_documents`` per language, chosen by
-    hash. Returns ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its limit ``max_perplexity``, ``keep`` and
-    the row's ``key``. A perplexity equal to the limit is within it.
-
-    A null or blank text is rejected. A row that trained the model is kept. A null language, and one with few
-    trusted rows, is judged by the limit of all languages together. A language without any has a null limit and
-    is kept, as is everything when too few rows are trusted. Repeated rows count once and share their result.
+    Copies of a trusted text count once in their language, whatever their ids. The model is fitted on half of the
+    trusted texts, and on at most ``training_documents`` per language, chosen by the hash of the text. Returns
+    ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its limit ``max_perplexity``, ``keep`` and the row's ``key``.
+    A perplexity equal to the limit is within it.
+
+    A null or blank text is rejected. A trusted row whose text trained the model is kept. A null language, and one
+    with few trusted texts, is judged by the limit of all languages together. A language without any has a null limit
+    and is kept, as is everything when too few texts are trusted. Repeated rows share their result.
     """
     texts = docs.select(row_key("lang", "text").alias("key"), F.struct("lang").alias("language"), "text")
     ids = trusted.select(F.col("doc_id").cast("bigint").alias("doc_id"))
     has_words = F.col("text").rlike(WORD)
-    known = materialize(
-        texts.where(has_words).select("key.doc_id", "key", "language").join(ids, "doc_id", "left_semi").distinct()
-    )
-    half = known.where("key.digest % 2 = 0")
-    chosen = top_k(half, ["language"], ["key.digest", "doc_id"], training_documents, "turn").select("key")
+    digests = texts.where(has_words).select("key.doc_id", "key", "language", F.xxhash64("text").alias("content"))
+    copies = materialize(digests.join(ids, "doc_id", "left_semi"))
+    known = materialize(copies.groupBy("language", "content").agg(F.min("key").alias("key")))
+    half = known.where("content % 2 = 0")
+    chosen = top_k(half, ["language"], ["content"], training_documents, "turn").select("key", "content")
     chosen, measured = materialize_measured(chosen, rows=F.count("*"))
-    training = texts.join(F.broadcast(chosen) if measured["rows"] <= _MAX_BROADCAST_KEYS else chosen, "key")
+    if measured["rows"] <= _MAX_BROADCAST_KEYS:
+        chosen = F.broadcast(chosen)
+    training = texts.join(chosen.select("key"), "key")
     model = train_kneser_ney(training.select("text").distinct(), order)
 
+    trained = copies.join(chosen.select("content"), "content", "left_semi").select("key").distinct()
     scored = materialize(
         model.log_probabilities(texts, MAX_LOOP)
         .withColumn("surprise", -F.col("log_probability") / F.col("n_tokens"))
-        .join(chosen.withColumn("trained", F.lit(True)), "key", "left")
+        .join(trained.withColumn("trained", F.lit(True)), "key", "left")
     )
     calibration = scored.where("trained IS NULL").join(known.select("key"), "key", "left_semi").distinct()
     widening = f"sqrt(greatest((1 + {NOISY_LENGTH} / n_tokens) / (1 + {NOISY_LENGTH} / usual_length), 1))"
