@@ -62,6 +62,54 @@ def test_the_filter_loses_no_match_that_full_alignment_finds(monkeypatch, q, err
     assert {(row, number): edits for row, number, edits in found} == expected != {}
 
 
+def fewest_edits_of_any_passage(item: str, text: str, length: int, words: int) -> int | None:
+    """Aligns every part of the item in full, at an error rate of a tenth and with q-grams of eight."""
+    letters, steps, found = np.array([*map(ord, text)]), np.arange(len(text) + 1), []
+    for start in range(len(item)):
+        costs = np.zeros(len(text) + 1, int)
+        for size, letter in enumerate(item[start:], 1):
+            after = costs + 1
+            after[1:] = np.minimum(after[1:], costs[:-1] + (letters != ord(letter)))
+            costs = np.minimum.accumulate(after - steps) + steps
+            if (edits := costs.min()) > len(item) // 10:
+                break
+            whole_words = f" {item} "[start : start + size + 2].count(" ") - 1
+            if (size >= min(length, len(item)) or whole_words >= words) and edits <= min(size // 10, size // 8 - 1):
+                found.append(edits)
+    return min(found, default=None)
+
+
+@pytest.mark.parametrize(("length", "words", "hits_at_once"), [(80, 13, 10**6), (50, 7, 40)])
+def test_edited_parts_match_as_under_full_alignment_of_every_part(monkeypatch, length, words, hits_at_once):
+    monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", hits_at_once)
+    random = Random(length)
+    item = prose(random, 32)
+    parts = [item[start : start + random.randrange(35, 190)] for start in range(0, len(item) - 40, 2)]
+    texts = [f"{prose(random, random.choice([0, 5]))} {edited(random, part, len(part) // 7)}" for part in parts]
+    texts = [" ".join(text.split()) for text in texts]
+    index = PassageIndex(fold(pa.array([item])), 0.1, 8, length, words)
+
+    found = sorted((match for part in index.matches(fold(pa.array(texts))) for match in zip(*part)), reverse=True)
+    fewest = {row: edits for row, _, edits in found}
+    expected = [fewest_edits_of_any_passage(item, text, length, words) for text in texts]
+    assert [fewest.get(row) for row in range(len(texts))] == expected
+    assert 10 < len(fewest) < len(texts)
+
+
+def test_excerpts_are_found_at_every_offset(spark):
+    random = Random(6)
+    words, brief, unspaced = prose(random, 60).split(), [*map(str, range(40))], prose(random, 60).replace(" ", "")
+    excerpts = [(1, " ".join(words[at : at + 13])) for at in range(len(words) - 12)]
+    excerpts += [(2, " ".join(brief[at : at + 13])) for at in range(len(brief) - 12)]
+    excerpts += [(3, unspaced[at : at + 80]) for at in range(len(unspaced) - 79)]
+    too_short = [(1, " ".join(words[at : at + 6])) for at in range(len(words) - 5)]
+    texts = [f"{prose(random, 20, 'bb')} {part} {prose(random, 20, 'bb')}" for _, part in excerpts + too_short]
+    benchmark = small_table(spark, [(1, " ".join(words)), (2, " ".join(brief)), (3, unspaced)], ITEM_COLUMNS)
+    flags = flag_contaminated(documents(spark, enumerate(texts)), benchmark).where("contaminated")
+    expected = [(doc_id, [item_id], 0) for doc_id, (item_id, _) in enumerate(excerpts)]
+    assert_same_rows(flags.select("doc_id", "item_ids", "edits").collect(), expected)
+
+
 def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, sample_source):
     items = plain.read_table(sample_source, "benchmark")
     quoted = {

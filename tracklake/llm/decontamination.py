@@ -22,7 +22,8 @@ from tracklake.operators.lineage import materialize, materialize_measured, self_
 from tracklake.operators.workers import map_batches
 from tracklake.sources.small_tables import empty_table
 
-# Bounds the broadcast: an index takes about 12 bytes per character, and at most 80 MB for its table.
+# Bounds the broadcast: an index takes about 16 bytes per character, and at most 80 MB for its table.
+# An item lies whole in one block.
 BLOCK_CHARACTERS = 4_000_000
 
 _SCAN_SLICE = 1 << 20
@@ -34,29 +35,33 @@ def find_leaks(
     benchmark: DataFrame,
     error_rate: float = 0.1,
     q: int = 8,
-    passage_length: int = 128,
+    passage_length: int = 80,
     min_length: int = 20,
     block_characters: int = BLOCK_CHARACTERS,
+    passage_words: int = 13,
 ) -> DataFrame:
     """Each document ``key`` and ``item_id`` of which its ``text`` holds a passage, with the fewest ``edits`` of any.
 
-    Case, punctuation and spacing are ignored. An item is one passage, or if longer than ``passage_length``
-    characters, passages of that length which overlap by half, so that part of a long item is found too. A passage
-    may differ in ``error_rate`` of its characters, and a short one in as many as leave one q-gram whole. Items
-    that are null or under ``min_length`` characters, and so would match by chance, match nothing.
+    Case, punctuation and spacing are ignored. A passage is a whole item, or any part of one, at any offset, with at
+    least ``passage_words`` words or ``passage_length`` characters; the latter also serves scripts without spaces. A
+    passage may differ in ``error_rate`` of its characters, and a short one in as many as leave one q-gram whole.
+    Items that are null or under ``min_length`` characters, and so would match by chance, match nothing.
     """
     if not 1 <= q <= min_length <= passage_length or not 0 <= error_rate < 1 / q:
         raise ValueError("the filter needs q <= min_length <= passage_length and an error rate below 1 / q")
-    cut = _passages(benchmark, passage_length, min_length).withColumn("passage", F.xxhash64("letters"))
-    passages, measured = materialize_measured(cut, characters=F.sum(F.size("letters")))
+    if passage_words < 1:
+        raise ValueError("a passage needs at least one word")
+    folded = _folded_items(benchmark, min_length).withColumn("content", F.xxhash64("letters"))
+    folded, measured = materialize_measured(folded, characters=F.sum(F.size("letters")))
     block_count = math.ceil((measured["characters"] or 1) / block_characters)
-    distinct = passages.select("passage", "letters").distinct()
+    distinct = folded.select("content", "letters").distinct()
     texts = docs.select(row_key("text").alias("key"), valid_text())
+    rules = {"error_rate": error_rate, "q": q, "passage_length": passage_length, "passage_words": passage_words}
     found = [
-        _scan(texts, distinct.where(F.pmod("passage", F.lit(block_count)) == block).toArrow(), error_rate, q)
+        _scan(texts, distinct.where(F.pmod("content", F.lit(block_count)) == block).toArrow(), **rules)
         for block in range(block_count)
     ]
-    items = lookup(reduce(DataFrame.union, found), passages.select("passage", "item_id").distinct(), ["passage"])
+    items = lookup(reduce(DataFrame.union, found), folded.select("content", "item_id").distinct(), ["content"])
     return items.groupBy("key", "item_id").agg(F.min("edits").alias("edits"))
 
 
@@ -84,36 +89,33 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return wrap_rows(docs, row_key("text")).join(leaking, "key", "left_anti").select("row.*")
 
 
-def _passages(benchmark: DataFrame, length: int, min_length: int) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        stride = (length + 1) // 2
+def _folded_items(benchmark: DataFrame, min_length: int) -> DataFrame:
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             items = fold(batch["text"])
             sizes = items.lengths - (np.append(0, items.values)[items.bounds[1:]] == ord(" "))
-            counts = (np.maximum(sizes - length + stride - 1, 0) // stride + 1) * (sizes >= min_length)
-            owners = np.repeat(np.arange(len(items)), counts)
-            lengths = np.minimum(sizes[owners], length)
-            starts = np.minimum(ranges(np.zeros_like(counts), counts) * stride, sizes[owners] - lengths)
-            letters = items.values[ranges(items.bounds[owners] + starts, lengths)].view(np.int32)
+            owners = np.flatnonzero(sizes >= min_length)
+            lengths = sizes[owners]
+            letters = items.values[ranges(items.bounds[owners], lengths)].view(np.int32)
             yield {"item_id": batch["item_id"].take(owners), "letters": Ragged.of_lengths(letters, lengths).to_lists()}
 
     items = benchmark.select("item_id", valid_text())
-    return map_batches(items, cut, f"item_id {dict(items.dtypes)['item_id']}, letters array<int>", sized_by="text")
+    return map_batches(items, trim, f"item_id {dict(items.dtypes)['item_id']}, letters array<int>", sized_by="text")
 
 
-def _scan(texts: DataFrame, block: pa.Table, error_rate: float, q: int) -> DataFrame:
-    columns = f"key {KEY_TYPE}, passage bigint, edits int"
+def _scan(texts: DataFrame, block: pa.Table, **rules) -> DataFrame:
+    columns = f"key {KEY_TYPE}, content bigint, edits int"
     if not len(block):
         return empty_table(texts.sparkSession, columns)
-    passages = Ragged.of_lists(block["letters"].combine_chunks())
-    built = PassageIndex(Ragged(passages.values.view(np.uint32), passages.bounds), error_rate, q)
-    shared = texts.sparkSession.sparkContext.broadcast((built, block["passage"].to_numpy()))
+    items = Ragged.of_lists(block["letters"].combine_chunks())
+    built = PassageIndex(Ragged(items.values.view(np.uint32), items.bounds), **rules)
+    shared = texts.sparkSession.sparkContext.broadcast((built, block["content"].to_numpy()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        index, passage_ids = shared.value
+        index, contents = shared.value
         for batch in batches:
             for rows, found, edits in index.matches(fold(batch["text"])):
-                yield {"key": batch["key"].take(rows), "passage": passage_ids[found], "edits": edits}
+                yield {"key": batch["key"].take(rows), "content": contents[found], "edits": edits}
 
     matches = materialize(map_batches(texts, scan, columns, "text", _SCAN_SLICE))
     shared.destroy()

@@ -1,9 +1,10 @@
-"""Finds passages in texts within an edit budget: a q-gram filter, then banded alignment.
+"""Finds passages of items in texts within an edit budget: a q-gram filter, then banded alignment.
 
 Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All Epsilon-Matches over a Given Length",
 2006. An edit spoils at most ``q`` of a passage's q-grams, so a copy of ``m`` characters with at most ``k`` edits
-still has ``m - q + 1 - k q`` of them, on at most ``k + 1`` neighbouring diagonals. Hits are counted in bands of
-diagonals that overlap by at least ``k``, so some band holds them all and no match is lost.
+still has ``m - q + 1 - k q`` of them, on at most ``k + 1`` neighbouring diagonals. Each item is indexed once, and
+hits are counted in every such band of diagonals. From the hits of a band with enough, the alignment grows in both
+directions, so a passage is found wherever it starts and ends in its item.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ import pyarrow.compute as pc
 from tracklake.llm.arrays import Ragged, ranges, running_totals
 
 _HITS_AT_ONCE = 1 << 20
-_ALIGNMENTS_AT_ONCE = 1 << 13
+_ALIGNMENTS_AT_ONCE = 1 << 12
+_ALL = 2**31 - 1
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -42,38 +44,39 @@ def edit_budget(lengths: np.ndarray, error_rate: float, q: int) -> np.ndarray:
 
 
 class PassageIndex:
-    """The places of each q-gram in some folded passages, none shorter than ``q``."""
-
-    def __init__(self, passages: Ragged, error_rate: float, q: int):
-        self.q, self.lengths = q, passages.lengths
-        self.budgets = edit_budget(self.lengths, error_rate, q)
-        self.needed = self.lengths - q + 1 - q * self.budgets
-        self.letters = np.zeros((self.lengths.max(), len(passages)), np.uint32)
-        self.letters[passages.places, passages.owners] = passages.values
-        # A band is two bins of diagonals, and a bin is at least as wide as the largest budget.
-        self.bin_bits = int(max(self.budgets.max() - 1, 0)).bit_length()
-
-        starts = ranges(passages.bounds[:-1], self.lengths - q + 1)
+    """The places of each q-gram in some folded items, none shorter than ``q``.
+
+    A passage is a whole item, or any part of one with at least ``passage_length`` characters or ``passage_words``
+    whole words. One of twice ``passage_length`` has a half with no greater share of edits, and is found by that.
+    """
+
+    def __init__(self, items: Ragged, error_rate: float, q: int, passage_length: int = _ALL, passage_words: int = _ALL):
+        self.items, self.error_rate, self.q = items, error_rate, q
+        self.longest = min(int(items.lengths.max()), 2 * passage_length - 1)
+        self.shortest_from = np.maximum(_shortest_passages(items, passage_length, passage_words), q).astype(np.int32)
+        self.shortest = np.minimum.reduceat(self.shortest_from, items.bounds[:-1])
+        self.budgets = edit_budget(np.minimum(items.lengths, self.longest), error_rate, q)
+        lengths = np.arange(self.longest + 1)
+        unspoilt = lengths - q + 1 - q * edit_budget(lengths, error_rate, q)
+        self.needed = np.minimum.accumulate(unspoilt[::-1])[::-1][self.shortest]
+
+        starts = ranges(items.bounds[:-1], items.lengths - q + 1)
         self.slot_bits = min(len(starts).bit_length() + 5, 24)
-        slots = self._slots(passages.values)[starts]
+        slots = self._slots(items.values)[starts]
         by_slot = starts[np.argsort(slots, kind="stable")]
         self.slot_bounds = running_totals(np.bincount(slots, minlength=1 << self.slot_bits)).astype(np.int32)
         self.is_filled = self.slot_bounds[1:] > self.slot_bounds[:-1]
-        # Adding a position in a text to an entry gives the passage in the high half and the diagonal in the low.
-        self.entries = (passages.owners[by_slot] << 32) + len(self.letters) - passages.places[by_slot]
+        # Adding a position in a text to an entry gives the item in the high half and the diagonal in the low.
+        self.entries = (items.owners[by_slot] << 32) + len(items.values) - by_slot
 
     def matches(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Arrays of a text, a passage in it and their edits. A pair can recur; its fewest edits are the distance."""
-        for passages, starts in self._candidate_bands(texts.values):
-            # Texts lie end to end, so a band is verified within each text that it touches.
-            ends = starts + self.lengths[passages] + (2 << self.bin_bits)
-            first, last = np.searchsorted(texts.bounds[1:-1], [starts, ends], side="right")
-            owners, bands = ranges(first, last - first + 1), np.repeat(np.arange(len(first)), last - first + 1)
-            for at in range(0, len(bands), _ALIGNMENTS_AT_ONCE):
-                text, band = owners[at : at + _ALIGNMENTS_AT_ONCE], bands[at : at + _ALIGNMENTS_AT_ONCE]
-                edits = self._align(texts, text, passages[band], starts[band])
-                within = edits <= self.budgets[passages[band]]
-                yield text[within], passages[band][within], edits[within]
+        """Arrays of a text, an item with a passage in it and their edits. A pair can recur; its fewest edits count."""
+        for seeds in self._seeds(texts):
+            promising = np.hstack([part[:, self._is_promising(texts, part)] for part in _in_parts(seeds)])
+            for part in _in_parts(promising):
+                edits = self._fewest_edits(texts, part)
+                owners, _, items, _ = part[:, edits < _ALL]
+                yield owners, items, edits[edits < _ALL]
 
     def _slots(self, letters: np.ndarray) -> np.ndarray:
         """The hash of the q-gram at each position. A collision only adds hits."""
@@ -84,9 +87,9 @@ class PassageIndex:
             hashes *= _MULTIPLIER
         return hashes >> (32 - self.slot_bits)
 
-    def _candidate_bands(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and the first diagonal of each band with enough hits."""
-        slots = self._slots(letters)
+    def _seeds(self, texts: Ragged) -> Iterator[np.ndarray]:
+        """A column of text, position, item and place for the first of each run of hits in a band with enough."""
+        slots = self._slots(texts.values)
         positions = np.flatnonzero(self.is_filled.take(slots))
         slots = slots[positions]
         firsts = self.slot_bounds.take(slots)
@@ -96,30 +99,99 @@ class PassageIndex:
         totals = running_totals(counts)
         cuts = np.unique(np.searchsorted(totals, [*range(0, totals[-1], _HITS_AT_ONCE), totals[-1]]))
         for start, end in zip(cuts, cuts[1:]):
-            part = slice(start, np.searchsorted(positions, positions[end - 1] + 2 * len(self.letters)))
-            hits = self.entries[ranges(firsts[part], counts[part])] + np.repeat(positions[part], counts[part])
-            bins, votes = np.unique(hits >> self.bin_bits, return_counts=True)
-            votes[:-1] += votes[1:] * (bins[1:] == bins[:-1] + 1)
-            bands = bins[votes >= self.needed[bins >> (32 - self.bin_bits)]] << self.bin_bits
-            yield bands >> 32, (bands & 0xFFFFFFFF) - len(self.letters)
-
-    def _align(self, texts: Ragged, owners: np.ndarray, passages: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The fewest edits that turn each passage into some part of its text, along the diagonals near its band."""
-        slack, lengths = self.budgets.max(), self.lengths[passages]
-        width = (2 << self.bin_bits) + 2 * slack
-        positions = np.arange(lengths.max() + width)[:, None] + starts - slack
-        is_inside = (positions >= texts.bounds[owners]) & (positions < texts.bounds[owners + 1])
-        stretch = texts.values.take(positions, mode="clip") * is_inside
-
-        steps = np.arange(width, dtype=np.int32)[:, None]
-        costs, edits = np.zeros((width, len(passages)), np.int32), np.empty(len(passages), np.int32)
-        for row in range(lengths.max()):
-            after = costs + (stretch[row : row + width] != self.letters[row, passages])
-            np.minimum(after[:-1], costs[1:] + 1, out=after[:-1])
-            costs = np.minimum.accumulate(after - steps, axis=0) + steps
-            if (ended := lengths == row + 1).any():
-                edits[ended] = costs[:, ended].min(axis=0)
-        return edits
+            part = slice(start, np.searchsorted(positions, positions[end - 1] + 3 * self.longest))
+            at = np.repeat(positions[part], counts[part])
+            hits = self.entries[ranges(firsts[part], counts[part])] + at
+            chosen = self._in_full_bands(hits)
+            at, hits = at[chosen], hits[chosen]
+            items, places = hits >> 32, at + len(self.items.values) - (hits & 0xFFFFFFFF)
+            owners = np.searchsorted(texts.bounds[1:], at, side="right")
+            is_first = (at == texts.bounds[owners]) | (places == self.items.bounds[items])
+            is_first |= texts.values[at - 1] != self.items.values[places - 1]
+            if is_first.any():
+                yield np.stack([each[is_first] for each in (owners, at, items, places)])
+
+    def _in_full_bands(self, hits: np.ndarray) -> np.ndarray:
+        """The indices of the hits in any band that has as many as a passage of its item must leave."""
+        order = np.argsort(hits)
+        hits = hits[order]
+        items = hits >> 32
+        band_ends, last_needed = hits + self.budgets[items], np.arange(len(hits)) + self.needed[items] - 1
+        is_full = (last_needed < len(hits)) & (hits.take(last_needed, mode="clip") <= band_ends)
+        return order[hits <= np.maximum.accumulate(np.where(is_full, band_ends, -1))]
+
+    def _is_promising(self, texts: Ragged, seeds: np.ndarray) -> np.ndarray:
+        """A short alignment that most chance hits fail, and that some seed of every match passes.
+
+        A match has fewer edits than pieces of ``q`` characters. Six or more pieces fall into groups of three and
+        four, of which one also has fewer edits than pieces, and so holds a hit.
+        """
+        lengths = sum(self._reaches(texts, seeds, 4 * self.q, 3))
+        edits = np.add.outer(range(4), range(4))[:, :, None]
+        has_group = ((edits >= 2) & (edits <= 3) & (lengths >= (edits + 1) * self.q)).any(axis=(0, 1))
+        return has_group | (self.shortest[seeds[2]] < 6 * self.q)
+
+    def _fewest_edits(self, texts: Ragged, seeds: np.ndarray) -> np.ndarray:
+        """The fewest edits of any passage that is within its budget when aligned through each seed, or ``_ALL``."""
+        budget = int(self.budgets.max())
+        before, after = self._reaches(texts, seeds, self.longest, budget)
+        lengths, edits = before + after, np.add.outer(range(budget + 1), range(budget + 1))[:, :, None]
+        allowed = edit_budget(np.arange(2 * self.longest + 1), self.error_rate, self.q)
+        is_match = (lengths >= self.shortest_from[seeds[3] - before]) & (edits <= allowed[lengths])
+        return np.where(is_match, edits.astype(np.int32), _ALL).min(axis=(0, 1))
+
+    def _reaches(self, texts: Ragged, seeds: np.ndarray, length: int, budget: int) -> tuple[np.ndarray, np.ndarray]:
+        """How far items align before and after each seed. The axes are edits before, edits after and seeds."""
+        owners, positions, items, places = seeds
+        reaches = []
+        for backwards in (True, False):
+            letters, room = _read(self.items, items, places, length, backwards)
+            stretch, _ = _read(texts, owners, positions, length + budget, backwards)
+            reaches.append(np.minimum(_aligned_lengths(letters, stretch, budget), room).astype(np.int32))
+        return reaches[0][:, None], reaches[1][None]
+
+
+def _shortest_passages(items: Ragged, length: int, words: int) -> np.ndarray:
+    """The length of the shortest passage that starts at each character, or ``_ALL`` if there is none."""
+    is_word, at = items.values != _SPACE, np.arange(len(items.values))
+    is_edge = np.diff(is_word, prepend=False, append=False)
+    is_edge[items.bounds] = True
+    starts, ends = np.flatnonzero(is_edge[:-1] & is_word), np.flatnonzero(is_edge[1:] & is_word) + 1
+    last_word = np.searchsorted(starts, at) + words - 1
+    shortest = np.minimum(np.append(ends, _ALL).take(last_word, mode="clip") - at, length)
+    shortest[at + shortest > np.repeat(items.bounds[1:], items.lengths)] = _ALL
+    shortest[items.bounds[:-1]] = np.minimum(shortest[items.bounds[:-1]], items.lengths)
+    return shortest
+
+
+def _in_parts(seeds: np.ndarray) -> Iterator[np.ndarray]:
+    return (seeds[:, at : at + _ALIGNMENTS_AT_ONCE] for at in range(0, seeds.shape[1], _ALIGNMENTS_AT_ONCE))
+
+
+def _read(rows: Ragged, owners: np.ndarray, starts: np.ndarray, length: int, backwards: bool) -> tuple[np.ndarray, ...]:
+    """A column of the characters from or before each start, zero beyond its row, and how many the row has there."""
+    steps = np.arange(length)[:, None]
+    room = starts - rows.bounds[owners] if backwards else rows.bounds[owners + 1] - starts
+    return rows.values.take(starts - 1 - steps if backwards else starts + steps, mode="clip") * (steps < room), room
+
+
+def _aligned_lengths(letters: np.ndarray, stretch: np.ndarray, budget: int) -> np.ndarray:
+    """For 0 to ``budget`` edits, how many of each column's ``letters`` they turn into a start of its ``stretch``."""
+    width, kind = 2 * budget + 1, np.min_scalar_type(len(letters) + 2 * budget + 1)
+    stretch = np.pad(stretch, ((budget, 0), (0, 0)))
+    edits = np.arange(budget + 1, dtype=kind)[:, None]
+    costs = np.abs(np.arange(-budget, budget + 1)).astype(kind)[:, None]
+    lengths = np.zeros((budget + 1, letters.shape[1]), kind)
+    for row, letter in enumerate(letters):
+        after = costs + (stretch[row : row + width] != letter)
+        np.minimum(after[:-1], costs[1:] + 1, out=after[:-1])
+        for gap in (1 << bit for bit in range(budget.bit_length())):
+            np.minimum(after[gap:], after[:-gap] + gap, out=after[gap:])
+        costs, within = after, after.min(axis=0) <= edits
+        if not within.any():
+            break
+        lengths += within
+    return lengths
 
 
 @cache
