@@ -37,6 +37,47 @@ def test_a_notice_is_found_across_added_dropped_and_changed_words(spark):
     assert found[2:] == [[], []]
 
 
+def test_a_gnu_header_gets_its_own_license_and_version(spark):
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0} "
+        "Public License as published by the Free Software Foundation; either version {1} of the License, or (at your "
+        "option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
+        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the "
+        "GNU {0} Public License for more details."
+    )
+    library = header.format("Lesser General", 3).replace("program", "library")
+    found = spans_in(spark, header.format("General", 2), header.format("General", 3), library)
+    assert [{label for label, *_ in spans} for spans in found] == [{"gpl", "gpl-2"}, {"gpl", "gpl-3"}, {"lgpl"}]
+
+
+def test_later_paragraphs_alone_get_only_their_own_label(spark):
+    disclaimer = (
+        "THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED "
+        "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT "
+        "SHALL THE AUTHORS {} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, "
+        "TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN "
+        "THE SOFTWARE."
+    )
+    condition = (
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software."
+    )
+    endorsement = (
+        "Neither the name of the University nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission."
+    )
+    found = spans_in(spark, condition, disclaimer.format("OR COPYRIGHT HOLDERS"), disclaimer.format(""), endorsement)
+    assert [[label for label, *_ in spans] for spans in found] == [["mit"], ["mit"], ["unlicense"], ["bsd"]]
+
+
+def test_a_similar_clause_of_another_license_gets_no_label(spark):
+    artistic = (
+        "The name of the Copyright Holder may not be used to endorse or promote products derived from this software "
+        "without specific prior written permission."
+    )
+    assert spans_in(spark, artistic) == [[]]
+
+
 def test_overlapping_places_all_count_and_only_ascii_case_is_ignored(spark):
     templates = [Template("loop", "a b a b a"), Template("accent", "école de droit")]
     found = spans_in(spark, "a b a b a b a", "École de droit", "école DE droit", templates=templates)

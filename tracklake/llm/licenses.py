@@ -26,6 +26,8 @@ from tracklake.sources.small_tables import small_table
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Bounds the broadcast. All the license texts in common use have well under this many words together.
 MAX_TEMPLATE_GRAMS = 2_000_000
+# A span competes with those that cover at least this share of its words.
+_RIVAL_OVERLAP = 0.75
 
 
 @self_cleaning
@@ -38,6 +40,7 @@ def scan_licenses(
     its ``label``, and a ``score``: the words that agree, over the length of the template or of the span if
     that is longer. Case from A to Z and ASCII punctuation are ignored. A template that allows changes may
     gain or lose up to ``max_drift`` words at a time; one that allows none is found at every place where it stands.
+    Licenses borrow each other's wording, so a span yields to a better one of another label on nearly the same words.
 
     A null or empty text has no words and no spans. Repeated rows each get the same result.
     """
@@ -46,6 +49,7 @@ def scan_licenses(
     hits = found.where("template IS NOT NULL").drop("n_words").distinct()
     spans = _verified_spans(_merged_diagonals(hits, max_drift), k)
     by_row = spans.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    by_row = by_row.withColumn("spans", _unrivalled(F.col("spans")))
     rows = found.where("position = -1").select("key", "n_words")
     return rows.join(by_row, "key", "left").selectExpr("key.doc_id", "n_words", "coalesce(spans, array()) AS spans")
 
@@ -126,3 +130,14 @@ def _verified_spans(candidates: DataFrame, k: int) -> DataFrame:
         .where("score >= min_score")
         .select("key", F.struct("first_word", "last_word", "template", "label", "score").alias("span"))
     )
+
+
+def _unrivalled(spans: Column) -> Column:
+    """The spans whose words no template of another label matches with a higher score."""
+
+    def beats(rival: Column, span: Column) -> Column:
+        shared = F.least(rival.last_word, span.last_word) - F.greatest(rival.first_word, span.first_word) + 1
+        covers = shared >= _RIVAL_OVERLAP * (span.last_word - span.first_word + 1)
+        return (rival.score > span.score) & (rival.label != span.label) & covers
+
+    return F.filter(spans, lambda span: (span.score == 1) | ~F.exists(spans, lambda rival: beats(rival, span)))
