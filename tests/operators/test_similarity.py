@@ -3,16 +3,18 @@
 from fractions import Fraction
 from itertools import combinations, product
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests.support import plain
 from tests.support.compare import assert_same_rows
-from tracklake.operators import neighbours
+from tracklake.operators import lineage, neighbours
 from tracklake.operators.edit_distance import close_texts
 from tracklake.operators.set_similarity import similar_sets
 from tracklake.sources.small_tables import small_table
+from tracklake.sources.task_files import TaskFiles
 
 
 def short_texts(random: Random) -> set[tuple[str, str]]:
@@ -71,3 +73,22 @@ def test_nearest_neighbours_reach_their_recall_with_or_without_scenes(spark, mon
     found = neighbours.nearest_neighbours(small_table(spark, rows, "node string, vector array<float>"), 10)
     pairs = set(found.select("node", "other").collect())
     assert len(pairs) == 10 * nodes and len(expected & pairs) >= 0.95 * len(expected)
+
+
+def test_cells_are_searched_without_a_shuffle_and_ties_go_to_the_lesser_node(spark, monkeypatch, capsys):
+    monkeypatch.setattr(neighbours, "TILE_SIDE", 100)
+    points = np.random.default_rng(2).normal(size=(1500, 8))
+    points[:300] = points[0]
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    rows = [(f"{node:04}", point) for node, point in enumerate(points)]
+    vectors = small_table(spark, rows, "node string, vector array<float>")
+
+    monkeypatch.setattr(lineage, "_store", stored := Mock(wraps=lineage._store))
+    found = neighbours.nearest_neighbours(vectors, 3).orderBy("node", "rank").collect()
+    stored.call_args.args[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert [row.other for row in found if row.node == "0001"] == ["0000", "0002", "0003"]
+    assert [row.other for row in found if row.node == "0299"] == ["0000", "0001", "0002"]
+
+    monkeypatch.setattr(TaskFiles, "reach", lambda path: False)
+    assert neighbours.nearest_neighbours(vectors, 3).orderBy("node", "rank").collect() == found

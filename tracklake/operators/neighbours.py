@@ -4,16 +4,22 @@ Nodes are filed under the nearest of about ``sqrt(n)`` centres, and each searche
 to it. How many is not guessed: a sample of nodes is first compared with all others, and so many cells are
 searched as hold the wanted share of the sample's true neighbours. Vectors that form scenes need few, and the
 recall holds for those that do not, at a higher cost. The method is the same at every size.
+
+The number of cells searched grows with ``n``, so nodes are not sent to their cells. The cells are stored once in the
+shared folder, and a task streams those that its block of nodes needs past them, keeping only the nearest so far.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +27,7 @@ from pyspark.sql import functions as F
 from tracklake.operators.lineage import materialize, self_cleaning
 from tracklake.operators.ranking import top_k
 from tracklake.operators.workers import map_batches
+from tracklake.sources.task_files import TaskFiles
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +42,8 @@ TILE_SIDE = 2000
 _FITTING_PASSES = 8
 _PAIR_COLUMNS = "node string, other string, similarity double"
 _SLICE_COMPONENTS = 1 << 17
+_BLOCK_COMPONENTS = 1 << 20
+_NODES_PER_FILE = 8000
 
 
 @self_cleaning
@@ -48,10 +57,14 @@ def nearest_neighbours(vectors: DataFrame, k: int, recall: float = RECALL) -> Da
     cell_count = min(math.ceil(math.sqrt(count)), MAX_CELLS)
     centres = vectors.sparkSession.sparkContext.broadcast(_fit_centres(_points(sample), cell_count))
 
-    filed = materialize(_with_nearest_cells(vectors, centres, 1))
+    file_count = max(math.ceil(count / _NODES_PER_FILE), vectors.sparkSession.sparkContext.defaultParallelism)
+    placed = materialize(_with_nearest_cells(vectors, centres, 1))
+    filed = materialize(placed.repartitionByRange(file_count, "cells", "node").sortWithinPartitions("cells", "node"))
     probes = _probes_needed(filed, sample.take(np.arange(len(sample))[-MEASURED_NODES:]), centres.value, k, recall)
     log.info("searching %d of %d cells for a recall of %.2f", probes, cell_count, recall)
-    pairs = _search(materialize(_with_nearest_cells(vectors, centres, probes)), filed, k)
+    if all(map(TaskFiles.reach, filed.inputFiles())):
+        return _search_stored_cells(filed, centres, probes, k)
+    pairs = _search_shuffled_cells(materialize(_with_nearest_cells(vectors, centres, probes)), filed, k)
     return top_k(pairs, ["node"], [F.desc("similarity"), "other"], k, "rank")
 
 
@@ -93,8 +106,81 @@ def _probes_needed(filed: DataFrame, sample: pa.Table, centres: np.ndarray, k: i
     return min(max(int(np.quantile(turns, recall, method="higher")) + 1, MIN_PROBES), len(centres))
 
 
-def _search(searching: DataFrame, filed: DataFrame, k: int) -> DataFrame:
-    """The nearest of each node in each tile of its cells. A cell is a grid: its searchers by its members."""
+def _search_stored_cells(filed: DataFrame, centres: Broadcast, probes: int, k: int) -> DataFrame:
+    """Each node's ranked ``k`` nearest in its ``probes`` nearest cells, without a shuffle."""
+    paths, files, side = sorted(map(unquote, filed.inputFiles())), TaskFiles.of(filed.sparkSession), TILE_SIDE
+
+    def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for block in blocks:
+            points = _points(block)
+            searches = np.zeros((len(centres.value), len(block)), bool)
+            for rows in _pieces(np.arange(len(block)), side):
+                searches[_cells_by_nearness(points[rows], centres.value)[:, :probes], rows[:, None]] = True
+            tiles = (
+                (_pieces(np.flatnonzero(searches[cell]), side), members)
+                for cell, members in _read_cells(paths, files, searches.any(axis=1), side)
+            )
+            found = _nearest_in_tiles(points, tiles, k + 1)
+            found = found.append_column("node", block["node"].take(found["row"].to_numpy()))
+            found, ranks = _first_per_row(found.filter(pc.field("node") != pc.field("other")), k)
+            yield {name: found[name].combine_chunks() for name in ("node", "other", "similarity")} | {"rank": ranks}
+
+    return map_batches(filed.drop("cells"), search, f"{_PAIR_COLUMNS}, rank int", "vector", _BLOCK_COMPONENTS)
+
+
+def _read_cells(paths: list[str], files: TaskFiles, wanted: np.ndarray, side: int) -> Iterator[tuple]:
+    """The number and the members of each wanted cell, at most ``side`` at a time. Files are sorted by cell."""
+    for store, path in map(files.locate, paths):
+        with store.open_input_file(path) as content:
+            file = pq.ParquetFile(content)
+            if not wanted[pc.list_flatten(file.read(["cells"], use_threads=False)["cells"]).to_numpy()].any():
+                continue
+            for batch in file.iter_batches(side, use_threads=False):
+                cells = np.unique(batch["cells"].flatten().to_numpy(), return_index=True, return_counts=True)
+                yield from ((cell, batch.slice(start, size)) for cell, start, size in zip(*cells) if wanted[cell])
+
+
+def _nearest_in_tiles(points: np.ndarray, tiles: Iterable[tuple], count: int) -> pa.Table:
+    """Each point's ``count`` nearest as ``(row, other, similarity)``, given pieces of rows and the nodes they meet."""
+    best = np.full((len(points), count), -np.inf)
+    found, held = [], 0
+    for pieces, members in tiles:
+        others, handicap = _points(members), _handicap(members["node"].to_numpy(zero_copy_only=False))
+        for piece in pieces:
+            products = points[piece] @ others.T
+            # Most rows meet nothing that could reach their last place, even when rounded up.
+            hopeful = products.max(axis=1) >= best[piece, 0] - 0.1**SIMILARITY_DECIMALS
+            rows, similarities = piece[hopeful], np.around(products[hopeful], SIMILARITY_DECIMALS)
+            columns = np.argpartition(handicap - similarities, min(count, len(others)) - 1)[:, :count]
+            closest = np.take_along_axis(similarities, columns, axis=1)
+            best[rows] = np.sort(np.hstack([best[rows], closest]))[:, -count:]
+            kept = closest >= best[rows, :1]
+            pairs = {"row": rows[kept.nonzero()[0]], "other": members["node"].take(columns[kept])}
+            found.append(pa.table(pairs | {"similarity": closest[kept]}))
+            held += len(found[-1])
+            if held > 2 * best.size:
+                found, held = [_first_per_row(pa.concat_tables(found), count)[0]], 0
+    return _first_per_row(pa.concat_tables(found), count)[0]
+
+
+def _first_per_row(pairs: pa.Table, count: int) -> tuple[pa.Table, np.ndarray]:
+    """The ``count`` most similar pairs of each ``row``, ties going to the lesser node, and their ranks."""
+    order = [("row", "ascending"), ("similarity", "descending"), ("other", "ascending")]
+    ordered = pairs.combine_chunks().sort_by(order)
+    rows = ordered["row"].to_numpy()
+    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+    return ordered.filter(ranks <= count), ranks[ranks <= count]
+
+
+def _pieces(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.array_split(rows, math.ceil(len(rows) / size))
+
+
+def _search_shuffled_cells(searching: DataFrame, filed: DataFrame, k: int) -> DataFrame:
+    """The nearest of each node in each tile of its cells, where only Spark can reach the shared folder.
+
+    A cell is a grid: its searchers by its members. Each node is shuffled once for every cell that it searches.
+    """
     sides = [rows.select("node", "vector", F.explode("cells").alias("cell")) for rows in (searching, filed)]
     lines, columns = (
         rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_SIDE).alias(name))
@@ -120,9 +206,7 @@ def _closest(nodes, others, k: int) -> tuple[np.ndarray, np.ndarray, dict]:
     similarities = np.zeros((len(nodes), len(others)))
     if similarities.size:
         similarities = np.around(_points(nodes) @ _points(others).T, SIMILARITY_DECIMALS)
-    # Less than the last decimal, so that it only decides ties: for the lesser node.
-    handicap = np.argsort(np.argsort(other_names)) * 0.1 ** (SIMILARITY_DECIMALS + 1) / max(len(others), 1)
-    closest = np.argpartition(handicap - similarities, min(k, len(others) - 1))[:, : k + 1]
+    closest = np.argpartition(_handicap(other_names) - similarities, min(k, len(others) - 1))[:, : k + 1]
     rows, columns = np.arange(len(nodes)).repeat(closest.shape[1]), closest.ravel()
     differ = names[rows] != other_names[columns]
     rows, columns = rows[differ], columns[differ]
@@ -130,5 +214,10 @@ def _closest(nodes, others, k: int) -> tuple[np.ndarray, np.ndarray, dict]:
     return rows, columns, pairs | {"similarity": similarities[rows, columns]}
 
 
+def _handicap(names: np.ndarray) -> np.ndarray:
+    """Less than the last decimal of a similarity, so that it only decides ties: for the lesser node."""
+    return np.argsort(np.argsort(names)) * 0.1 ** (SIMILARITY_DECIMALS + 1) / max(len(names), 1)
+
+
 def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.stack(rows["vector"].to_numpy(zero_copy_only=False)).astype(float)
